@@ -1,0 +1,48 @@
+"""Distinct raters per genre and year, estimated from small summaries that are kept per delivery."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from filmstrata.operators.joins import join_skewed
+from filmstrata.plans import silver
+from filmstrata.plans.weighted import with_listings
+from filmstrata.sources.tables import Table
+from filmstrata.sources.warehouse import Warehouse
+
+SUMMARIES = "loaded_at timestamp_ntz, genre string, rating_year bigint, rating_count bigint, users binary"
+
+# 2^14 HyperLogLog registers give a standard error of 0.8% in at most 16 KB.
+SKETCH_BITS = 14
+
+
+def stored_summaries(warehouse: Warehouse) -> Table:
+    return warehouse.table("gold", "audience_summaries", SUMMARIES)
+
+
+def summarise(ml_ratings: DataFrame, ml_movies: DataFrame) -> DataFrame:
+    """The number of ratings and a sketch of the users, per delivery, genre and year."""
+    dated = silver.dated_ratings(ml_ratings, carry=["loaded_at"]).where("rating_year IS NOT NULL")
+    listed = with_listings(dated.select("loaded_at", "rating_year", "movie_id", "user_id"), ml_movies)
+    return listed.withColumn("genre", F.explode("genre_list")).groupBy("loaded_at", "genre", "rating_year").agg(
+        F.sum("copies").alias("rating_count"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users")
+    )
+
+
+def summarise_new_deliveries(warehouse: Warehouse) -> DataFrame:
+    """Summarise the deliveries that have no summary yet, with the genres listed by now. Returns all summaries."""
+    summaries, bronze = stored_summaries(warehouse), warehouse.bronze()
+    with summaries.exclusive():
+        done = summaries.read().select("loaded_at").distinct()
+        summaries.append(summarise(join_skewed(bronze["ml_ratings"], done, "loaded_at", "left_anti"), bronze["ml_movies"]))
+    return summaries.read()
+
+
+def genre_audience(summaries: DataFrame) -> DataFrame:
+    """Ratings and estimated users per genre, for each year and for `ALL`. A returning user counts once."""
+    periods = summaries.withColumn("period", F.expr("explode(array(STRING(rating_year), 'ALL'))"))
+    return periods.groupBy("genre", "period").agg(
+        F.sum("rating_count").alias("rating_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
+    )

@@ -18,7 +18,6 @@ from filmstrata.plans.datasets import DATASETS
 from filmstrata.session import small_frame
 from filmstrata.sources.filesystem import FileSystem
 from filmstrata.sources.routing import ROUTES, SKIP_FILE
-from filmstrata.sources.schemas import BRONZE_FIELDS
 from filmstrata.sources.warehouse import Warehouse
 
 LINEAGE = (
@@ -30,10 +29,7 @@ TABLE_STATS = "layer string, table_name string, row_count bigint, table_size_byt
 
 def collect_table_stats(warehouse: Warehouse) -> DataFrame:
     """Store and return the rows, bytes and last change of every bronze, silver and gold table."""
-    loaded = warehouse.table_names("bronze")
-    tables = [("bronze", name) for name in BRONZE_FIELDS if name in loaded or warehouse.seed_path(name)]
-    tables += [(layer, name) for layer in ("silver", "gold") for name in warehouse.table_names(layer)]
-    stats = side_by_side(warehouse.spark, (partial(_measure, warehouse, *table) for table in tables))
+    stats = side_by_side(warehouse.spark, (partial(_measure, warehouse, *table) for table in warehouse.data_tables()))
     return warehouse.publish("metadata", "table_stats", small_frame(warehouse.spark, stats, TABLE_STATS).coalesce(1))
 
 
@@ -45,7 +41,7 @@ def _measure(warehouse: Warehouse, layer: str, name: str) -> Entry:
     return {
         "layer": layer.upper(),
         "table_name": name,
-        "row_count": (warehouse.bronze()[name] if layer == "bronze" else table.read()).count(),
+        "row_count": warehouse.rows(layer, name).count(),
         "table_size_bytes": sum(files.size(path) for files, path in paths),
         "last_modified": changed.replace(tzinfo=None),
     }

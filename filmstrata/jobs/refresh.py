@@ -126,8 +126,10 @@ class _Run:
 
     def _step(self, name: str, inputs: Mapping[str, Outcome]) -> Outcome:
         blocked_by = next((outcome.error for outcome in inputs.values() if outcome.error), None)
-        if blocked_by or name not in self.due:
+        if blocked_by:
             return Outcome("SKIPPED", self.clock(), self.clock(), error=blocked_by)
+        if name not in self.due:
+            return self._attempt(lambda: RowCounts(TARGETS[name].stored(self.warehouse).read().count()), "SKIPPED")
         return self._attempt(lambda: self._refresh(TARGETS[name]))
 
     def _refresh(self, target: Target) -> RowCounts:
@@ -142,14 +144,14 @@ class _Run:
     def _check_quality(self) -> RowCounts:
         return RowCounts(rows_inserted=run_quality_suite(self.warehouse, self.now, self.bronze).count())
 
-    def _attempt(self, work: Callable[[], RowCounts]) -> Outcome:
+    def _attempt(self, work: Callable[[], RowCounts], status: str = "SUCCESS") -> Outcome:
         start = self.clock()
         try:
             counts = work()
         except Exception as error:
             log.exception("a refresh step failed")
             return Outcome("FAILED", start, self.clock(), error=error)
-        return Outcome("SUCCESS", start, self.clock(), counts)
+        return Outcome(status, start, self.clock(), counts)
 
     def _audit_entry(self, name: str, outcome: Outcome) -> Entry:
         entry = audit_entry(JOB, self.now, name, outcome.status, outcome.counts, outcome.seconds)

@@ -24,7 +24,7 @@ def people_performance(
     careers = credits.groupBy("role", *person).agg(
         F.count_distinct("tconst").alias("movie_count"),
         rounded_ratio(F.sum("rating_sum"), F.sum("rated"), 2).alias("avg_rating"),
-        F.sum("vote_sum").alias("total_votes"),
+        F.sum("vote_sum").try_cast("bigint").alias("total_votes"),
     )
     return careers.where(F.col("movie_count") >= F.when(F.col("role") == "actor", min_acted).otherwise(min_directed))
 

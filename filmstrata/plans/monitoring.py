@@ -118,7 +118,7 @@ def recent_loads(history: DataFrame, now: datetime) -> DataFrame:
 def usage_today(run_log: DataFrame, now: datetime) -> DataFrame:
     """Credits per compute pool of the runs that have started since midnight."""
     today = run_log.where(F.col("execution_start") >= at(datetime.combine(now.date(), time.min)))
-    return today.groupBy("warehouse_name").agg(F.sum("credits_used").alias("total_credits"))
+    return today.groupBy("warehouse_name").agg(_credits().cast("double").alias("total_credits"))
 
 
 def task_dependents(run_log: DataFrame) -> DataFrame:

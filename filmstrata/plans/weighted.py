@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.functions.arithmetic import wide
 from filmstrata.functions.text import pieces
 from filmstrata.operators.joins import join_skewed
 from filmstrata.plans import silver
@@ -60,7 +61,7 @@ def credits_from_bronze(
         F.count("*").alias("copies"),
         F.count("imdb_rating").alias("rated"),
         F.sum("imdb_rating").alias("rating_sum"),
-        F.sum("numvotes").alias("vote_sum"),
+        F.sum(wide("numvotes")).alias("vote_sum"),
     )
     names = name_basics.groupBy("nconst", "primaryname").agg(F.count("*").alias("namings"))
     credits = silver.acting_and_directing(title_principals).selectExpr("tconst", "nconst", _ROLE)
@@ -83,5 +84,5 @@ def credits_from_silver(cast_crew: DataFrame) -> DataFrame:
         "1L AS copies",
         "IF(imdb_rating IS NULL, 0L, 1L) AS rated",
         "imdb_rating AS rating_sum",
-        "numvotes AS vote_sum",
+        "CAST(numvotes AS DECIMAL(28,0)) AS vote_sum",
     )

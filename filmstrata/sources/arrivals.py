@@ -9,7 +9,6 @@ from __future__ import annotations
 import gzip
 import uuid
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs

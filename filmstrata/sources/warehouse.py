@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.sources.exports import Tables, read_table, stream_table, table_path
 from filmstrata.sources.filesystem import FileSystem
-from filmstrata.sources.schemas import bronze_schema
+from filmstrata.sources.schemas import BRONZE_FIELDS, bronze_schema
 from filmstrata.sources.scratch import scratch_folder
 from filmstrata.sources.tables import Table
 
@@ -38,6 +38,15 @@ class Warehouse:
         names = FileSystem(self.spark, self.root).names(f"{self.root}/{layer}")
         return [name for name in names if self.table(layer, name).live_folders()]
 
+    def data_tables(self) -> list[tuple[str, str]]:
+        """The layer and name of every bronze, silver and gold table that is seeded or has been written to."""
+        loaded = self.table_names("bronze")
+        bronze = [("bronze", name) for name in BRONZE_FIELDS if name in loaded or self.seed_path(name)]
+        return bronze + [(layer, name) for layer in ("silver", "gold") for name in self.table_names(layer)]
+
+    def rows(self, layer: str, name: str) -> DataFrame:
+        return self._bronze_rows(name) if layer == "bronze" else self.table(layer, name).read()
+
     def seed_path(self, name: str) -> str | None:
         """Where the seed keeps a table, if it has it."""
         if self.seed and FileSystem(self.spark, self.seed).exists(table_path(self.seed, name)):

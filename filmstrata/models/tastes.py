@@ -79,12 +79,13 @@ def train(
     mean = mean if size else (LOWEST_RATING + HIGHEST_RATING) / 2
 
     unexplained, sides = pairs.withColumn("residual", F.col("actual_rating") - mean), {}
-    for key, partner, damping in (("movie_id", "user_id", MOVIE_DAMPING), ("user_id", "movie_id", USER_DAMPING)):
+    for key, damping in (("movie_id", MOVIE_DAMPING), ("user_id", USER_DAMPING)):
         sides[key] = _biases(unexplained, key, damping, ratings_per_alias)
         known = join_skewed(unexplained, sides[key].select(key, "bias", "first_alias", "aliases"), key, probe=pairs)
+        # Hashing the partner alone would cut the ratings into unconnected blocks, whose tastes don't compare.
         unexplained = known.withColumns({
             "residual": F.expr("residual - bias"),
-            f"{key}_alias": F.expr(f"first_alias + pmod(xxhash64({partner}), aliases)"),
+            f"{key}_alias": F.expr(f"first_alias + pmod(xxhash64('{key}', user_id, movie_id), aliases)"),
         }).drop("bias", "first_alias", "aliases")
 
     if not size:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from filmstrata.sources.scratch import materialize
 
 SAMPLED_ROWS_PER_PARTITION = 200
+SALTS_PER_PARTITION = 32
 ANCHOR_LENGTHS = (0, 1, 2, 4, 8, 16, 32)
 
 
@@ -53,17 +54,19 @@ def join_skewed(
 
 
 def _hot_keys(keys: DataFrame) -> DataFrame | None:
-    """The keys that hold over half a shuffle partition's share, so at most two for each partition."""
-    spark = keys.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The keys that hold over half a shuffle partition's share, which are at most two for each partition.
+
+    Each gets many small salts and not a few large ones, because salts are hashed to partitions and collide.
+    """
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = keys.count()
     sampled = min(total, partitions * SAMPLED_ROWS_PER_PARTITION)
     if not sampled:
         return None
-    half_share = max(sampled / partitions / 2, 1)
     counts = keys.sample(sampled / total, seed=0).groupBy(*keys.columns).agg(F.count("*").alias("_rows"))
-    hot = counts.where(F.col("_rows") > half_share).select(
-        F.struct(*keys.columns).alias("_key"), F.ceil(F.col("_rows") / half_share).alias("_salts")
+    shares = F.col("_rows") * (partitions / sampled)
+    hot = counts.where((shares > 0.5) & (F.col("_rows") > 1)).select(
+        F.struct(*keys.columns).alias("_key"), F.ceil(shares * SALTS_PER_PARTITION).alias("_salts")
     )
     stored = materialize(hot)
     return None if stored.isEmpty() else stored

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -17,7 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from filmstrata.session import small_frame
+from filmstrata.sources.filesystem import FileSystem
 from filmstrata.sources.schemas import CORE_BRONZE, SCHEMAS
+from filmstrata.sources.warehouse import Warehouse
 
 EXPORTED = (*CORE_BRONZE, "staged_files", "execution_log", "dead_letters")
 NOW = datetime(2024, 1, 31, 12)
@@ -43,6 +47,50 @@ def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame
     return spark.createDataFrame(arrow_table(table, rows), StructType.fromDDL(SCHEMAS[table]))
 
 
+def rows_of(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    names = StructType.fromDDL(ddl).names
+    return small_frame(spark, (dict(zip(names, row)) for row in rows), ddl)
+
+
+def movie(tconst: str, **values: object) -> dict:
+    return {"tconst": tconst, "titletype": "movie", "primarytitle": tconst, "startyear": 2000, **values}
+
+
+def score(tconst: str, **values: object) -> dict:
+    return {"tconst": tconst, "averagerating": 7.0, "numvotes": 1000, **values}
+
+
+def rating(user: int | None, movie_id: int | None, stars: float | None, **values: object) -> dict:
+    return {"user_id": user, "movie_id": movie_id, "rating": stars, "rating_timestamp": 1, **values}
+
+
+def staged(spark: SparkSession, texts: Mapping[str, str], arrived_at: datetime = NOW) -> DataFrame:
+    """A staging table of texts by path."""
+    return frame(spark, "staged_files", (
+        {"file_path": path, "stage": path.partition("/")[0], "arrived_at": arrived_at, "file_text": text}
+        for path, text in texts.items()
+    ))
+
+
+def deliver(warehouse: Warehouse, table: str, *rows: Mapping) -> None:
+    """Append rows to bronze as a load would."""
+    warehouse.loaded(table).append(frame(warehouse.spark, table, rows).selectExpr("'test' AS file_path", "*").coalesce(2))
+
+
+@contextmanager
+def failing_write(table: str) -> Iterator[None]:
+    """Make every write fail to the table whose path ends in `table`, as if its storage had gone away."""
+    rename = FileSystem.rename
+
+    def rename_or_fail(files: FileSystem, source: str, target: str) -> None:
+        if target.rpartition("/")[0].endswith(table):
+            raise OSError(f"{table} is unavailable")
+        rename(files, source, target)
+
+    with mock.patch.object(FileSystem, "rename", rename_or_fail):
+        yield
+
+
 def write_export(folder: Path, **tables: Iterable[Mapping]) -> str:
     """An export with the given rows. Its other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)

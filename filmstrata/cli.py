@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from filmstrata.functions.times import utc_now
-from filmstrata.jobs import alerts, audience_summaries, end_to_end, lineage, publishing, quality
+from filmstrata.jobs import alerts, end_to_end, lineage, publishing, quality
 from filmstrata.jobs.dead_letters import Queues
 from filmstrata.jobs.logs import RunLog, load_history
 from filmstrata.jobs.refresh import Outcome, refresh
-from filmstrata.jobs.targets import TARGETS
+from filmstrata.jobs.targets import TARGETS, stored_rows
 from filmstrata.models import recommendations, tastes
 from filmstrata.plans import dead_letters, monitoring
 from filmstrata.plans.column_rules import data_dictionary
@@ -25,7 +25,9 @@ from filmstrata.plans.datasets import DATASETS
 from filmstrata.plans.quality import latest_results, quality_summary, recent_failures
 from filmstrata.session import build_session
 from filmstrata.sources.schemas import STAGED_FILES
+from filmstrata.sources.scratch import scratch_scope
 from filmstrata.sources.warehouse import Warehouse
+from filmstrata.streaming import audience_summaries
 from filmstrata.streaming.capture import CAPTURES
 from filmstrata.streaming.ingestion import FileLoader
 from filmstrata.streaming.safe_merge import start_safe_merge
@@ -164,10 +166,16 @@ def overview(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
 
 def dictionary(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """List every bronze, silver and gold column with its registered rule."""
-    tables = {name: warehouse.rows(layer, name) for layer, name in warehouse.data_tables()}
+    tables = {name: stored_rows(warehouse, layer, name) for layer, name in warehouse.data_tables()}
     return data_dictionary(tables, quality.column_registry(warehouse).read())
 
 
+def superseded(warehouse: Warehouse, arguments: Arguments) -> None:
+    """List the folders of a table that newer versions have replaced, for a retention job to act on."""
+    for folder in warehouse.table(*arguments.table.split("/", 1)).superseded_folders():
+        print(folder)
+
+
 def parser() -> argparse.ArgumentParser:
     root = argparse.ArgumentParser(prog="filmstrata", description=__doc__)
     root.add_argument("--warehouse", required=True, help="root folder of the stored tables")
@@ -213,6 +221,7 @@ def parser() -> argparse.ArgumentParser:
     add("lineage", show_lineage).add_argument("--downstream-of", metavar="table")
     add("overview", overview)
     add("dictionary", dictionary)
+    add("superseded", superseded).add_argument("table", help="folder below the root, such as gold/movie_popularity")
     return root
 
 
@@ -220,9 +229,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("filmstrata").setLevel(logging.INFO)
-    result = arguments.command(Warehouse(build_session(), arguments.warehouse, arguments.seed), arguments)
-    if result is not None:
-        result.show(arguments.rows, truncate=60)
+    with scratch_scope():
+        result = arguments.command(Warehouse(build_session(), arguments.warehouse, arguments.seed), arguments)
+        if result is not None:
+            result.show(arguments.rows, truncate=60)
     return 0
 
 

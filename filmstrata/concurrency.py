@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,7 +19,7 @@ THREADS = 12
 def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run the tasks at once and return their results in order. All finish before any error is raised."""
     with ThreadPoolExecutor(THREADS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [_submit(pool, spark, task) for task in tasks]
     return [future.result() for future in futures]
 
 
@@ -35,7 +37,7 @@ def after_inputs(
 
     with ThreadPoolExecutor(max(len(inputs), 1)) as pool:
         for name in inputs:
-            futures[name] = pool.submit(inheritable_thread_target(spark)(run), name)
+            futures[name] = _submit(pool, spark, partial(run, name))
     return {name: future.result() for name, future in futures.items()}
 
 
@@ -48,3 +50,8 @@ def with_inputs(wanted: Iterable[str], inputs: Mapping[str, Iterable[str]]) -> d
         if name in needed:
             needed.update(inputs[name])
     return {name: reads for name, reads in inputs.items() if name in needed}
+
+
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, task: Callable[[], T]) -> Future[T]:
+    """Start a task with the caller's job group, scheduler pool and scratch scope."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(task))

@@ -31,6 +31,11 @@ def rounded_mean(value: Column, places: int) -> Column:
     return rounded_ratio(F.sum(value), F.count(value), places)
 
 
+def exact_mean(value: Column) -> Column:
+    """An aggregate: the unrounded mean of decimals as a double, where `avg` would cut it to a few places."""
+    return F.try_divide(F.sum(value).cast("double"), F.count(value))
+
+
 def percent(part: Column, whole: Column) -> Column:
     """100 times `part` over `whole`, unrounded; null for a zero `whole`."""
     return F.try_divide(part.cast("double") * 100, whole)

@@ -16,39 +16,29 @@ _LONG_DATE = r"^ *([A-Za-z]+) ([0-9]{1,2}), ((?!0000)[0-9]{4}) *\z"
 _MONTHS = "january,february,march,april,may,june,july,august,september,october,november,december"
 
 
-def _decimal_sql(column: str, kind: str) -> str:
+def try_number_sql(column: str, kind: str) -> str:
+    """SQL for a decimal number as a `bigint`, a `double` or a `decimal(p,s)`.
+
+    It is rounded half away from zero to the type's scale, and is null if it then doesn't fit. As a `bigint`,
+    `81.0` is 81, `92.5` is 93 and `2.5e6` is 2500000.
+    """
+    text = f"`{column}`"
+    double = f"try_cast({text} AS DOUBLE)"
+    if kind == "double":
+        return f"IF({text} RLIKE r'{_NUMBER}' AND abs({double}) < DOUBLE('Infinity'), {double}, NULL)"
+    if kind == "bigint":
+        rounded = try_number_sql(column, "decimal(19,0)")
+        return f"IF({text} RLIKE r'{_DIGITS}', try_cast({text} AS BIGINT), try_cast({rounded} AS BIGINT))"
     # Rescaling a value such as 1e-99999999 would take minutes, and it is zero at any scale that Spark has.
-    text = f"IF(abs(try_cast(`{column}` AS DOUBLE)) < 1e-40, '0', `{column}`)"
-    return f"IF(`{column}` RLIKE r'{_NUMBER}', try_cast({text} AS {kind}), NULL)"
-
-
-def try_decimal(column: str, kind: str) -> Column:
-    """A decimal number, rounded half away from zero to the scale of `kind`; null if it then doesn't fit."""
-    return F.expr(_decimal_sql(column, kind))
-
-
-def try_integer_sql(column: str) -> str:
-    """`try_integer` as SQL text."""
-    general = f"try_cast({_decimal_sql(column, 'DECIMAL(19,0)')} AS BIGINT)"
-    return f"IF(`{column}` RLIKE r'{_DIGITS}', try_cast(`{column}` AS BIGINT), {general})"
+    return f"IF({text} RLIKE r'{_NUMBER}', try_cast(IF(abs({double}) < 1e-40, '0', {text}) AS {kind}), NULL)"
 
 
 def try_integer(column: str) -> Column:
-    """A decimal number rounded half away from zero: `81.0` is 81, `92.5` is 93, `2.5e6` is 2500000."""
-    return F.expr(try_integer_sql(column))
+    return F.expr(try_number_sql(column, "bigint"))
 
 
 def try_double(column: str) -> Column:
-    """A finite decimal number, unrounded."""
-    value = f"try_cast(`{column}` AS DOUBLE)"
-    return F.expr(f"IF(`{column}` RLIKE r'{_NUMBER}' AND abs({value}) < DOUBLE('Infinity'), {value}, NULL)")
-
-
-def try_convert(column: str, kind: str) -> Column:
-    """Text as one of the number types that bronze columns have."""
-    if kind == "bigint":
-        return try_integer(column)
-    return try_double(column) if kind == "double" else try_decimal(column, kind)
+    return F.expr(try_number_sql(column, "double"))
 
 
 def try_iso_date(column: str) -> Column:

@@ -14,10 +14,11 @@ from filmstrata.concurrency import side_by_side
 from filmstrata.functions.times import at
 from filmstrata.jobs.logs import next_id
 from filmstrata.operators.ranking import ascending, number_rows
-from filmstrata.operators.rows import conform, count_difference, repeat_rows, union_all
+from filmstrata.operators.rows import conform, count_difference, repeat_rows, union_all, with_constants
 from filmstrata.plans import dead_letters
 from filmstrata.plans.dead_letters import CATEGORIES, MAX_ATTEMPTS
 from filmstrata.sources.schemas import DEAD_LETTERS
+from filmstrata.sources.scratch import scratch_scope
 from filmstrata.sources.tables import Table
 from filmstrata.sources.warehouse import Warehouse
 
@@ -51,8 +52,9 @@ class Queues:
         self._seed = warehouse.seeded("dead_letters")
 
     def table(self, category: str) -> Table:
-        seeded = None if self._seed is None else conform(self._seed.where(F.col("category") == category), _schema(category))
-        return self.warehouse.table("dlq", category.lower(), _schema(category), seeded)
+        schema = _schema(category)
+        seeded = None if self._seed is None else conform(self._seed.where(F.col("category") == category), schema)
+        return self.warehouse.table("dlq", category.lower(), schema, seeded)
 
     def read(self) -> DataFrame:
         """The entries of all queues, and any of another category that came with the seed."""
@@ -65,7 +67,7 @@ class Queues:
         Repeats count: a row that fails three times and is held twice is added once.
         """
         queue = self.table(category)
-        with queue.exclusive():
+        with queue.exclusive(), scratch_scope():
             held = queue.read()
             if queue.live_folders():
                 failures = repeat_rows(count_difference(failures, held.select(*failures.columns)), "surplus")
@@ -95,21 +97,21 @@ class Queues:
         """Record that the failed loads of one bronze table have been dealt with."""
         return self._update("INGESTION", lambda queue: dead_letters.mark_reprocessed(queue, table, now))
 
-    def retry_merges(self, now: datetime) -> Update:
-        """Advance the retry count of the failed merges."""
-        return self._update("CDC", lambda queue: dead_letters.retry_merges(queue, now))
+    def retry_merges(self, now: datetime, label: str | None = None) -> Update:
+        """Advance the retry count of the failed merges, only once if a `label` is given."""
+        return self._update("CDC", lambda queue: dead_letters.retry_merges(queue, now), label)
 
     def sweep(self, now: datetime) -> DataFrame:
         """The hourly job: quarantine bad bronze rows and retry failed merges. Returns the queues' summary."""
         side_by_side(self.warehouse.spark, [
             lambda: self.quarantine_transform_rejects(now),
             lambda: self.quarantine_quality_rejects(now),
-            lambda: self.table("CDC").rewrite(lambda queue: dead_letters.retry_merges(queue, now), f"sweep-{now:%Y%m%dT%H%M%S}"),
+            lambda: self.retry_merges(now, label=f"sweep-{now:%Y%m%dT%H%M%S}"),
         ])
         return dead_letters.summary(self.read())
 
-    def _update(self, category: str, change: Callable[[DataFrame], DataFrame]) -> Update:
-        entries = self.table(category).rewrite(change)
+    def _update(self, category: str, change: Callable[[DataFrame], DataFrame], label: str | None = None) -> Update:
+        entries = self.table(category).rewrite(change, label)
         touched = entries.where("touched").count()
         log.info("updated %d entries of the %s queue", touched, category)
         return Update(entries, touched)
@@ -121,5 +123,5 @@ def _schema(category: str) -> str:
 
 def _pending(entries: DataFrame, category: str, now: datetime) -> DataFrame:
     defaults = {"category": category, "reprocessed": False, **_COUNTERS.get(category, {})}
-    filled = entries.withColumns({"failure_timestamp": at(now), **{name: F.lit(value) for name, value in defaults.items()}})
+    filled = with_constants(entries, **defaults).withColumn("failure_timestamp", at(now))
     return conform(filled, _schema(category))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.concurrency import side_by_side
 from filmstrata.jobs.logs import Entry
-from filmstrata.jobs.targets import TARGETS
+from filmstrata.jobs.targets import TARGETS, stored_rows
 from filmstrata.operators.graph import reachable
 from filmstrata.operators.rows import union_all
 from filmstrata.plans.datasets import DATASETS
@@ -20,6 +20,7 @@ from filmstrata.sources.filesystem import FileSystem
 from filmstrata.sources.routing import ROUTES, SKIP_FILE
 from filmstrata.sources.warehouse import Warehouse
 
+LAYERS = ("bronze", "silver", "gold")
 LINEAGE = (
     "source_table string, target_table string, layer string, transformation string, refresh_frequency string, "
     "is_active boolean"
@@ -41,7 +42,7 @@ def _measure(warehouse: Warehouse, layer: str, name: str) -> Entry:
     return {
         "layer": layer.upper(),
         "table_name": name,
-        "row_count": warehouse.rows(layer, name).count(),
+        "row_count": stored_rows(warehouse, layer, name).count(),
         "table_size_bytes": sum(files.size(path) for files, path in paths),
         "last_modified": changed.replace(tzinfo=None),
     }
@@ -62,7 +63,7 @@ def declared_edges() -> Iterator[tuple[str, str, str, str, str]]:
 
 def record_lineage(warehouse: Warehouse) -> DataFrame:
     """Store and return the declared edges. One is active once this warehouse has written its target."""
-    written = {name for layer in ("bronze", "silver", "gold") for name in warehouse.table_names(layer)}
+    written = {name for layer in LAYERS for name in warehouse.table_names(layer)}
     columns = ("source_table", "target_table", "layer", "transformation", "refresh_frequency")
     edges = ({**dict(zip(columns, edge)), "is_active": edge[1] in written} for edge in declared_edges())
     return warehouse.publish("metadata", "data_lineage", small_frame(warehouse.spark, edges, LINEAGE).coalesce(1))
@@ -93,7 +94,7 @@ def overview(lineage: DataFrame, stats: DataFrame) -> DataFrame:
         "count_if(layer = 'BRONZE') AS file_routes",
         "count(DISTINCT IF(layer = 'SILVER' AND transformation = 'MERGE', source_table, NULL)) AS change_feeds",
     )
-    stored = stats.selectExpr(*(f"count_if(layer = '{layer.upper()}') AS {layer}_tables" for layer in ("bronze", "silver", "gold")))
+    stored = stats.selectExpr(*(f"count_if(layer = '{layer.upper()}') AS {layer}_tables" for layer in LAYERS))
     return union_all(counts.unpivot([], counts.columns, "category", "item_count") for counts in (declared, stored))
 
 

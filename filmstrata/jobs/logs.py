@@ -73,7 +73,9 @@ def audit_entry(job: str, run_time: datetime, target: str, status: str, counts:
 
 
 def log_merges(warehouse: Warehouse, entries: Sequence[Entry], label: str) -> None:
-    merge_audit(warehouse).append(small_frame(warehouse.spark, entries, MERGE_AUDIT).coalesce(1), label)
+    audit = merge_audit(warehouse)
+    audit.append(small_frame(warehouse.spark, entries, MERGE_AUDIT).coalesce(1), label)
+    audit.compact()
 
 
 def log_errors(warehouse: Warehouse, errors: Sequence[Entry], now: datetime) -> None:
@@ -86,38 +88,54 @@ def log_errors(warehouse: Warehouse, errors: Sequence[Entry], now: datetime) ->
 
 
 class RunLog:
-    """One row per run of a task. A refresh opens a RUNNING root row, and closes it when it logs its steps."""
+    """One row per run of a task. A refresh opens a RUNNING root row, and closes it when it logs its steps.
+
+    Closing appends the finished row, which hides the running one, so a run never rewrites the log.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
         self._table = warehouse.table("ops", "execution_log", EXECUTION_LOG, warehouse.seeded("execution_log"))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        rows = self._table.read()
+        finished = rows.where("status IS DISTINCT FROM 'RUNNING'")
+        return finished.unionByName(rows.where("status = 'RUNNING'").join(finished, "execution_id", "left_anti"))
 
     def open(self, task_name: str, now: datetime) -> int:
         """Open a root row and return its id. A restarted run takes over the row that it left open."""
-        own = (F.col("task_name") == task_name) & (F.col("execution_start") == at(now)) & F.expr("status = 'RUNNING'")
         with self._table.exclusive():
-            highest, left_open = self.read().agg(F.max("execution_id"), F.max(F.when(own, F.col("execution_id")))).first()
+            left_open, free = self._find(task_name, now)
             if left_open is not None:
                 return left_open
-            root = {"task_name": task_name, "task_type": "ORCHESTRATOR", "status": "RUNNING", "execution_start": now}
-            self._table.append(self._rows([root], (highest or 0) + 1))
-            return (highest or 0) + 1
-
-    def close(self, execution_id: int, status: str, end: datetime, steps: Sequence[Entry] = ()) -> None:
-        """Close one root row and add its steps, in a single write."""
+            self._append([{**_root(task_name, now), "execution_id": free, "status": "RUNNING"}])
+            return free
 
-        def closed(log: DataFrame) -> DataFrame:
-            ended = monitoring.end_runs(log, F.col("execution_id") == execution_id, status, end).drop("closed")
-            return ended.unionByName(self._rows(steps, next_id(log, "execution_id"))).hint("rebalance")
-
-        self._table.rewrite(closed)
+    def close(self, task_name: str, start: datetime, end: datetime, status: str, steps: Sequence[Entry]) -> None:
+        """Close the root row that was opened for `start`, and no other, and add its steps in the same write."""
+        seconds = int((end - start).total_seconds())
+        root = {**_root(task_name, start), "status": status, "execution_end": end, "duration_seconds": seconds}
+        with self._table.exclusive():
+            left_open, free = self._find(task_name, start)
+            root["execution_id"] = free + len(steps) if left_open is None else left_open
+            self._append([root, *numbered(steps, "execution_id", free)])
+            self._table.compact()
 
     def close_recent(self, now: datetime) -> DataFrame:
         """Close every root row opened in the last half hour. Returns the stored log, with those marked `closed`."""
-        return self._table.rewrite(lambda log: monitoring.close_recent_runs(log, now))
+        with self._table.exclusive():
+            return self._table.replace(monitoring.close_recent_runs(self.read(), now))
+
+    def _find(self, task_name: str, start: datetime) -> tuple[int | None, int]:
+        """The id of the root row that is open for `start`, if there is one, and the first free id."""
+        own = (F.col("task_name") == task_name) & (F.col("execution_start") == at(start))
+        last_own = F.max(F.when(own, F.expr("struct(execution_id, status != 'RUNNING' AS finished)")))
+        last, highest = self._table.read().agg(last_own, F.max("execution_id")).first()
+        return None if last is None or last.finished else last.execution_id, (highest or 0) + 1
+
+    def _append(self, entries: Sequence[Entry]) -> None:
+        self._table.append(small_frame(self._spark, entries, EXECUTION_LOG).coalesce(1))
+
 
-    def _rows(self, entries: Sequence[Entry], first_id: int) -> DataFrame:
-        return small_frame(self._spark, numbered(entries, "execution_id", first_id), EXECUTION_LOG)
+def _root(task_name: str, start: datetime) -> Entry:
+    return {"task_name": task_name, "task_type": "ORCHESTRATOR", "execution_start": start}

@@ -11,6 +11,7 @@ from filmstrata.concurrency import after_inputs, with_inputs
 from filmstrata.operators.rows import union_all
 from filmstrata.plans.datasets import DATASETS, MARTS, SILVER, STAR
 from filmstrata.sources.exports import Tables
+from filmstrata.sources.scratch import scratch_scope
 from filmstrata.sources.warehouse import Warehouse
 
 # The key that each table of the star schema is counted by.
@@ -42,7 +43,8 @@ def publish(warehouse: Warehouse, names: Iterable[str]) -> dict[str, DataFrame]:
         return warehouse.publish(dataset.layer, name, rows, dataset.partition_by) if name in wanted else rows
 
     steps = with_inputs(wanted, {name: dataset.inputs for name, dataset in DATASETS.items()})
-    built = after_inputs(warehouse.spark, steps, build)
+    with scratch_scope():
+        built = after_inputs(warehouse.spark, steps, build)
     return {name: built[name] for name in wanted}
 
 
@@ -65,6 +67,8 @@ def build_star_schema(warehouse: Warehouse) -> DataFrame:
     """
     stored = publish(warehouse, ["silver_movies_metadata", "silver_imdb_movies", "silver_cast_crew", *STAR])
     return union_all(
-        stored[name].selectExpr(f"'{name}' AS table_name", "count(*) AS row_count", f"count(DISTINCT {key}) AS distinct_keys")
+        stored[name].selectExpr(
+            f"'{name}' AS table_name", "count(*) AS row_count", f"count(DISTINCT {key}) AS distinct_keys"
+        )
         for name, key in STAR_KEYS.items()
     )

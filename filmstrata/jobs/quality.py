@@ -66,7 +66,8 @@ def run_quality_suite(
         added = small_frame(spark, numbered(results, "test_id", next_id(history, "test_id")), TEST_RESULTS)
         return kept.unionByName(added).hint("rebalance")
 
-    return results_history(warehouse).rewrite(updated).where(this_run).orderBy(F.desc("status"), "test_name", "table_name")
+    stored = results_history(warehouse).rewrite(updated)
+    return stored.where(this_run).orderBy(F.desc("status"), "test_name", "table_name")
 
 
 def _results(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> list[Entry]:
@@ -77,14 +78,12 @@ def _results(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> list[E
             return [result for check in checks for result in _results(tables, [check])]
         log.exception("could not evaluate %s on %s", checks[0].test_name, checks[0].table_name)
         return [{**asdict(checks[0]), "status": "FAIL", "error_detail": f"not evaluated: {error}"}]
-    return [
-        {
-            **asdict(check),
-            **row.asDict(),
-            "error_detail": None if row.status == "PASS" else f"wanted {check.expected_value}, found {row.actual_value}",
-        }
-        for check, row in zip(checks, rows, strict=True)
-    ]
+    return [_result(check, row.actual_value, row.status) for check, row in zip(checks, rows, strict=True)]
+
+
+def _result(check: Check, actual: str | None, status: str) -> Entry:
+    detail = None if status == "PASS" else f"wanted {check.expected_value}, found {actual or 'no value'}"
+    return {**asdict(check), "actual_value": actual, "status": status, "error_detail": detail}
 
 
 def column_registry(warehouse: Warehouse) -> Table:

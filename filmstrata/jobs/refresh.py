@@ -19,6 +19,7 @@ from filmstrata.jobs.quality import run_quality_suite
 from filmstrata.jobs.targets import TARGETS, Target
 from filmstrata.operators.mutations import RowCounts
 from filmstrata.sources.filesystem import lease
+from filmstrata.sources.scratch import scratch_scope
 from filmstrata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,7 +61,7 @@ def refresh(
     then redoes only the merges that it had not finished.
     """
     steps = with_inputs(targets, {name: target.upstream for name, target in TARGETS.items()})
-    with lease(warehouse.spark, f"{warehouse.root}/ops/_refresh_runs"):
+    with lease(warehouse.spark, f"{warehouse.root}/ops/_refresh_runs"), scratch_scope():
         run = _Run(warehouse, now, warehouse.bronze() if bronze is None else bronze, steps, force)
         outcomes = run.execute(check_quality)
     if failed := {name: outcome.error for name, outcome in outcomes.items() if outcome.status == "FAILED"}:
@@ -94,7 +95,7 @@ class _Run:
 
     def execute(self, check_quality: bool) -> dict[str, Outcome]:
         spark = self.warehouse.spark
-        run_id, look = side_by_side(spark, [lambda: self.run_log.open(JOB, self.now), lambda: self._attempt(self._find_due)])
+        _, look = side_by_side(spark, [lambda: self.run_log.open(JOB, self.now), lambda: self._attempt(self._find_due)])
         outcomes = {"find_changes": look} if look.error else after_inputs(spark, self.steps, self._step)
         gold = [name for name in self.due if TARGETS[name].layer == "gold" and outcomes[name].status == "SUCCESS"]
         if check_quality and gold:
@@ -102,7 +103,7 @@ class _Run:
 
         errors = [_error_entry(name, outcome.error) for name, outcome in outcomes.items() if outcome.status == "FAILED"]
         entries = [_step_entry(name, outcome, sorted(gold)) for name, outcome in outcomes.items()]
-        self.run_log.close(run_id, "FAILED" if errors else "SUCCESS", self.clock(), entries)
+        self.run_log.close(JOB, self.now, self.clock(), "FAILED" if errors else "SUCCESS", entries)
         if errors:
             log_errors(self.warehouse, errors, self.clock())
         else:
@@ -139,7 +140,8 @@ class _Run:
             rows = target.source(*(self.bronze[name] for name in target.reads))
         if not target.keys:
             return target.rebuild(self.warehouse, rows, self.label)
-        return target.merge(self.warehouse, rows.withColumn("last_updated", at(self.now)), self.label, target.insert_only)
+        stamped = rows.withColumn("last_updated", at(self.now))
+        return target.merge(self.warehouse, stamped, self.label, target.insert_only)
 
     def _check_quality(self) -> RowCounts:
         return RowCounts(rows_inserted=run_quality_suite(self.warehouse, self.now, self.bronze).count())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -48,15 +48,29 @@ class Target:
 
     def stored(self, warehouse: Warehouse) -> Table:
         schema = f"{self.columns}, {MERGE_COLUMNS}" if self.keys else self.columns
-        return warehouse.table(self.layer, self.table, schema)
+        return warehouse.table(self.layer, self.table, schema, keys=self.keys)
 
     def merge(
         self, warehouse: Warehouse, source: DataFrame, label: str | None, insert_only: Sequence[str] = ()
     ) -> RowCounts:
-        """Upsert `source` into the stored table, unless that was already done under `label`."""
+        """Upsert a `source` that holds most keys by rewriting the table, unless that was done under `label`."""
         merged = self.stored(warehouse).rewrite(lambda rows: upsert(rows, source, self.keys, insert_only), label)
         return merge_counts(merged)
 
+    def merge_few(
+        self, warehouse: Warehouse, source: DataFrame, label: str | None, insert_only: Sequence[str] = ()
+    ) -> RowCounts:
+        """`merge` for a source that touches few keys: the table is scanned for them and only they are written."""
+        table = self.stored(warehouse)
+        with table.exclusive():
+            if not table.live_folders():
+                return merge_counts(table.replace(upsert(table.read(), source, self.keys), label))
+            before = table.read(before=label)
+            matched = before.join(source, list(self.keys), "left_semi")
+            counts = merge_counts(table.append(upsert(matched, source, self.keys, insert_only), label))
+            table.compact()
+            return replace(counts, rows_before=before.count())
+
     def rebuild(self, warehouse: Warehouse, rows: DataFrame, label: str) -> RowCounts:
         """Replace the stored table, which deletes all its old rows and inserts all the new ones."""
         table = self.stored(warehouse)
@@ -150,6 +164,14 @@ _TARGETS = (
 TARGETS = {target.name: target for target in _TARGETS}
 
 
+def stored_rows(warehouse: Warehouse, layer: str, name: str) -> DataFrame:
+    """The current rows of any of the warehouse's `data_tables`."""
+    if layer == "bronze":
+        return warehouse.bronze()[name]
+    maintained = next((target for target in _TARGETS if (target.layer, target.table) == (layer, name)), None)
+    return (maintained.stored(warehouse) if maintained else warehouse.table(layer, name)).read()
+
+
 def values_of(keyed_rows: DataFrame) -> DataFrame:
     """A keyed table without the columns that its merges record."""
     return keyed_rows.drop("inserted_at", "last_updated", "merge_action")

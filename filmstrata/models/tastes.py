@@ -55,7 +55,8 @@ class TasteModel:
 
 def rated_pairs(ml_ratings: DataFrame) -> DataFrame:
     """Each user and movie with ratings on the scale: how many `ratings`, and their mean as `actual_rating`."""
-    usable = ml_ratings.dropna(subset=["user_id", "movie_id"]).where(f"rating BETWEEN {LOWEST_RATING} AND {HIGHEST_RATING}")
+    on_scale = F.col("rating").between(LOWEST_RATING, HIGHEST_RATING)
+    usable = ml_ratings.dropna(subset=["user_id", "movie_id"]).where(on_scale)
     return usable.groupBy("user_id", "movie_id").agg(
         F.count("*").alias("ratings"), mean_of_tenths(F.sum(tenths("rating")), F.count("*")).alias("actual_rating")
     )

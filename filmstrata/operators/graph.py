@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from filmstrata.operators.joins import join_skewed
 from filmstrata.sources.scratch import LoopState, materialize
 
 HOPS_PER_PASS = 6
+EDGES_PER_CHUNK = 1_000_000
 
 
 def reachable(edges: DataFrame, roots: DataFrame) -> DataFrame:
@@ -31,21 +35,20 @@ def reachable(edges: DataFrame, roots: DataFrame) -> DataFrame:
                 return reached
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """`node`, `component` (its smallest node) and `size` for every node with an edge to another.
 
-    Each pass merges every node into the neighbour, itself included, that a fresh hash ranks first. That removes
-    a constant share of the nodes whatever the graph's shape, so even a long chain takes a logarithmic number
-    of passes over an ever smaller table (Boegeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    Each pass ranks the nodes by a fresh hash and merges every node into the first that it is seen to reach.
+    Seeing only its neighbours removes a constant share of the nodes whatever the graph's shape, so even a long
+    chain takes a logarithmic number of passes over an ever smaller table (Boegeholz, Brand and Todor,
+    "In-database connected component analysis", 2020). Each task also follows the paths among its own edges,
+    which saves most of those passes.
     """
     state = LoopState()
     edges = state.store(_undirected(edges))
-    if edges.isEmpty():
-        return edges.selectExpr("source AS node", "target AS component", "0L AS size")
     merges = []
     while not merges or not edges.isEmpty():
-        merges.append(materialize(_first_neighbours(edges, seed=len(merges))))
+        merges.append(materialize(_first_in_reach(edges, len(merges), edges_per_chunk)))
         edges = state.store(_undirected(_relabel(edges, merges[-1])))
 
     labels = merges.pop()
@@ -63,10 +66,37 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return proper.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    first = ", ".join(f"named_struct('rank', xxhash64({seed}, {end}), 'node', {end})" for end in edges.columns)
-    ends = edges.selectExpr("explode(array(source, target)) AS node", f"least({first}) AS first")
-    return ends.groupBy("node").agg(F.min("first")["node"].alias("label"))
+def _first_in_reach(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+    """Each `node` with, as its `label`, the best ranked node that any one chunk of the edges connects it to."""
+
+    def label_chunk(chunk: pa.Table) -> list[pa.RecordBatch]:
+        ends = pa.chunked_array(chunk["source"].chunks + chunk["target"].chunks).combine_chunks().dictionary_encode()
+        ranks = np.empty(len(ends.dictionary), np.int64)
+        ranks[ends.indices] = np.concatenate([chunk["source_rank"], chunk["target_rank"]])
+        by_rank = np.argsort(ranks)
+        source, target = np.split(np.argsort(by_rank)[ends.indices], 2)
+        first = np.arange(len(ranks))
+        while (first[source] != first[target]).any():
+            np.minimum.at(first, np.maximum(first[source], first[target]), np.minimum(first[source], first[target]))
+            while (first[first] != first).any():
+                first = first[first]
+        nodes = ends.dictionary.take(by_rank)
+        return pa.table({"node": nodes, "label": nodes.take(first), "rank": ranks[by_rank][first]}).to_batches()
+
+    def label_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= edges_per_chunk:
+                yield from label_chunk(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield from label_chunk(pa.Table.from_batches(held))
+
+    ranked = edges.selectExpr("*", *(f"xxhash64({seed}, {end}) AS {end}_rank" for end in edges.columns))
+    node_type = edges.schema["source"].dataType.simpleString()
+    candidates = ranked.mapInArrow(label_chunks, f"node {node_type}, label {node_type}, rank bigint")
+    return candidates.groupBy("node").agg(F.min_by("label", "rank").alias("label"))
 
 
 def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.session import shuffle_partitions
 from filmstrata.sources.scratch import materialize
 
 SAMPLED_ROWS_PER_PARTITION = 200
@@ -58,7 +59,7 @@ def _hot_keys(keys: DataFrame) -> DataFrame | None:
 
     Each gets many small salts and not a few large ones, because salts are hashed to partitions and collide.
     """
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(keys.sparkSession)
     total = keys.count()
     sampled = min(total, partitions * SAMPLED_ROWS_PER_PARTITION)
     if not sampled:

@@ -52,7 +52,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str, start: int
     its place in its range plus the size of the ranges before.
     """
     placed = _in_sorted_ranges(rows, order)
-    before, _ = _totals_before(placed, F.count("*"))
+    before = _totals_before(placed, F.count("*"))[0] if len(placed.inputFiles()) > 1 else "0"
     return placed.select(F.expr(f"{before} + {_PLACE_IN_RANGE} + {start}").alias(name), *rows.columns)
 
 

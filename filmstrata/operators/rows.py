@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from filmstrata.session import shuffle_partitions
+
 COPIES_PER_CHUNK = 10_000
 
 
@@ -17,6 +19,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def with_constants(rows: DataFrame, **values: object) -> DataFrame:
+    return rows.withColumns({name: F.lit(value) for name, value in values.items()})
+
+
 def conform(rows: DataFrame, ddl: str) -> DataFrame:
     """Give `rows` exactly the columns of a schema; those they lack are null."""
     present = set(rows.columns)
@@ -46,12 +52,13 @@ def count_difference(new: DataFrame, old: DataFrame, name: str = "surplus") -> D
 def repeat_rows(rows: DataFrame, times: str, number: str | None = None) -> DataFrame:
     """Each row as often as its `times` column says, with the copies numbered from 1 if `number` is given.
 
-    Copies are made in chunks that are spread over the cluster first, so no task makes all those of one row.
+    Very many copies of a row are made in chunks that are spread over the cluster first.
     """
-    chunks = rows.where(F.col(times) > 0).withColumn(
+    whole = rows.where(F.col(times).between(1, COPIES_PER_CHUNK)).withColumn("_first", F.lit(1))
+    chunks = rows.where(F.col(times) > COPIES_PER_CHUNK).withColumn(
         "_first", F.expr(f"explode(sequence(1L, `{times}`, {COPIES_PER_CHUNK}L))")
     )
-    copies = chunks.repartition(*chunks.columns).withColumn(
-        number or "_copy", F.expr(f"explode(sequence(_first, least(_first + {COPIES_PER_CHUNK - 1}, `{times}`)))")
-    )
-    return copies.drop(times, "_first", "_copy")
+    # Chunks are tiny until they are expanded, so without a stated number of partitions they would be merged again.
+    spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
+    numbers = F.expr(f"explode(sequence(_first, least(_first + {COPIES_PER_CHUNK - 1}, `{times}`)))")
+    return whole.union(spread).withColumn(number or "_copy", numbers).drop(times, "_first", "_copy")

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.functions.parsing import try_integer_sql
+from filmstrata.functions.parsing import try_number_sql
 from filmstrata.operators.joins import join_skewed
 from filmstrata.operators.rows import union_all
 from filmstrata.session import small_frame
@@ -45,12 +45,12 @@ STANDARD_RULES = (
     ColumnRule("title_ratings", "numvotes", "How many people voted on the score", "Positive", "numvotes > 0"),
     ColumnRule(
         "ml_ratings", "rating", "The stars that one user gave one movie", "Half steps from 0.5 to 5",
-        "rating BETWEEN 0.5 AND 5 AND rating % 0.5 = 0",
+        "rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)",
     ),
     ColumnRule("ml_ratings", "user_id", "The rating site's number for a user", "Positive", "user_id > 0"),
     ColumnRule(
         "movies_metadata", "id", "The metadata feed's number for a movie, as text", "Reads as a number",
-        f"{try_integer_sql('id')} IS NOT NULL", is_primary_key=True,
+        f"{try_number_sql('id', 'bigint')} IS NOT NULL", is_primary_key=True,
     ),
     ColumnRule(
         "movie_popularity", "tconst", "The movie that the figures describe", "Known to the movie dimension",
@@ -95,8 +95,8 @@ def data_dictionary(tables: Mapping[str, DataFrame], registry: DataFrame) -> Dat
     )
     schema = "table_name string, column_name string, ordinal_position int, data_type string, is_nullable boolean"
     registered = registry.select("table_name", "column_name", "is_primary_key", "description", "business_rule")
-    described = small_frame(registry.sparkSession, columns, schema).join(registered, ["table_name", "column_name"], "left")
-    return described.orderBy("table_name", "ordinal_position")
+    listing = small_frame(registry.sparkSession, columns, schema)
+    return listing.join(registered, ["table_name", "column_name"], "left").orderBy("table_name", "ordinal_position")
 
 
 def _marker(rule: ColumnRule) -> str:

@@ -20,7 +20,10 @@ def _on(dataset: str, report: Callable[..., DataFrame] = lambda rows: rows, **de
 
 
 def _on_top_rated(report: Callable[..., DataFrame], **defaults: object) -> Panel:
-    return _on("silver_movie_ratings", lambda rows, **choices: report(shortlists.top_rated(rows), **choices), **defaults)
+    def on_rounded(movie_ratings: DataFrame, **choices: object) -> DataFrame:
+        return report(shortlists.top_rated(movie_ratings), **choices)
+
+    return _on("silver_movie_ratings", on_rounded, **defaults)
 
 
 def _head_of_list(lists: DataFrame, name: str, k: int = 10) -> DataFrame:

@@ -31,8 +31,8 @@ def load_errors(history: DataFrame) -> DataFrame:
         "error_column_name",
         "rejected_value",
         "rejected_record",
-        "'E_CONVERT' AS error_code",
-        "format_string('%s cannot hold the value [%s]', error_column_name, rejected_value) AS reason",
+        "IF(error_count > 0, 'E_CONVERT', 'E_UNREADABLE') AS error_code",
+        "coalesce(error_column_name || ' cannot hold [' || rejected_value || ']', 'the file cannot be read') AS reason",
     )
 
 

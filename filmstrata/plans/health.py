@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.arithmetic import percent
-from filmstrata.functions.parsing import try_integer_sql
+from filmstrata.functions.parsing import try_number_sql
 from filmstrata.functions.times import at
 from filmstrata.operators.rows import union_all
 
@@ -17,7 +17,7 @@ from filmstrata.operators.rows import union_all
 WATCHED_FIELDS = {
     "title_basics": ("primarytitle", "startyear"),
     "title_ratings": ("tconst", "averagerating"),
-    "movies_metadata": ("title", try_integer_sql("id")),
+    "movies_metadata": ("title", try_number_sql("id", "bigint")),
     "ml_ratings": ("user_id", "rating"),
     "show_catalog": ("title", "type"),
     "credits": ("id", "cast_col"),

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.functions.arithmetic import mean_of_tenths, percent, wide
+from filmstrata.functions.arithmetic import exact_mean, mean_of_tenths, percent, wide
 from filmstrata.functions.text import stripped_names
 from filmstrata.functions.times import at
 from filmstrata.operators.changes import change_feed
@@ -101,7 +101,9 @@ def genre_financials(performance: DataFrame) -> DataFrame:
     return listed.groupBy("genre", "release_year").agg(
         F.count("*").alias("total_movies"),
         F.avg("roi").alias("avg_roi"),
-        *((F.sum(wide(name)).cast("double") / F.count("*")).alias(f"avg_{name}") for name in ("revenue", "budget", "profit")),
+        exact_mean(wide("revenue")).alias("avg_revenue"),
+        exact_mean(wide("budget")).alias("avg_budget"),
+        exact_mean(wide("profit")).alias("avg_profit"),
         F.sum(wide("revenue")).try_cast("bigint").alias("total_revenue"),
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.arithmetic import mean_of_tenths, rounded_rating, rounded_ratio, tenths
 from filmstrata.operators.ranking import best_first, top_rows
+from filmstrata.plans.weighted import per_genre
 
 
 def rating_distribution(ratings: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def activity_trend(by_year: DataFrame, since: int = 2000) -> DataFrame:
 
 def engagement_by_genre(ratings: DataFrame) -> DataFrame:
     """Ratings, distinct users and mean rating per genre, the most rated first."""
-    genres = ratings.withColumn("genre", F.explode("genre_list")).groupBy("genre").agg(
+    genres = per_genre(ratings).groupBy("genre").agg(
         F.sum("copies").alias("rating_count"), F.count_distinct("user_id").alias("unique_users"), _mean_rating()
     )
     return genres.orderBy(*best_first("rating_count", "genre"))

@@ -62,7 +62,7 @@ def genre_leaders(by_year: DataFrame) -> DataFrame:
     """
     stats = genre_stats(by_year)
     entries = stats.withColumn("league", F.explode(F.lit(list(_LEAGUES))))
-    order = [F.when(F.col("league") == league, F.col(measure)).desc_nulls_last() for league, measure in _LEAGUES.items()]
+    order = [F.when(F.col("league") == league, F.col(measure)).desc() for league, measure in _LEAGUES.items()]
     placed = number_within(entries, "league", [*order, F.asc("genre")], "position")
     return placed.groupBy(*stats.columns).agg(*(
         F.max(F.when(F.col("league") == league, F.col("position"))).cast("int").alias(league) for league in _LEAGUES

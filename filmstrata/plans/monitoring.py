@@ -78,17 +78,12 @@ def operational_alerts(run_log: DataFrame, entries: DataFrame, now: datetime) ->
     return union_all([*on_runs, dlq_backlog(entries, now)])
 
 
-def end_runs(run_log: DataFrame, which: Column, status: str, end: datetime) -> DataFrame:
-    """Give some runs their final status, end and duration, and mark them `closed`."""
-    duration = boundaries_between("second", F.col("execution_start"), at(end))
-    changes = {"status": F.lit(status), "execution_end": at(end), "duration_seconds": duration}
-    return update_where(run_log, which, changes, flag="closed")
-
-
 def close_recent_runs(run_log: DataFrame, now: datetime) -> DataFrame:
-    """Close as successful every refresh that has been running for at most half an hour."""
+    """End as successful, and mark `closed`, every refresh that has been running for at most half an hour."""
     running = F.expr("task_type = 'ORCHESTRATOR' AND status = 'RUNNING'")
-    return end_runs(run_log, running & since("execution_start", now, minutes=30), "SUCCESS", now)
+    duration = boundaries_between("second", F.col("execution_start"), at(now))
+    changes = {"status": F.lit("SUCCESS"), "execution_end": at(now), "duration_seconds": duration}
+    return update_where(run_log, running & since("execution_start", now, minutes=30), changes, flag="closed")
 
 
 def sla_status(run_log: DataFrame, now: datetime) -> DataFrame:

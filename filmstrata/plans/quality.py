@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.arithmetic import rounded_ratio
-from filmstrata.functions.parsing import try_integer_sql
+from filmstrata.functions.parsing import try_number_sql
 from filmstrata.functions.times import since
 from filmstrata.sources.schemas import CORE_BRONZE
 
@@ -42,7 +42,8 @@ def _graded(passes: str, warns: str = "false") -> str:
 
 
 def not_empty(table: str) -> Check:
-    return Check("row_count_not_empty", "COMPLETENESS", table, None, "at least 1 row", "count(*)", _graded("count(*) > 0"))
+    status = _graded("count(*) > 0")
+    return Check("row_count_not_empty", "COMPLETENESS", table, None, "at least 1 row", "count(*)", status)
 
 
 def fresh(table: str, now: datetime, time: str = "loaded_at", pass_days: int = 7, warn_days: int = 30) -> Check:
@@ -53,7 +54,8 @@ def fresh(table: str, now: datetime, time: str = "loaded_at", pass_days: int = 7
 
 def not_null(table: str, column: str) -> Check:
     nulls = f"count_if(`{column}` IS NULL)"
-    return Check("null_check_primary_key", "COMPLETENESS", table, column, "no null keys", nulls, _graded(f"{nulls} = 0"))
+    status = _graded(f"{nulls} = 0")
+    return Check("null_check_primary_key", "COMPLETENESS", table, column, "no null keys", nulls, status)
 
 
 def unique(table: str, column: str) -> Check:
@@ -63,7 +65,7 @@ def unique(table: str, column: str) -> Check:
 
 
 def numeric(table: str, column: str, warn_from: int = 10) -> Check:
-    others = f"count(`{column}`) - count({try_integer_sql(column)})"
+    others = f"count(`{column}`) - count({try_number_sql(column, 'bigint')})"
     status = _graded(f"{others} < {warn_from}", "true")
     return Check("type_cast_check", "SCHEMA", table, column, f"under {warn_from} non-numbers", others, status)
 

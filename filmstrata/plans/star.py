@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.functions.arithmetic import wide
+from filmstrata.functions.arithmetic import exact_mean, wide
 from filmstrata.functions.text import json_names, pieces
 from filmstrata.functions.times import date_key
 from filmstrata.operators.joins import join_skewed
@@ -117,7 +117,7 @@ def profit_by_genre_and_quarter(
         F.count_distinct("movie_id").alias("movie_count"),
         F.sum(wide("revenue")).try_cast("bigint").alias("total_revenue"),
         F.sum(wide("profit")).try_cast("bigint").alias("total_profit"),
-        (F.sum(F.col("roi").cast("decimal(28,2)")).cast("double") / F.count("*")).alias("avg_roi"),
+        exact_mean(F.col("roi").cast("decimal(28,2)")).alias("avg_roi"),
     )
 
 

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.arithmetic import wide
-from filmstrata.functions.text import pieces
 from filmstrata.operators.joins import join_skewed
 from filmstrata.plans import silver
 
+_GENRE_LIST = r"split(genres, r'\|') AS genre_list"
 _ROLE = "IF(category = 'director', 'director', 'actor') AS role"
 
 
@@ -37,12 +37,17 @@ def ratings_from_bronze(ml_ratings: DataFrame, ml_movies: DataFrame, only: Seque
 def with_listings(ratings: DataFrame, ml_movies: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """Attach each distinct genre list of the rating's movie, and in `copies` how many listings have it."""
     listings = ml_movies.groupBy("movie_id", "genres").agg(F.count("*").alias("copies"))
-    split = listings.select("movie_id", pieces("genres", "|").alias("genre_list"), "copies")
+    split = listings.select("movie_id", F.expr(_GENRE_LIST), "copies")
     return join_skewed(ratings, split, "movie_id", probe=probe)
 
 
 def ratings_from_silver(user_ratings: DataFrame) -> DataFrame:
-    return user_ratings.withColumns({"genre_list": pieces("genres", "|"), "copies": F.lit(1)})
+    return user_ratings.selectExpr("*", _GENRE_LIST, "1L AS copies")
+
+
+def per_genre(ratings: DataFrame) -> DataFrame:
+    """Each rating once for every piece of its `genre_list`, which it gets trimmed as `genre`."""
+    return ratings.withColumn("genre", F.explode("genre_list")).withColumn("genre", F.trim("genre"))
 
 
 def credits_from_bronze(

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmstrata.jobs import audience_summaries
 from filmstrata.models import recommendations, tastes
 from filmstrata.plans.marts import audience, shortlists, tags
 from filmstrata.plans.weighted import ratings_from_bronze
@@ -14,6 +13,7 @@ from filmstrata.queries.common import MONTH_START, view, with_side_outputs
 from filmstrata.sources.exports import read_table
 from filmstrata.sources.scratch import materialize
 from filmstrata.sources.warehouse import Warehouse
+from filmstrata.streaming import audience_summaries
 
 
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,9 @@ USER_ACTIVITY = f"""
 SELECT user_id, count(*) AS rating_count, {_MEAN}, min(rating_date) AS first_rating, max(rating_date) AS last_rating
 FROM ({SILVER_USER_RATINGS}) GROUP BY user_id"""
 
-TOP_USERS = positioned(f"SELECT user_id, rating_count, avg_rating FROM ({USER_ACTIVITY})", "rating_count DESC, user_id", 10)
+TOP_USERS = positioned(
+    f"SELECT user_id, rating_count, avg_rating FROM ({USER_ACTIVITY})", "rating_count DESC, user_id", 10
+)
 
 RATING_TOTALS = f"""
 SELECT sum(rating_count)::BIGINT AS total_ratings, count(*) AS unique_users,
@@ -31,7 +33,9 @@ SELECT genre, count(*) AS rating_count, count(DISTINCT user_id) AS unique_users,
 FROM ({_PER_GENRE}) GROUP BY genre"""
 
 MOST_ENGAGING_GENRES = positioned(
-    f"SELECT genre, rating_count, rating_count / 1e3 AS ratings_k FROM ({ENGAGEMENT_BY_GENRE})", "rating_count DESC, genre", 15
+    f"SELECT genre, rating_count, rating_count / 1e3 AS ratings_k FROM ({ENGAGEMENT_BY_GENRE})",
+    "rating_count DESC, genre",
+    15,
 )
 
 # What `approx_genre_audience` estimates.

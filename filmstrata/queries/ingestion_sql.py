@@ -22,7 +22,7 @@ FROM (
         WHEN stage = 'metadata_upload' AND folder = 'ratings' THEN 'kaggle_ratings'
         WHEN stage = 'ml_upload' AND folder IN ('movies', 'ratings', 'tags') THEN 'ml_' || folder
     END AS target_table
-    FROM (SELECT *, string_split(file_path, '/')[-1] AS name, string_split(file_path, '/')[2] AS folder FROM staged_files)
+    FROM (SELECT *, string_split(file_path, '/') AS parts, parts[-1] AS name, parts[2] AS folder FROM staged_files)
 )"""
 
 _RECORDS = rf"""

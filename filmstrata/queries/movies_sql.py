@@ -80,7 +80,8 @@ FROM (SELECT DISTINCT movie_id, printf('tt%07d', imdb_id) AS tconst FROM ({feed_
 
 MOVIE_FINANCIALS = f"""
 SELECT movie_id, title, budget, revenue, revenue - budget AS profit,
-    {rounded("100 * profit::HUGEINT", "budget", 2)} AS roi, {rounded("revenue", "budget", 2)} AS revenue_to_budget_ratio,
+    {rounded("100 * profit::HUGEINT", "budget", 2)} AS roi,
+    {rounded("revenue", "budget", 2)} AS revenue_to_budget_ratio,
     {rounded("100 * profit::HUGEINT", "revenue", 2)} AS profit_margin, release_year, genres, production_companies
 FROM ({SILVER_MOVIES_METADATA}) WHERE budget > 0 AND revenue > 0"""
 

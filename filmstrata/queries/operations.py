@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.concurrency import side_by_side
@@ -73,7 +75,7 @@ def layer_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Every bronze column as it is stored, with its registered key flag and rule."""
-    stored = side_by_side(spark, (lambda name=name: spark.read.parquet(table_path(folder, name)) for name in CORE_BRONZE))
+    stored = side_by_side(spark, (partial(spark.read.parquet, table_path(folder, name)) for name in CORE_BRONZE))
     registry = column_registry(Warehouse.in_scratch(spark, folder)).read()
     return column_rules.data_dictionary(dict(zip(CORE_BRONZE, stored)), registry)
 
@@ -85,4 +87,5 @@ def _run_log(spark: SparkSession, folder: str) -> DataFrame:
 def _lineage_and_stats(spark: SparkSession, folder: str) -> list[DataFrame]:
     warehouse = Warehouse.in_scratch(spark, folder)
     publishing.publish(warehouse, TRACKED_DATASETS)
-    return side_by_side(spark, [lambda: lineage.record_lineage(warehouse), lambda: lineage.collect_table_stats(warehouse)])
+    jobs = (lineage.record_lineage, lineage.collect_table_stats)
+    return side_by_side(spark, (partial(job, warehouse) for job in jobs))

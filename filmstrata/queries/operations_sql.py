@@ -57,7 +57,8 @@ SELECT {_RUN}, CASE WHEN duration_seconds > 600 THEN 'BREACH' WHEN duration_seco
 FROM execution_log WHERE execution_start >= {NOW} - INTERVAL 7 DAY"""
 
 LATEST_RUNS = f"""
-SELECT {_RUN} FROM execution_log WHERE execution_start IS NOT NULL ORDER BY execution_start DESC, execution_id LIMIT 20"""
+SELECT {_RUN} FROM execution_log WHERE execution_start IS NOT NULL
+ORDER BY execution_start DESC, execution_id LIMIT 20"""
 
 USAGE_TODAY = f"""
 SELECT warehouse_name, sum(credits_used::DECIMAL(28,10))::DOUBLE AS total_credits
@@ -82,7 +83,9 @@ _TRACKED = {
     "silver_catalog": ("SILVER", silver_sql.SILVER_CATALOG, "show_catalog"),
     "silver_user_ratings": ("SILVER", silver_sql.SILVER_USER_RATINGS, "ml_ratings ml_movies"),
     "silver_tags": ("SILVER", silver_sql.SILVER_TAGS, "ml_tags ml_movies"),
-    "silver_cast_crew": ("SILVER", silver_sql.SILVER_CAST_CREW, "title_principals name_basics title_basics title_ratings"),
+    "silver_cast_crew": (
+        "SILVER", silver_sql.SILVER_CAST_CREW, "title_principals name_basics title_basics title_ratings"
+    ),
     "dim_movies": ("GOLD", star_sql.DIM_MOVIES, "silver_movies_metadata silver_imdb_movies"),
     "movie_financials": ("GOLD", movies_sql.MOVIE_FINANCIALS, "silver_movies_metadata"),
     "genre_performance": ("GOLD", movies_sql.GENRE_PERFORMANCE, "silver_movies_metadata"),

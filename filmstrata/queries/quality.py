@@ -44,7 +44,8 @@ def quality_recent_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, repeated keys and violations for each registered column rule, on bronze and on refreshed gold."""
-    return count_rule_violations(refreshed_twice(spark, folder, "dim_movies", "movie_popularity", "financial_performance"))
+    warehouse = refreshed_twice(spark, folder, "dim_movies", "movie_popularity", "financial_performance")
+    return count_rule_violations(warehouse)
 
 
 def source_health(spark: SparkSession, folder: str) -> DataFrame:

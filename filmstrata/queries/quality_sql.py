@@ -28,8 +28,12 @@ def _suite(now: str, seen: str = "true") -> str:
     for table in BRONZE_TABLES:
         age = f"{now}::DATE - max(loaded_at)::DATE AS n"
         checks.append(check("row_count_not_empty", "COMPLETENESS", table, "count(*) AS n", "if(n = 0, 'FAIL', 'PASS')"))
-        checks.append(check("freshness_check", "FRESHNESS", table, age, "if(n <= 7, 'PASS', if(n <= 30, 'WARN', 'FAIL'))"))
-    for table, key, child, limit in (("title_basics", "tconst", "title_principals", 1000), ("ml_movies", "movie_id", "ml_ratings", 100)):
+        checks.append(
+            check("freshness_check", "FRESHNESS", table, age, "if(n <= 7, 'PASS', if(n <= 30, 'WARN', 'FAIL'))")
+        )
+    for table, key, child, limit in (
+        ("title_basics", "tconst", "title_principals", 1000), ("ml_movies", "movie_id", "ml_ratings", 100)
+    ):
         nulls, surplus = f"count(*) - count({key}) AS n", f"count(*) - count(DISTINCT {key}) AS n"
         orphans = f"count(*) - count(*) FILTER ({key} IN (SELECT {key} FROM {table} WHERE {seen})) AS n"
         graded = f"if(n >= {limit}, 'FAIL', if(n >= 1, 'WARN', 'PASS'))"
@@ -41,7 +45,8 @@ def _suite(now: str, seen: str = "true") -> str:
         ("ml_ratings.rating", 0.5, 5, "FAIL"),
         ("title_basics.startyear", 1880, 2029, "WARN"),
     ):
-        span, graded = f"min({subject}) AS lo, max({subject}) AS hi", f"if(lo >= {low} AND hi <= {high}, 'PASS', '{outside}')"
+        span = f"min({subject}) AS lo, max({subject}) AS hi"
+        graded = f"if(lo >= {low} AND hi <= {high}, 'PASS', '{outside}')"
         checks.append(check("range_check", "RANGE", subject, span, graded, actual="lo || ' - ' || hi"))
     return union_all(checks)
 

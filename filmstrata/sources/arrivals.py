@@ -13,7 +13,6 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from filmstrata.sources.exports import literal_path
 from filmstrata.sources.filesystem import FileSystem, OwnFolder
@@ -47,29 +46,30 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> Data
 def land(staged: DataFrame, folder: OwnFolder) -> DataFrame:
     """Write each staged text to a file in `folder`, gzipped where its path says so, and return the arrivals.
 
-    The executors write the files as the result is computed. A file is named by the hash of its path, so no
-    path can leave the folder or hide from Spark, and a task that is run again replaces its own files.
+    `staged` has been routed. The executors write the files as the result is computed, each attempt at a task
+    into a subfolder of its own, so that one which is lost or repeated spoils nothing. A file is named by the
+    hash of its path, so no path can leave the folder or hide from Spark.
     """
     root = folder.uri(folder.path)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+        attempt = f"{root}/{uuid.uuid4().hex}"
+        store, base = fs.FileSystem.from_uri(attempt.replace("s3a://", "s3://", 1))
         for batch in batches:
-            for location, text in zip(batch["location"].to_pylist(), batch["file_text"]):
-                path = base + location.removeprefix(root)
-                draft = f"{path}.{uuid.uuid4().hex}"
-                store.create_dir(path.rpartition("/")[0])
-                with store.open_output_stream(draft, compression=None) as file:
-                    file.write(gzip.compress(text.as_buffer(), 1) if path.endswith(".gz") else text.as_buffer())
-                store.move(draft, path)
-            yield batch.drop_columns("file_text")
+            names = batch["location"].to_pylist()
+            for table in {name.partition("/")[0] for name in names}:
+                store.create_dir(f"{base}/{table}")
+            for name, text in zip(names, batch["file_text"]):
+                with store.open_output_stream(f"{base}/{name}", compression=None) as file:
+                    file.write(gzip.compress(text.as_buffer(), 1) if name.endswith(".gz") else text.as_buffer())
+            locations = pa.array([f"{attempt}/{name}" for name in names], batch["location"].type)
+            yield batch.drop_columns("file_text").set_column(0, "location", locations)
 
-    name = F.expr("overlay(sha2(file_path, 256), '/', 3, 0) || IF(endswith(file_path, '.gz'), '.gz', '.txt')")
-    return staged.select(
-        F.concat(F.lit(f"{root}/"), name).alias("location"),
+    return staged.selectExpr(
+        "target_table || '/' || sha2(file_path, 256) || IF(endswith(file_path, '.gz'), '.gz', '.txt') AS location",
         "file_path",
         "stage",
         "arrived_at",
-        F.expr("BIGINT(octet_length(file_text)) AS file_size"),
+        "BIGINT(octet_length(file_text)) AS file_size",
         "file_text",
     ).mapInArrow(write_files, ARRIVALS)

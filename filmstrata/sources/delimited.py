@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from filmstrata.functions.parsing import try_convert
-from filmstrata.functions.text import row_json
+from filmstrata.functions.parsing import try_number_sql
 from filmstrata.operators.rows import union_all
 from filmstrata.sources.exports import literal_path
+from filmstrata.sources.filesystem import FileSystem
 from filmstrata.sources.routing import TAB_SEPARATED
 from filmstrata.sources.schemas import BRONZE_FIELDS
 
 SPLIT_BYTES = 128 * 1024 * 1024
+MANY_FILES = 16
+
+# Tiny files share a task, so that they don't become as many tiny Parquet files.
+MIN_TASK_BYTES = 4 * 1024 * 1024
+FILE_OPENING_BYTES = 64 * 1024
 
 # The spellings of null in a field.
 _NULLS = r"('', 'NULL', r'\N')"
 
 # Fixing the line end keeps a quoted CRLF as it is and allows a file to mix both kinds. Spark cannot switch
 # quoting off, so tab-separated files get a quote that Unicode promises is no character.
-_COMMON = {"header": "true", "lineSep": "\n", "mode": "PERMISSIVE"}
+_COMMON = {"header": "true", "lineSep": "\n", "mode": "PERMISSIVE", "inputBufferSize": "65536"}
 _COMMAS = {**_COMMON, "sep": ",", "quote": '"', "escape": '"'}
 _TABS = {**_COMMON, "sep": "\t", "quote": chr(0xFFFF), "escape": chr(0xFFFF)}
 
@@ -43,11 +49,20 @@ def read_records(
     by_line = set(large) - _with_irregular_lines(spark, large, quoted=table not in TAB_SEPARATED)
     groups = {False: sorted(by_line), True: sorted(set(sizes) - by_line)}
     texts = union_all(_read_texts(spark, table, files, whole) for whole, files in groups.items() if files)
-    return _converted(texts, BRONZE_FIELDS[table])
+    tasks = math.ceil(sum(size + FILE_OPENING_BYTES for size in sizes.values()) / MIN_TASK_BYTES)
+    return _converted(texts, BRONZE_FIELDS[table]).coalesce(tasks)
 
 
-def _paths(locations: Sequence[str]) -> list[str]:
-    return [literal_path(unquote(location)) for location in locations]
+def _paths(spark: SparkSession, locations: Sequence[str]) -> list[str]:
+    """What to give Spark's reader. A folder that is wanted whole is listed far faster than its files one by one."""
+    by_folder = defaultdict(list)
+    for path in map(unquote, locations):
+        by_folder[path.rpartition("/")[0]].append(path)
+    paths = []
+    for folder, files in by_folder.items():
+        whole = len(files) > MANY_FILES and len(files) == FileSystem(spark, folder).entry_count(folder)
+        paths += [folder] if whole else files
+    return [literal_path(path) for path in paths]
 
 
 def _with_irregular_lines(spark: SparkSession, locations: Sequence[str], quoted: bool) -> set[str]:
@@ -57,14 +72,15 @@ def _with_irregular_lines(spark: SparkSession, locations: Sequence[str], quoted:
     irregular = r"value RLIKE r'^[\x00-\x20]+\z' AND value != char(13)"
     if quoted:
         irregular += """ OR (length(value) - length(replace(value, '"'))) % 2 = 1"""
-    lines = spark.read.text(_paths(locations), lineSep="\n")
+    lines = spark.read.text(_paths(spark, locations), lineSep="\n")
     return {row[0] for row in lines.where(irregular).select("_metadata.file_path").distinct().collect()}
 
 
 def _read_texts(spark: SparkSession, table: str, locations: Sequence[str], whole_files: bool) -> DataFrame:
     fields = [f"`{name}`" for name in BRONZE_FIELDS[table]]
     reader = spark.read.schema(", ".join(f"{field} string" for field in fields))
-    raw = reader.options(**(_TABS if table in TAB_SEPARATED else _COMMAS), multiLine=whole_files).csv(_paths(locations))
+    dialect = _TABS if table in TAB_SEPARATED else _COMMAS
+    raw = reader.options(**dialect, multiLine=whole_files).csv(_paths(spark, locations))
 
     def cleaned(field: str, following: str) -> str:
         text = f"IF({following} IS NULL AND endswith({field}, char(13)), left({field}, length({field}) - 1), {field})"
@@ -80,12 +96,11 @@ def _read_texts(spark: SparkSession, table: str, locations: Sequence[str], whole
 
 def _converted(texts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     typed = [name for name, kind in fields.items() if kind != "string"]
-    with_values = texts.select(
-        "*", row_json(fields).alias("_record"), *(try_convert(name, fields[name]).alias(f"_{name}") for name in typed)
-    )
+    with_values = texts.selectExpr("*", *(f"{try_number_sql(name, fields[name])} AS _{name}" for name in typed))
+    record = f"to_json(struct({', '.join(f'`{name}`' for name in fields)}))"
     failures = "".join(
         f"IF(`{name}` IS NOT NULL AND _{name} IS NULL, named_struct('column', '{name}', 'value', `{name}`,"
-        " 'record', _record), NULL), "
+        f" 'record', {record}), NULL), "
         for name in typed
     )
     return with_values.selectExpr(

@@ -6,7 +6,7 @@ import random
 import threading
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -30,11 +30,14 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, or none if it is missing."""
-        return sorted(status.getPath().getName() for status in self._list(folder))
+        return sorted(entry.getPath().getName() for entry in self._entries(folder))
+
+    def entry_count(self, folder: str) -> int:
+        return len(self._entries(folder))
 
     def change_times(self, folder: str) -> dict[str, float]:
         """The time of each entry's last change, in seconds since 1970."""
-        return {status.getPath().getName(): status.getModificationTime() / 1000 for status in self._list(folder)}
+        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in self._entries(folder)}
 
     def changed_at(self, path: str) -> float:
         return self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000
@@ -53,9 +56,8 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def _list(self, folder: str):
-        path = self._path(folder)
-        return self._fs.listStatus(path) if self._fs.exists(path) else []
+    def _entries(self, folder: str) -> Sequence:
+        return self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
 
 
 class OwnFolder(FileSystem):

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # A feed is sent again when it is broken, so its file is rejected whole. An upload keeps its good records.
 SKIP_FILE = "SKIP_FILE"
@@ -78,4 +77,5 @@ def route(files: DataFrame) -> DataFrame:
         branches = (f"WHEN stage = '{r.stage}' AND {r.condition} THEN '{getattr(r, attribute)}'" for r in ROUTES)
         return f"CASE {' '.join(branches)} END"
 
-    return files.withColumns({"target_table": F.expr(first_match("table")), "on_error": F.expr(first_match("on_error"))})
+    unrouted = files.drop("target_table", "on_error")
+    return unrouted.selectExpr("*", f"{first_match('table')} AS target_table", f"{first_match('on_error')} AS on_error")

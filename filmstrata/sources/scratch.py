@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.sources.filesystem import OwnFolder
 
+_made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch folders", default=None)
+
 
 def scratch_folder(spark: SparkSession, prefix: str) -> OwnFolder:
     """A new folder under `spark.checkpoint.dir`. Only a local session may go without that setting."""
@@ -18,7 +23,23 @@ def scratch_folder(spark: SparkSession, prefix: str) -> OwnFolder:
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="filmstrata-"))
         shared = context.getCheckpointDir()
-    return OwnFolder(spark, f"{shared.rstrip('/')}/filmstrata-{context.applicationId}", prefix)
+    folder = OwnFolder(spark, f"{shared.rstrip('/')}/filmstrata-{context.applicationId}", prefix)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that a block of work makes when it ends. It must have stored its results by then."""
+    made: list[OwnFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:

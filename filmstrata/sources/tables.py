@@ -9,51 +9,72 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from filmstrata.operators.rows import latest_per_key
 from filmstrata.session import small_frame
 from filmstrata.sources.filesystem import FileSystem, OwnFolder, lease
 
 WRITE_WAIT_SECONDS = 3600
+MAX_LIVE_BATCHES = 24
 
 
 class Table:
     """Plain Parquet in subfolders named `<number>.<full or more>.<label>`.
 
     The table's rows are those of the last `full` batch and of the `more` batches after it; until there is a
-    full batch, `initial` stands in for one. A batch is written aside and renamed into place, so readers never
-    see part of it, a job may read the rows that it replaces, and a failed write changes nothing. A label is
-    written only once, which makes replaying a step harmless.
+    full batch, `initial` stands in for one. In a table with `keys`, each batch holds a key at most once and
+    overrides the batches before it.
+
+    A batch is written aside and renamed into place, so readers never see part of it, a job may read the rows
+    that it replaces, and a failed write changes nothing. A label is written only once, which makes replaying a
+    step harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, initial: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        initial: DataFrame | None = None,
+        keys: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self._schema = schema
         self._initial = initial
+        self._keys = list(keys)
         self._files = FileSystem(spark, path)
         self._writer = threading.local()
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table's rows, or those it had until the batch labelled `before` was written."""
         batches = self._live_batches(before)
+        if self._keys and len(batches) > 1:
+            first, later = self._read(batches[:1]), self._read(batches[1:])
+            newest = latest_per_key(later.selectExpr("*", "_metadata.file_path AS _batch"), self._keys, "_batch")
+            untouched = first.join(later, self._keys, "left_anti")
+            return untouched.unionByName(newest.drop("_batch")).select(*first.columns)
         if self._initial is None or (batches and _is_full(batches[0])):
             return self._read(batches)
         return self._initial.unionByName(self._read(batches)) if batches else self._initial
 
-    def has(self, label: str) -> bool:
-        return bool(self._labelled(label))
-
     def stream(self, **options: object) -> DataFrame:
-        """The rows of an append-only table as a stream, beginning with those it holds now."""
+        """The appended rows as a stream, beginning with those appended so far."""
         self._files.make_folder(self.path)
-        return self.spark.readStream.schema(self._schema).options(**options).parquet(f"{self.path}/[0-9]*")
+        return self.spark.readStream.schema(self._schema).options(**options).parquet(f"{self.path}/*.more.*")
 
     def live_folders(self) -> list[str]:
-        """The folders that hold the current rows. Earlier ones can be left to a retention rule."""
+        """The folders that hold the current rows."""
         return [f"{self.path}/{batch}" for batch in self._live_batches()]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier versions. Only a reader or a replay that began before needs them."""
+        batches = self._batches()
+        return [f"{self.path}/{batch}" for batch in batches[: _last_full(batches)]]
+
     def append(self, rows: DataFrame, label: str | None = None, **options: object) -> DataFrame:
         """Add `rows` to the table and return them as stored."""
-        return self.spark.read.schema(rows.schema).parquet(self._write(rows.write.options(**options), "more", label))
+        folder = self._write(rows.write.options(**options), "more", label)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def replace(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
@@ -66,6 +87,11 @@ class Table:
         with self.exclusive():
             return self.replace(change(self.read()), label)
 
+    def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the table as one batch if appends have left it in many."""
+        if len(self._live_batches()) > MAX_LIVE_BATCHES:
+            self.rewrite(fold)
+
     @contextmanager
     def exclusive(self) -> Iterator[None]:
         """Make other writers wait. Readers are never held up."""
@@ -81,18 +107,19 @@ class Table:
 
     def _write(self, writer: DataFrameWriter, kind: str, label: str | None) -> str:
         with self.exclusive():
-            if label and (written := self._labelled(label)):
-                return f"{self.path}/{written[0]}"
             batches = self._batches()
+            for batch in batches:
+                if _label(batch) == label:
+                    return f"{self.path}/{batch}"
             number = int(batches[-1].split(".")[0]) + 1 if batches else 1
             folder = f"{self.path}/{number:08d}.{kind}.{label or 'unlabelled'}"
             draft = OwnFolder(self.spark, self.path, "_draft")
             try:
                 writer.parquet(draft.path)
+                self._files.rename(draft.path, folder)
             except Exception:
                 draft.remove()
                 raise
-            self._files.rename(draft.path, folder)
             return folder
 
     def _read(self, batches: list[str]) -> DataFrame:
@@ -108,15 +135,16 @@ class Table:
 
     def _live_batches(self, before: str | None = None) -> list[str]:
         batches = list(takewhile(lambda batch: _label(batch) != before, self._batches()))
-        return batches[max((index for index, batch in enumerate(batches) if _is_full(batch)), default=0) :]
-
-    def _labelled(self, label: str) -> list[str]:
-        return [batch for batch in self._batches() if _label(batch) == label]
+        return batches[_last_full(batches) :]
 
 
 def _is_full(batch: str) -> bool:
     return batch.split(".")[1] == "full"
 
 
+def _last_full(batches: list[str]) -> int:
+    return max((index for index, batch in enumerate(batches) if _is_full(batch)), default=0)
+
+
 def _label(batch: str) -> str:
     return batch.split(".", 2)[2]

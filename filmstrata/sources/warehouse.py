@@ -30,8 +30,15 @@ class Warehouse:
         """A new warehouse in the cluster's shared scratch folder, for a one-off run."""
         return cls(spark, scratch_folder(spark, "warehouse").path, seed)
 
-    def table(self, layer: str, name: str, schema: str | None = None, initial: DataFrame | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}", schema, initial)
+    def table(
+        self, layer: str, name: str, schema: str | None = None, initial: DataFrame | None = None, keys: Sequence[
+            str
+        ] = ()
+    ) -> Table:
+        return Table(self.spark, f"{self.root}/{layer}/{name}", schema, initial, keys)
+
+    def checkpoint(self, stream: str) -> str:
+        return f"{self.root}/streams/{stream}/checkpoint"
 
     def table_names(self, layer: str) -> list[str]:
         """The tables of a layer that have been written to."""
@@ -44,9 +51,6 @@ class Warehouse:
         bronze = [("bronze", name) for name in BRONZE_FIELDS if name in loaded or self.seed_path(name)]
         return bronze + [(layer, name) for layer in ("silver", "gold") for name in self.table_names(layer)]
 
-    def rows(self, layer: str, name: str) -> DataFrame:
-        return self._bronze_rows(name) if layer == "bronze" else self.table(layer, name).read()
-
     def seed_path(self, name: str) -> str | None:
         """Where the seed keeps a table, if it has it."""
         if self.seed and FileSystem(self.spark, self.seed).exists(table_path(self.seed, name)):

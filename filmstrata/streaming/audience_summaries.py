@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.operators.joins import join_skewed
 from filmstrata.plans import silver
-from filmstrata.plans.weighted import with_listings
+from filmstrata.plans.weighted import per_genre, with_listings
 from filmstrata.sources.tables import Table
 from filmstrata.sources.warehouse import Warehouse
+from filmstrata.streaming.batches import start_batches
 
 SUMMARIES = "loaded_at timestamp_ntz, genre string, rating_year bigint, rating_count bigint, users binary"
 
@@ -21,21 +21,22 @@ def stored_summaries(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "audience_summaries", SUMMARIES)
 
 
-def summarise(ml_ratings: DataFrame, ml_movies: DataFrame) -> DataFrame:
+def summarise(dated_ratings: DataFrame, ml_movies: DataFrame) -> DataFrame:
     """The number of ratings and a sketch of the users, per delivery, genre and year."""
-    dated = silver.dated_ratings(ml_ratings, carry=["loaded_at"]).where("rating_year IS NOT NULL")
-    listed = with_listings(dated.select("loaded_at", "rating_year", "movie_id", "user_id"), ml_movies)
-    return listed.withColumn("genre", F.explode("genre_list")).groupBy("loaded_at", "genre", "rating_year").agg(
+    return per_genre(with_listings(dated_ratings, ml_movies)).groupBy("loaded_at", "genre", "rating_year").agg(
         F.sum("copies").alias("rating_count"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users")
     )
 
 
 def summarise_new_deliveries(warehouse: Warehouse) -> DataFrame:
-    """Summarise the deliveries that have no summary yet, with the genres listed by now. Returns all summaries."""
-    summaries, bronze = stored_summaries(warehouse), warehouse.bronze()
-    with summaries.exclusive():
-        done = summaries.read().select("loaded_at").distinct()
-        summaries.append(summarise(join_skewed(bronze["ml_ratings"], done, "loaded_at", "left_anti"), bronze["ml_movies"]))
+    """Summarise the ratings not yet consumed, under the genres listed by now, and return all summaries."""
+    summaries = stored_summaries(warehouse)
+    dated = silver.dated_ratings(warehouse.bronze_changes("ml_ratings"), carry=["loaded_at"])
+    start_batches(
+        dated.where("rating_year IS NOT NULL").select("loaded_at", "rating_year", "movie_id", "user_id"),
+        warehouse.checkpoint("audience_summaries"),
+        lambda ratings, label: summaries.append(summarise(ratings, warehouse.bronze()["ml_movies"]), label),
+    ).awaitTermination()
     return summaries.read()
 
 

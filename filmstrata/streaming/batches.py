@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from filmstrata.sources.scratch import scratch_scope
+
 
 def start_batches(
     stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, str], object], every: str | None = None
@@ -19,7 +21,8 @@ def start_batches(
     context = stream.sparkSession.sparkContext
 
     def labelled(rows: DataFrame, batch_id: int) -> None:
-        process(rows, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
+        with scratch_scope():
+            process(rows, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
 
     writer = stream.writeStream.foreachBatch(labelled).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -17,7 +17,7 @@ from filmstrata.jobs.logs import audit_entry, log_merges
 from filmstrata.jobs.targets import TARGETS, Target
 from filmstrata.operators.rows import union_all
 from filmstrata.plans import keyed, silver
-from filmstrata.sources.scratch import materialize, scratch_folder
+from filmstrata.sources.scratch import materialize
 from filmstrata.sources.warehouse import Warehouse
 from filmstrata.streaming.batches import start_batches
 
@@ -25,10 +25,11 @@ from filmstrata.streaming.batches import start_batches
 class Capture(ABC):
     """One keyed table's change stream.
 
-    Each batch is reduced to one row per key and folded, by `max` or `sum`, into a state that is stored beside
-    the stream's checkpoint. Neither cares about order or batching, and the state also holds keys that still
-    wait for their other side. The touched keys are then upserted with their absolute values, so the scheduled
-    refresh can write to the same table without anything being counted twice.
+    Each batch is folded, by `max` or `sum`, to one row per key and added to a state that is stored beside the
+    stream's checkpoint. Neither cares about order or batching, and the state also holds keys that still wait
+    for their other side. The batch's keys are then upserted with their values from the whole state, so the
+    scheduled refresh can write to the same table without anything being counted twice. What is shuffled and
+    written grows with the batch and not with the table.
     """
 
     name: str
@@ -55,7 +56,7 @@ class Capture(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Merge the changes not yet consumed: once, or `every` interval until stopped."""
         stream = self.changes(*(self.warehouse.bronze_changes(feed) for feed in self.feeds))
-        return start_batches(stream, f"{self.warehouse.root}/streams/{self.name}/checkpoint", self.merge_batch, every)
+        return start_batches(stream, self.warehouse.checkpoint(self.name), self.merge_batch, every)
 
     def catch_up(self) -> DataFrame:
         """Merge what is pending and return the keyed table."""
@@ -64,18 +65,21 @@ class Capture(ABC):
 
     def merge_batch(self, batch: DataFrame, label: str) -> None:
         now, started = self._clock(), time.monotonic()
-        summary = self.summarise(batch, label)
-
-        def fold(state: DataFrame) -> DataFrame:
-            both = union_all([state, summary.withColumn("touched", F.lit(True))])
-            folds = {**self.folds, "touched": "max"}
-            return both.groupBy(*self.target.keys).agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in folds.items()))
-
-        state = self.warehouse.table("streams", f"{self.name}/state", summary.schema.toDDL()).rewrite(fold, label)
-        source = self.current_rows(state.where("touched")).withColumn("last_updated", at(now))
-        counts = self.target.merge(self.warehouse, source, label)
+        summary = self._fold(self.summarise(batch, label))
+        state = self.warehouse.table("streams", f"{self.name}/state", summary.schema.toDDL())
+        is_first = not state.live_folders()
+        touched = state.append(summary, label)
+        if not is_first:
+            touched = materialize(self._fold(state.read().join(touched, list(self.target.keys), "left_semi")))
+        source = self.current_rows(touched).withColumn("last_updated", at(now))
+        counts = self.target.merge_few(self.warehouse, source, label)
         entry = audit_entry(self.name, now, self.target.name, "SUCCESS", counts, time.monotonic() - started)
         log_merges(self.warehouse, [entry], label)
+        state.compact(self._fold)
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        folded = (F.expr(f"{how}({name}) AS {name}") for name, how in self.folds.items())
+        return rows.groupBy(*self.target.keys).agg(*folded)
 
 
 def _versions(rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -170,12 +174,9 @@ class ExactRatingCapture(RatingCapture):
         if not raters.live_folders():
             return raters.append(pairs, label)
         # Stored, a small batch is known to be small, and the long history is then scanned but not shuffled.
-        scratch = scratch_folder(self.warehouse.spark, "raters")
-        pairs = materialize(pairs, scratch)
+        pairs = materialize(pairs)
         returning = raters.read().join(pairs, pairs.columns, "left_semi")
-        added = raters.append(pairs.join(returning, pairs.columns, "left_anti"), label)
-        scratch.remove()
-        return added
+        return raters.append(pairs.join(returning, pairs.columns, "left_anti"), label)
 
 
 CAPTURES: dict[str, type[Capture]] = {

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,14 +42,20 @@ REJECTED_RECORDS = (
     "error_column_name string, rejected_value string, rejected_record string"
 )
 
+# A landed file's arrival takes about this much Parquet, most of it for the hash that names the file.
+_BYTES_PER_ARRIVAL = 80
+
+# A file's row of the load history, as far as it is known.
 File = dict[str, Any]
 
+_UNREADABLE = {"rows_parsed": 0, "rows_loaded": 0, "error_count": 0, "status": "FAILED"}
+
 
 class FileLoader:
     """Routes arrivals to their bronze tables and loads them under their error policies.
 
-    Only the list of a batch's files and their counts, at most `files_per_batch` rows, leaves the executors.
-    Records are read twice, once to judge their file and once to load them, and are never shuffled.
+    Each file is parsed once and its records are never shuffled. Only the list of a batch's files and their
+    counts, about `files_per_batch` rows at most, leaves the executors.
     """
 
     def __init__(
@@ -79,89 +89,130 @@ class FileLoader:
         landing = OwnFolder(self.spark, f"{self.warehouse.root}/landing", "files")
         with arrivals.exclusive():
             wanted = route(staged).where("target_table IS NOT NULL").join(arrivals.read(), "file_path", "left_anti")
-            arrivals.append(land(wanted, landing).hint("rebalance"), maxRecordsPerFile=self._files_per_batch)
-        self._start(arrivals.stream(maxFilesPerTrigger=1), "staged_files", None).awaitTermination()
+            arrivals.append(land(wanted, landing), maxRecordsPerFile=self._files_per_batch)
+            stream = arrivals.stream(maxBytesPerTrigger=self._files_per_batch * _BYTES_PER_ARRIVAL)
+            self._start(stream, "staged_files", None).awaitTermination()
         if clear:
             landing.remove()
 
     def load_batch(self, arrivals: DataFrame, label: str) -> None:
-        """Load one batch of arrivals. The history is written last, so a replay finds the same files unloaded."""
+        """Load one batch of arrivals.
+
+        A file that cannot be read at all, such as a broken archive, fails alone and doesn't hold up the stream.
+        """
         with self.history.exclusive():
             files = self._unloaded(arrivals)
-            if not files:
-                return
-            by_table: dict[str, list[File]] = defaultdict(list)
-            for file in files:
-                by_table[file["target_table"]].append(file)
-            loads = (partial(self._load_table, table, its_files, label) for table, its_files in by_table.items())
-            bad_records = [rows for rows in side_by_side(self.spark, loads) if rows is not None]
-
-            now = self._clock()
-            first_errors = self._set_aside(union_all(bad_records), label) if bad_records else {}
-            outcomes = ({**file, **first_errors.get(file["file_path"], {}), "ingested_at": now} for file in files)
-            history = small_frame(self.spark, outcomes, LOAD_HISTORY)
-            if bad_records:
-                side_by_side(self.spark, [
-                    partial(Queues(self.warehouse).enqueue_few, "INGESTION", load_errors(history), now, label),
-                    partial(raise_alerts, self.warehouse, monitoring.load_failure(history, now), label),
-                ])
-            self.history.append(history.coalesce(1), label)
-            log.info("loaded %d rows from %d files", sum(file["rows_loaded"] for file in files), len(files))
+            while files:
+                try:
+                    return self._record(self._load(files, label), label)
+                except (PySparkException, Py4JJavaError) as error:
+                    if not (unreadable := _blamed(files, str(error))):
+                        raise
+                    self._record([{**file, **_UNREADABLE} for file in unreadable], f"{label}-{len(files)}")
+                    files = [file for file in files if file not in unreadable]
 
     def _start(self, arrivals: DataFrame, name: str, every: str | None) -> StreamingQuery:
-        return start_batches(arrivals, f"{self.warehouse.root}/streams/{name}/checkpoint", self.load_batch, every)
+        return start_batches(arrivals, self.warehouse.checkpoint(name), self.load_batch, every)
 
     def _unloaded(self, arrivals: DataFrame) -> list[File]:
         files = {row.file_path: row.asDict() for row in route(arrivals).where("target_table IS NOT NULL").collect()}
-        batch = small_frame(self.spark, files.values(), "file_path string")
-        known = self.history.read().select("file_path").join(F.broadcast(batch), "file_path", "left_semi")
-        loaded = {row.file_path for row in known.collect()}
-        return [file for path, file in files.items() if path not in loaded]
-
-    def _load_table(self, table: str, files: list[File], label: str) -> DataFrame | None:
-        """Judge and load the files of one table, and note the outcome on each. Returns their bad records."""
-        sizes = {file["location"]: file["file_size"] for file in files}
-        records = read_records(self.spark, table, sizes, self._split_bytes)
-        tallies = {row["_location"]: row.asDict() for row in _tally(records).collect()}
-        if strays := set(tallies) - set(sizes):
-            raise RuntimeError(f"Spark spells {min(strays)} differently from its arrival")
+        if self.history.live_folders():
+            batch = F.broadcast(small_frame(self.spark, files.values(), "file_path string"))
+            for (path,) in self.history.read().select("file_path").join(batch, "file_path", "left_semi").collect():
+                del files[path]
+        return list(files.values())
+
+    def _load(self, files: list[File], label: str) -> list[File]:
+        """Append the accepted records and set the bad ones aside. Returns the files with their outcomes."""
+        sizes: dict[str, dict[str, int]] = defaultdict(dict)
         for file in files:
-            file.update(_outcome(file["on_error"], tallies.get(file["location"], {})))
-
-        def of_files(count: str) -> DataFrame | None:
-            chosen = [file for file in files if file[count]]
-            if not chosen:
-                return None
-            arrivals = small_frame(self.spark, chosen, "location string, file_path string, arrived_at timestamp_ntz")
-            return records.join(F.broadcast(arrivals), F.expr("_location = location"))
-
-        if (accepted := of_files("rows_loaded")) is not None:
-            good = accepted.where("_error IS NULL").withColumnRenamed("arrived_at", "loaded_at")
+            sizes[file["target_table"]][file["location"]] = file["file_size"]
+        readers = (partial(read_records, self.spark, table, sizes[table], self._split_bytes) for table in sizes)
+        records = dict(zip(sizes, side_by_side(self.spark, readers)))
+        try:
+            files = _judged(files, side_by_side(self.spark, (rows.persist for rows in records.values())))
+            appends = (partial(self._append_accepted, table, rows, files, label) for table, rows in records.items())
+            first_errors, *_ = side_by_side(self.spark, [partial(self._set_aside, records, files, label), *appends])
+        finally:
+            for rows in records.values():
+                rows.unpersist()
+        return [{**file, **first_errors.get(file["file_path"], {})} for file in files]
+
+    def _append_accepted(self, table: str, records: DataFrame, files: list[File], label: str) -> None:
+        if accepted := [file for file in files if file["target_table"] == table and file["rows_loaded"]]:
+            good = _of_files(records.where("_error IS NULL"), accepted).withColumnRenamed("arrived_at", "loaded_at")
             self.warehouse.loaded(table).append(good.select("file_path", *BRONZE_FIELDS[table], "loaded_at"), label)
-        if (faulty := of_files("error_count")) is None:
-            return None
-        return faulty.where("_error IS NOT NULL").selectExpr(
+
+    def _set_aside(self, records: Mapping[str, DataFrame], files: list[File], label: str) -> dict[str, File]:
+        """Store the bad records, and return the first of each file by that file's path."""
+        if not (faulty := [file for file in files if file["error_count"]]):
+            return {}
+        origins = _origins(records[table] for table in {file["target_table"] for file in faulty})
+        rejected = _of_files(origins.where("_error IS NOT NULL"), faulty).selectExpr(
             "file_path",
-            f"'{table}' AS target_table",
+            "target_table",
             "named_struct('block', _block, 'place', _place) AS file_order",
             "_error.column AS error_column_name",
             "_error.value AS rejected_value",
             "_error.record AS rejected_record",
         )
-
-    def _set_aside(self, bad_records: DataFrame, label: str) -> dict[str, File]:
-        """Store the bad records and return the first of each file."""
         first = F.expr("min_by(struct(error_column_name, rejected_value, rejected_record), file_order)")
-        firsts = self.rejected_records.append(bad_records, label).groupBy("file_path").agg(first)
-        return {path: error.asDict() for path, error in firsts.collect()}
+        per_file = self.rejected_records.append(rejected, label).groupBy("file_path").agg(first)
+        return {path: error.asDict() for path, error in per_file.collect()}
+
+    def _record(self, files: list[File], label: str) -> None:
+        """Write dead letters and the alert, and the history last, so that a replay finds the same files unloaded."""
+        now = self._clock()
+        history = small_frame(self.spark, ({**file, "ingested_at": now} for file in files), LOAD_HISTORY).coalesce(1)
+        if any(file["status"] != "SUCCESS" for file in files):
+            side_by_side(self.spark, [
+                lambda: Queues(self.warehouse).enqueue_few("INGESTION", load_errors(history), now, label),
+                lambda: raise_alerts(self.warehouse, monitoring.load_failure(history, now), label),
+            ])
+        self.history.append(history, label)
+        self.history.compact()
+        log.info("loaded %d rows from %d files", sum(file["rows_loaded"] for file in files), len(files))
+
+
+def _origins(records: Iterable[DataFrame]) -> DataFrame:
+    return union_all(rows.select("_location", "_block", "_place", "_error") for rows in records)
 
 
-def _tally(records: DataFrame) -> DataFrame:
+def _of_files(records: DataFrame, files: list[File]) -> DataFrame:
+    schema = "location string, file_path string, target_table string, arrived_at timestamp_ntz"
+    return records.join(F.broadcast(small_frame(records.sparkSession, files, schema)), F.expr("_location = location"))
+
+
+def _blamed(files: list[File], message: str) -> list[File]:
+    """The files that an error message calls unreadable or missing."""
+    named = re.search(r"\[(?:FAILED_READ_FILE|PATH_NOT_FOUND)[^]]*].*", message)
+    spellings = ((file, file["location"].partition(":")[2]) for file in files) if named else ()
+    return [file for file, path in spellings if f"{path}. " in named[0] or f"{unquote(path)}. " in named[0]]
+
+
+def _judged(files: list[File], records: Iterable[DataFrame]) -> list[File]:
+    """The files with their counts, and with the status that their error policy gives them."""
+    tallies = {row["_location"]: row.asDict() for row in _tally(_origins(records)).collect()}
+    locations = {file["location"] for file in files}
+    if tallies.keys() - locations and locations - tallies.keys():
+        raise RuntimeError(f"no arrival is spelled like {min(tallies.keys() - locations)}")
+
+    def judged(file: File) -> File:
+        tally = tallies.get(file["location"], {"rows_parsed": 0, "error_count": 0})
+        errors = tally["error_count"]
+        loaded = 0 if errors and file["on_error"] == SKIP_FILE else tally["rows_parsed"] - errors
+        status = "SUCCESS" if not errors else "PARTIAL" if loaded else "FAILED"
+        return {**file, **tally, "rows_loaded": loaded, "status": status}
+
+    return [judged(file) for file in files]
+
+
+def _tally(origins: DataFrame) -> DataFrame:
     """Per file: its records, its bad records, and the position from 1 of the first of those."""
-    blocks = records.groupBy("_location", "_block").agg(
+    blocks = origins.groupBy("_location", "_block").agg(
         F.expr("count(*) AS records"),
-        F.expr("count(_error.column) AS errors"),
-        F.expr("min(IF(_error.column IS NULL, NULL, _place)) - min(_place) + 1 AS first_error"),
+        F.expr("count(_error) AS errors"),
+        F.expr("min(IF(_error IS NULL, NULL, _place)) - min(_place) + 1 AS first_error"),
     )
     so_far = F.sum("records").over(Window.partitionBy("_location").orderBy("_block"))
     return blocks.withColumn("so_far", so_far).groupBy("_location").agg(
@@ -169,10 +220,3 @@ def _tally(records: DataFrame) -> DataFrame:
         F.expr("sum(errors) AS error_count"),
         F.expr("min(so_far - records + first_error) AS error_record_number"),
     )
-
-
-def _outcome(on_error: str, tally: File) -> File:
-    parsed, errors = tally.get("rows_parsed", 0), tally.get("error_count", 0)
-    loaded = 0 if errors and on_error == SKIP_FILE else parsed - errors
-    status = "SUCCESS" if not errors else "PARTIAL" if loaded else "FAILED"
-    return {**tally, "rows_parsed": parsed, "error_count": errors, "rows_loaded": loaded, "status": status}

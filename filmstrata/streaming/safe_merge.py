@@ -15,6 +15,7 @@ from filmstrata.functions.times import utc_now
 from filmstrata.jobs.dead_letters import Queues
 from filmstrata.jobs.targets import TARGETS
 from filmstrata.operators.joins import join_skewed
+from filmstrata.operators.rows import with_constants
 from filmstrata.plans import keyed, silver
 from filmstrata.sources.scratch import materialize
 from filmstrata.sources.warehouse import Warehouse
@@ -39,12 +40,14 @@ def merge_deliveries(warehouse: Warehouse, titles: DataFrame, now: datetime, lab
     accepted = join_skewed(source, ambiguous.select("loaded_at"), "loaded_at", "left_anti")
 
     def dead_letter(deliveries: DataFrame, code: str) -> None:
-        names = {"source_name": "title_basics", "target_table": TARGET.qualified, "cdc_action": "MERGE", "error_code": code}
-        Queues(warehouse).enqueue("CDC", deliveries.withColumns({name: F.lit(text) for name, text in names.items()}), now)
+        letters = with_constants(
+            deliveries, source_name="title_basics", target_table=TARGET.qualified, cdc_action="MERGE", error_code=code
+        )
+        Queues(warehouse).enqueue("CDC", letters, now)
 
     def merge() -> None:
         try:
-            TARGET.merge(warehouse, _as_one_delivery(accepted), label, insert_only=["originaltitle"])
+            TARGET.merge_few(warehouse, _as_one_delivery(accepted), label, insert_only=["originaltitle"])
         except Exception as error:
             log.exception("the merge into %s failed", TARGET.qualified)
             dead_letter(accepted.select("loaded_at").distinct().withColumn("reason", F.lit(str(error))), "E_MERGE")
@@ -58,7 +61,7 @@ def start_safe_merge(
     """`merge_deliveries` on the title rows not yet consumed: once, or `every` interval until stopped."""
     return start_batches(
         warehouse.bronze_changes("title_basics"),
-        f"{warehouse.root}/streams/safe_merge/checkpoint",
+        warehouse.checkpoint("safe_merge"),
         lambda titles, label: merge_deliveries(warehouse, titles, clock(), label),
         every,
     )

@@ -24,7 +24,20 @@ JSON_GENRES = [
     "[{'id': 1, 'name': 'Drama'}, {'id': 9, 'name': None}]", "[{'id': 3, 'name': 'Comedy'}, {'id': 1, 'nam",
     "{'id': 1, 'name': 'Drama'}", "[{'id': 6, 'name': 'Action'}] and more",
 ]
-EPOCHS = [None, 0, -1, -86_401, 1, 86_399, 946_684_799, 946_684_800, 1_704_067_199, 253_402_300_799, 253_402_300_800, 2**63 - 1]
+EPOCHS = [
+    None,
+    0,
+    -1,
+    -86_401,
+    1,
+    86_399,
+    946_684_799,
+    946_684_800,
+    1_704_067_199,
+    253_402_300_799,
+    253_402_300_800,
+    2**63 - 1,
+]
 FILE_PATHS = {
     "titles/a b/title.basics.tsv.gz": "title_basics",
     "titles/_hidden/.title.basics.title.ratings.bz2": "title_basics",
@@ -49,7 +62,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
 
     def rows(count: int, **choices: list) -> list[dict]:
-        made = [{name: rng.choice(values) for name, values in {"loaded_at": DELIVERIES, **choices}.items()} for _ in range(count)]
+        choices = {"loaded_at": DELIVERIES, **choices}
+        made = [{name: rng.choice(values) for name, values in choices.items()} for _ in range(count)]
         return made + rng.sample(made, count // 8)
 
     tconsts = [None, "TT1", "tt1 ", "tt", *(f"tt{n:07d}" for n in range(1, 17))]
@@ -95,10 +109,16 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             loaded_at=[*DELIVERIES, *(datetime(2023, 12, day) for day in range(1, 9))],
         ),
         "title_ratings": rows(
-            50, tconst=tconsts, averagerating=[None, 0.9, 1, 6.5, 7.2, 10, 10.1], numvotes=[None, -1, 99, 100, 999, 1000, 1000, 5000, 2**62]
+            50, tconst=tconsts, averagerating=[None, 0.9, 1, 6.5, 7.2, 10, 10.1], numvotes=[
+                None, -1, 99, 100, 999, 1000, 1000, 5000, 2**62
+            ]
         ),
         "title_principals": rows(
-            220, tconst=tconsts, nconst=nconsts, category=[None, "Actor", "writer", "actor", "actor", "actress", "director"], job=[None, "x"]
+            220,
+            tconst=tconsts,
+            nconst=nconsts,
+            category=[None, "Actor", "writer", "actor", "actor", "actress", "director"],
+            job=[None, "x"],
         ),
         "name_basics": rows(28, nconst=nconsts, primaryname=TITLES),
         "movies_metadata": rows(
@@ -113,7 +133,18 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             runtime=NUMBERS,
             genres=JSON_GENRES,
             imdb_id=tconsts,
-            release_date=[None, "1995", "1949-12-31", "1980-1-1", " 2023-12-31 ", "2023-02-29", "2000-02-29", "2030-01-01", "2000-01-05T10:00", "0000-01-01"],
+            release_date=[
+                None,
+                "1995",
+                "1949-12-31",
+                "1980-1-1",
+                " 2023-12-31 ",
+                "2023-02-29",
+                "2000-02-29",
+                "2030-01-01",
+                "2000-01-05T10:00",
+                "0000-01-01",
+            ],
         ),
         "show_catalog": rows(
             60,
@@ -121,17 +152,32 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             type=[None, "Movie", "movie", "TV Show"],
             title=TITLES,
             country=[None, "", "France, Peru,", "Peru,Peru", " peru\t", "～,😀"],
-            date_added=[None, "September 5, 2021", " MAY 05, 2009 ", "Sep 5, 2021", "February 30, 2020", "2021-09-05", "May 5,2021", "Maybe 5, 2021"],
+            date_added=[
+                None,
+                "September 5, 2021",
+                " MAY 05, 2009 ",
+                "Sep 5, 2021",
+                "February 30, 2020",
+                "2021-09-05",
+                "May 5,2021",
+                "Maybe 5, 2021",
+            ],
             release_year=NUMBERS,
             rating=[None, "", " PG", "74 min"],
             listed_in=[None, "Dramas, Comedies", ","],
         ),
         "ml_movies": rows(
-            14, movie_id=[None, *range(1, 7)], title=TITLES[:5], genres=[None, "", "Music", "Musical| Drama", "Drama||Drama"]
+            14, movie_id=[None, *range(1, 7)], title=TITLES[:5], genres=[
+                None, "", "Music", "Musical| Drama", "Drama||Drama"
+            ]
+        ),
+        "ml_ratings": rows(
+            900, user_id=users, movie_id=movie_ids, rating=[None, 0, 0.5, 3.3, 4, 5, 5, 9.9], rating_timestamp=EPOCHS
         ),
-        "ml_ratings": rows(900, user_id=users, movie_id=movie_ids, rating=[None, 0, 0.5, 3.3, 4, 5, 5, 9.9], rating_timestamp=EPOCHS),
         "ml_tags": rows(80, user_id=users, movie_id=movie_ids, tag=TITLES, tag_timestamp=[*EPOCHS, -(2**63)]),
-        "staged_files": [_staged_file(rng, path, table, drop) for path, table in FILE_PATHS.items() for drop in range(4)],
+        "staged_files": [
+            _staged_file(rng, path, table, drop) for path, table in FILE_PATHS.items() for drop in range(4)
+        ],
         "execution_log": [{**row, "execution_id": number} for number, row in enumerate(log_rows)],
         "dead_letters": [{**row, "dlq_id": number} for number, row in enumerate(letters)],
     }

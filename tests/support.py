@@ -36,10 +36,9 @@ def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of a known table. Columns that are left out are null, except that `loaded_at` is in December."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
     decimals = [field.name for field in schema if pa.types.is_decimal(field.type)]
-    filled = [
-        {"loaded_at": DECEMBER, **row, **{name: Decimal(str(row[name])) for name in decimals if row.get(name) is not None}}
-        for row in rows
-    ]
+    filled = [{"loaded_at": DECEMBER, **row} for row in rows]
+    for row in filled:
+        row.update({name: Decimal(str(row[name])) for name in decimals if row.get(name) is not None})
     return pa.Table.from_pylist(filled, schema)
 
 
@@ -74,7 +73,9 @@ def staged(spark: SparkSession, texts: Mapping[str, str], arrived_at: datetime =
 
 def deliver(warehouse: Warehouse, table: str, *rows: Mapping) -> None:
     """Append rows to bronze as a load would."""
-    warehouse.loaded(table).append(frame(warehouse.spark, table, rows).selectExpr("'test' AS file_path", "*").coalesce(2))
+    warehouse.loaded(table).append(
+        frame(warehouse.spark, table, rows).selectExpr("'test' AS file_path", "*").coalesce(2)
+    )
 
 
 @contextmanager

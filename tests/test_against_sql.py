@@ -9,7 +9,9 @@ from filmstrata.queries import ingestion, ingestion_sql, operations, operations_
 from tests.odd_rows import odd_tables
 from tests.support import AS_IF_LARGE, assert_matches_sql, data_folder, settings, write_export
 
-SUBJECTS = ("ingestion", "silver", "incremental", "star", "movies", "catalog", "audience", "people", "quality", "operations")
+SUBJECTS = (
+    "ingestion", "silver", "incremental", "star", "movies", "catalog", "audience", "people", "quality", "operations"
+)
 
 # Entry points with columns that SQL cannot state, which other tests look at.
 PARTLY_STATED = [
@@ -31,7 +33,9 @@ def fully_stated():
 
 
 every_query = pytest.mark.parametrize(
-    ("query", "sql", "unstated"), [pytest.param(*case, id=case[0].__name__) for case in (*fully_stated(), *PARTLY_STATED)]
+    ("query", "sql", "unstated"), [
+        pytest.param(*case, id=case[0].__name__) for case in (*fully_stated(), *PARTLY_STATED)
+    ]
 )
 
 

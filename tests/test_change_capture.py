@@ -82,6 +82,19 @@ def test_either_side_may_arrive_first_and_only_touched_rows_are_stamped(warehous
     ]
 
 
+def test_a_small_batch_writes_only_its_own_keys_and_compaction_keeps_the_totals(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("filmstrata.sources.tables.MAX_LIVE_BATCHES", 2)
+    deliver(warehouse, "ml_movies", *({"movie_id": number} for number in range(50)))
+    deliver(warehouse, "ml_ratings", *(rating(0, number, 5.0) for number in range(50)))
+    RatingCapture(warehouse).catch_up()
+    for user in range(1, 4):
+        deliver(warehouse, "ml_ratings", rating(user, 1, 1.0, loaded_at=datetime(2024, 1, user)))
+        table = RatingCapture(warehouse).catch_up()
+    assert tuples(table, *STATS)[:3] == [(0, 5.0, 1, 1), (1, 2.0, 4, 4), (2, 5.0, 1, 1)]
+    folders = RatingCapture.target.stored(warehouse).live_folders()
+    assert [spark.read.parquet(folder).count() for folder in folders] == [50, 1]
+
+
 def test_nothing_is_written_when_nothing_is_new(warehouse):
     deliver(warehouse, "movies_metadata", {"id": "7", "title": "Alpha"})
     files = MetadataCapture(warehouse).catch_up().inputFiles()
@@ -139,7 +152,9 @@ def test_a_delivery_that_repeats_a_key_is_dead_lettered_and_the_others_merge(war
     for _ in range(2):
         start_safe_merge(warehouse, clock=lambda: NOW).awaitTermination()
     table = TARGETS["imdb_movies"].stored(warehouse).read()
-    assert tuples(table, "tconst", "title", "originaltitle", "last_updated") == [("tt1", None, "Original", LATE_JANUARY)]
+    assert tuples(table, "tconst", "title", "originaltitle", "last_updated") == [
+        ("tt1", None, "Original", LATE_JANUARY)
+    ]
     letters = Queues(warehouse).read()
     assert tuples(letters, "category", "loaded_at", "cdc_action", "error_code", "primary_key_value", "max_retries") == [
         ("CDC", JANUARY, "MERGE", "E_DUPLICATE_KEY", "tt2", 3)

@@ -8,11 +8,22 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from filmstrata.jobs.audience_summaries import genre_audience, summarise_new_deliveries
 from filmstrata.models import recommendations, tastes
 from filmstrata.queries import audience, audience_sql, movies, movies_sql
+from filmstrata.streaming.audience_summaries import genre_audience, summarise_new_deliveries
 from tests.odd_rows import odd_tables
-from tests.support import JANUARY, assert_matches_sql, data_folder, deliver, frame, rating, rows_of, run_sql, tuples, write_export
+from tests.support import (
+    JANUARY,
+    assert_matches_sql,
+    data_folder,
+    deliver,
+    frame,
+    rating,
+    rows_of,
+    run_sql,
+    tuples,
+    write_export,
+)
 
 NEW_YEAR = datetime(2024, 1, 1)
 
@@ -21,7 +32,9 @@ NEW_YEAR = datetime(2024, 1, 1)
 def export(request, spark, tmp_path_factory):
     if request.param == "sample":
         return data_folder("sf0.01")
-    return write_export(tmp_path_factory.mktemp(request.param), **(odd_tables(seed=5) if request.param == "odd" else {}))
+    return write_export(
+        tmp_path_factory.mktemp(request.param), **(odd_tables(seed=5) if request.param == "odd" else {})
+    )
 
 
 def test_audience_estimates_are_close(spark, export):
@@ -45,10 +58,13 @@ def test_summaries_combine_across_deliveries_and_each_is_made_once(warehouse):
 def test_return_quartiles_are_values_near_their_ranks(spark, export):
     returns = dict(run_sql(export, movies_sql.SORTED_RETURNS)[1])
     estimated = tuples(movies.approx_roi_quantiles(spark, export))
-    assert {period: count for period, count, *_ in estimated} == {period: len(values) for period, values in returns.items()}
+    assert {period: count for period, count, *_ in estimated} == {
+        period: len(values) for period, values in returns.items()
+    }
     for period, count, *quartiles in estimated:
         for share, quartile in zip((0.25, 0.5, 0.75), quartiles):
-            positions = [position for position, value in enumerate(returns[period], 1) if math.isclose(value, quartile, rel_tol=1e-15)]
+            ranked = enumerate(returns[period], 1)
+            positions = [position for position, value in ranked if math.isclose(value, quartile, rel_tol=1e-15)]
             assert any(abs(position - share * count) <= 0.01 * count + 1 for position in positions)
 
 
@@ -77,7 +93,9 @@ def test_every_user_gets_ten_listed_unrated_movies_or_all_that_are_left(spark, e
     for user, movie in run_sql(export, "SELECT user_id, movie_id FROM ml_ratings WHERE user_id IS NOT NULL")[1]:
         rated[user].add(movie)
     listed = {movie for (movie,) in run_sql(export, "SELECT movie_id FROM ml_movies WHERE movie_id IS NOT NULL")[1]}
-    for user, *choice in tuples(audience.recommend_for_users(spark, export), "user_id", "position", "movie_id", "predicted_rating"):
+    for user, *choice in tuples(
+        audience.recommend_for_users(spark, export), "user_id", "position", "movie_id", "predicted_rating"
+    ):
         chosen[user].append(choice)
     assert chosen.keys() == {user for user in rated if listed - rated[user]}
     for user, choices in chosen.items():
@@ -91,7 +109,9 @@ def two_camps():
     """Even users love even movies and odd users odd ones, so neither a movie's nor a user's mean tells anything."""
     rng = random.Random(0)
     return [
-        rating(2**40 + user, movie, 4.5 if (user + movie) % 2 == 0 else 1.5, **({"loaded_at": JANUARY} if n < 4 else {}))
+        rating(
+            2**40 + user, movie, 4.5 if (user + movie) % 2 == 0 else 1.5, **({"loaded_at": JANUARY} if n < 4 else {})
+        )
         for user in range(120)
         for n, movie in enumerate(rng.sample(range(80), 30))
     ]
@@ -107,10 +127,14 @@ def test_tastes_are_learned_even_when_busy_movies_and_users_are_split(spark, rat
 
 def test_held_out_ratings_influence_no_prediction(spark):
     def predictions(rows):
-        return tuples(tastes.backtest(frame(spark, "ml_ratings", rows), NEW_YEAR), "user_id", "movie_id", "predicted_rating")
+        return tuples(
+            tastes.backtest(frame(spark, "ml_ratings", rows), NEW_YEAR), "user_id", "movie_id", "predicted_rating"
+        )
 
     altered = [{**row, "rating": 0.5} if "loaded_at" in row else row for row in two_camps()]
-    assert [row[2] for row in predictions(altered)] == pytest.approx([row[2] for row in predictions(two_camps())], abs=1e-4)
+    assert [row[2] for row in predictions(altered)] == pytest.approx(
+        [row[2] for row in predictions(two_camps())], abs=1e-4
+    )
 
 
 def test_recommendations_follow_the_users_camp(spark):
@@ -128,8 +152,14 @@ def test_the_first_unrated_movies_are_those_of_a_full_search(spark, as_if_large)
     chosen = recommendations.first_unrated(
         rows_of(spark, "user_id int, movie_id int", ((user, movie) for user in rated for movie in rated[user])),
         rows_of(spark, "user_id int, segment int", ((user, user % 3) for user in rated if user % 3)),
-        rows_of(spark, "segment int, place bigint, movie_id int", ((s, *pair) for s in rankings for pair in enumerate(rankings[s], 1))),
+        rows_of(
+            spark,
+            "segment int, place bigint, movie_id int",
+            ((s, *pair) for s in rankings for pair in enumerate(rankings[s], 1)),
+        ),
         k=5,
     )
-    expected = [(user, movie) for user in rated for movie in [m for m in rankings[user % 3] if m not in rated[user]][:5]]
+    expected = [
+        (user, movie) for user in rated for movie in [m for m in rankings[user % 3] if m not in rated[user]][:5]
+    ]
     assert tuples(chosen) == sorted(expected)

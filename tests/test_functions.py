@@ -45,7 +45,7 @@ def test_integers(spark, ansi):
 
 def test_decimals_must_fit_after_rounding(spark):
     cases = {"3.55": Decimal("3.6"), "-9.94": Decimal("-9.9"), "9.95": None, "10.0": None, "four": None}
-    assert_maps(spark, parsing.try_decimal("x", "decimal(2,1)"), cases)
+    assert_maps(spark, F.expr(parsing.try_number_sql("x", "decimal(2,1)")), cases)
 
 
 def test_doubles(spark):

@@ -81,7 +81,9 @@ def test_a_bad_record_rejects_a_feed_file_but_only_itself_in_an_upload(spark, wa
         (2, "ml_upload/ratings/5.csv", 2, "movie_id", "ten"),
         (3, "ml_upload/ratings/6.csv", 1, "user_id", "bad"),
     ]
-    assert set(tuples(letters, "failure_timestamp", "attempts", "reprocessed", "error_code")) == {(NOW, 0, False, "E_CONVERT")}
+    assert set(tuples(letters, "failure_timestamp", "attempts", "reprocessed", "error_code")) == {
+        (NOW, 0, False, "E_CONVERT")
+    }
     assert letters.where("reason IS NULL").isEmpty()
     record = json.loads(letters.where("dlq_id = 1").first().rejected_record)
     assert record == {"user_id": "5", "movie_id": "ten", "rating": "10.0", "rating_timestamp": "6"}
@@ -154,6 +156,22 @@ def test_watching_a_folder_across_restarts_and_in_small_batches(spark, warehouse
     assert all((inbox / path).exists() for path in paths)
 
 
+def test_a_file_that_cannot_be_read_fails_alone(spark, warehouse, loader, tmp_path):
+    inbox = tmp_path / "in box"
+    for name in ("good.csv", "gone.csv", "gone.csv.1"):
+        drop_file(inbox, f"ml_upload/ratings/{name}", GOOD)
+    (inbox / "ml_upload/ratings/plain.csv.gz").write_text(GOOD)
+    (inbox / "ml_upload/ratings/cut off.csv.gz").write_bytes(gzip.compress(MIXED.encode() * 5000)[:-200])
+    with failing_write("bronze/ml_ratings"), failing_write("dlq/ingestion"), pytest.raises(StreamingQueryException):
+        loader.watch(str(inbox)).awaitTermination()
+    (inbox / "ml_upload/ratings/gone.csv").unlink()
+    loader.watch(str(inbox)).awaitTermination()
+    assert raters(warehouse) == [1, 1, 2, 2, 3, 3]
+    assert tuples(Queues(warehouse).read(), "file_path", "error_code") == [
+        (f"ml_upload/ratings/{name}", "E_UNREADABLE") for name in ("cut off.csv.gz", "plain.csv.gz")
+    ]
+
+
 def test_a_running_watch_loads_files_as_they_arrive(warehouse, loader, tmp_path):
     drop_file(tmp_path / "inbox", "ml/1/ratings.csv", GOOD)
     stream = loader.watch(str(tmp_path / "inbox"), every="1 second")

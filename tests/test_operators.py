@@ -15,7 +15,7 @@ from filmstrata.operators.joins import join_containing, join_skewed
 from filmstrata.operators.mutations import MERGE_COLUMNS, RowCounts, delete_where, merge_counts, update_where, upsert
 from filmstrata.operators.overlap import shared_items
 from filmstrata.operators.rows import COPIES_PER_CHUNK, latest_per_key, repeat_rows
-from tests.support import DECEMBER, JANUARY, in_order, rows_of, tuples
+from tests.support import DECEMBER, JANUARY, in_order, rows_of, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -46,7 +46,9 @@ def test_join_containing(spark):
     texts = [None, "", "Musical|Drama", "😀é%_", *("".join(rng.choices("ab", k=rng.randrange(70))) for _ in range(40))]
     needles = {"", "Music", "music", "l|D", "é%", "_", *(text[rng.randrange(5) :] for text in texts[4:])}
     joined = join_containing(
-        rows_of(spark, "text string", zip(texts)), "text", rows_of(spark, "needle string", zip([None, *needles])), "needle"
+        rows_of(spark, "text string", zip(texts)), "text", rows_of(
+            spark, "needle string", zip([None, *needles])
+        ), "needle"
     )
     expected = [(text, needle) for text in texts[1:] for needle in needles if needle in text]
     assert tuples(joined, "text", "needle") == in_order(expected)
@@ -80,7 +82,13 @@ def test_exact_median(spark, size):
 
 
 def test_latest_row_wins_whole_and_ties_go_to_the_greatest(spark):
-    versions = [(1, "old", 9, DECEMBER), (1, None, 1, JANUARY), (2, None, 9, JANUARY), (2, "a", 2, JANUARY), (2, "a", 3, JANUARY)]
+    versions = [
+        (1, "old", 9, DECEMBER),
+        (1, None, 1, JANUARY),
+        (2, None, 9, JANUARY),
+        (2, "a", 2, JANUARY),
+        (2, "a", 3, JANUARY),
+    ]
     latest = latest_per_key(rows_of(spark, "k int, a string, b int, loaded_at timestamp_ntz", versions), ["k"])
     assert tuples(latest, "k", "a", "b") == [(1, None, 1), (2, "a", 3)]
 
@@ -88,7 +96,9 @@ def test_latest_row_wins_whole_and_ties_go_to_the_greatest(spark):
 def test_many_copies_of_a_row_are_made_by_many_tasks(spark):
     many = 12 * COPIES_PER_CHUNK + 1
     copies = repeat_rows(rows_of(spark, "k int, n bigint", [(1, many), (2, 2), (3, 0), (4, -1)]), "n", number="i")
-    assert tuples(copies.groupBy("k").agg(F.count("*"), F.count_distinct("i"), F.max("i"))) == [(1, many, many, many), (2, 2, 2, 2)]
+    assert tuples(copies.groupBy("k").agg(F.count("*"), F.count_distinct("i"), F.max("i"))) == [
+        (1, many, many, many), (2, 2, 2, 2)
+    ]
     assert largest_share(copies) < 0.5
 
 
@@ -101,7 +111,9 @@ def test_change_feed_is_minimal_and_leads_to_the_new_state(spark, seed):
     inserted, deleted = Counter(new) - Counter(old), Counter(old) - Counter(new)
     updated = {key for key, _ in inserted} & {key for key, _ in deleted}
     sides = {"INSERT": inserted, "DELETE": deleted}
-    assert tuples(changes) == in_order((*row, action, row[0] in updated) for action in sides for row in sides[action].elements())
+    assert tuples(changes) == in_order(
+        (*row, action, row[0] in updated) for action in sides for row in sides[action].elements()
+    )
     assert tuples(apply_changes(before, changes)) == in_order(new)
 
 
@@ -140,7 +152,9 @@ def test_shared_items_finds_every_qualifying_pair_whole(spark, min_shared):
         for other in (member for its_item, member in right if its_item == item):
             expected[one, other].append(item)
     joined = shared_items(
-        rows_of(spark, "item int, a int", left), "a", rows_of(spark, "item int, b int", right), "b", "item", min_shared, 20
+        rows_of(spark, "item int, a int", left), "a", rows_of(
+            spark, "item int, b int", right
+        ), "b", "item", min_shared, 20
     )
     for item, one, other in tuples(joined, "item", "a", "b"):
         found[one, other].append(item)
@@ -173,11 +187,15 @@ def test_reachable_through_cycles_shortcuts_and_a_long_chain(spark):
     edges = [(n, n + 1) for n in range(20)] + [(20, 0), (3, 7), (5, 5)]
     edges += [(rng.randrange(30, 60), rng.randrange(15, 60)) for _ in range(50)]
     roots = [0, 31, 40, 999]
-    reached = reachable(rows_of(spark, "source int, target int", [*edges, (None, 1), (1, None)]), rows_of(spark, "root int", zip(roots * 2)))
+    reached = reachable(
+        rows_of(spark, "source int, target int", [*edges, (None, 1), (1, None)]),
+        rows_of(spark, "root int", zip(roots * 2)),
+    )
     assert tuples(reached) == in_order((root, *found) for root in roots for found in breadth_first(edges, root).items())
 
 
-def test_components_of_a_long_chain_a_hub_and_small_groups(spark):
+@pytest.mark.parametrize("edges_per_chunk", [5, 10_000])
+def test_components_of_a_long_chain_a_hub_and_small_groups(spark, edges_per_chunk):
     rng = random.Random(4)
     chain = rng.sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((900, n) for n in range(300, 700))]
@@ -188,5 +206,8 @@ def test_components_of_a_long_chain_a_hub_and_small_groups(spark):
         if node not in groups:
             members = breadth_first(both_ways, node)
             groups.update(dict.fromkeys(members, (min(members), len(members))))
-    components = connected_components(rows_of(spark, "source int, target int", [*edges, (5000, 5000)]))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        components = connected_components(
+            rows_of(spark, "source int, target int", [*edges, (5000, 5000)]), edges_per_chunk
+        )
     assert tuples(components) == in_order((node, *group) for node, group in groups.items())

@@ -85,7 +85,9 @@ def test_dashboard_panels(built, name):
 
 
 def test_a_chosen_tag_is_a_value_and_never_sql(built):
-    _, [(tag,)] = run_sql(built.seed, f"SELECT DISTINCT tag FROM ({audience_sql.TOP_TAG_MOVIES}) WHERE tag_position = 1")
+    _, [(tag,)] = run_sql(
+        built.seed, f"SELECT DISTINCT tag FROM ({audience_sql.TOP_TAG_MOVIES}) WHERE tag_position = 1"
+    )
     expected = part(audience_sql.TOP_TAG_MOVIES, "tag_position = 1", "tag_position", "tag", "tag_total")
     assert_matches_sql(PANELS["movies_for_tag"](publishing.published(built), tag=tag), built.seed, expected)
     assert PANELS["movies_for_tag"](publishing.published(built), tag="' OR 1 = 1 --").isEmpty()
@@ -94,9 +96,15 @@ def test_a_chosen_tag_is_a_value_and_never_sql(built):
 def test_lineage_describes_what_is_stored(built):
     edges, stats = lineage.record_lineage(built), lineage.collect_table_stats(built)
     assert not edges.where("NOT is_active").isEmpty()
-    assert lineage.lineage_metrics(edges, stats).where("table_size_bytes > 0 AND last_modified IS NOT NULL").count() == 44
+    metrics = lineage.lineage_metrics(edges, stats)
+    assert metrics.where("table_size_bytes > 0 AND last_modified IS NOT NULL").count() == 44
     assert dict(tuples(lineage.overview(edges, stats))) == {
-        "source_stages": 7, "file_routes": 29, "change_feeds": 5, "bronze_tables": 9, "silver_tables": 7, "gold_tables": 27,
+        "source_stages": 7,
+        "file_routes": 29,
+        "change_feeds": 5,
+        "bronze_tables": 9,
+        "silver_tables": 7,
+        "gold_tables": 27,
     }
     assert tuples(lineage.downstream_of(edges, "ml_tags")) == [("movies_by_tag", 2), ("silver_tags", 1)]
 
@@ -108,7 +116,8 @@ def test_the_command_line_runs_a_warehouse_from_files_to_reports(spark, tmp_path
     (inbox / "ml" / "tags.csv").write_text("header\n1,1,from the inbox,5\n")
 
     def run(*command):
-        assert cli.main(["--warehouse", str(tmp_path / "warehouse"), "--seed", seed, "--now", "2024-01-31T12:00", *command]) == 0
+        options = ["--warehouse", str(tmp_path / "warehouse"), "--seed", seed, "--now", "2024-01-31T12:00"]
+        assert cli.main([*options, *command]) == 0
         return capsys.readouterr().out
 
     run("ingest", str(inbox))

@@ -23,7 +23,13 @@ def outcome(tables, check):
 
 
 def letter(category, number, **values):
-    return {"category": category, "dlq_id": number, "failure_timestamp": NOW - timedelta(days=2), "reprocessed": False, **values}
+    return {
+        "category": category,
+        "dlq_id": number,
+        "failure_timestamp": NOW - timedelta(days=2),
+        "reprocessed": False,
+        **values,
+    }
 
 
 @pytest.mark.parametrize(("days", "status"), [(7, "PASS"), (8, "WARN"), (30, "WARN"), (31, "FAIL")])
@@ -42,7 +48,9 @@ def test_non_numeric_ids_only_warn(spark, bad, status):
 def test_orphans(spark, orphans, status):
     tables = {
         "ml_movies": frame(spark, "ml_movies", [{"movie_id": 1}, {"movie_id": None}]),
-        "ml_ratings": frame(spark, "ml_ratings", [{"movie_id": 1}, *({"movie_id": [None, 2][n % 2]} for n in range(orphans))]),
+        "ml_ratings": frame(
+            spark, "ml_ratings", [{"movie_id": 1}, *({"movie_id": [None, 2][n % 2]} for n in range(orphans))]
+        ),
     }
     assert outcome(tables, quality.has_parent("ml_ratings", "movie_id", "ml_movies", 100)) == (str(orphans), status)
 
@@ -74,7 +82,9 @@ def test_rules_added_to_the_registry_are_checked(spark, warehouse):
     column_registry(warehouse).append(small_frame(spark, map(asdict, rules), REGISTRY))
     counts = count_rule_violations(warehouse)
     assert counts.count() == 10
-    assert tuples(counts.where("table_name = 'ml_tags'")) == [("ml_tags", name, 3, 1, None, 1) for name in ("movie_id", "tag")]
+    assert tuples(counts.where("table_name = 'ml_tags'")) == [
+        ("ml_tags", name, 3, 1, None, 1) for name in ("movie_id", "tag")
+    ]
 
 
 def test_data_dictionary(spark):
@@ -88,7 +98,9 @@ def test_data_dictionary(spark):
         (4, "rating_timestamp", "bigint", None),
         (5, "loaded_at", "timestamp_ntz", None),
     ]
-    assert tuples(columns.where("is_primary_key"), "table_name", "column_name") == [("movies_metadata", "id"), ("title_basics", "tconst")]
+    assert tuples(columns.where("is_primary_key"), "table_name", "column_name") == [
+        ("movies_metadata", "id"), ("title_basics", "tconst")
+    ]
     assert columns.where("description IS NOT NULL AND business_rule IS NOT NULL").count() == 6
     assert columns.where("NOT is_nullable").isEmpty()
 
@@ -117,7 +129,9 @@ def test_quality_rejects_hold_their_rows(spark):
 @pytest.fixture
 def queues(spark, tmp_path):
     letters = [letter("DATA_QUALITY", 40), *(letter("CDC", n, attempts=n, max_retries=3) for n in (0, 2, 3))]
-    seed = write_export(tmp_path / "seed", dead_letters=letters, ml_ratings=[rating(1, 5, 4.0)] * 2, movies_metadata=[{"id": "x"}])
+    seed = write_export(
+        tmp_path / "seed", dead_letters=letters, ml_ratings=[rating(1, 5, 4.0)] * 2, movies_metadata=[{"id": "x"}]
+    )
     return Queues(Warehouse(spark, str(tmp_path / "warehouse"), seed))
 
 
@@ -126,7 +140,8 @@ def test_sweeps_quarantine_each_row_once_under_ids_above_the_highest(queues):
     queues.sweep(NOW + timedelta(hours=1))
     deliver(queues.warehouse, "ml_ratings", rating(1, 5, 4.0))
     queues.sweep(NOW + timedelta(hours=2))
-    assert tuples(queues.table("DATA_QUALITY").read().where("dlq_id > 40"), "dlq_id", "failure_timestamp", "reprocessed") == [
+    added = queues.table("DATA_QUALITY").read().where("dlq_id > 40")
+    assert tuples(added, "dlq_id", "failure_timestamp", "reprocessed") == [
         (41, NOW, False), (42, NOW, False), (43, NOW + timedelta(hours=2), False),
     ]
     assert tuples(queues.table("TRANSFORMATION").read(), "dlq_id", "reason") == [(1, "non_numeric_id")]
@@ -139,7 +154,9 @@ def test_a_restarted_sweep_neither_quarantines_nor_retries_twice(queues):
     assert tuples(queues.sweep(NOW), "dlq_category", "total_failures") == [
         ("CDC", 3), ("DATA_QUALITY", 3), ("INGESTION", 0), ("TRANSFORMATION", 1),
     ]
-    assert tuples(queues.table("CDC").read(), "dlq_id", "attempts", "reprocessed") == [(0, 1, False), (2, 3, True), (3, 3, False)]
+    assert tuples(queues.table("CDC").read(), "dlq_id", "attempts", "reprocessed") == [
+        (0, 1, False), (2, 3, True), (3, 3, False)
+    ]
 
 
 def test_updates_report_how_many_entries_they_touched(queues):
@@ -148,7 +165,8 @@ def test_updates_report_how_many_entries_they_touched(queues):
 
 @pytest.mark.parametrize(("extra", "fired"), [(0, False), (1, True)])
 def test_the_backlog_alert_looks_at_single_queues(spark, extra, fired):
-    entries = [letter(category, n) for category in dead_letters.CATEGORIES for n in range(10)] + [letter("CDC", 10)] * extra
+    entries = [letter(category, n) for category in dead_letters.CATEGORIES for n in range(10)]
+    entries += [letter("CDC", 10)] * extra
     assert monitoring.dlq_backlog(frame(spark, "dead_letters", entries), NOW).first().fired is fired
 
 

@@ -57,7 +57,10 @@ def test_a_run_logs_its_steps_and_closes_only_its_own_row(stocked):
     assert tuples(log.where("status = 'RUNNING'"), "execution_id") == [(other,)]
     assert log.select("execution_id").distinct().count() == 5
     assert tuples(log.where("status = 'SUCCESS' AND duration_seconds >= 0"), "task_name", "rows_inserted") == [
-        ("refresh", None), ("refresh.financial_performance", 1), ("refresh.genre_financials", 1), ("refresh.movies_metadata", 1),
+        ("refresh", None),
+        ("refresh.financial_performance", 1),
+        ("refresh.genre_financials", 1),
+        ("refresh.movies_metadata", 1),
     ]
     assert tuples(task_dependents(log), "depth", "task_name") == list(
         enumerate(["refresh", "refresh.movies_metadata", "refresh.financial_performance", "refresh.genre_financials"])
@@ -95,7 +98,9 @@ def test_a_restarted_run_reports_its_merges_as_they_first_happened(stocked, brok
     with failing_write(broken), pytest.raises((RefreshFailed, OSError)):
         refresh(stocked, NOW)
     refresh(stocked, NOW)
-    audit = tuples(merge_audit(stocked).read(), "status", "rows_before", "rows_inserted", "rows_updated", "rows_deleted")
+    audit = tuples(
+        merge_audit(stocked).read(), "status", "rows_before", "rows_inserted", "rows_updated", "rows_deleted"
+    )
     assert audit == [("SUCCESS", 0, 1, 0, 0)] * len(TARGETS)
     assert results_history(stocked).read().count() == 28
 
@@ -115,8 +120,12 @@ def test_repeating_a_run_changes_no_values(stocked):
 
 
 def test_files_reach_gold_once(spark, stocked):
-    files = staged(spark, {"ml_upload/ratings/1.csv": "h\n2,1,2.0,9\nx\n", "titles/1/title.ratings.tsv.gz": "h\ntt1\t\\N\t500"})
+    files = staged(
+        spark, {"ml_upload/ratings/1.csv": "h\n2,1,2.0,9\nx\n", "titles/1/title.ratings.tsv.gz": "h\ntt1\t\\N\t500"}
+    )
     for now in (NOW, LATER):
         files_to_gold(stocked, files, now)
-        assert stored(stocked, "movie_popularity", "imdb_rating", "numvotes", "movielens_rating_count") == [(None, 500, 2)]
+        assert stored(stocked, "movie_popularity", "imdb_rating", "numvotes", "movielens_rating_count") == [
+            (None, 500, 2)
+        ]
     assert load_history(stocked).read().count() == 2

@@ -3,13 +3,15 @@
 import os
 import time
 from functools import partial
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
 from filmstrata.concurrency import side_by_side
 from filmstrata.sources.filesystem import LEASE_SECONDS, LeaseHeld, lease
-from filmstrata.sources.scratch import materialize
+from filmstrata.sources.scratch import materialize, scratch_scope
+from filmstrata.sources.tables import MAX_LIVE_BATCHES
 from tests.support import rows_of, tuples
 
 
@@ -40,6 +42,18 @@ def test_initial_rows_stand_in_for_a_first_batch(spark, warehouse):
     assert tuples(table.read()) == [(10,), (20,)]
 
 
+def test_later_batches_override_keys_before_and_after_compaction(spark, warehouse):
+    table = warehouse.table("silver", "keyed", "k int, v int", keys=["k"])
+    table.replace(rows_of(spark, "k int, v int", [(1, 0), (2, 0)]))
+    for value in (*range(MAX_LIVE_BATCHES, 0, -1), None):
+        table.append(rows_of(spark, "k int, v int", [(2, value), (3, value)]))
+    assert tuples(table.read()) == [(1, 0), (2, None), (3, None)]
+    replaced = table.live_folders()
+    table.compact()
+    assert tuples(table.read()) == [(1, 0), (2, None), (3, None)]
+    assert (len(table.live_folders()), table.superseded_folders()) == (1, replaced)
+
+
 def test_a_label_is_written_once(spark, table):
     table.append(numbers(spark, 1), "first")
     assert tuples(table.append(numbers(spark, 2), "first")) == [(1,)]
@@ -49,9 +63,11 @@ def test_a_label_is_written_once(spark, table):
 def test_a_failed_write_changes_nothing(spark, table):
     table.replace(numbers(spark, 1))
     with pytest.raises(PySparkException):
-        table.replace(spark.range(100, numPartitions=4).selectExpr("INT(IF(id = 99, raise_error('no'), id)) AS n"), "next")
+        table.replace(
+            spark.range(100, numPartitions=4).selectExpr("INT(IF(id = 99, raise_error('no'), id)) AS n"), "next"
+        )
     assert tuples(table.read()) == [(1,)]
-    assert not table.has("next")
+    assert tuples(table.replace(numbers(spark, 2), "next")) == [(2,)]
 
 
 def test_concurrent_rewrites_lose_no_update(spark, warehouse, table):
@@ -82,3 +98,11 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_a_scope_frees_its_own_scratch_folders_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        (inside,) = side_by_side(spark, [lambda: materialize(spark.range(3))])
+    assert not any(os.path.exists(urlparse(file).path) for file in inside.inputFiles())
+    assert outside.count() == 3

@@ -113,8 +113,9 @@ def recommend(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
 
 
 def check(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
-    """Run the quality suite on bronze and store its results."""
-    return quality.run_quality_suite(warehouse, arguments.clock())
+    """Run the quality suite and store its results."""
+    now = arguments.clock()
+    return quality.run_quality_suite(warehouse, now, checks=quality.all_checks(now) if arguments.all else None)
 
 
 def rules(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
@@ -211,7 +212,7 @@ def parser() -> argparse.ArgumentParser:
     reporting.add_argument("choices", nargs="*", type=_choice, metavar="name=value", help="such as genre=Comedy k=5")
     add("audience", audience)
     add("recommend", recommend)
-    add("check", check)
+    add("check", check).add_argument("--all", action="store_true", help="also the other bronze tables, and gold")
     add("rules", rules)
     add("sweep", sweep)
     add("reprocess", reprocess).add_argument("table", help="bronze table whose failed loads have been dealt with")

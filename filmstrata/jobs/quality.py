@@ -17,10 +17,11 @@ from filmstrata.jobs.logs import Entry, next_id, numbered
 from filmstrata.jobs.targets import TARGETS
 from filmstrata.operators.mutations import delete_where
 from filmstrata.plans.column_rules import REGISTRY, STANDARD_RULES, ColumnRule, rule_violations
-from filmstrata.plans.quality import Check, bronze_checks, by_scan, evaluate
+from filmstrata.plans.quality import Check, bronze_checks, by_scan, evaluate, fresh, not_empty
 from filmstrata.session import small_frame
 from filmstrata.sources.exports import Tables
-from filmstrata.sources.schemas import BRONZE_FIELDS
+from filmstrata.sources.routing import ROUTES
+from filmstrata.sources.schemas import BRONZE_FIELDS, CORE_BRONZE
 from filmstrata.sources.tables import Table
 from filmstrata.sources.warehouse import Warehouse
 
@@ -43,6 +44,17 @@ def checked_tables(warehouse: Warehouse) -> Tables:
     return Tables(lambda name: bronze[name] if name in BRONZE_FIELDS else TARGETS[name].stored(warehouse).read())
 
 
+def all_checks(now: datetime) -> list[Check]:
+    """The standard suite, widened to every bronze table that takes files and to the freshness of keyed gold."""
+    other_bronze = sorted({route.table for route in ROUTES} - set(CORE_BRONZE))
+    keyed_gold = [name for name, target in TARGETS.items() if target.layer == "gold" and target.keys]
+    return [
+        *bronze_checks(now),
+        *(check for table in other_bronze for check in (not_empty(table), fresh(table, now))),
+        *(fresh(table, now, "last_updated") for table in keyed_gold),
+    ]
+
+
 def run_quality_suite(
     warehouse: Warehouse,
     now: datetime,

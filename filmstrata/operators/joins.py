@@ -74,20 +74,21 @@ def _hot_keys(keys: DataFrame) -> DataFrame | None:
 
 
 def join_containing(texts: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:
-    """Pair each row of `texts` with each row of `needles` whose needle it contains, without a cross join.
+    """Pair each row of `texts` with each distinct `needle` that its `text` contains, without a cross join.
 
-    A needle is filed under its first 0, 1, 2, 4 ... 32 characters, as many as it has. A text offers all its
-    substrings of those lengths, an equi-join finds the candidates and `contains` checks each in full.
+    A needle is filed under its first 0, 1, 2, 4 ... 32 characters, as many as it has. Each distinct text offers
+    all its substrings of those lengths, an equi-join finds the candidates and `contains` checks each in full.
+    The substrings carry only a hash of their text, so the work grows in step with its length.
     """
     lengths = f"array({', '.join(map(str, ANCHOR_LENGTHS))})"
     offered = (
-        f"array_distinct(flatten(transform(filter({lengths}, n -> n <= length(`{text}`)),"
-        f" n -> transform(sequence(1, length(`{text}`) - n + 1), i -> substring(`{text}`, i, n)))))"
+        f"array_distinct(flatten(transform(filter({lengths}, n -> n <= size(letters)),"
+        " n -> transform(sequence(1, size(letters) - n + 1), i -> array_join(slice(letters, i, n), '')))))"
     )
     filed = f"left(`{needle}`, array_max(filter({lengths}, n -> n <= length(`{needle}`))))"
-    return (
-        texts.withColumn("_anchor", F.explode(F.expr(offered)))
-        .join(needles.withColumn("_anchor", F.expr(filed)), "_anchor")
-        .where(F.contains(text, needle))
-        .drop("_anchor")
-    )
+    hashed = texts.where(F.col(text).isNotNull()).withColumn("_text", F.xxhash64(text))
+    spelled = hashed.select("_text", text).distinct().select("_text", F.split(text, "").alias("letters"))
+    anchors = spelled.selectExpr("_text", f"explode({offered}) AS _anchor")
+    candidates = anchors.join(needles.selectExpr(f"`{needle}`", f"{filed} AS _anchor"), "_anchor")
+    matched = hashed.join(candidates.select("_text", needle).distinct(), "_text")
+    return matched.where(F.contains(text, needle)).drop("_text")

@@ -35,7 +35,7 @@ def shared_items(
     sizes = sides.groupBy(item).agg((F.sum("_left").cast("double") * F.sum(1 - F.col("_left"))).alias("_pairs"))
     crowded = sizes.where(F.col("_pairs") > crowded_pairs)
     if crowded.isEmpty():
-        return left.join(right, item)
+        return join_skewed(left, right, item)
     crowded = materialize(crowded)
 
     def split(side: DataFrame, member: str) -> tuple[DataFrame, DataFrame]:

@@ -90,7 +90,7 @@ def movie_ratings(ml_ratings: DataFrame, ml_movies: DataFrame, min_ratings: int
     meet, so the join is of movies and not of ratings.
     """
     listings = ml_movies.groupBy("movie_id", "title", "genres").agg(F.count("*").alias("copies"))
-    rated = listings.join(rating_totals_per_movie(ml_ratings), "movie_id").select(
+    rated = join_skewed(listings, rating_totals_per_movie(ml_ratings), "movie_id", probe=ml_movies).select(
         "movie_id",
         "title",
         "genres",

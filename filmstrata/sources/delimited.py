@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.functions.parsing import try_number_sql
 from filmstrata.operators.rows import union_all
+from filmstrata.session import shuffle_partitions
 from filmstrata.sources.exports import literal_path
 from filmstrata.sources.filesystem import FileSystem
 from filmstrata.sources.routing import TAB_SEPARATED
@@ -42,15 +43,26 @@ def read_records(
     says where it came from: `_location`, the `_block` of the file that one task read, and a `_place` that
     counts up by one within the block. `_error` is null, or names the first field that did not convert.
 
-    A file whose records may span lines has to be read from its start by one task. Files above `split_bytes`
-    are therefore checked, in parallel, and those with one record on each line are read in parallel too.
+    A file that is compressed, or whose records may span lines, has to be cut into records by one task. Plain
+    files above `split_bytes` are therefore checked, in parallel, and those with one record on each line are
+    read in parallel too. The records of the other large files are dealt out before any more is done to them.
     """
-    large = [location for location, size in sizes.items() if size > split_bytes and not location.endswith(".gz")]
-    by_line = set(large) - _with_irregular_lines(spark, large, quoted=table not in TAB_SEPARATED)
-    groups = {False: sorted(by_line), True: sorted(set(sizes) - by_line)}
-    texts = union_all(_read_texts(spark, table, files, whole) for whole, files in groups.items() if files)
-    tasks = math.ceil(sum(size + FILE_OPENING_BYTES for size in sizes.values()) / MIN_TASK_BYTES)
-    return _converted(texts, BRONZE_FIELDS[table]).coalesce(tasks)
+    large = {location for location, size in sizes.items() if size > split_bytes}
+    plain = sorted(location for location in large if not location.endswith(".gz"))
+    by_line = set(plain) - _with_irregular_lines(spark, plain, quoted=table not in TAB_SEPARATED)
+
+    def tasks(locations: set[str]) -> int:
+        return math.ceil(sum(sizes[location] + FILE_OPENING_BYTES for location in locations) / MIN_TASK_BYTES)
+
+    parts = []
+    if small := sizes.keys() - large:
+        parts.append(_read_texts(spark, table, sorted(small), whole_files=True).coalesce(tasks(small)))
+    if by_line:
+        parts.append(_read_texts(spark, table, sorted(by_line), whole_files=False))
+    if unsplittable := large - by_line:
+        texts = _read_texts(spark, table, sorted(unsplittable), whole_files=True)
+        parts.append(texts.repartition(min(tasks(unsplittable), shuffle_partitions(spark)), "_place"))
+    return _converted(union_all(parts), BRONZE_FIELDS[table])
 
 
 def _paths(spark: SparkSession, locations: Sequence[str]) -> list[str]:

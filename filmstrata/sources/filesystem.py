@@ -7,11 +7,13 @@ import threading
 import time
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
-LEASE_SECONDS = 120
+LEASE_SECONDS = 60
+HEARTBEAT_SECONDS = 3
 
 
 class FileSystem:
@@ -80,31 +82,38 @@ class LeaseHeld(RuntimeError):
 def lease(spark: SparkSession, folder: str, wait_seconds: float = 0) -> Iterator[None]:
     """Keep other threads and applications out of a block of work.
 
-    A contender leaves its own marker in `folder` and goes ahead only if it then sees no other live one. The
-    holder keeps its marker fresh, so that of a crashed job stops counting after `LEASE_SECONDS`.
+    The holder keeps a marker in `folder` fresh, so that of a crashed job stops counting after `LEASE_SECONDS`.
+    Such a holder is always waited out; one that shows signs of life only for `wait_seconds`.
     """
     marker = OwnFolder(spark, folder, "holder")
-    deadline = time.monotonic() + wait_seconds
-    while True:
-        marker.make_folder(marker.path)
-        markers = marker.change_times(folder)
-        stale_before = markers.pop(marker.name) - LEASE_SECONDS
-        if all(changed < stale_before for changed in markers.values()):
-            break
-        marker.remove()
-        if time.monotonic() >= deadline:
-            raise LeaseHeld(f"another job holds {folder}")
-        time.sleep(random.uniform(0.05, 0.5))
-
     released = threading.Event()
 
     def keep_fresh() -> None:
-        while not released.wait(LEASE_SECONDS / 4):
-            marker.touch(marker.path)
+        while not released.wait(HEARTBEAT_SECONDS):
+            with suppress(Py4JError):
+                marker.touch(marker.path)
 
-    threading.Thread(target=keep_fresh, daemon=True).start()
     try:
+        _acquire(marker, folder, deadline=time.monotonic() + wait_seconds)
+        threading.Thread(target=keep_fresh, daemon=True).start()
         yield
     finally:
         released.set()
         marker.remove()
+
+
+def _acquire(marker: OwnFolder, folder: str, deadline: float) -> None:
+    """Leave the marker, and go ahead only on then seeing no rival's. Two that collide both step back."""
+    first_seen = None
+    while True:
+        marker.make_folder(marker.path)
+        markers = marker.change_times(folder)
+        stale_before = markers.pop(marker.name) - LEASE_SECONDS
+        last_sign_of_life = max(markers.values(), default=0)
+        if last_sign_of_life < stale_before:
+            return
+        marker.remove()
+        first_seen = first_seen or last_sign_of_life
+        if last_sign_of_life > first_seen and time.monotonic() >= deadline:
+            raise LeaseHeld(f"another job holds {folder}")
+        time.sleep(random.uniform(0.05, 0.5))

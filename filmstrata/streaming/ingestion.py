@@ -54,8 +54,8 @@ _UNREADABLE = {"rows_parsed": 0, "rows_loaded": 0, "error_count": 0, "status": "
 class FileLoader:
     """Routes arrivals to their bronze tables and loads them under their error policies.
 
-    Each file is parsed once and its records are never shuffled. Only the list of a batch's files and their
-    counts, about `files_per_batch` rows at most, leaves the executors.
+    Each file is parsed once. Only the list of a batch's files and their counts, about `files_per_batch` rows at
+    most, leaves the executors.
     """
 
     def __init__(

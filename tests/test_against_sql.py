@@ -2,12 +2,14 @@
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from filmstrata.queries import ingestion, ingestion_sql, operations, operations_sql, quality, quality_sql
 from tests.odd_rows import odd_tables
-from tests.support import AS_IF_LARGE, assert_matches_sql, data_folder, settings, write_export
+from tests.plan_checks import assert_scales, checking_every_write
+from tests.support import AS_IF_LARGE, assert_matches_sql, data_folder, write_export
 
 SUBJECTS = (
     "ingestion", "silver", "incremental", "star", "movies", "catalog", "audience", "people", "quality", "operations"
@@ -32,35 +34,40 @@ def fully_stated():
                 yield query, getattr(statements, name.upper()), ()
 
 
-every_query = pytest.mark.parametrize(
-    ("query", "sql", "unstated"), [
-        pytest.param(*case, id=case[0].__name__) for case in (*fully_stated(), *PARTLY_STATED)
-    ]
-)
-
+CASES = {query.__name__: (query, sql, unstated) for query, sql, unstated in (*fully_stated(), *PARTLY_STATED)}
 
-@pytest.fixture(scope="module")
-def odd_export(spark, tmp_path_factory):
-    return write_export(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+# The odd rows also take the paths of large data, in a session that is far from UTC.
+SESSION_SETTINGS = {"sample": {}, "odd": {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Chatham"}, "empty": {}}
 
 
-@pytest.fixture(scope="module")
-def empty_export(spark, tmp_path_factory):
-    return write_export(tmp_path_factory.mktemp("empty"))
-
+def compare(session, folder, query, sql, unstated):
+    result = query(session, folder).drop(*unstated)
+    assert_scales(result)
+    assert_matches_sql(result, folder, sql)
 
-@every_query
-def test_sample_data(spark, query, sql, unstated):
-    folder = data_folder("sf0.01")
-    assert_matches_sql(query(spark, folder).drop(*unstated), folder, sql)
 
-
-@every_query
-def test_odd_rows_as_if_large_and_far_from_utc(spark, odd_export, query, sql, unstated):
-    with settings(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Chatham"}):
-        assert_matches_sql(query(spark, odd_export).drop(*unstated), odd_export, sql)
-
-
-@every_query
-def test_empty_tables(spark, empty_export, query, sql, unstated):
-    assert_matches_sql(query(spark, empty_export).drop(*unstated), empty_export, sql)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tmp_path_factory):
+    """The comparisons of the selected tests, run a few at a time because each leaves most cores idle."""
+    folders = {
+        "sample": data_folder("sf0.01"),
+        "odd": write_export(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1)),
+        "empty": write_export(tmp_path_factory.mktemp("empty")),
+    }
+    sessions = {data: spark.newSession() for data in SESSION_SETTINGS}
+    for data, values in SESSION_SETTINGS.items():
+        for key, value in values.items():
+            sessions[data].conf.set(key, value)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with checking_every_write(), ThreadPoolExecutor(5) as pool:
+        yield {
+            (data, name): pool.submit(compare, sessions[data], folders[data], *CASES[name])
+            for data, name in ((params["data"], params["name"]) for params in selected)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", SESSION_SETTINGS)
+@pytest.mark.parametrize("name", CASES)
+def test_rows_match_and_plans_scale(comparisons, data, name):
+    comparisons[data, name].result()

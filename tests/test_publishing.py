@@ -130,6 +130,8 @@ def test_the_command_line_runs_a_warehouse_from_files_to_reports(spark, tmp_path
     assert "comedy" in run("report", "genre_trend", 'genres=["Comedy"]')
     for command in ("safe-merge", "star", "audience", "recommend", "check", "rules", "sweep", "close-runs", "overview"):
         run(command)
+    assert "genre_financials" in run("--rows", "100", "check", "--all")
+    assert ".full." in run("superseded", "quality/test_results")
     assert "retried" in run("reprocess", "ml_ratings")
     assert "load_failure" in run("alerts")
     assert "BRONZE" in run("lineage")

@@ -43,7 +43,7 @@ def percent(part: Column, whole: Column) -> Column:
 
 def tenths(rating: str) -> Column:
     """A one-decimal rating as a whole number of tenths, which adds up exactly and quickly."""
-    return F.expr(f"BIGINT(`{rating}` * 10)")
+    return F.expr(f"BIGINT(rint(DOUBLE(`{rating}`) * 10))")
 
 
 def mean_of_tenths(total: Column, count: Column) -> Column:

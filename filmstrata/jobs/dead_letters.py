@@ -7,7 +7,7 @@ from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.concurrency import side_by_side
@@ -61,25 +61,19 @@ class Queues:
         others = [] if self._seed is None else [self._seed.where(~F.col("category").isin(*CATEGORIES))]
         return union_all([*(self.table(category).read() for category in CATEGORIES), *others])
 
-    def enqueue(self, category: str, failures: DataFrame, now: datetime) -> DataFrame:
+    def enqueue(self, category: str, failures: DataFrame, now: datetime, label: str | None = None) -> DataFrame:
         """Add a pending entry for each of the `failures` that the queue doesn't hold yet, and return those.
 
-        Repeats count: a row that fails three times and is held twice is added once.
+        Repeats count: a row that fails three times and is held twice is added once. Failures that come with a
+        `label` are new unless that label has been written, and are not looked for in the queue.
         """
         queue = self.table(category)
         with queue.exclusive(), scratch_scope():
             held = queue.read()
-            if queue.live_folders():
+            if label is None and queue.live_folders():
                 failures = repeat_rows(count_difference(failures, held.select(*failures.columns)), "surplus")
             entries = number_rows(failures, ascending(*failures.columns), "dlq_id", start=next_id(held, "dlq_id"))
-            return queue.append(_pending(entries, category, now))
-
-    def enqueue_few(self, category: str, failures: DataFrame, now: datetime, label: str) -> None:
-        """Add, once for each `label`, a list of failures that is known to be short enough for one task."""
-        queue = self.table(category)
-        with queue.exclusive():
-            ids = F.row_number().over(Window.orderBy(*failures.columns)) + (next_id(queue.read(), "dlq_id") - 1)
-            queue.append(_pending(failures.withColumn("dlq_id", ids), category, now), label)
+            return queue.append(_pending(entries, category, now), label)
 
     def quarantine_transform_rejects(self, now: datetime) -> DataFrame:
         """Queue the metadata and title rows that cannot be cleaned, and return the new entries."""

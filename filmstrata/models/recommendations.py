@@ -62,7 +62,7 @@ def recommend(
     They come in the order of the rating that this user is expected to give.
     """
     listed = keyed.current(keyed.listing_versions(ml_movies), "movie_id")
-    rated = ml_ratings.where("user_id IS NOT NULL").select("user_id", "movie_id").distinct()
+    rated = materialize(ml_ratings.where("user_id IS NOT NULL").select("user_id", "movie_id").distinct())
     members, centres = taste_segments(model, segments)
     chosen = materialize(first_unrated(rated, members, segment_rankings(model, centres, listed), k))
     described = join_skewed(model.predict(chosen), listed, "movie_id", probe=chosen)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -13,26 +12,44 @@ from pyspark.sql import functions as F
 from filmstrata.operators.joins import join_skewed
 from filmstrata.sources.scratch import LoopState, materialize
 
-HOPS_PER_PASS = 6
+STEPS_PER_PASS = 6
+MAX_SHORTCUTS = 10_000_000
 EDGES_PER_CHUNK = 1_000_000
 
 
-def reachable(edges: DataFrame, roots: DataFrame) -> DataFrame:
+def reachable(edges: DataFrame, roots: DataFrame, max_shortcuts: int = MAX_SHORTCUTS) -> DataFrame:
     """`root`, `node` and `depth` for every node that each `root` reaches, by its shortest path.
 
-    All roots are searched at once, breadth first, until a hop finds nothing new. Cycles are fine.
+    All roots are searched at once, breadth first, until a step finds nothing new. Cycles are fine. In a graph
+    that turns out to be deep, each pass doubles the stride for as long as that adds at most `max_shortcuts`.
     """
-    edges = materialize(edges.select("source", "target").dropna().distinct())
-    reached = roots.select("root", F.col("root").alias("node"), F.lit(0).alias("depth")).distinct()
-    state = LoopState()
-    for depth in count(1):
-        stepped = reached.join(edges, F.expr(f"node = source AND depth = {depth - 1}"), "left")
-        visits = stepped.selectExpr("root", f"stack(2, node, depth, target, {depth}) AS (node, depth)")
-        reached = visits.where("node IS NOT NULL").groupBy("root", "node").agg(F.min("depth").alias("depth"))
-        if depth % HOPS_PER_PASS == 0:
-            reached = state.store(reached)
-            if reached.where(F.col("depth") == depth).isEmpty():
-                return reached
+    paths = materialize(edges.selectExpr("source", "target", "1 AS length").dropna().distinct())
+    reached = roots.selectExpr("root", "root AS node", "0 AS depth").distinct()
+    state, depth, stride = LoopState(), 0, 1
+    while True:
+        for _ in range(STEPS_PER_PASS):
+            reached, depth = _step(reached, depth, paths), depth + stride
+        reached = state.store(reached)
+        if reached.where(F.col("depth") == depth).isEmpty():
+            return reached
+        if depth > STEPS_PER_PASS and _continuations(paths, stride) <= max_shortcuts:
+            doubled = _step(paths.toDF("root", "node", "depth"), stride, paths).toDF(*paths.columns)
+            paths, stride = materialize(doubled), 2 * stride
+
+
+def _step(reached: DataFrame, depth: int, paths: DataFrame) -> DataFrame:
+    """Extend a search that is complete up to `depth` along the paths that start at that depth."""
+    extended = reached.join(paths, F.expr(f"(node, depth = {depth}) = (source, true)"), "left")
+    visits = extended.selectExpr("root", "stack(2, node, depth, target, depth + length) AS (node, depth)")
+    return visits.where("node IS NOT NULL").groupBy("root", "node").agg(F.min("depth").alias("depth"))
+
+
+def _continuations(paths: DataFrame, stride: int) -> float:
+    """In how many ways a path of the full stride can be followed by another, counted without joining them."""
+    both_ends = f"stack(2, target, DOUBLE(length = {stride}), 0, source, 0D, 1)"
+    ends = paths.selectExpr(f"{both_ends} AS (node, ending, starting)")
+    per_node = ends.groupBy("node").agg(F.expr("sum(ending) * sum(starting) AS ways"))
+    return per_node.agg(F.sum("ways")).first()[0]
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:

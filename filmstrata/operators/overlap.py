@@ -9,7 +9,7 @@ from filmstrata.operators.joins import join_skewed
 from filmstrata.operators.ranking import best_first, top_per_group
 from filmstrata.sources.scratch import materialize
 
-CROWDED_PAIRS = 100_000
+CROWDED_PAIRS = 10_000
 
 
 def shared_items(

@@ -5,15 +5,17 @@ A row that doesn't qualify is ignored. It neither hides an earlier version nor d
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.functions.arithmetic import exact_mean, mean_of_tenths, percent, wide
+from filmstrata.functions.arithmetic import exact_mean, mean_of_tenths, percent, tenths, wide
 from filmstrata.functions.text import stripped_names
 from filmstrata.functions.times import at
 from filmstrata.operators.changes import change_feed
+from filmstrata.operators.distinct import totals_with_distinct
 from filmstrata.operators.joins import join_skewed
 from filmstrata.operators.rows import latest_per_key
 from filmstrata.plans import silver
@@ -45,11 +47,16 @@ def movies_metadata(raw: DataFrame) -> DataFrame:
     return current(metadata_versions(raw), "movie_id")
 
 
+def rating_totals(ml_ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per movie, and per `by`: rows, non-null ratings, their sum in tenths, and exact distinct users."""
+    totals = {"row_count": F.count("*"), "rating_count": F.count("rating"), "rating_tenths": F.sum(tenths("rating"))}
+    of_movies = ml_ratings.where("movie_id IS NOT NULL")
+    return totals_with_distinct(of_movies, ["movie_id", *by], totals, "user_id", "unique_users")
+
+
 def rating_stats(ml_ratings: DataFrame, ml_movies: DataFrame) -> DataFrame:
     """Each listed movie's statistics from all its ratings. Rows without a rating value count as ratings."""
-    return current(listing_versions(ml_movies), "movie_id").join(
-        silver.rating_totals_per_movie(ml_ratings), "movie_id"
-    ).select(
+    return current(listing_versions(ml_movies), "movie_id").join(rating_totals(ml_ratings), "movie_id").select(
         "movie_id",
         "title",
         "genres",

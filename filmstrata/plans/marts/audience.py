@@ -1,8 +1,4 @@
-"""Who rates, how much and how generously. `ratings` is always a frame from `filmstrata.plans.weighted`.
-
-Distinct users are exact. Spark counts them in two steps, first spreading each group's users over the cluster,
-so a year or genre with a third of all ratings is no burden on one task.
-"""
+"""Who rates, how much and how generously. `ratings` is always a frame from `filmstrata.plans.weighted`."""
 
 from __future__ import annotations
 
@@ -10,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.arithmetic import mean_of_tenths, rounded_rating, rounded_ratio, tenths
+from filmstrata.operators.distinct import totals_with_distinct
 from filmstrata.operators.ranking import best_first, top_rows
 from filmstrata.plans.weighted import per_genre
 
@@ -21,12 +18,12 @@ def rating_distribution(ratings: DataFrame) -> DataFrame:
 
 def user_activity(ratings: DataFrame) -> DataFrame:
     """Each user's number of ratings, mean rating, and first and last day."""
-    return ratings.groupBy("user_id").agg(
-        F.sum("copies").alias("rating_count"),
-        _mean_rating(),
+    users = ratings.groupBy("user_id").agg(
+        *(total.alias(name) for name, total in _totals().items()),
         F.min("rating_date").alias("first_rating"),
         F.max("rating_date").alias("last_rating"),
     )
+    return users.select("user_id", "rating_count", _mean_rating(), "first_rating", "last_rating")
 
 
 def top_users(activity: DataFrame, k: int = 10) -> DataFrame:
@@ -46,9 +43,9 @@ def rating_totals(activity: DataFrame) -> DataFrame:
 
 def ratings_by_year(ratings: DataFrame) -> DataFrame:
     """Ratings, active users and mean rating for each year in which ratings were given."""
-    return ratings.where("rating_year IS NOT NULL").groupBy(F.col("rating_year").alias("year")).agg(
-        F.sum("copies").alias("total_ratings"), F.count_distinct("user_id").alias("active_users"), _mean_rating()
-    )
+    dated = ratings.where("rating_year IS NOT NULL").withColumnRenamed("rating_year", "year")
+    years = totals_with_distinct(dated, ["year"], _totals(), "user_id", "active_users")
+    return years.select("year", F.col("rating_count").alias("total_ratings"), "active_users", _mean_rating())
 
 
 def activity_trend(by_year: DataFrame, since: int = 2000) -> DataFrame:
@@ -59,10 +56,9 @@ def activity_trend(by_year: DataFrame, since: int = 2000) -> DataFrame:
 
 def engagement_by_genre(ratings: DataFrame) -> DataFrame:
     """Ratings, distinct users and mean rating per genre, the most rated first."""
-    genres = per_genre(ratings).groupBy("genre").agg(
-        F.sum("copies").alias("rating_count"), F.count_distinct("user_id").alias("unique_users"), _mean_rating()
-    )
-    return genres.orderBy(*best_first("rating_count", "genre"))
+    genres = totals_with_distinct(per_genre(ratings), ["genre"], _totals(), "user_id", "unique_users")
+    engagement = genres.select("genre", "rating_count", "unique_users", _mean_rating())
+    return engagement.orderBy(*best_first("rating_count", "genre"))
 
 
 def most_engaging_genres(engagement: DataFrame, k: int = 15) -> DataFrame:
@@ -71,7 +67,13 @@ def most_engaging_genres(engagement: DataFrame, k: int = 15) -> DataFrame:
     return top_rows(counts, best_first("rating_count", "genre"), k)
 
 
+def _totals() -> dict[str, Column]:
+    return {
+        "rating_count": F.sum("copies"),
+        "with_value": F.expr("sum(IF(rating IS NULL, 0, copies))"),
+        "rating_tenths": F.sum(tenths("rating") * F.col("copies")),
+    }
+
+
 def _mean_rating() -> Column:
-    total = F.sum(tenths("rating") * F.col("copies"))
-    count = F.expr("sum(IF(rating IS NULL, 0, copies))")
-    return rounded_rating(mean_of_tenths(total, count)).alias("avg_rating")
+    return rounded_rating(mean_of_tenths(F.col("rating_tenths"), F.col("with_value"))).alias("avg_rating")

@@ -73,16 +73,6 @@ def imdb_movies(title_basics: DataFrame, title_ratings: DataFrame, min_votes: in
     return join_skewed(dated_movies(title_basics).drop("loaded_at"), scores, "tconst")
 
 
-def rating_totals_per_movie(ml_ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per movie, and per `by`: rows, non-null ratings, their sum in tenths, and exact distinct users."""
-    return ml_ratings.where("movie_id IS NOT NULL").groupBy("movie_id", *by).agg(
-        F.count("*").alias("row_count"),
-        F.count("rating").alias("rating_count"),
-        F.sum(tenths("rating")).alias("rating_tenths"),
-        F.count_distinct("user_id").alias("unique_users"),
-    )
-
-
 def movie_ratings(ml_ratings: DataFrame, ml_movies: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
     """Mean rating, ratings and raters for each listing of a movie that has at least `min_ratings` ratings.
 
@@ -90,13 +80,13 @@ def movie_ratings(ml_ratings: DataFrame, ml_movies: DataFrame, min_ratings: int
     meet, so the join is of movies and not of ratings.
     """
     listings = ml_movies.groupBy("movie_id", "title", "genres").agg(F.count("*").alias("copies"))
-    rated = join_skewed(listings, rating_totals_per_movie(ml_ratings), "movie_id", probe=ml_movies).select(
-        "movie_id",
-        "title",
-        "genres",
-        mean_of_tenths(F.col("rating_tenths"), F.col("rating_count")).alias("avg_rating"),
-        F.expr("rating_count * copies AS rating_count"),
-        "unique_users",
+    totals = ml_ratings.groupBy("movie_id").agg(
+        mean_of_tenths(F.sum(tenths("rating")), F.count("rating")).alias("avg_rating"),
+        F.count("rating").alias("ratings"),
+        F.count_distinct("user_id").alias("unique_users"),
+    )
+    rated = join_skewed(listings, totals, "movie_id", probe=ml_movies).selectExpr(
+        "movie_id", "title", "genres", "avg_rating", "ratings * copies AS rating_count", "unique_users"
     )
     return rated.where(F.col("rating_count") >= min_ratings)
 

@@ -75,8 +75,7 @@ def upload_catalog_to_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 def capture_load_errors(spark: SparkSession, folder: str) -> DataFrame:
     """The dead letters, each with its first error, of the last hour's files that did not load in full."""
-    loader = load(read_table(spark, folder, "staged_files").where(since("arrived_at", AS_OF, hours=1)))
-    return Queues(loader.warehouse).table("INGESTION").read().selectExpr(
+    return Queues(_load_last_hour(spark, folder).warehouse).table("INGESTION").read().selectExpr(
         "file_path",
         "source_name AS source_stage",
         "target_table",
@@ -89,6 +88,11 @@ def capture_load_errors(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def load_failure_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether, and how many of, the last hour's files failed outright."""
+    return monitoring.load_failure(_load_last_hour(spark, folder).history.read(), AS_OF)
+
+
 def rejected_upload_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record that was dropped from an upload, with the field that did not convert."""
     rejected = load(staged_for(spark, folder, CONTINUE)).rejected_records.read()
@@ -99,3 +103,7 @@ def recent_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Load all feeds and uploads, and list the loads of the last day, newest first."""
     history = load(read_table(spark, folder, "staged_files")).history.read()
     return monitoring.recent_loads(history, AS_OF).select(*_OUTCOME, "arrived_at", "error_record_number")
+
+
+def _load_last_hour(spark: SparkSession, folder: str) -> FileLoader:
+    return load(read_table(spark, folder, "staged_files").where(since("arrived_at", AS_OF, hours=1)))

@@ -103,6 +103,10 @@ SELECT file_path, stage AS source_stage, target_table, status, error_record_numb
     first_fault[1] AS error_column_name, first_fault[2] AS rejected_value
 FROM ({_HISTORY}) WHERE status != 'SUCCESS' AND arrived_at >= {NOW} - INTERVAL 1 HOUR"""
 
+LOAD_FAILURE_ALERT = f"""
+SELECT 'load_failure' AS alert, count(*) > 0 AS fired, count(*)::DOUBLE AS observed, {NOW} AS evaluated_at
+FROM ({FIRST_LOAD_ERRORS}) WHERE status IN ('FAILED')"""
+
 REJECTED_UPLOAD_RECORDS = f"""
 SELECT file_path, target_table, fault[1] AS error_column_name, fault[2] AS rejected_value
 FROM ({_CHECKED}) WHERE on_error = 'CONTINUE' AND fault IS NOT NULL"""

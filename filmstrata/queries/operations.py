@@ -68,9 +68,14 @@ def lineage_metrics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def table_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the tracked datasets, and list the rows, bytes and last change of every stored table."""
+    return _lineage_and_stats(spark, folder)[1]
+
+
 def layer_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the tracked datasets, and count the tables and rows of each layer."""
-    return lineage.layer_totals(_lineage_and_stats(spark, folder)[1])
+    return lineage.layer_totals(table_stats(spark, folder))
 
 
 def data_dictionary(spark: SparkSession, folder: str) -> DataFrame:

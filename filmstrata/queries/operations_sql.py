@@ -105,4 +105,7 @@ SELECT source_table, target_table, target.layer, source.size AS source_row_count
 FROM (VALUES {_EDGES}) edges(source_table, target_table)
     JOIN sizes source ON source.name = source_table JOIN sizes target ON target.name = target_table"""
 
+# `table_stats`, likewise.
+TABLE_ROW_COUNTS = f"SELECT layer, name AS table_name, size AS row_count FROM ({_SIZES})"
+
 LAYER_TOTALS = f"SELECT layer, count(*) AS table_count, sum(size)::BIGINT AS total_rows FROM ({_SIZES}) GROUP BY layer"

@@ -16,9 +16,12 @@ from filmstrata.plans import dead_letters, health, quality
 from filmstrata.queries.common import AS_OF, with_side_outputs
 from filmstrata.queries.incremental import refreshed_twice
 from filmstrata.sources.exports import read_table, read_tables
+from filmstrata.sources.routing import route
 from filmstrata.sources.warehouse import Warehouse
+from filmstrata.streaming.ingestion import FileLoader
 
 EARLIER_CHECK_TIMES = (datetime(2024, 1, 20, 12), datetime(2024, 1, 30, 18))
+_RESULT = ("executed_at", "test_name", "test_category", "table_name", "column_name", "actual_value")
 
 
 def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +42,12 @@ def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
 def quality_recent_failures(spark: SparkSession, folder: str) -> DataFrame:
     """The checks that failed in the last day, newest first, from the same history as `quality_summary`."""
     failures = quality.recent_failures(_history_of_three_runs(spark, folder), AS_OF)
-    return failures.select("executed_at", "test_name", "test_category", "table_name", "column_name", "actual_value")
+    return failures.select(*_RESULT)
+
+
+def quality_latest_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty latest results of checks, from the same history as `quality_summary`."""
+    return quality.latest_results(_history_of_three_runs(spark, folder)).select(*_RESULT, "status")
 
 
 def column_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +62,14 @@ def source_health(spark: SparkSession, folder: str) -> DataFrame:
     return with_side_outputs(profile, null_breakdown=health.null_breakdown(profile))
 
 
+def source_health_with_credits(spark: SparkSession, folder: str) -> DataFrame:
+    """`source_health` with a sixth source: the credits, which an export has only as staged files."""
+    warehouse = Warehouse.in_scratch(spark, folder)
+    files = route(read_table(spark, folder, "staged_files")).where("target_table = 'credits'")
+    FileLoader(warehouse, lambda: AS_OF).load_staged(files)
+    return health.source_health(warehouse.bronze(), health.WATCHED_FIELDS)
+
+
 def null_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Missing fields in long form, one row per source and kind of field."""
     return health.null_breakdown(health.source_health(read_tables(spark, folder)))

@@ -6,6 +6,7 @@ from filmstrata.queries.incremental_sql import (
     REFRESH_FINANCIAL_PERFORMANCE,
     REFRESH_MOVIE_POPULARITY,
 )
+from filmstrata.queries.ingestion_sql import loaded_rows
 
 
 def _suite(now: str, seen: str = "true") -> str:
@@ -86,26 +87,39 @@ COLUMN_RULE_VIOLATIONS = union_all(
     )
 )
 
-_PROFILES = union_all(
-    f"""SELECT '{table}' AS source_table, count(*) AS row_count, nullif(count(*), 0) - count({key}) AS null_key_field,
-        nullif(count(*), 0) - count({secondary}) AS null_secondary_field FROM {table}"""
-    for table, key, secondary in (
-        ("title_basics", "primarytitle", "startyear"),
-        ("title_ratings", "tconst", "averagerating"),
-        ("movies_metadata", "title", integer("id")),
-        ("ml_ratings", "user_id", "rating"),
-        ("show_catalog", "title", "type"),
-    )
-)
 
-SOURCE_HEALTH = f"""
-WITH profiles AS ({_PROFILES})
-SELECT *, if(row_count = 0, 0, 100 * (row_count - null_key_field - null_secondary_field) / row_count) AS health_score
-FROM (
-    FROM profiles
-    UNION ALL SELECT 'ALL', sum(row_count)::BIGINT, coalesce(sum(null_key_field), 0)::BIGINT,
-        coalesce(sum(null_secondary_field), 0)::BIGINT FROM profiles
-)"""
+def _profile(table: str, key: str, secondary: str, rows: str | None = None) -> str:
+    return f"""
+    SELECT '{table}' AS source_table, count(*) AS row_count, nullif(count(*), 0) - count({key}) AS null_key_field,
+        nullif(count(*), 0) - count({secondary}) AS null_secondary_field
+    FROM {rows or table}"""
+
+
+def _health(profiles: str) -> str:
+    return f"""
+    WITH profiles AS ({profiles})
+    SELECT *,
+        if(row_count = 0, 0, 100 * (row_count - null_key_field - null_secondary_field) / row_count) AS health_score
+    FROM (
+        FROM profiles
+        UNION ALL SELECT 'ALL', sum(row_count)::BIGINT, coalesce(sum(null_key_field), 0)::BIGINT,
+            coalesce(sum(null_secondary_field), 0)::BIGINT FROM profiles
+    )"""
+
+
+_PROFILES = union_all([
+    _profile("title_basics", "primarytitle", "startyear"),
+    _profile("title_ratings", "tconst", "averagerating"),
+    _profile("movies_metadata", "title", integer("id")),
+    _profile("ml_ratings", "user_id", "rating"),
+    _profile("show_catalog", "title", "type"),
+])
+
+SOURCE_HEALTH = _health(_PROFILES)
+
+SOURCE_HEALTH_WITH_CREDITS = _health(
+    union_all([_PROFILES, _profile("credits", "id", "cast_col", f"({loaded_rows('credits')})")])
+)
 
 NULL_BREAKDOWN = f"""
 SELECT source_table, unnest(['key', 'secondary']) AS field_kind,

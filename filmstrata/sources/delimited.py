@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +33,12 @@ _COMMON = {"header": "true", "lineSep": "\n", "mode": "PERMISSIVE", "inputBuffer
 _COMMAS = {**_COMMON, "sep": ",", "quote": '"', "escape": '"'}
 _TABS = {**_COMMON, "sep": "\t", "quote": chr(0xFFFF), "escape": chr(0xFFFF)}
 
+# What Spark and Hadoop say of a missing file, a damaged archive, and a record with too many fields to parse.
+_BROKEN = (
+    "PATH_NOT_FOUND", "FILE_NOT_EXIST", "not a gzip file", "incorrect header check", "gzip stream CRC failure",
+    "Unexpected end of input stream", "MALFORMED_CSV_RECORD", "TextParsingException",
+)
+
 
 def read_records(
     spark: SparkSession, table: str, sizes: Mapping[str, int], split_bytes: int = SPLIT_BYTES
@@ -65,16 +71,26 @@ def read_records(
     return _converted(union_all(parts), BRONZE_FIELDS[table])
 
 
-def _paths(spark: SparkSession, locations: Sequence[str]) -> list[str]:
-    """What to give Spark's reader. A folder that is wanted whole is listed far faster than its files one by one."""
+def is_unreadable(location: str, message: str) -> bool:
+    """Whether an error message says that this file is broken or gone, so that trying again would not help."""
+    path = location.partition(":")[2]
+    return (f"{path}. " in message or f"{unquote(path)}. " in message) and any(sign in message for sign in _BROKEN)
+
+
+def _open(spark: SparkSession, read: Callable[[list[str]], DataFrame], locations: Sequence[str]) -> DataFrame:
+    """`read` exactly these files. A folder that is wanted whole is listed far faster than its files one by one."""
     by_folder = defaultdict(list)
     for path in map(unquote, locations):
         by_folder[path.rpartition("/")[0]].append(path)
-    paths = []
-    for folder, files in by_folder.items():
-        whole = len(files) > MANY_FILES and len(files) == FileSystem(spark, folder).entry_count(folder)
-        paths += [folder] if whole else files
-    return [literal_path(path) for path in paths]
+
+    def is_whole(folder: str) -> bool:
+        return len(by_folder[folder]) == FileSystem(spark, folder).entry_count(folder)
+
+    whole = {folder for folder, files in by_folder.items() if len(files) > MANY_FILES and is_whole(folder)}
+    paths = [*whole, *(path for folder, files in by_folder.items() if folder not in whole for path in files)]
+    rows = read([literal_path(path) for path in paths])
+    # The reader has listed the folders by now, and a file that arrived meanwhile belongs to a later batch.
+    return rows if all(map(is_whole, whole)) else _open(spark, read, locations)
 
 
 def _with_irregular_lines(spark: SparkSession, locations: Sequence[str], quoted: bool) -> set[str]:
@@ -84,7 +100,7 @@ def _with_irregular_lines(spark: SparkSession, locations: Sequence[str], quoted:
     irregular = r"value RLIKE r'^[\x00-\x20]+\z' AND value != char(13)"
     if quoted:
         irregular += """ OR (length(value) - length(replace(value, '"'))) % 2 = 1"""
-    lines = spark.read.text(_paths(spark, locations), lineSep="\n")
+    lines = _open(spark, spark.read.option("lineSep", "\n").text, locations)
     return {row[0] for row in lines.where(irregular).select("_metadata.file_path").distinct().collect()}
 
 
@@ -92,7 +108,7 @@ def _read_texts(spark: SparkSession, table: str, locations: Sequence[str], whole
     fields = [f"`{name}`" for name in BRONZE_FIELDS[table]]
     reader = spark.read.schema(", ".join(f"{field} string" for field in fields))
     dialect = _TABS if table in TAB_SEPARATED else _COMMAS
-    raw = reader.options(**dialect, multiLine=whole_files).csv(_paths(spark, locations))
+    raw = _open(spark, reader.options(**dialect, multiLine=whole_files).csv, locations)
 
     def cleaned(field: str, following: str) -> str:
         text = f"IF({following} IS NULL AND endswith({field}, char(13)), left({field}, length({field}) - 1), {field})"

@@ -141,7 +141,7 @@ class RatingCapture(Capture):
         return union_all([listings, self.rating_totals(batch.where("listing IS NULL"), label)])
 
     def rating_totals(self, ratings: DataFrame, label: str) -> DataFrame:
-        per_delivery = silver.rating_totals_per_movie(ratings, by=["loaded_at"]).where("rating_count > 0")
+        per_delivery = keyed.rating_totals(ratings, by=["loaded_at"]).where("rating_count > 0")
         return per_delivery.select("movie_id", "rating_count", "rating_tenths", "unique_users")
 
     def current_rows(self, state: DataFrame) -> DataFrame:

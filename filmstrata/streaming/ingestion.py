@@ -3,34 +3,31 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
-from typing import Any
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmstrata.concurrency import side_by_side
-from filmstrata.functions.times import utc_now
+from filmstrata.functions.times import at, utc_now
 from filmstrata.jobs.alerts import raise_alerts
 from filmstrata.jobs.dead_letters import Queues
 from filmstrata.jobs.logs import LOAD_HISTORY, load_history
-from filmstrata.operators.rows import union_all
-from filmstrata.plans import monitoring
+from filmstrata.operators.rows import conform
+from filmstrata.plans import loads, monitoring
 from filmstrata.plans.dead_letters import load_errors
 from filmstrata.session import small_frame
 from filmstrata.sources.arrivals import ARRIVALS, land, watch_folder
-from filmstrata.sources.delimited import SPLIT_BYTES, read_records
+from filmstrata.sources.delimited import SPLIT_BYTES, is_unreadable, read_records
 from filmstrata.sources.filesystem import OwnFolder
-from filmstrata.sources.routing import SKIP_FILE, route
-from filmstrata.sources.schemas import BRONZE_FIELDS
+from filmstrata.sources.routing import route
+from filmstrata.sources.scratch import materialize
 from filmstrata.sources.warehouse import Warehouse
 from filmstrata.streaming.batches import start_batches
 
@@ -44,18 +41,14 @@ REJECTED_RECORDS = (
 
 # A landed file's arrival takes about this much Parquet, most of it for the hash that names the file.
 _BYTES_PER_ARRIVAL = 80
-
-# A file's row of the load history, as far as it is known.
-File = dict[str, Any]
-
-_UNREADABLE = {"rows_parsed": 0, "rows_loaded": 0, "error_count": 0, "status": "FAILED"}
+_ROUTED = f"{ARRIVALS}, target_table string, on_error string"
 
 
 class FileLoader:
     """Routes arrivals to their bronze tables and loads them under their error policies.
 
-    Each file is parsed once. Only the list of a batch's files and their counts, about `files_per_batch` rows at
-    most, leaves the executors.
+    Each file is parsed once. The names of a batch's files, about `files_per_batch` at most, are collected to
+    give them to Spark's reader; nothing of their content is.
     """
 
     def __init__(
@@ -104,119 +97,59 @@ class FileLoader:
             files = self._unloaded(arrivals)
             while files:
                 try:
-                    return self._record(self._load(files, label), label)
+                    return self._load(files, label)
                 except (PySparkException, Py4JJavaError) as error:
-                    if not (unreadable := _blamed(files, str(error))):
+                    message = str(error)
+                    if not (broken := [file for file in files if is_unreadable(file.location, message)]):
                         raise
-                    self._record([{**file, **_UNREADABLE} for file in unreadable], f"{label}-{len(files)}")
-                    files = [file for file in files if file not in unreadable]
+                    self._commit(loads.unreadable(self._frame(broken)), {}, f"{label}-{len(files)}")
+                    files = [file for file in files if file not in broken]
 
     def _start(self, arrivals: DataFrame, name: str, every: str | None) -> StreamingQuery:
         return start_batches(arrivals, self.warehouse.checkpoint(name), self.load_batch, every)
 
-    def _unloaded(self, arrivals: DataFrame) -> list[File]:
-        files = {row.file_path: row.asDict() for row in route(arrivals).where("target_table IS NOT NULL").collect()}
-        if self.history.live_folders():
-            batch = F.broadcast(small_frame(self.spark, files.values(), "file_path string"))
-            for (path,) in self.history.read().select("file_path").join(batch, "file_path", "left_semi").collect():
-                del files[path]
-        return list(files.values())
+    def _frame(self, files: list[Row]) -> DataFrame:
+        return small_frame(self.spark, (file.asDict() for file in files), _ROUTED)
+
+    def _unloaded(self, arrivals: DataFrame) -> list[Row]:
+        files = route(arrivals).where("target_table IS NOT NULL").collect()
+        if not self.history.live_folders():
+            return files
+        known = self.history.read().join(F.broadcast(self._frame(files)), "file_path", "left_semi")
+        loaded = {row.file_path for row in known.select("file_path").collect()}
+        return [file for file in files if file.file_path not in loaded]
 
-    def _load(self, files: list[File], label: str) -> list[File]:
-        """Append the accepted records and set the bad ones aside. Returns the files with their outcomes."""
+    def _load(self, files: list[Row], label: str) -> None:
         sizes: dict[str, dict[str, int]] = defaultdict(dict)
         for file in files:
-            sizes[file["target_table"]][file["location"]] = file["file_size"]
+            sizes[file.target_table][file.location] = file.file_size
         readers = (partial(read_records, self.spark, table, sizes[table], self._split_bytes) for table in sizes)
         records = dict(zip(sizes, side_by_side(self.spark, readers)))
         try:
-            files = _judged(files, side_by_side(self.spark, (rows.persist for rows in records.values())))
-            appends = (partial(self._append_accepted, table, rows, files, label) for table, rows in records.items())
-            first_errors, *_ = side_by_side(self.spark, [partial(self._set_aside, records, files, label), *appends])
+            cached = side_by_side(self.spark, (rows.persist for rows in records.values()))
+            self._commit(materialize(loads.outcomes(self._frame(files), cached)), records, label)
         finally:
             for rows in records.values():
                 rows.unpersist()
-        return [{**file, **first_errors.get(file["file_path"], {})} for file in files]
-
-    def _append_accepted(self, table: str, records: DataFrame, files: list[File], label: str) -> None:
-        if accepted := [file for file in files if file["target_table"] == table and file["rows_loaded"]]:
-            good = _of_files(records.where("_error IS NULL"), accepted).withColumnRenamed("arrived_at", "loaded_at")
-            self.warehouse.loaded(table).append(good.select("file_path", *BRONZE_FIELDS[table], "loaded_at"), label)
-
-    def _set_aside(self, records: Mapping[str, DataFrame], files: list[File], label: str) -> dict[str, File]:
-        """Store the bad records, and return the first of each file by that file's path."""
-        if not (faulty := [file for file in files if file["error_count"]]):
-            return {}
-        origins = _origins(records[table] for table in {file["target_table"] for file in faulty})
-        rejected = _of_files(origins.where("_error IS NOT NULL"), faulty).selectExpr(
-            "file_path",
-            "target_table",
-            "named_struct('block', _block, 'place', _place) AS file_order",
-            "_error.column AS error_column_name",
-            "_error.value AS rejected_value",
-            "_error.record AS rejected_record",
-        )
-        first = F.expr("min_by(struct(error_column_name, rejected_value, rejected_record), file_order)")
-        per_file = self.rejected_records.append(rejected, label).groupBy("file_path").agg(first)
-        return {path: error.asDict() for path, error in per_file.collect()}
-
-    def _record(self, files: list[File], label: str) -> None:
-        """Write dead letters and the alert, and the history last, so that a replay finds the same files unloaded."""
-        now = self._clock()
-        history = small_frame(self.spark, ({**file, "ingested_at": now} for file in files), LOAD_HISTORY).coalesce(1)
-        if any(file["status"] != "SUCCESS" for file in files):
-            side_by_side(self.spark, [
-                lambda: Queues(self.warehouse).enqueue_few("INGESTION", load_errors(history), now, label),
-                lambda: raise_alerts(self.warehouse, monitoring.load_failure(history, now), label),
-            ])
-        self.history.append(history, label)
-        self.history.compact()
-        log.info("loaded %d rows from %d files", sum(file["rows_loaded"] for file in files), len(files))
-
-
-def _origins(records: Iterable[DataFrame]) -> DataFrame:
-    return union_all(rows.select("_location", "_block", "_place", "_error") for rows in records)
-
 
-def _of_files(records: DataFrame, files: list[File]) -> DataFrame:
-    schema = "location string, file_path string, target_table string, arrived_at timestamp_ntz"
-    return records.join(F.broadcast(small_frame(records.sparkSession, files, schema)), F.expr("_location = location"))
-
-
-def _blamed(files: list[File], message: str) -> list[File]:
-    """The files that an error message calls unreadable or missing."""
-    named = re.search(r"\[(?:FAILED_READ_FILE|PATH_NOT_FOUND)[^]]*].*", message)
-    spellings = ((file, file["location"].partition(":")[2]) for file in files) if named else ()
-    return [file for file, path in spellings if f"{path}. " in named[0] or f"{unquote(path)}. " in named[0]]
-
-
-def _judged(files: list[File], records: Iterable[DataFrame]) -> list[File]:
-    """The files with their counts, and with the status that their error policy gives them."""
-    tallies = {row["_location"]: row.asDict() for row in _tally(_origins(records)).collect()}
-    locations = {file["location"] for file in files}
-    if tallies.keys() - locations and locations - tallies.keys():
-        raise RuntimeError(f"no arrival is spelled like {min(tallies.keys() - locations)}")
-
-    def judged(file: File) -> File:
-        tally = tallies.get(file["location"], {"rows_parsed": 0, "error_count": 0})
-        errors = tally["error_count"]
-        loaded = 0 if errors and file["on_error"] == SKIP_FILE else tally["rows_parsed"] - errors
-        status = "SUCCESS" if not errors else "PARTIAL" if loaded else "FAILED"
-        return {**file, **tally, "rows_loaded": loaded, "status": status}
+    def _commit(self, outcomes: DataFrame, records: Mapping[str, DataFrame], label: str) -> None:
+        """Write all that follows from the outcomes. The history is last, so a replay finds the same files unloaded."""
+        now = self._clock()
+        history = conform(outcomes.withColumn("ingested_at", at(now)), LOAD_HISTORY)
+        totals = loads.totals_per_table(history).collect()
 
-    return [judged(file) for file in files]
+        def append(table: str) -> None:
+            self.warehouse.loaded(table).append(loads.accepted_records(records[table], outcomes), label)
 
+        writes = []
+        if any(total.incomplete_files for total in totals):
+            writes.append(lambda: Queues(self.warehouse).enqueue("INGESTION", load_errors(history), now, label))
+            writes.append(lambda: raise_alerts(self.warehouse, monitoring.load_failure(history, now), label))
+        if faulty := [records[total.target_table] for total in totals if total.error_count]:
+            writes.append(lambda: self.rejected_records.append(loads.rejected_records(faulty, outcomes), label))
+        writes += [partial(append, total.target_table) for total in totals if total.rows_loaded]
+        side_by_side(self.spark, writes)
 
-def _tally(origins: DataFrame) -> DataFrame:
-    """Per file: its records, its bad records, and the position from 1 of the first of those."""
-    blocks = origins.groupBy("_location", "_block").agg(
-        F.expr("count(*) AS records"),
-        F.expr("count(_error) AS errors"),
-        F.expr("min(IF(_error IS NULL, NULL, _place)) - min(_place) + 1 AS first_error"),
-    )
-    so_far = F.sum("records").over(Window.partitionBy("_location").orderBy("_block"))
-    return blocks.withColumn("so_far", so_far).groupBy("_location").agg(
-        F.expr("sum(records) AS rows_parsed"),
-        F.expr("sum(errors) AS error_count"),
-        F.expr("min(so_far - records + first_error) AS error_record_number"),
-    )
+        self.history.append(history, label)
+        self.history.compact()
+        log.info("loaded %s", ", ".join(f"{total.rows_loaded} rows into {total.target_table}" for total in totals))

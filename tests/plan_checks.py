@@ -23,7 +23,7 @@ def assert_scales(rows: DataFrame) -> None:
     for line, below in zip(lines, lines[1:]):
         first_key = line.partition("windowspecdefinition(")[2].partition(",")[0]
         if " ASC" in first_key or " DESC" in first_key:
-            assert "TakeOrderedAndProject" in below or "FileScan" not in plan, plan
+            assert "TakeOrderedAndProject" in below, plan
 
 
 @contextmanager

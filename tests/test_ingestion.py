@@ -1,7 +1,10 @@
 """Loading files. Their content, the broken records too, is made up for the tests."""
 
+import csv
 import gzip
+import io
 import json
+import random
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -14,7 +17,7 @@ from filmstrata.jobs.dead_letters import Queues
 from filmstrata.sources.exports import read_table
 from filmstrata.sources.routing import ROUTES, route
 from filmstrata.streaming.ingestion import FileLoader
-from tests.support import NOW, data_folder, failing_write, settings, staged, tuples
+from tests.support import NOW, data_folder, failing_write, in_order, settings, staged, tuples
 
 GOOD = "user,movie,rating,time\n1,10,4.0,5\n2,10,3.55,6\n\n3,11\n"
 MIXED = 'user,movie,rating,time\r\n4,10,4.0,5,"extra\nfield"\r\n\r\n5,ten,"10.0",6\r\n6,10,2.0,x\r\n7,10,1.0,7'
@@ -113,6 +116,25 @@ def test_quotes_are_ordinary_in_tab_separated_files(spark, warehouse, loader):
     assert gzip.decompress(landed.read_bytes()).startswith(b"a\tb\tc\n")
 
 
+@pytest.mark.parametrize(
+    ("folder", "table"), [("titles_upload/name_basics", "name_basics"), ("catalog_upload/shows", "show_catalog")]
+)
+def test_random_records_come_back_exactly(spark, warehouse, loader, folder, table):
+    rng, tabs = random.Random(0), table == "name_basics"
+    letters = ["a", "é", "😀", " ", '"', ",", "\\", "#", *([] if tabs else ["\n", "\r\n", "\t"])]
+    files, expected = {}, []
+    for number, size in enumerate([30_000, *[3] * 200]):
+        records = [["".join(rng.choices(letters, k=rng.randrange(5))) for _ in range(4)] for _ in range(size)]
+        text = io.StringIO()
+        dialect = {"delimiter": "\t", "quoting": csv.QUOTE_NONE, "quotechar": None} if tabs else {}
+        csv.writer(text, lineterminator=rng.choice(["\n", "\r\n"]), **dialect).writerows([["header"], *records])
+        files[f"{folder}/{number}.gz"] = text.getvalue()
+        expected += [tuple(field or None for field in record) for record in records]
+    loader.load_staged(staged(spark, files))
+    loaded = warehouse.bronze()[table]
+    assert tuples(loaded, *loaded.columns[:4]) == in_order(expected)
+
+
 def test_a_path_loads_once_and_equal_text_under_another_path_loads_again(spark, warehouse, loader):
     loader.load_staged(staged(spark, {"ml/1/ratings.csv": GOOD}))
     for _ in range(2):

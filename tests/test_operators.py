@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from filmstrata.functions.times import at
 from filmstrata.operators import ranking
 from filmstrata.operators.changes import apply_changes, change_feed
+from filmstrata.operators.distinct import totals_with_distinct
 from filmstrata.operators.graph import connected_components, reachable
 from filmstrata.operators.joins import join_containing, join_skewed
 from filmstrata.operators.mutations import MERGE_COLUMNS, RowCounts, delete_where, merge_counts, update_where, upsert
@@ -81,6 +82,15 @@ def test_exact_median(spark, size):
     assert sum(counts.agg(*ranking.middle_values(F.col("v"))).first()) / 2 == statistics.median(values)
 
 
+def test_distinct_ids_are_exact_over_the_whole_range(spark):
+    rng = random.Random(2)
+    ids = [None, -(2**63), 2**63 - 1, *range(-130, 130)]
+    rows = [("none", None), *((rng.choice([None, "a", "b"]), rng.choice(ids)) for _ in range(1500))]
+    frame = rows_of(spark, "g string, id bigint", rows + [("all", value) for value in ids])
+    counted = totals_with_distinct(frame, ["g"], {"n": F.count("*")}, "id", "ids")
+    assert tuples(counted) == tuples(frame.groupBy("g").agg(F.count("*"), F.count_distinct("id")))
+
+
 def test_latest_row_wins_whole_and_ties_go_to_the_greatest(spark):
     versions = [
         (1, "old", 9, DECEMBER),
@@ -182,15 +192,14 @@ def breadth_first(edges, root):
     return depths
 
 
-def test_reachable_through_cycles_shortcuts_and_a_long_chain(spark):
+@pytest.mark.parametrize(("length", "max_shortcuts"), [(20, 0), (400, 10**6)])
+def test_reachable_through_cycles_shortcuts_and_a_long_chain(spark, length, max_shortcuts):
     rng = random.Random(3)
-    edges = [(n, n + 1) for n in range(20)] + [(20, 0), (3, 7), (5, 5)]
+    edges = [(n, n + 1) for n in range(length)] + [(length, 0), (3, 7), (5, 5), (150, 190), (300, 120)]
     edges += [(rng.randrange(30, 60), rng.randrange(15, 60)) for _ in range(50)]
     roots = [0, 31, 40, 999]
-    reached = reachable(
-        rows_of(spark, "source int, target int", [*edges, (None, 1), (1, None)]),
-        rows_of(spark, "root int", zip(roots * 2)),
-    )
+    edge_table = rows_of(spark, "source int, target int", [*edges, (None, 1), (1, None)])
+    reached = reachable(edge_table, rows_of(spark, "root int", zip(roots * 2)), max_shortcuts)
     assert tuples(reached) == in_order((root, *found) for root in roots for found in breadth_first(edges, root).items())
 
 

@@ -1,6 +1,7 @@
 """What becomes of a file, given its records and its error policy.
 
-`files` are routed arrivals, and `records` come from `read_records`, one frame for each bronze table.
+`files` are the routed arrivals of one batch, whose bounded number makes them safe to broadcast, so that a huge
+file's records never meet in one task. `records` come from `read_records`, one frame for each bronze table.
 """
 
 from __future__ import annotations
@@ -37,17 +38,17 @@ def unreadable(files: DataFrame) -> DataFrame:
     return with_constants(files, rows_parsed=0, rows_loaded=0, error_count=0, status="FAILED")
 
 
-def accepted_records(records: DataFrame, files: DataFrame) -> DataFrame:
-    """The good records of those `outcomes` that load, with their file's path and arrival as `loaded_at`."""
-    loading = files.where("rows_loaded > 0").selectExpr(
-        "location AS _location", "file_path", "arrived_at AS loaded_at"
-    )
-    return records.where("_error IS NULL").join(loading, "_location").drop(*_ORIGIN)
+def accepted_records(records: DataFrame, file_outcomes: DataFrame) -> DataFrame:
+    """The good records of the files that load, with their file's path, and its arrival as `loaded_at`."""
+    loading = file_outcomes.where("rows_loaded > 0")
+    stamps = loading.selectExpr("location AS _location", "file_path", "arrived_at AS loaded_at")
+    return records.where("_error IS NULL").join(F.broadcast(stamps), "_location").drop(*_ORIGIN)
 
 
 def rejected_records(records: Iterable[DataFrame], files: DataFrame) -> DataFrame:
     """The bad records, each with the leftmost field that did not convert."""
-    return _origins(records).where("_error IS NOT NULL").join(files, F.expr("location = _location")).selectExpr(
+    names = files.selectExpr("location AS _location", "file_path", "target_table")
+    return _origins(records).where("_error IS NOT NULL").join(F.broadcast(names), "_location").selectExpr(
         "file_path",
         "target_table",
         "named_struct('block', _block, 'place', _place) AS file_order",

@@ -7,6 +7,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +16,8 @@ from filmstrata.functions.times import utc_now
 from filmstrata.jobs import alerts, end_to_end, lineage, publishing, quality
 from filmstrata.jobs.dead_letters import Queues
 from filmstrata.jobs.logs import RunLog, load_history
-from filmstrata.jobs.refresh import Outcome, refresh
+from filmstrata.jobs.refresh import refresh
+from filmstrata.jobs.runs import Outcome, logged_run
 from filmstrata.jobs.targets import TARGETS, stored_rows
 from filmstrata.models import recommendations, tastes
 from filmstrata.plans import dead_letters, monitoring
@@ -50,11 +52,23 @@ STATUS_VIEWS: dict[str, Callable[[Warehouse, datetime], DataFrame]] = {
 }
 
 
+def logged(command: Command) -> Command:
+    """Put each run of a command in the run log, and its failure in the error log, where the alerts see it."""
+
+    @wraps(command)
+    def run(warehouse: Warehouse, arguments: Arguments) -> DataFrame | None:
+        with logged_run(warehouse, command.__name__, arguments.clock()):
+            return command(warehouse, arguments)
+
+    return run
+
+
 def ingest(warehouse: Warehouse, arguments: Arguments) -> None:
     """Load the new files below a folder into bronze, once or continuously."""
     FileLoader(warehouse, arguments.clock).watch(arguments.folder, arguments.every, arguments.name).awaitTermination()
 
 
+@logged
 def load_staged(warehouse: Warehouse, arguments: Arguments) -> None:
     """Land the new texts of a staging table as files and load them into bronze."""
     FileLoader(warehouse, arguments.clock).load_staged(_staged(warehouse, arguments), arguments.clear)
@@ -80,16 +94,19 @@ def files_to_gold(warehouse: Warehouse, arguments: Arguments) -> None:
     _print_outcomes(end_to_end.files_to_gold(warehouse, _staged(warehouse, arguments), arguments.clock()))
 
 
+@logged
 def publish(warehouse: Warehouse, arguments: Arguments) -> None:
     """Rebuild chosen silver or gold datasets."""
     publishing.publish(warehouse, arguments.datasets)
 
 
+@logged
 def marts(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """Rebuild silver and the analytic marts."""
     return publishing.build_gold_marts(warehouse)
 
 
+@logged
 def star(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """Rebuild the star schema."""
     return publishing.build_star_schema(warehouse)
@@ -100,11 +117,13 @@ def report(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     return PANELS[arguments.panel](publishing.published(warehouse), **dict(arguments.choices))
 
 
+@logged
 def audience(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """Summarise new rating deliveries and estimate the raters per genre and year."""
     return audience_summaries.genre_audience(audience_summaries.summarise_new_deliveries(warehouse))
 
 
+@logged
 def recommend(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """Learn tastes from all ratings and publish ten recommendations for each user."""
     ratings, movies = (warehouse.bronze()[name] for name in ("ml_ratings", "ml_movies"))
@@ -112,6 +131,7 @@ def recommend(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     return warehouse.publish("gold", "recommendations", chosen)
 
 
+@logged
 def check(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """Run the quality suite and store its results."""
     now = arguments.clock()
@@ -123,6 +143,7 @@ def rules(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     return quality.count_rule_violations(warehouse)
 
 
+@logged
 def sweep(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """Quarantine bad bronze rows and retry failed merges."""
     return Queues(warehouse).sweep(arguments.clock())

@@ -6,7 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from filmstrata.jobs.refresh import Outcome, refresh
+from filmstrata.jobs.refresh import refresh
+from filmstrata.jobs.runs import Outcome
 from filmstrata.sources.warehouse import Warehouse
 from filmstrata.streaming.capture import ExactRatingCapture
 from filmstrata.streaming.ingestion import FileLoader

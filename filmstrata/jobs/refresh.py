@@ -3,191 +3,108 @@
 from __future__ import annotations
 
 import hashlib
-import logging
-import time
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass
-from datetime import datetime, timedelta
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.concurrency import after_inputs, side_by_side, with_inputs
 from filmstrata.functions.times import at
-from filmstrata.jobs.logs import Entry, RunLog, audit_entry, log_errors, log_merges, merge_audit
+from filmstrata.jobs.logs import Entry, audit_entry, log_merges, merge_audit
 from filmstrata.jobs.quality import run_quality_suite
+from filmstrata.jobs.runs import Outcome, Run, Step, logged_run
 from filmstrata.jobs.targets import TARGETS, Target
 from filmstrata.operators.mutations import RowCounts
 from filmstrata.sources.filesystem import lease
 from filmstrata.sources.scratch import scratch_scope
 from filmstrata.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 JOB = "refresh"
 
-
-class RefreshFailed(RuntimeError):
-    """A step failed. The steps that did not depend on it are done, and the next run makes up the rest."""
+Bronze = Mapping[str, DataFrame]
 
 
 @dataclass(frozen=True)
-class Outcome:
-    """How one step of a run went."""
+class Backlog:
+    """How many rows each target's feeds hold, and which targets are due.
 
-    status: str
-    start: datetime
-    end: datetime
-    counts: RowCounts = RowCounts()
-    error: Exception | None = None
+    `label` is the same for a restart that sees the same rows, and different for any other run.
+    """
 
-    @property
-    def seconds(self) -> float:
-        return (self.end - self.start).total_seconds()
+    feed_rows: Mapping[str, int]
+    due: frozenset[str]
+    label: str
 
 
 def refresh(
     warehouse: Warehouse,
     now: datetime,
-    bronze: Mapping[str, DataFrame] | None = None,
+    bronze: Bronze | None = None,
     targets: Iterable[str] = tuple(TARGETS),
     force: bool = False,
     check_quality: bool = True,
 ) -> dict[str, Outcome]:
     """Bring `targets`, and the targets that they read, up to date with `bronze` (by default the warehouse's).
 
-    A target whose feeds have gained no rows since its last refresh is skipped, unless `force` is set. Runs
-    never overlap: a second one raises `LeaseHeld`. A stopped run can be started again with the same `now`, and
-    then redoes only the merges that it had not finished.
+    A target whose feeds have gained no rows since its last refresh is skipped, unless `force` is set. The
+    quality suite follows any refresh of gold. Runs never overlap: a second one raises `LeaseHeld`. A stopped
+    or failed run can be started again with the same `now`, and then redoes only the merges that it had not
+    finished; otherwise the next run makes up for it.
     """
-    steps = with_inputs(targets, {name: target.upstream for name, target in TARGETS.items()})
+    bronze = warehouse.bronze() if bronze is None else bronze
+    upstream = with_inputs(targets, {name: target.upstream for name, target in TARGETS.items()})
     with lease(warehouse.spark, f"{warehouse.root}/ops/_refresh_runs"), scratch_scope():
-        run = _Run(warehouse, now, warehouse.bronze() if bronze is None else bronze, steps, force)
-        outcomes = run.execute(check_quality)
-    if failed := {name: outcome.error for name, outcome in outcomes.items() if outcome.status == "FAILED"}:
-        raise RefreshFailed(f"failed steps: {', '.join(failed)}") from next(iter(failed.values()))
-    return outcomes
-
-
-class _Run:
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        now: datetime,
-        bronze: Mapping[str, DataFrame],
-        steps: Mapping[str, Iterable[str]],
-        force: bool,
-    ):
-        self.warehouse, self.now, self.bronze, self.steps, self.force = warehouse, now, bronze, steps, force
-        self.run_log = RunLog(warehouse)
-        self.feed_rows: dict[str, int] = {}
-        self.due: set[str] = set()
-        self._started = time.monotonic()
-
-    @property
-    def label(self) -> str:
-        """The same for a restart that sees the same rows, and different for any other run."""
-        seen = hashlib.sha256(repr(sorted(self.feed_rows.items())).encode()).hexdigest()
-        return f"{self.now:%Y%m%dT%H%M%S}-{seen[:12]}"
-
-    def clock(self) -> datetime:
-        return self.now + timedelta(seconds=time.monotonic() - self._started)
-
-    def execute(self, check_quality: bool) -> dict[str, Outcome]:
-        spark = self.warehouse.spark
-        _, look = side_by_side(spark, [lambda: self.run_log.open(JOB, self.now), lambda: self._attempt(self._find_due)])
-        outcomes = {"find_changes": look} if look.error else after_inputs(spark, self.steps, self._step)
-        gold = [name for name in self.due if TARGETS[name].layer == "gold" and outcomes[name].status == "SUCCESS"]
-        if check_quality and gold:
-            outcomes["checks"] = self._attempt(self._check_quality)
-
-        errors = [_error_entry(name, outcome.error) for name, outcome in outcomes.items() if outcome.status == "FAILED"]
-        entries = [_step_entry(name, outcome, sorted(gold)) for name, outcome in outcomes.items()]
-        self.run_log.close(JOB, self.now, self.clock(), "FAILED" if errors else "SUCCESS", entries)
-        if errors:
-            log_errors(self.warehouse, errors, self.clock())
-        else:
-            # The audit also records how far the feeds were consumed, so it is written last and only on success.
-            log_merges(self.warehouse, [self._audit_entry(name, outcomes[name]) for name in self.steps], self.label)
-        return outcomes
-
-    def _find_due(self) -> RowCounts:
-        """Bronze only grows, so a feed has new rows exactly when its count has changed, however late they are."""
-        feeds = sorted(set().union(*(TARGETS[name].feeds for name in self.steps)))
-        tasks = [self._consumed, *(self.bronze[feed].count for feed in feeds)]
-        consumed, *counts = side_by_side(self.warehouse.spark, tasks)
-        rows = dict(zip(feeds, counts))
-        self.feed_rows = {name: sum(rows[feed] for feed in TARGETS[name].feeds) for name in self.steps}
-        self.due = {name for name in self.steps if self.force or self.feed_rows[name] != consumed.get(name, 0)}
-        return RowCounts()
-
-    def _consumed(self) -> dict[str, int]:
-        earlier = merge_audit(self.warehouse).read().where(F.col("job") == JOB)
+        with logged_run(warehouse, JOB, now) as run:
+            backlog = _backlog(warehouse, now, bronze, list(upstream), force)
+            after_inputs(
+                warehouse.spark, upstream, lambda name, _: _step(warehouse, run, bronze, backlog, TARGETS[name])
+            )
+            gold = sorted(name for name in backlog.due if TARGETS[name].layer == "gold")
+            if check_quality and gold:
+                checks = Step("checks", "QUALITY_CHECK", "bronze", "quality.test_results", after=gold)
+                run.attempt(checks, lambda: RowCounts(rows_inserted=run_quality_suite(warehouse, now, bronze).count()))
+        # The audit also records how far the feeds were consumed, so it is written last and only on success.
+        log_merges(warehouse, [_audit_entry(run, backlog, name) for name in upstream], backlog.label)
+    return run.outcomes
+
+
+def _backlog(warehouse: Warehouse, now: datetime, bronze: Bronze, targets: list[str], force: bool) -> Backlog:
+    """Bronze only grows, so a feed has new rows exactly when its count has changed, however late they are."""
+
+    def consumed_rows() -> dict[str, int]:
+        earlier = merge_audit(warehouse).read().where(F.col("job") == JOB)
         return dict(earlier.groupBy("target_table").agg(F.max("feed_rows")).collect())
 
-    def _step(self, name: str, inputs: Mapping[str, Outcome]) -> Outcome:
-        blocked_by = next((outcome.error for outcome in inputs.values() if outcome.error), None)
-        if blocked_by:
-            return Outcome("SKIPPED", self.clock(), self.clock(), error=blocked_by)
-        if name not in self.due:
-            return self._attempt(lambda: RowCounts(TARGETS[name].stored(self.warehouse).read().count()), "SKIPPED")
-        return self._attempt(lambda: self._refresh(TARGETS[name]))
-
-    def _refresh(self, target: Target) -> RowCounts:
-        if target.upstream:
-            rows = target.source(*(TARGETS[name].stored(self.warehouse).read() for name in target.reads))
-        else:
-            rows = target.source(*(self.bronze[name] for name in target.reads))
+    feeds = sorted(set().union(*(TARGETS[name].feeds for name in targets)))
+    consumed, *counts = side_by_side(warehouse.spark, [consumed_rows, *(bronze[feed].count for feed in feeds)])
+    sizes = dict(zip(feeds, counts))
+    feed_rows = {name: sum(sizes[feed] for feed in TARGETS[name].feeds) for name in targets}
+    due = frozenset(name for name in targets if force or feed_rows[name] != consumed.get(name, 0))
+    seen = hashlib.sha256(repr((feed_rows, force)).encode()).hexdigest()
+    return Backlog(feed_rows, due, f"{now:%Y%m%dT%H%M%S}-{seen[:12]}")
+
+
+def _step(warehouse: Warehouse, run: Run, bronze: Bronze, backlog: Backlog, target: Target) -> None:
+    def current(name: str) -> DataFrame:
+        return TARGETS[name].stored(warehouse).read()
+
+    def update() -> RowCounts:
+        rows = target.source(*(current(name) if target.upstream else bronze[name] for name in target.reads))
         if not target.keys:
-            return target.rebuild(self.warehouse, rows, self.label)
-        stamped = rows.withColumn("last_updated", at(self.now))
-        return target.merge(self.warehouse, stamped, self.label, target.insert_only)
-
-    def _check_quality(self) -> RowCounts:
-        return RowCounts(rows_inserted=run_quality_suite(self.warehouse, self.now, self.bronze).count())
-
-    def _attempt(self, work: Callable[[], RowCounts], status: str = "SUCCESS") -> Outcome:
-        start = self.clock()
-        try:
-            counts = work()
-        except Exception as error:
-            log.exception("a refresh step failed")
-            return Outcome("FAILED", start, self.clock(), error=error)
-        return Outcome(status, start, self.clock(), counts)
-
-    def _audit_entry(self, name: str, outcome: Outcome) -> Entry:
-        entry = audit_entry(JOB, self.now, name, outcome.status, outcome.counts, outcome.seconds)
-        return {**entry, "feed_rows": self.feed_rows[name]}
-
-
-def _step_entry(name: str, outcome: Outcome, gold_steps: list[str]) -> Entry:
-    if name in TARGETS:
-        target = TARGETS[name]
-        kind, table, waited_for = "BATCH" if target.upstream else "CDC", target.qualified, target.upstream
-    elif name == "checks":
-        kind, table, waited_for = "QUALITY_CHECK", "quality.test_results", gold_steps
+            return target.rebuild(warehouse, rows, backlog.label)
+        return target.merge(warehouse, rows.withColumn("last_updated", at(run.now)), backlog.label, target.insert_only)
+
+    task_type, source = ("BATCH", TARGETS[target.upstream[0]].layer) if target.upstream else ("CDC", "bronze")
+    step = Step(target.name, task_type, source, target.qualified, after=target.upstream)
+    if target.name in backlog.due:
+        run.attempt(step, update)
     else:
-        kind, table, waited_for = "BATCH", None, ()
-    return {
-        "task_name": f"{JOB}.{name}",
-        "task_type": kind,
-        "source_schema": table and table.partition(".")[0],
-        "target_table": table,
-        "status": outcome.status,
-        **asdict(outcome.counts),
-        "execution_start": outcome.start,
-        "execution_end": outcome.end,
-        "duration_seconds": int(outcome.seconds),
-        "error_message": outcome.error and str(outcome.error),
-        "predecessors": [f"{JOB}.{step}" for step in waited_for] or [JOB],
-    }
-
-
-def _error_entry(name: str, error: Exception) -> Entry:
-    return {
-        "task_name": f"{JOB}.{name}",
-        "error_code": type(error).__name__,
-        "error_message": str(error),
-        "error_severity": "CRITICAL",
-        "source_schema": TARGETS[name].layer if name in TARGETS else "bronze",
-    }
+        run.attempt(step, lambda: RowCounts(rows_before=current(target.name).count()), status="SKIPPED")
+
+
+def _audit_entry(run: Run, backlog: Backlog, name: str) -> Entry:
+    outcome = run.outcomes[name]
+    entry = audit_entry(JOB, run.now, name, outcome.status, outcome.counts, outcome.seconds)
+    return {**entry, "feed_rows": backlog.feed_rows[name]}

@@ -79,19 +79,14 @@ def train(
     size, mean = pairs.selectExpr("count(*)", "try_divide(sum(actual_rating * ratings), sum(ratings))").first()
     mean = mean if size else (LOWEST_RATING + HIGHEST_RATING) / 2
 
-    unexplained, sides = pairs.withColumn("residual", F.col("actual_rating") - mean), {}
-    for key, damping in (("movie_id", MOVIE_DAMPING), ("user_id", USER_DAMPING)):
-        sides[key] = _biases(unexplained, key, damping, ratings_per_alias)
-        known = join_skewed(unexplained, sides[key].select(key, "bias", "first_alias", "aliases"), key, probe=pairs)
-        # Hashing the partner alone would cut the ratings into unconnected blocks, whose tastes don't compare.
-        unexplained = known.withColumns({
-            "residual": F.expr("residual - bias"),
-            f"{key}_alias": F.expr(f"first_alias + pmod(xxhash64('{key}', user_id, movie_id), aliases)"),
-        }).drop("bias", "first_alias", "aliases")
-
+    residuals = pairs.withColumn("residual", F.col("actual_rating") - mean)
+    movies = _biases(residuals, "movie_id", MOVIE_DAMPING, ratings_per_alias)
+    residuals = _without_bias(residuals, movies, "movie_id", probe=pairs)
+    users = _biases(residuals, "user_id", USER_DAMPING, ratings_per_alias)
+    residuals = _without_bias(residuals, users, "user_id", probe=pairs)
     if not size:
-        movies, users = (side.withColumn("taste", F.expr("CAST(NULL AS ARRAY<DOUBLE>)")) for side in sides.values())
-        return TasteModel(mean, rank, users, movies)
+        no_taste = F.expr("CAST(NULL AS ARRAY<DOUBLE>)")
+        return TasteModel(mean, rank, users.withColumn("taste", no_taste), movies.withColumn("taste", no_taste))
 
     blocks = max(spark.sparkContext.defaultParallelism, size // RATINGS_PER_BLOCK)
     fitted = ALS(
@@ -104,15 +99,16 @@ def train(
         itemCol="movie_id_alias",
         ratingCol="residual",
         seed=0,
-    ).fit(unexplained)
-    users, movies = side_by_side(spark, [
-        lambda: _with_taste(sides["user_id"], "user_id", fitted.userFactors, rank),
-        lambda: _with_taste(sides["movie_id"], "movie_id", fitted.itemFactors, rank),
+    ).fit(residuals)
+    sides = side_by_side(spark, [
+        lambda: _with_taste(users, "user_id", fitted.userFactors, rank),
+        lambda: _with_taste(movies, "movie_id", fitted.itemFactors, rank),
     ])
-    return TasteModel(mean, rank, users, movies)
+    return TasteModel(mean, rank, *sides)
 
 
 def _biases(pairs: DataFrame, key: str, damping: float, ratings_per_alias: int) -> DataFrame:
+    """Each id's damped mean residual, and the run of alias numbers that it gets."""
     totals = pairs.groupBy(key).agg(
         F.expr("sum(ratings) AS ratings"),
         F.expr("sum(actual_rating * ratings) / sum(ratings) AS plain_mean"),
@@ -123,6 +119,15 @@ def _biases(pairs: DataFrame, key: str, damping: float, ratings_per_alias: int)
     return materialize(numbered.selectExpr(*totals.columns, "count_so_far - aliases AS first_alias"))
 
 
+def _without_bias(residuals: DataFrame, biases: DataFrame, key: str, probe: DataFrame) -> DataFrame:
+    """Take one side's bias off each residual, and choose which of that side's aliases the rating goes to."""
+    joined = join_skewed(residuals, biases.select(key, "bias", "first_alias", "aliases"), key, probe=probe)
+    # Hashing the partner alone would cut the ratings into unconnected blocks, whose tastes don't compare.
+    alias = F.expr(f"first_alias + pmod(xxhash64('{key}', user_id, movie_id), aliases)")
+    rest = joined.withColumns({"residual": F.expr("residual - bias"), f"{key}_alias": alias})
+    return rest.drop("bias", "first_alias", "aliases")
+
+
 def _with_taste(side: DataFrame, key: str, factors: DataFrame, rank: int) -> DataFrame:
     aliases = side.withColumn("id", F.expr("explode(sequence(first_alias, first_alias + aliases - 1))"))
     taste = F.expr(f"array({', '.join(f'avg(features[{axis}])' for axis in range(rank))}) AS taste")

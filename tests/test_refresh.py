@@ -7,7 +7,8 @@ import pytest
 from filmstrata.jobs.end_to_end import files_to_gold
 from filmstrata.jobs.logs import RunLog, error_log, load_history, merge_audit
 from filmstrata.jobs.quality import results_history
-from filmstrata.jobs.refresh import RefreshFailed, refresh
+from filmstrata.jobs.refresh import refresh
+from filmstrata.jobs.runs import StepsFailed
 from filmstrata.jobs.targets import TARGETS
 from filmstrata.plans.monitoring import task_dependents
 from filmstrata.sources.exports import Tables
@@ -81,7 +82,7 @@ def test_runs_never_overlap(stocked):
 
 
 def test_a_failed_step_holds_up_only_its_dependents_and_the_next_run_makes_up(stocked):
-    with failing_write("gold/financial_performance"), pytest.raises(RefreshFailed):
+    with failing_write("gold/financial_performance"), pytest.raises(StepsFailed):
         refresh(stocked, NOW, check_quality=False)
     statuses = dict(tuples(RunLog(stocked).read(), "task_name", "status"))
     assert statuses["refresh"] == statuses["refresh.financial_performance"] == "FAILED"
@@ -93,9 +94,16 @@ def test_a_failed_step_holds_up_only_its_dependents_and_the_next_run_makes_up(st
     assert stored(stocked, "genre_financials", "genre", "total_revenue") == [("Drama", 300)]
 
 
+def test_an_error_outside_any_step_is_logged_too(stocked):
+    with pytest.raises(KeyError):
+        refresh(stocked, NOW, bronze={})
+    assert tuples(RunLog(stocked).read(), "task_name", "status") == [("refresh", "FAILED")]
+    assert tuples(error_log(stocked).read(), "task_name", "error_code") == [("refresh", "KeyError")]
+
+
 @pytest.mark.parametrize("broken", ["gold/genre_financials", "ops/merge_audit"])
 def test_a_restarted_run_reports_its_merges_as_they_first_happened(stocked, broken):
-    with failing_write(broken), pytest.raises((RefreshFailed, OSError)):
+    with failing_write(broken), pytest.raises((StepsFailed, OSError)):
         refresh(stocked, NOW)
     refresh(stocked, NOW)
     audit = tuples(

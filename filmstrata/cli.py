@@ -18,7 +18,7 @@ from filmstrata.jobs.dead_letters import Queues
 from filmstrata.jobs.logs import RunLog, load_history
 from filmstrata.jobs.refresh import refresh
 from filmstrata.jobs.runs import Outcome, logged_run
-from filmstrata.jobs.targets import TARGETS, stored_rows
+from filmstrata.jobs.targets import TARGETS
 from filmstrata.models import recommendations, tastes
 from filmstrata.plans import dead_letters, monitoring
 from filmstrata.plans.column_rules import data_dictionary
@@ -188,7 +188,7 @@ def overview(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
 
 def dictionary(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """List every bronze, silver and gold column with its registered rule."""
-    tables = {name: stored_rows(warehouse, layer, name) for layer, name in warehouse.data_tables()}
+    tables = {name: publishing.stored_rows(warehouse, layer, name) for layer, name in warehouse.data_tables()}
     return data_dictionary(tables, quality.column_registry(warehouse).read())
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from filmstrata.concurrency import side_by_side
 from filmstrata.jobs.logs import Entry
-from filmstrata.jobs.targets import TARGETS, stored_rows
+from filmstrata.jobs.publishing import stored_rows
+from filmstrata.jobs.targets import TARGETS
 from filmstrata.operators.graph import reachable
 from filmstrata.operators.rows import union_all
 from filmstrata.plans.datasets import DATASETS

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from filmstrata.concurrency import after_inputs, with_inputs
+from filmstrata.jobs.targets import TARGETS
 from filmstrata.operators.rows import union_all
 from filmstrata.plans.datasets import DATASETS, MARTS, SILVER, STAR
 from filmstrata.sources.exports import Tables
@@ -48,10 +49,19 @@ def publish(warehouse: Warehouse, names: Iterable[str]) -> dict[str, DataFrame]:
     return {name: built[name] for name in wanted}
 
 
+def stored_rows(warehouse: Warehouse, layer: str, name: str) -> DataFrame:
+    """The current rows of any of the warehouse's `data_tables`."""
+    if layer == "bronze":
+        return warehouse.bronze()[name]
+    for target in TARGETS.values():
+        if (target.layer, target.table) == (layer, name):
+            return target.stored(warehouse).read()
+    return warehouse.table(layer, name, DATASETS[name].schema if name in DATASETS else None).read()
+
+
 def published(warehouse: Warehouse) -> Tables:
     """Bronze, and the datasets as they were last published."""
-    bronze = warehouse.bronze()
-    return Tables(lambda name: warehouse.table(DATASETS[name].layer, name).read() if name in DATASETS else bronze[name])
+    return Tables(lambda name: stored_rows(warehouse, DATASETS[name].layer if name in DATASETS else "bronze", name))
 
 
 def build_gold_marts(warehouse: Warehouse) -> DataFrame:

@@ -164,14 +164,6 @@ _TARGETS = (
 TARGETS = {target.name: target for target in _TARGETS}
 
 
-def stored_rows(warehouse: Warehouse, layer: str, name: str) -> DataFrame:
-    """The current rows of any of the warehouse's `data_tables`."""
-    if layer == "bronze":
-        return warehouse.bronze()[name]
-    maintained = next((target for target in _TARGETS if (target.layer, target.table) == (layer, name)), None)
-    return (maintained.stored(warehouse) if maintained else warehouse.table(layer, name)).read()
-
-
 def values_of(keyed_rows: DataFrame) -> DataFrame:
     """A keyed table without the columns that its merges record."""
     return keyed_rows.drop("inserted_at", "last_updated", "merge_action")

@@ -30,17 +30,18 @@ def join_skewed(
 ) -> DataFrame:
     """`facts.join(lookup, on, how)` for facts of which one key, or null, may hold a large share.
 
-    A lookup that is small enough is left to Spark to broadcast, and the facts don't move. Otherwise the hot
-    keys are salted: their facts are dealt over as many tasks as their share calls for, and only their lookup
-    rows are copied to those tasks. `probe` is a frame with the same spread of keys as `facts` that is cheaper
-    to scan for them. `how` is inner, left, left_semi or left_anti.
+    A lookup within Spark's broadcast threshold is broadcast, and the facts don't move. Otherwise, unless the
+    facts are that small themselves, the hot keys are salted: their facts are dealt over as many tasks as their
+    share calls for, and only their lookup rows are copied to those tasks. `probe` is a frame with the same
+    spread of keys as `facts` that is cheaper to scan for them. `how` is inner, left, left_semi or left_anti.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
     keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), keys, how)
     probe = (facts if probe is None else probe).select(*keys)
-    hot = None if fits_broadcast(probe) or fits_broadcast(lookup) else _hot_keys(probe)
-    if hot is None:
+    if fits_broadcast(probe) or (hot := _hot_keys(probe)) is None:
         return facts.join(lookup, keys, how)
 
     def with_salts(rows: DataFrame) -> DataFrame:

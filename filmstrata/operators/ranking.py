@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.operators.joins import join_skewed
-from filmstrata.operators.rows import union_all
 from filmstrata.sources.scratch import materialize
 
 # `monotonically_increasing_id` keeps the partition above bit 33 and the row's place in it below.
@@ -40,9 +40,31 @@ def top_per_group(
     return numbered.where(F.col(name) <= k)
 
 
-def named_lists(lists: Mapping[str, DataFrame]) -> DataFrame:
-    """Several lists of the same shape in one frame, told apart by `list_name`."""
-    return union_all(rows.select(F.lit(name).alias("list_name"), "*") for name, rows in lists.items())
+class TopList(NamedTuple):
+    """The `k` rows with the greatest non-null `measure` among those that meet a SQL `condition`."""
+
+    measure: str
+    k: int
+    condition: str = "true"
+
+    @property
+    def admits(self) -> str:
+        return f"({self.condition}) AND `{self.measure}` IS NOT NULL"
+
+    def of(self, rows: DataFrame, ties: Sequence[str]) -> DataFrame:
+        return top_rows(rows.where(self.admits), best_first(self.measure, *ties), self.k)
+
+
+def top_lists(rows: DataFrame, lists: Mapping[str, TopList], ties: Sequence[str]) -> DataFrame:
+    """Several lists, told apart by `list_name`, from one pass over the rows."""
+    entered = ", ".join(f"IF({spec.admits}, '{name}', NULL)" for name, spec in lists.items())
+    entries = rows.selectExpr(f"explode(array({entered})) AS list_name", "*").where("list_name IS NOT NULL")
+    measures = [F.expr(f"IF(list_name = '{name}', `{spec.measure}`, NULL)").desc() for name, spec in lists.items()]
+    placed = top_per_group(
+        entries, ["list_name"], [*measures, *ascending(*ties)], max(spec.k for spec in lists.values())
+    )
+    within_length = " OR ".join(f"list_name = '{name}' AND position <= {spec.k}" for name, spec in lists.items())
+    return placed.where(within_length).select("list_name", "position", *rows.columns)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str, start: int = 1) -> DataFrame:

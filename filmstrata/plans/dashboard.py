@@ -34,8 +34,9 @@ def _first_rows(rows: DataFrame, k: int) -> DataFrame:
     return rows.orderBy(*ascending(*rows.columns)).limit(k)
 
 
-def _top_returns(financials: DataFrame, min_budget: int = finance.SIZEABLE_BUDGET, k: int = 10) -> DataFrame:
-    return finance.top_earners(financials.where(F.col("budget") >= min_budget), "roi", k)
+def _movies_for_tag(by_tag: DataFrame, tag: str | None = None, k: int = 10) -> DataFrame:
+    """Until a reader chooses a tag, the most used one is shown."""
+    return tags.top_tag_movies(by_tag, tags=1, titles=k) if tag is None else tags.movies_for_tag(by_tag, tag, k)
 
 
 def _source_health(datasets: Datasets) -> DataFrame:
@@ -63,7 +64,7 @@ TABS: dict[str, dict[str, Panel]] = {
         "financial_summary": _on("movie_financials", finance.financial_summary),
         "top_revenue": _on("movie_financials", finance.top_earners, measure="revenue"),
         "top_profit": _on("movie_financials", finance.top_earners, measure="profit"),
-        "top_roi": _on("movie_financials", _top_returns),
+        "top_roi": _on("movie_financials", finance.top_earners, measure="roi", min_budget=finance.SIZEABLE_BUDGET),
         "budget_against_revenue": _on("movie_financials", finance.budget_against_revenue),
         "revenue_trend": _on("movie_financials", finance.revenue_trend),
     },
@@ -87,7 +88,7 @@ TABS: dict[str, dict[str, Panel]] = {
         "rated_genres": _on_top_rated(shortlists.rated_genres),
         "best_in_genre": _on_top_rated(shortlists.best_in_genre, genre="Drama"),
         "top_tags": _on("movies_by_tag", tags.top_tags),
-        "movies_for_tag": _on("movies_by_tag", tags.movies_for_tag, tag="classic"),
+        "movies_for_tag": _on("movies_by_tag", _movies_for_tag),
         "best_movies": _on_top_rated(shortlists.shortlist, name="best"),
         "hidden_gems": _on_top_rated(shortlists.shortlist, name="hidden_gems"),
     },

@@ -15,12 +15,16 @@ from filmstrata.sources.exports import Tables
 
 @dataclass(frozen=True)
 class Dataset:
-    """`build` takes the `inputs` in order, or the session if there are none."""
+    """`build` takes the `inputs` in order, or the session if there are none.
+
+    A partitioned dataset states its `schema`, because folder names don't keep the types of their columns.
+    """
 
     layer: str
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
+    schema: str | None = None
 
     def plan(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
         return self.build(*(tables[name] for name in self.inputs)) if self.inputs else self.build(spark)
@@ -30,8 +34,8 @@ def _silver(build: Callable[..., DataFrame], *inputs: str) -> Dataset:
     return Dataset("silver", build, inputs)
 
 
-def _gold(build: Callable[..., DataFrame], *inputs: str, partition_by: tuple[str, ...] = ()) -> Dataset:
-    return Dataset("gold", build, inputs, partition_by)
+def _gold(build: Callable[..., DataFrame], *inputs: str) -> Dataset:
+    return Dataset("gold", build, inputs)
 
 
 def _of_ratings(mart: Callable[[DataFrame], DataFrame]) -> Dataset:
@@ -78,7 +82,14 @@ STAR = {
     "dim_directors": _gold(star.dim_directors, "silver_cast_crew"),
     "dim_date": _gold(star.dim_date),
     "dim_countries": _gold(star.dim_countries, "silver_catalog"),
-    "fact_ratings": _gold(star.fact_ratings, "silver_user_ratings", partition_by=("rating_year",)),
+    "fact_ratings": Dataset(
+        "gold",
+        star.fact_ratings,
+        ("silver_user_ratings",),
+        partition_by=("rating_year",),
+        schema="user_id bigint, movie_id bigint, rating decimal(2,1), rating_date date, rating_month bigint, "
+        "title string, genres string, rating_year bigint",
+    ),
     "fact_movie_financials": _gold(star.fact_movie_financials, "dim_movies"),
     "fact_catalog": _gold(star.fact_catalog, "silver_catalog"),
     "fact_cast_performance": _gold(star.fact_cast_performance, "silver_cast_crew"),

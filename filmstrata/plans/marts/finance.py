@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.arithmetic import rounded_mean, rounded_ratio, wide
-from filmstrata.operators.ranking import best_first, cumulative_counts, middle_values, named_lists, top_rows
+from filmstrata.operators.ranking import TopList, cumulative_counts, middle_values, top_lists
 
 SIZEABLE_BUDGET = 1_000_000
+_LEADER_COLUMNS = ("movie_id", "title", "budget", "revenue", "profit", "roi", "release_year")
 _LEADER_TIES = ("movie_id", "title", "budget", "revenue", "release_year")
 
 
@@ -53,19 +54,19 @@ def financial_summary(financials: DataFrame) -> DataFrame:
     )
 
 
-def top_earners(financials: DataFrame, measure: str, k: int = 10) -> DataFrame:
+def top_earners(financials: DataFrame, measure: str, k: int = 10, min_budget: int = 0) -> DataFrame:
     """The `k` movies with the greatest revenue, profit or roi."""
-    listed = financials.select("movie_id", "title", "budget", "revenue", "profit", "roi", "release_year")
-    return top_rows(listed, best_first(measure, *_LEADER_TIES), k)
+    return TopList(measure, k, f"budget >= {min_budget:d}").of(financials.select(*_LEADER_COLUMNS), _LEADER_TIES)
 
 
 def financial_leaders(financials: DataFrame, min_budget: int = SIZEABLE_BUDGET) -> DataFrame:
     """The top 500 by revenue, and the top ten by profit and, above a budget floor, by return."""
-    return named_lists({
-        "revenue": top_earners(financials, "revenue", 500),
-        "profit": top_earners(financials, "profit"),
-        "roi": top_earners(financials.where(F.col("budget") >= min_budget), "roi"),
-    })
+    lists = {
+        "revenue": TopList("revenue", 500),
+        "profit": TopList("profit", 10),
+        "roi": TopList("roi", 10, f"budget >= {min_budget:d}"),
+    }
+    return top_lists(financials.select(*_LEADER_COLUMNS), lists, _LEADER_TIES)
 
 
 def budget_against_revenue(financials: DataFrame, k: int = 500) -> DataFrame:

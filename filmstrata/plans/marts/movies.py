@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.operators.joins import join_containing, join_skewed
-from filmstrata.operators.ranking import best_first, named_lists, top_per_group, top_rows
+from filmstrata.operators.ranking import TopList, best_first, top_lists, top_per_group, top_rows
 
 _LISTED = ("tconst", "title", "numvotes", "imdb_rating", "release_year", "genres")
 _IN_GENRE = ("tconst", "title", "imdb_rating", "numvotes", "release_year")
@@ -15,11 +15,8 @@ _COMPARED = ("tconst", "movie_id", "title", "imdb_rating", "movielens_rating")
 
 def top_movies(imdb_movies: DataFrame, k: int = 100) -> DataFrame:
     """The `k` most voted and the `k` best rated movies."""
-    movies = imdb_movies.select(*_LISTED)
-    return named_lists({
-        "by_votes": top_rows(movies, best_first("numvotes", *_LISTED), k),
-        "by_rating": top_rows(movies.where("imdb_rating IS NOT NULL"), best_first("imdb_rating", *_LISTED), k),
-    })
+    lists = {"by_votes": TopList("numvotes", k), "by_rating": TopList("imdb_rating", k)}
+    return top_lists(imdb_movies.select(*_LISTED), lists, ties=_LISTED)
 
 
 def most_popular_by_year(imdb_movies: DataFrame) -> DataFrame:
@@ -55,7 +52,10 @@ def popular_in_each_genre(imdb_movies: DataFrame, genres: DataFrame, k: int = 10
 
 
 def rating_comparison(imdb_movies: DataFrame, movie_ratings: DataFrame) -> DataFrame:
-    """Both sources' ratings for movies whose titles are equal but for case."""
+    """Both sources' ratings for movies whose titles are equal but for case.
+
+    Both sides are shuffled afresh on the title, so adaptive execution splits a very common one.
+    """
     scores = imdb_movies.selectExpr("tconst", "title", "imdb_rating", "lower(title) AS folded")
     means = movie_ratings.selectExpr("movie_id", "avg_rating AS movielens_rating", "lower(title) AS folded")
     return scores.join(means, "folded").select(*_COMPARED)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from filmstrata.functions.arithmetic import rounded_ratio
 from filmstrata.operators.graph import connected_components
 from filmstrata.operators.overlap import shared_items
-from filmstrata.operators.ranking import best_first, named_lists, top_rows
+from filmstrata.operators.ranking import TopList, best_first, top_lists, top_rows
 from filmstrata.sources.scratch import materialize
 
 
@@ -41,12 +41,13 @@ def top_people(performance: DataFrame, role: str, measure: str, k: int = 15) ->
 
 
 def people_leaders(performance: DataFrame, k: int = 15) -> DataFrame:
-    """The best rated actors and directors and the most voted directors. `performance` should be stored."""
-    return named_lists({
-        "actors_by_rating": top_people(performance, "actor", "avg_rating", k),
-        "directors_by_rating": top_people(performance, "director", "avg_rating", k),
-        "directors_by_votes": top_people(performance, "director", "total_votes", k),
-    })
+    """The best rated actors, the best rated directors and the most voted directors."""
+    lists = {
+        "actors_by_rating": TopList("avg_rating", k, "role = 'actor'"),
+        "directors_by_rating": TopList("avg_rating", k, "role = 'director'"),
+        "directors_by_votes": TopList("total_votes", k, "role = 'director'"),
+    }
+    return top_lists(performance, lists, ties=["primaryname"]).drop("role")
 
 
 def actor_director_combos(credits: DataFrame, min_movies: int = 2, person: str = "primaryname") -> DataFrame:

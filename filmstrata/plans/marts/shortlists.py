@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from filmstrata.functions.arithmetic import rounded_rating
 from filmstrata.functions.text import pieces
 from filmstrata.operators.joins import join_containing
-from filmstrata.operators.ranking import best_first, named_lists, top_per_group, top_rows
+from filmstrata.operators.ranking import TopList, best_first, top_lists, top_per_group, top_rows
 
 _TIES = ("movie_id", "title", "genres")
 
-# Each list's condition, the measure that orders it, and its length.
 SHORTLISTS = {
-    "most_rated": ("true", "rating_count", 15),
-    "popular_but_disliked": ("avg_rating < 2.5 AND rating_count > 100", "rating_count", 10),
-    "best": ("avg_rating >= 4 AND rating_count >= 500", "rating_count", 15),
-    "hidden_gems": ("avg_rating >= 4 AND rating_count BETWEEN 50 AND 200", "avg_rating", 15),
+    "most_rated": TopList("rating_count", 15),
+    "popular_but_disliked": TopList("rating_count", 10, "avg_rating < 2.5 AND rating_count > 100"),
+    "best": TopList("rating_count", 15, "avg_rating >= 4 AND rating_count >= 500"),
+    "hidden_gems": TopList("avg_rating", 15, "avg_rating >= 4 AND rating_count BETWEEN 50 AND 200"),
 }
 
 
@@ -34,13 +33,11 @@ def rated_genres(rated: DataFrame) -> DataFrame:
 
 def shortlist(rated: DataFrame, name: str, k: int | None = None) -> DataFrame:
     """One of `SHORTLISTS`, at its own length or at `k`."""
-    condition, measure, length = SHORTLISTS[name]
-    return top_rows(rated.where(condition), best_first(measure, *_TIES), k or length)
+    return SHORTLISTS[name]._replace(k=k or SHORTLISTS[name].k).of(rated, _TIES)
 
 
 def all_shortlists(rated: DataFrame) -> DataFrame:
-    """All of `SHORTLISTS`. Each scans `rated`, which should be stored."""
-    return named_lists({name: shortlist(rated, name) for name in SHORTLISTS})
+    return top_lists(rated, SHORTLISTS, _TIES)
 
 
 def best_in_genre(rated: DataFrame, genre: str, min_ratings: int = 100, k: int = 10) -> DataFrame:

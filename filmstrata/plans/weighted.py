@@ -76,7 +76,7 @@ def credits_from_bronze(
         "nconst",
         "role",
         "primaryname",
-        *(f"{total} * listings * namings AS {total}" for total in ("copies", "rated", "rating_sum", "vote_sum")),
+        *(f"{total} * (listings * namings) AS {total}" for total in ("copies", "rated", "rating_sum", "vote_sum")),
     )
 
 

@@ -81,7 +81,7 @@ def recommend_by_genre(spark: SparkSession, folder: str) -> DataFrame:
 
 def movie_shortlists(spark: SparkSession, folder: str) -> DataFrame:
     """The most rated movies, the popular but disliked, the best, and the hidden gems."""
-    return shortlists.all_shortlists(materialize(top_rated(spark, folder)))
+    return shortlists.all_shortlists(top_rated(spark, folder))
 
 
 def movies_by_tag(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ from filmstrata.plans.marts import people
 from filmstrata.plans.weighted import credits_from_bronze
 from filmstrata.queries.common import with_side_outputs
 from filmstrata.sources.exports import read_table
-from filmstrata.sources.scratch import materialize
 
 
 def people_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +23,7 @@ def people_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def people_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """The best rated actors, the best rated directors and the most voted directors."""
-    return people.people_leaders(materialize(people.people_performance(_credits(spark, folder))))
+    return people.people_leaders(people.people_performance(_credits(spark, folder)))
 
 
 def actor_director_combos(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,8 +44,9 @@ def test_distinct_users_are_not_counted_for_a_report_that_does_not_show_them(pla
     assert not any("user_id" in columns for columns in columns_read(plan(audience.top_rated)))
 
 
-def test_a_top_list_per_group_is_cut_before_the_shuffle(plan):
-    assert re.search(r"WindowGroupLimit .* Partial", plan(movies.most_popular_by_year))
+@pytest.mark.parametrize("query", [movies.most_popular_by_year, movies.top_movies, movies.financial_leaders])
+def test_top_lists_are_cut_before_the_shuffle(plan, query):
+    assert re.search(r"WindowGroupLimit .* Partial", plan(query))
 
 
 def test_nothing_is_broadcast_beyond_the_threshold(plan, as_if_large):

@@ -36,6 +36,11 @@ def test_a_rebuild_replaces_a_dataset_and_its_name_follows(spark, warehouse):
     assert tuples(spark.table("dim_countries")) == [(1, "Chile"), (2, "Peru")]
 
 
+def test_a_partitioned_fact_keeps_its_types_even_when_empty(warehouse):
+    written = publishing.publish(warehouse, ["fact_ratings"])["fact_ratings"]
+    assert sorted(publishing.published(warehouse)["fact_ratings"].dtypes) == sorted(written.dtypes)
+
+
 def part(sql, condition, *dropped):
     return f"SELECT * EXCLUDE ({', '.join(dropped)}) FROM ({sql}) WHERE {condition}"
 
@@ -75,7 +80,7 @@ PANEL_ROWS = {
 }
 
 
-@pytest.mark.parametrize("name", [name for name in PANELS if name != "movies_for_tag"])
+@pytest.mark.parametrize("name", PANELS)
 def test_dashboard_panels(built, name):
     panel = PANELS[name](publishing.published(built))
     if name in PANEL_ROWS:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import wraps
@@ -26,6 +27,7 @@ from filmstrata.plans.dashboard import PANELS
 from filmstrata.plans.datasets import DATASETS
 from filmstrata.plans.quality import latest_results, quality_summary, recent_failures
 from filmstrata.session import build_session
+from filmstrata.sources.filesystem import LeaseHeld
 from filmstrata.sources.schemas import STAGED_FILES
 from filmstrata.sources.scratch import scratch_scope
 from filmstrata.sources.warehouse import Warehouse
@@ -251,10 +253,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("filmstrata").setLevel(logging.INFO)
-    with scratch_scope():
-        result = arguments.command(Warehouse(build_session(), arguments.warehouse, arguments.seed), arguments)
-        if result is not None:
-            result.show(arguments.rows, truncate=60)
+    try:
+        with scratch_scope():
+            result = arguments.command(Warehouse(build_session(), arguments.warehouse, arguments.seed), arguments)
+            if result is not None:
+                result.show(arguments.rows, truncate=60)
+    except (LeaseHeld, FileNotFoundError) as error:
+        print(f"filmstrata: {error}", file=sys.stderr)
+        return 1
     return 0
 
 

@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from filmstrata.jobs.refresh import refresh
-from filmstrata.jobs.runs import Outcome
+from filmstrata.jobs.runs import Outcome, Step, logged_run
+from filmstrata.operators.mutations import RowCounts
 from filmstrata.sources.warehouse import Warehouse
 from filmstrata.streaming.capture import ExactRatingCapture
 from filmstrata.streaming.ingestion import FileLoader
@@ -15,7 +16,14 @@ from filmstrata.streaming.ingestion import FileLoader
 
 def files_to_gold(warehouse: Warehouse, staged: DataFrame, now: datetime) -> dict[str, Outcome]:
     """Load the new feeds and uploads, refresh silver and gold, check quality and log it all."""
-    FileLoader(warehouse, lambda: now).load_staged(staged)
+
+    def load() -> RowCounts:
+        loader = FileLoader(warehouse, lambda: now)
+        loader.load_staged(staged)
+        return RowCounts(rows_inserted=loader.rows_loaded)
+
+    with logged_run(warehouse, "load_files", now) as run:
+        run.attempt(Step("bronze", "BATCH", "stage", "bronze"), load)
     return refresh(warehouse, now)
 
 

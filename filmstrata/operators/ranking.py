@@ -29,7 +29,8 @@ def best_first(measure: str, *ties: str) -> list[Column]:
 
 def top_rows(rows: DataFrame, order: Sequence[Column], k: int, name: str = "position") -> DataFrame:
     """The first `k` rows, numbered from 1. Each task keeps only its own first `k`, and nothing is fully sorted."""
-    return rows.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
+    first = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return first.selectExpr(f"INT(monotonically_increasing_id() + 1) AS `{name}`", "*")
 
 
 def top_per_group(

@@ -21,6 +21,8 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
+        if seed and not FileSystem(spark, seed).exists(seed):
+            raise FileNotFoundError(f"there is no export at {seed}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed

@@ -62,6 +62,7 @@ class FileLoader:
         self.spark = warehouse.spark
         self.history = load_history(warehouse)
         self.rejected_records = warehouse.table("ops", "rejected_records", REJECTED_RECORDS)
+        self.rows_loaded = 0
         self._clock = clock
         self._files_per_batch = files_per_batch
         self._split_bytes = split_bytes
@@ -152,4 +153,5 @@ class FileLoader:
 
         self.history.append(history, label)
         self.history.compact()
+        self.rows_loaded += sum(total.rows_loaded for total in totals)
         log.info("loaded %s", ", ".join(f"{total.rows_loaded} rows into {total.target_table}" for total in totals))

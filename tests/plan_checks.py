@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest import mock
@@ -16,14 +17,11 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def assert_scales(rows: DataFrame) -> None:
-    """No product of two inputs, row-by-row Python, gathered group, or window over an input of unbounded size."""
+    """No product of two inputs, row-by-row Python, gathered group, or window over a whole input."""
     plan = plan_of(rows)
     assert not [node for node in FORBIDDEN if node in plan], plan
-    lines = plan.splitlines()
-    for line, below in zip(lines, lines[1:]):
-        first_key = line.partition("windowspecdefinition(")[2].partition(",")[0]
-        if " ASC" in first_key or " DESC" in first_key:
-            assert "TakeOrderedAndProject" in below, plan
+    first_keys = re.findall(r"windowspecdefinition\(([^,]*)", plan)
+    assert not [key for key in first_keys if " ASC" in key or " DESC" in key or "specifiedwindowframe" in key], plan
 
 
 @contextmanager

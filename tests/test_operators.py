@@ -63,6 +63,12 @@ def test_numbers_are_dense_and_ordered_however_the_rows_are_split(spark, partiti
     assert tuples(ranking.number_rows(rows, ranking.ascending("v"), "n", start=11)) == list(enumerate(expected, 11))
 
 
+@pytest.mark.parametrize("k", [3, 500])
+def test_top_rows_are_numbered_in_order_even_if_all_rows_make_the_list(spark, k):
+    rows = rows_of(spark, "v int", zip(random.Random(0).sample(range(100), 100)))
+    assert tuples(ranking.top_rows(rows, [F.desc("v")], k)) == list(enumerate(range(99, -1, -1), 1))[:k]
+
+
 def test_numbering_within_groups(spark):
     rows = rows_of(spark, "g string, v int", [(group, v) for group in (None, "a", "b") for v in range(0, 200, 2)])
     numbered = ranking.number_within(rows, "g", [F.desc("v")], "n")

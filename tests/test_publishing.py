@@ -143,3 +143,8 @@ def test_the_command_line_runs_a_warehouse_from_files_to_reports(spark, tmp_path
     assert "ordinal_position" in run("dictionary")
     for view in cli.STATUS_VIEWS:
         assert run("status", view)
+
+
+def test_a_report_on_an_unbuilt_mart_says_so(spark, tmp_path, capsys):
+    assert cli.main(["--warehouse", str(tmp_path), "report", "top_users"]) == 1
+    assert "user_activity has not been written yet" in capsys.readouterr().err

@@ -137,3 +137,4 @@ def test_files_reach_gold_once(spark, stocked):
             (None, 500, 2)
         ]
     assert load_history(stocked).read().count() == 2
+    assert tuples(RunLog(stocked).read().where("task_name = 'load_files.bronze'"), "rows_inserted") == [(0,), (2,)]

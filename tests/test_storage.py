@@ -12,6 +12,7 @@ from filmstrata.concurrency import side_by_side
 from filmstrata.sources.filesystem import LEASE_SECONDS, LeaseHeld, lease
 from filmstrata.sources.scratch import materialize, scratch_scope
 from filmstrata.sources.tables import MAX_LIVE_BATCHES
+from filmstrata.sources.warehouse import Warehouse
 from tests.support import rows_of, tuples
 
 
@@ -77,6 +78,11 @@ def test_concurrent_rewrites_lose_no_update(spark, warehouse, table):
     assert tuples(table.read()) == [(4,)]
 
 
+def test_a_mistyped_seed_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Warehouse(spark, str(tmp_path), str(tmp_path / "no such export"))
+
+
 def test_a_lease_has_one_holder_at_a_time(spark, tmp_path):
     with lease(spark, str(tmp_path)), pytest.raises(LeaseHeld), lease(spark, str(tmp_path)):
         pass

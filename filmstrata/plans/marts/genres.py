@@ -12,21 +12,22 @@ from filmstrata.functions.text import json_names
 from filmstrata.operators.ranking import best_first, number_within, rank_descending
 
 TREND_GENRES = ("Drama", "Comedy", "Action")
+_AVERAGED = ("revenue", "budget", "runtime")
 _LEAGUES = {"rating_position": "avg_rating", "revenue_position": "avg_revenue", "movies_position": "total_movies"}
 
 
 def genre_performance(metadata: DataFrame) -> DataFrame:
     """Each genre's mean rating, money and runtime, ranked by votes. Unknown money is 0 and counts as that."""
-    revenue, revenues = F.sum(wide("revenue")), F.count("revenue")
-    budget, budgets = F.sum(wide("budget")), F.count("budget")
-    genres = _per_genre(metadata).groupBy("genre").agg(
-        F.count("*").alias("total_movies"),
-        _mean_score("vote_average").alias("avg_rating"),
-        rounded_ratio(revenue, revenues, 0).alias("avg_revenue"),
-        rounded_ratio(budget, budgets, 0).alias("avg_budget"),
-        rounded_ratio(revenue * budgets - budget * revenues, wide(revenues) * budgets, 0).alias("avg_profit"),
-        rounded_mean(wide("runtime"), 1).alias("avg_runtime"),
-        F.sum(wide("vote_count")).try_cast("bigint").alias("total_votes"),
+    profit = F.expr("revenue * budgets - budget * revenues")
+    genres = _totals_per_genre(metadata).select(
+        "genre",
+        F.col("movies").alias("total_movies"),
+        _mean_score().alias("avg_rating"),
+        rounded_ratio(F.col("revenue"), F.col("revenues"), 0).alias("avg_revenue"),
+        rounded_ratio(F.col("budget"), F.col("budgets"), 0).alias("avg_budget"),
+        rounded_ratio(profit, wide("revenues") * F.col("budgets"), 0).alias("avg_profit"),
+        rounded_ratio(F.col("runtime"), F.col("runtimes"), 1).alias("avg_runtime"),
+        F.col("votes").try_cast("bigint").alias("total_votes"),
     )
     ranked = rank_descending(genres, "total_votes", "genre_popularity_rank")
     return ranked.withColumn("genre_popularity_rank", F.col("genre_popularity_rank").cast("int"))
@@ -34,10 +35,12 @@ def genre_performance(metadata: DataFrame) -> DataFrame:
 
 def genre_by_year(metadata: DataFrame) -> DataFrame:
     """Movies, mean rating and mean revenue per genre and release year."""
-    return _per_genre(metadata.where("release_year IS NOT NULL")).groupBy("genre", "release_year").agg(
-        F.count("*").alias("movie_count"),
-        _mean_score("vote_average").alias("avg_rating"),
-        rounded_mean(wide("revenue"), 0).alias("avg_revenue"),
+    return _totals_per_genre(metadata.where("release_year IS NOT NULL"), "release_year").select(
+        "genre",
+        "release_year",
+        F.col("movies").alias("movie_count"),
+        _mean_score().alias("avg_rating"),
+        rounded_ratio(F.col("revenue"), F.col("revenues"), 0).alias("avg_revenue"),
     )
 
 
@@ -48,11 +51,12 @@ def genre_options(by_year: DataFrame) -> DataFrame:
 
 def genre_stats(by_year: DataFrame) -> DataFrame:
     """`genre_by_year` rolled up with every year weighing the same; `genre_performance` weighs every movie."""
-    return by_year.groupBy("genre").agg(
+    genres = by_year.groupBy("genre").agg(
         F.sum("movie_count").alias("total_movies"),
-        _mean_score("avg_rating").alias("avg_rating"),
         rounded_mean(wide("avg_revenue"), 0).alias("avg_revenue"),
+        *_score_totals("avg_rating"),
     )
+    return genres.select("genre", "total_movies", _mean_score().alias("avg_rating"), "avg_revenue")
 
 
 def genre_leaders(by_year: DataFrame) -> DataFrame:
@@ -99,14 +103,34 @@ def genre_trend_matrix(
     ))
 
 
-def _per_genre(metadata: DataFrame) -> DataFrame:
-    return metadata.withColumn("genre", F.explode(json_names("genres")))
+def _totals_per_genre(metadata: DataFrame, *by: str) -> DataFrame:
+    """Sums such as `revenue`, each with the number of its values, such as `revenues`.
 
+    Movies with the same genre list are added up first, so a list is not parsed again for each of them.
+    """
+    per_list = metadata.groupBy("genres", *by).agg(
+        F.count("*").alias("movies"),
+        F.sum(wide("vote_count")).alias("votes"),
+        *(F.sum(wide(name)).alias(name) for name in _AVERAGED),
+        *(F.count(name).alias(f"{name}s") for name in _AVERAGED),
+        *_score_totals("vote_average"),
+    )
+    totals = (F.expr(f"sum({name}) AS {name}") for name in per_list.drop("genres", *by).columns)
+    return per_list.withColumn("genre", F.explode(json_names("genres"))).groupBy("genre", *by).agg(*totals)
 
-def _mean_score(column: str) -> Column:
-    """The mean of doubles, taken as the decimals they were written as, to two places.
 
-    Only a group with a value too large for a decimal falls back on floating point.
-    """
-    written = F.col(column).try_cast("decimal(28,18)")
-    return F.when(F.count(written) == F.count(column), rounded_mean(written, 2)).otherwise(F.round(F.avg(column), 2))
+def _score_totals(column: str) -> list[Column]:
+    """Totals of scores that are doubles, both as such and as the decimals that they were written as."""
+    written = f"try_cast({column} AS DECIMAL(28,18))"
+    return [
+        F.expr(f"sum({column}) AS score"),
+        F.expr(f"count({column}) AS scores"),
+        F.expr(f"sum({written}) AS written_score"),
+        F.expr(f"count({written}) AS written_scores"),
+    ]
+
+
+def _mean_score() -> Column:
+    """The mean of `_score_totals` to two places. It is exact unless a score is too large for a decimal."""
+    exact = rounded_ratio(F.col("written_score"), F.col("scores"), 2)
+    return F.when(F.expr("written_scores = scores"), exact).otherwise(F.expr("round(score / scores, 2)"))

@@ -38,8 +38,9 @@ def dim_movies(metadata: DataFrame, imdb_movies: DataFrame) -> DataFrame:
 
 def dim_genres(metadata: DataFrame, imdb_movies: DataFrame) -> DataFrame:
     """The genres that either source uses."""
-    lists = metadata.select(json_names("genres").alias("genres")).union(imdb_movies.select(pieces("genres", ",")))
-    return _vocabulary(lists.select(F.explode("genres").alias("genre")), "genre_sk")
+    named = metadata.select("genres").distinct().select(F.explode(json_names("genres")).alias("genre"))
+    listed = imdb_movies.select("genres").distinct().select(F.explode(pieces("genres", ",")).alias("genre"))
+    return _vocabulary(named.union(listed), "genre_sk")
 
 
 def dim_countries(catalog: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import wraps
 
 from pyspark.sql import DataFrame
@@ -148,7 +148,8 @@ def rules(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
 @logged
 def sweep(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """Quarantine bad bronze rows and retry failed merges."""
-    return Queues(warehouse).sweep(arguments.clock())
+    now, hours = arguments.clock(), arguments.last_hours
+    return Queues(warehouse).sweep(now, None if hours is None else now - timedelta(hours=hours))
 
 
 def reprocess(warehouse: Warehouse, arguments: Arguments) -> None:
@@ -237,7 +238,7 @@ def parser() -> argparse.ArgumentParser:
     add("recommend", recommend)
     add("check", check).add_argument("--all", action="store_true", help="also the other bronze tables, and gold")
     add("rules", rules)
-    add("sweep", sweep)
+    add("sweep", sweep).add_argument("--last-hours", type=float, help="look only at deliveries this recent")
     add("reprocess", reprocess).add_argument("table", help="bronze table whose failed loads have been dealt with")
     add("alerts", check_alerts)
     add("close-runs", close_runs)

@@ -17,6 +17,7 @@ from filmstrata.operators.ranking import ascending, number_rows
 from filmstrata.operators.rows import conform, count_difference, repeat_rows, union_all, with_constants
 from filmstrata.plans import dead_letters
 from filmstrata.plans.dead_letters import CATEGORIES, MAX_ATTEMPTS
+from filmstrata.sources.exports import Tables
 from filmstrata.sources.schemas import DEAD_LETTERS
 from filmstrata.sources.scratch import scratch_scope
 from filmstrata.sources.tables import Table
@@ -75,15 +76,15 @@ class Queues:
             entries = number_rows(failures, ascending(*failures.columns), "dlq_id", start=next_id(held, "dlq_id"))
             return queue.append(_pending(entries, category, now), label)
 
-    def quarantine_transform_rejects(self, now: datetime) -> DataFrame:
+    def quarantine_transform_rejects(self, now: datetime, loaded_since: datetime | None = None) -> DataFrame:
         """Queue the metadata and title rows that cannot be cleaned, and return the new entries."""
-        bronze = self.warehouse.bronze()
+        bronze = self._bronze(loaded_since)
         rejects = dead_letters.transform_rejects(bronze["movies_metadata"], bronze["title_basics"])
         return self.enqueue("TRANSFORMATION", rejects, now)
 
-    def quarantine_quality_rejects(self, now: datetime) -> DataFrame:
+    def quarantine_quality_rejects(self, now: datetime, loaded_since: datetime | None = None) -> DataFrame:
         """Queue the ratings of unknown movies and the scores out of range, and return the new entries."""
-        bronze = self.warehouse.bronze()
+        bronze = self._bronze(loaded_since)
         rejects = dead_letters.quality_rejects(bronze["ml_ratings"], bronze["ml_movies"], bronze["title_ratings"])
         return self.enqueue("DATA_QUALITY", rejects, now)
 
@@ -95,15 +96,23 @@ class Queues:
         """Advance the retry count of the failed merges, only once if a `label` is given."""
         return self._update("CDC", lambda queue: dead_letters.retry_merges(queue, now), label)
 
-    def sweep(self, now: datetime) -> DataFrame:
-        """The hourly job: quarantine bad bronze rows and retry failed merges. Returns the queues' summary."""
+    def sweep(self, now: datetime, loaded_since: datetime | None = None) -> DataFrame:
+        """The hourly job: quarantine bad bronze rows and retry failed merges. Returns the queues' summary.
+
+        A row that has passed once always passes, so on a large bronze `loaded_since` can spare the sweep the
+        deliveries that earlier ones have seen. Overlapping sweeps quarantine nothing twice.
+        """
         side_by_side(self.warehouse.spark, [
-            lambda: self.quarantine_transform_rejects(now),
-            lambda: self.quarantine_quality_rejects(now),
+            lambda: self.quarantine_transform_rejects(now, loaded_since),
+            lambda: self.quarantine_quality_rejects(now, loaded_since),
             lambda: self.retry_merges(now, label=f"sweep-{now:%Y%m%dT%H%M%S}"),
         ])
         return dead_letters.summary(self.read())
 
+    def _bronze(self, loaded_since: datetime | None) -> Tables:
+        bronze = self.warehouse.bronze()
+        return bronze if loaded_since is None else bronze.where(F.col("loaded_at") >= at(loaded_since))
+
     def _update(self, category: str, change: Callable[[DataFrame], DataFrame], label: str | None = None) -> Update:
         entries = self.table(category).rewrite(change, label)
         touched = entries.where("touched").count()

@@ -86,12 +86,14 @@ def _undirected(edges: DataFrame) -> DataFrame:
 def _first_in_reach(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
     """Each `node` with, as its `label`, the best ranked node that any one chunk of the edges connects it to."""
 
+    # Nested, so that they are shipped by value and the executors need not have this package.
     def label_chunk(chunk: pa.Table) -> list[pa.RecordBatch]:
         ends = pa.chunked_array(chunk["source"].chunks + chunk["target"].chunks).combine_chunks().dictionary_encode()
         ranks = np.empty(len(ends.dictionary), np.int64)
         ranks[ends.indices] = np.concatenate([chunk["source_rank"], chunk["target_rank"]])
         by_rank = np.argsort(ranks)
         source, target = np.split(np.argsort(by_rank)[ends.indices], 2)
+        # Nodes now go by their place in rank order. Hook each tree under a better one, then flatten the trees.
         first = np.arange(len(ranks))
         while (first[source] != first[target]).any():
             np.minimum.at(first, np.maximum(first[source], first[target]), np.minimum(first[source], first[target]))

@@ -148,6 +148,13 @@ def test_sweeps_quarantine_each_row_once_under_ids_above_the_highest(queues):
     assert queues.warehouse.bronze()["ml_ratings"].count() == 3
 
 
+def test_a_sweep_of_recent_deliveries_leaves_the_older_ones_to_a_full_sweep(queues):
+    deliver(queues.warehouse, "ml_ratings", rating(1, 5, 4.0, loaded_at=NOW))
+    for loaded_since, entries in ((NOW, 2), (NOW - timedelta(days=1), 2), (None, 4)):
+        queues.sweep(NOW, loaded_since)
+        assert queues.table("DATA_QUALITY").read().count() == entries
+
+
 def test_a_restarted_sweep_neither_quarantines_nor_retries_twice(queues):
     with failing_write("dlq/transformation"), pytest.raises(OSError):
         queues.sweep(NOW)

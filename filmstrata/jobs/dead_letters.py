@@ -84,8 +84,8 @@ class Queues:
 
     def quarantine_quality_rejects(self, now: datetime, loaded_since: datetime | None = None) -> DataFrame:
         """Queue the ratings of unknown movies and the scores out of range, and return the new entries."""
-        bronze = self._bronze(loaded_since)
-        rejects = dead_letters.quality_rejects(bronze["ml_ratings"], bronze["ml_movies"], bronze["title_ratings"])
+        bronze, all_movies = self._bronze(loaded_since), self.warehouse.bronze()["ml_movies"]
+        rejects = dead_letters.quality_rejects(bronze["ml_ratings"], all_movies, bronze["title_ratings"])
         return self.enqueue("DATA_QUALITY", rejects, now)
 
     def mark_reprocessed(self, table: str, now: datetime) -> Update:

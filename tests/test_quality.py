@@ -149,7 +149,8 @@ def test_sweeps_quarantine_each_row_once_under_ids_above_the_highest(queues):
 
 
 def test_a_sweep_of_recent_deliveries_leaves_the_older_ones_to_a_full_sweep(queues):
-    deliver(queues.warehouse, "ml_ratings", rating(1, 5, 4.0, loaded_at=NOW))
+    deliver(queues.warehouse, "ml_movies", {"movie_id": 6})
+    deliver(queues.warehouse, "ml_ratings", rating(1, 5, 4.0, loaded_at=NOW), rating(1, 6, 4.0, loaded_at=NOW))
     for loaded_since, entries in ((NOW, 2), (NOW - timedelta(days=1), 2), (None, 4)):
         queues.sweep(NOW, loaded_since)
         assert queues.table("DATA_QUALITY").read().count() == entries

@@ -58,7 +58,8 @@ def join_skewed(
 def _hot_keys(keys: DataFrame) -> DataFrame | None:
     """The keys that hold over half a shuffle partition's share, which are at most two for each partition.
 
-    Each gets many small salts and not a few large ones, because salts are hashed to partitions and collide.
+    Shares are estimated from a sample, which only steers where rows go; every row is joined. A key gets many
+    small salts and not a few large ones, because salts are hashed to partitions and collide.
     """
     partitions = shuffle_partitions(keys.sparkSession)
     total = keys.count()

@@ -24,21 +24,23 @@ def ratings_from_bronze(ml_ratings: DataFrame, ml_movies: DataFrame, only: Seque
     """Dated ratings with their movie's `genre_list`, each standing for `copies` rows of silver.
 
     A mart that reads `only` a few coarse rating columns can name them, and the ratings are counted per movie
-    and value before the join.
+    and value before the join, which leaves no movie hot.
     """
     ratings = silver.dated_ratings(ml_ratings)
     if only is None:
         return with_listings(ratings, ml_movies)
     counted = ratings.groupBy("movie_id", *only).agg(F.count("*").alias("given"))
-    listed = with_listings(counted, ml_movies, probe=ratings)
-    return listed.withColumn("copies", F.expr("copies * given")).drop("given")
+    return counted.join(_listings(ml_movies), "movie_id").withColumn("copies", F.expr("copies * given")).drop("given")
 
 
-def with_listings(ratings: DataFrame, ml_movies: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+def with_listings(ratings: DataFrame, ml_movies: DataFrame) -> DataFrame:
     """Attach each distinct genre list of the rating's movie, and in `copies` how many listings have it."""
-    listings = ml_movies.groupBy("movie_id", "genres").agg(F.count("*").alias("copies"))
-    split = listings.select("movie_id", F.expr(_GENRE_LIST), "copies")
-    return join_skewed(ratings, split, "movie_id", probe=probe)
+    return join_skewed(ratings, _listings(ml_movies), "movie_id")
+
+
+def _listings(ml_movies: DataFrame) -> DataFrame:
+    counted = ml_movies.groupBy("movie_id", "genres").agg(F.count("*").alias("copies"))
+    return counted.selectExpr("movie_id", _GENRE_LIST, "copies")
 
 
 def ratings_from_silver(user_ratings: DataFrame) -> DataFrame:

@@ -33,9 +33,12 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse").path, seed)
 
     def table(
-        self, layer: str, name: str, schema: str | None = None, initial: DataFrame | None = None, keys: Sequence[
-            str
-        ] = ()
+        self,
+        layer: str,
+        name: str,
+        schema: str | None = None,
+        initial: DataFrame | None = None,
+        keys: Sequence[str] = (),
     ) -> Table:
         return Table(self.spark, f"{self.root}/{layer}/{name}", schema, initial, keys)
 

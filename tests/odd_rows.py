@@ -109,9 +109,10 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             loaded_at=[*DELIVERIES, *(datetime(2023, 12, day) for day in range(1, 9))],
         ),
         "title_ratings": rows(
-            50, tconst=tconsts, averagerating=[None, 0.9, 1, 6.5, 7.2, 10, 10.1], numvotes=[
-                None, -1, 99, 100, 999, 1000, 1000, 5000, 2**62
-            ]
+            50,
+            tconst=tconsts,
+            averagerating=[None, 0.9, 1, 6.5, 7.2, 10, 10.1],
+            numvotes=[None, -1, 99, 100, 999, 1000, 1000, 5000, 2**62],
         ),
         "title_principals": rows(
             220,
@@ -167,9 +168,10 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             listed_in=[None, "Dramas, Comedies", ","],
         ),
         "ml_movies": rows(
-            14, movie_id=[None, *range(1, 7)], title=TITLES[:5], genres=[
-                None, "", "Music", "Musical| Drama", "Drama||Drama"
-            ]
+            14,
+            movie_id=[None, *range(1, 7)],
+            title=TITLES[:5],
+            genres=[None, "", "Music", "Musical| Drama", "Drama||Drama"],
         ),
         "ml_ratings": rows(
             900, user_id=users, movie_id=movie_ids, rating=[None, 0, 0.5, 3.3, 4, 5, 5, 9.9], rating_timestamp=EPOCHS

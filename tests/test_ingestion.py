@@ -4,8 +4,9 @@ import csv
 import gzip
 import io
 import json
+import os
 import random
-from datetime import timedelta
+from datetime import UTC, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -33,6 +34,7 @@ def drop_file(inbox: Path, path: str, text: str) -> None:
     file.parent.mkdir(parents=True, exist_ok=True)
     draft = file.with_name("_draft")
     draft.write_bytes(gzip.compress(text.encode()) if path.endswith(".gz") else text.encode())
+    os.utime(draft, (NOW.replace(tzinfo=UTC).timestamp(),) * 2)
     draft.rename(file)
 
 
@@ -175,6 +177,7 @@ def test_watching_a_folder_across_restarts_and_in_small_batches(spark, warehouse
     FileLoader(warehouse).watch(str(inbox), name="after_losing_the_checkpoint").awaitTermination()
     assert raters(warehouse) == [1, 1, 2, 2, 3, 3, 4, 7]
     assert tuples(FileLoader(warehouse).history.read(), "file_path") == sorted(zip(paths))
+    assert set(tuples(warehouse.bronze()["ml_ratings"], "loaded_at")) == {(NOW,)}
     assert all((inbox / path).exists() for path in paths)
 
 

@@ -1,70 +1,181 @@
-"""Personal recommendations, without scoring every user against every movie."""
+"""Each user's best unrated movies by predicted rating, found exactly but without scoring all pairs.
+
+A movie's score for a user is its bias plus the product of their tastes. That is at most its ceiling: the bias plus
+the product of the tastes' lengths. Movies are put in blocks by falling ceiling, everyone is scored against the
+first block, and a user goes on only to blocks whose ceiling beats their last choice so far. This is the length
+pruning of Teflioudi, Gemulla and Mykytiuk, "LEMP: Fast retrieval of large entries in a matrix product", 2015.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Callable
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.models.tastes import TasteModel
+from filmstrata.models.tastes import TasteModel, on_scale
 from filmstrata.operators.joins import join_skewed
-from filmstrata.operators.ranking import ascending, best_first, number_within, top_per_group
-from filmstrata.operators.rows import repeat_rows
+from filmstrata.operators.ranking import best_first, number_rows, top_per_group
+from filmstrata.operators.rows import repeat_rows, union_all
 from filmstrata.plans import keyed
+from filmstrata.session import shuffle_partitions
 from filmstrata.sources.scratch import materialize
 
-SEGMENTS = 32
+# Movies are ranked by their ceiling for users whose taste has these shares of the greatest length.
+LENGTH_SHARES = (0.0, 0.125, 0.25, 0.5, 1.0)
+
+# A task scores one tile at a time: about this many users, and the movies at this many places of each ranking.
+USERS_PER_TILE = 4096
+PLACES_PER_BLOCK = 1024
+
+# This many users' scores for one block fit in a processor's cache.
+USERS_IN_CACHE = 64
+
+
+def recommend(
+    model: TasteModel,
+    ml_ratings: DataFrame,
+    ml_movies: DataFrame,
+    k: int = 10,
+    places_per_block: int = PLACES_PER_BLOCK,
+) -> DataFrame:
+    """For every user, the `k` listed movies that they have not rated and are expected to rate highest."""
+    listed = keyed.current(keyed.listing_versions(ml_movies), "movie_id")
+    rated = ml_ratings.where("user_id IS NOT NULL").select("user_id", "movie_id")
+    movies = materialize(_with_taste(listed, model.movies, "movie_id", model.rank))
+    users = materialize(_with_taste(rated.select("user_id").distinct(), model.users, "user_id", model.rank))
+    chosen = best_unrated(users, movies, rated, k, places_per_block)
+    described = join_skewed(chosen, movies.select("movie_id", "title", "genres"), "movie_id")
+    predicted = on_scale(F.col("score") + model.mean).alias("predicted_rating")
+    return described.select("user_id", "position", "movie_id", "title", "genres", predicted)
+
+
+def best_unrated(users: DataFrame, movies: DataFrame, rated: DataFrame, k: int, places_per_block: int) -> DataFrame:
+    """`position`, `movie_id` and `score` of each user's `k` best movies outside the pairs in `rated`.
+
+    `users` and `movies` have one row per id, with its `bias`, its `taste` and that vector's `length`.
+    """
+    longest = users.agg(F.max("length")).first()[0] or 1.0
+    lengths = [longest * share for share in LENGTH_SHARES]
+    blocked, ceilings = _in_blocks(movies, lengths, places_per_block)
+    head = blocked.where("block = 0")
+    seen = join_skewed(rated, head.select("movie_id", "block"), "movie_id")
+    first = materialize(_best_per_block(users.selectExpr("*", "0L AS block"), head, seen, k))
+    found = first.where("movie_id IS NOT NULL")
+
+    last_choices = first.where(F.col("position") == k).select("user_id", F.col("score").alias("to_beat"))
+    depths = users.join(last_choices, "user_id").withColumn("last_block", _last_block_in_reach(ceilings, lengths))
+    unsettled = materialize(depths.where("last_block > 0"))
+    if unsettled.isEmpty():
+        return found
+    theirs = join_skewed(rated, unsettled.select("user_id", "last_block"), "user_id")
+    seen = join_skewed(theirs, blocked.select("movie_id", "block"), "movie_id", probe=rated)
+    requests = repeat_rows(unsettled, "last_block", number="block")
+    further = _best_per_block(requests, blocked, seen.where("block BETWEEN 1 AND last_block"), k)
+    contenders = found.join(unsettled, "user_id", "left_semi").unionByName(further)
+    settled = materialize(top_per_group(contenders, ["user_id"], best_first("score", "movie_id"), k))
+    return found.join(unsettled, "user_id", "left_anti").unionByName(settled)
+
 
+def _with_taste(ids: DataFrame, learned: DataFrame, key: str, rank: int) -> DataFrame:
+    """What the model knows of each id. One that it has not seen has neither bias nor taste."""
+    known = ids.join(learned.select(key, "bias", "taste"), key, "left")
+    filled = known.fillna({"bias": 0.0}).withColumn("taste", F.coalesce("taste", F.array_repeat(F.lit(0.0), rank)))
+    return filled.withColumn("length", F.expr("sqrt(aggregate(taste, 0D, (total, axis) -> total + axis * axis))"))
 
-def taste_segments(model: TasteModel, segments: int = SEGMENTS) -> tuple[DataFrame, list[list[float]]]:
-    """Cluster the users by taste. Returns each user's `segment` and each segment's typical taste.
 
-    Segment 0 has no taste, and is for the users of whom nothing is known.
+def _in_blocks(movies: DataFrame, lengths: list[float], places: int) -> tuple[DataFrame, dict[int, list[float]]]:
+    """Give each movie the `block` of its best place in the rankings for the users' `lengths`.
+
+    Also returns, for the blocks 1, 2, 4, 8 and so on, the ceiling at each length of all movies from there on.
     """
-    neutral = [0.0] * model.rank
-    if model.users.isEmpty():
-        return model.users.selectExpr("user_id", "0 AS segment"), [neutral]
-    vectors = model.users.select("user_id", array_to_vector("taste").alias("features"))
-    clusters = KMeans(k=segments, maxIter=8, seed=0).fit(vectors)
-    members = clusters.transform(vectors).selectExpr("user_id", "prediction + 1 AS segment")
-    return members, [neutral, *(centre.tolist() for centre in clusters.clusterCenters())]
-
-
-def segment_rankings(model: TasteModel, centres: list[list[float]], listed: DataFrame) -> DataFrame:
-    """The `place` of every listed movie in every segment's order of preference."""
-    tastes = ", ".join(f"array({', '.join(f'{axis!r}D' for axis in centre)})" for centre in centres)
-    movies = listed.select("movie_id").join(model.movies, "movie_id", "left")
-    scored = movies.selectExpr("*", f"posexplode(array({tastes})) AS (segment, centre)").select(
-        "segment", "movie_id", model.rating("coalesce(bias, 0)", "centre", "taste").alias("score")
-    )
-    return number_within(scored, "segment", best_first("score", "movie_id"), "place").drop("score")
-
-
-def first_unrated(rated: DataFrame, members: DataFrame, rankings: DataFrame, k: int) -> DataFrame:
-    """For each user of `rated`, the first `k` movies of their segment's ranking that they have not rated.
-
-    Those of a user with n rated movies must lie among the first n + k places. So nothing is cut off, and the
-    work grows with the ratings and not with users times movies.
+    count = max(movies.count(), 1)
+    entries = movies.select("*", F.posexplode(F.lit(lengths)).alias("ranking", "user_length"))
+    entries = entries.selectExpr("movie_id", "ranking", "bias + user_length * length AS ceiling")
+    numbered = number_rows(entries, [F.col("ranking"), *best_first("ceiling", "movie_id")], "number", start=0)
+    placed = numbered.selectExpr("*", f"number % {count} AS place", f"number % {count} DIV {places} AS block")
+
+    ceilings = defaultdict(list)
+    openers = placed.where(f"place % {places} = 0 AND bit_count(block) = 1").select("block", "ranking", "ceiling")
+    for block, _, ceiling in sorted(openers.collect()):
+        ceilings[block].append(ceiling)
+    blocks = placed.groupBy("movie_id").agg(F.min("block").alias("block"))
+    return materialize(movies.select("movie_id", "bias", "taste").join(blocks, "movie_id")), ceilings
+
+
+def _last_block_in_reach(ceilings: dict[int, list[float]], lengths: list[float]) -> Column:
+    """The last block that may hold a score above a user's `to_beat`.
+
+    Each movie's ceiling is linear in the user's length, so the line between two known ceilings bounds them all.
     """
-    depths = rated.groupBy("user_id").agg((F.count("movie_id") + k).alias("depth"))
-    users = depths.join(members, "user_id", "left").fillna({"segment": 0})
-    places = materialize(repeat_rows(users, "depth", number="place"))
-    unrated = join_skewed(places, rankings, ["segment", "place"]).join(rated, ["user_id", "movie_id"], "left_anti")
-    return top_per_group(unrated, ["user_id"], ascending("place"), k).select("user_id", "movie_id")
+    last = F.lit(0)
+    for block, heights in sorted(ceilings.items()):
+        lines = ", ".join(
+            f"{low!r}D + (length - {start!r}D) * {(high - low) / (end - start)!r}D"
+            for (start, low), (end, high) in pairwise(zip(lengths, heights))
+        )
+        last = F.when(F.expr(f"bias + greatest({lines}) > to_beat"), 2 * block - 1).otherwise(last)
+    return last.cast("bigint")
 
 
-def recommend(
-    model: TasteModel, ml_ratings: DataFrame, ml_movies: DataFrame, k: int = 10, segments: int = SEGMENTS
-) -> DataFrame:
-    """`k` listed movies for every user: those they have not rated that people of their taste like best.
+def _best_per_block(requests: DataFrame, movies: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """For each request of a user for a `block`, the `k` best movies there that the user has not `seen`.
 
-    They come in the order of the rating that this user is expected to give.
+    If the requests say what score is `to_beat`, only such movies are returned. Otherwise every request gets `k`
+    rows, and those for which no movie is left have a null `movie_id` and a score of minus infinity.
     """
-    listed = keyed.current(keyed.listing_versions(ml_movies), "movie_id")
-    rated = materialize(ml_ratings.where("user_id IS NOT NULL").select("user_id", "movie_id").distinct())
-    members, centres = taste_segments(model, segments)
-    chosen = materialize(first_unrated(rated, members, segment_rankings(model, centres, listed), k))
-    described = join_skewed(model.predict(chosen), listed, "movie_id", probe=chosen)
-    ordered = top_per_group(described, ["user_id"], best_first("predicted_rating", "movie_id"), k)
-    return ordered.select("user_id", "position", "movie_id", "title", "genres", "predicted_rating")
+    demand = materialize(requests.groupBy("block").agg(F.ceil(F.count("*") / USERS_PER_TILE).alias("tiles")))
+    of_users = union_all([requests, seen.select("user_id", "movie_id", "block").distinct()])
+    dealt = join_skewed(of_users, demand, "block").withColumn("tile", F.expr("pmod(xxhash64(user_id), tiles)"))
+    copied = movies.join(demand, "block").withColumn("tile", F.expr("explode(sequence(0L, tiles - 1))"))
+    # The rows are small for the work that they cause, so their tasks must not be merged by size.
+    tiles = union_all([dealt, copied]).drop("tiles", "length")
+    tiles = tiles.repartition(shuffle_partitions(requests.sparkSession), "block", "tile").groupBy("block", "tile")
+    return tiles.applyInArrow(_tile_scorer(k), "user_id bigint, position int, movie_id bigint, score double")
+
+
+def _tile_scorer(k: int) -> Callable[[pa.Table], pa.Table]:
+    """The function that scores a tile. It is nested, so it is shipped by value and executors need no package."""
+
+    def tastes(rows: pa.Table) -> np.ndarray:
+        return pc.list_flatten(rows["taste"]).to_numpy().reshape(len(rows), -1)
+
+    def score_tile(tile: pa.Table) -> pa.Table:
+        has_user, has_movie = pc.field("user_id").is_valid(), pc.field("movie_id").is_valid()
+        users, movies = tile.filter(~has_movie).sort_by("user_id"), tile.filter(~has_user).sort_by("movie_id")
+        if not len(users) or not len(movies):
+            return pa.table({})
+        user_ids, movie_ids = users["user_id"].to_numpy(), movies["movie_id"].to_numpy()
+        seen = tile.select(["user_id", "movie_id"]).filter(has_user & has_movie).sort_by("user_id")
+        seen_user = np.searchsorted(user_ids, seen["user_id"])
+        seen_movie = np.searchsorted(movie_ids, seen["movie_id"])
+        likes = np.column_stack([tastes(users), users["bias"], np.ones(len(users))])
+        offers = np.vstack([tastes(movies).T, np.ones(len(movies)), movies["bias"]])
+
+        picks, best = np.empty((len(users), k), np.int64), np.empty((len(users), k))
+        for start in range(0, len(users), USERS_IN_CACHE):
+            scores = likes[start : start + USERS_IN_CACHE] @ offers
+            theirs = slice(*np.searchsorted(seen_user, [start, start + USERS_IN_CACHE]))
+            scores[seen_user[theirs] - start, seen_movie[theirs]] = -np.inf
+            rows = np.arange(len(scores))
+            for position in range(k):
+                top = scores.argmax(axis=1)
+                picks[start + rows, position], best[start + rows, position] = top, scores[rows, top]
+                scores[rows, top] = -np.inf
+
+        choices = pa.table({
+            "user_id": np.repeat(user_ids, k),
+            "position": np.tile(np.arange(1, k + 1, dtype=np.int32), len(users)),
+            "movie_id": pa.array(movie_ids[picks.ravel()], mask=np.isneginf(best.ravel())),
+            "score": best.ravel(),
+        })
+        if "to_beat" in tile.column_names:
+            return choices.filter(best.ravel() > np.repeat(users["to_beat"].to_numpy(), k))
+        return choices
+
+    return score_tile

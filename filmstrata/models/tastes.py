@@ -34,29 +34,30 @@ class TasteModel:
     users: DataFrame
     movies: DataFrame
 
-    def rating(self, bias: str, taste: str, other_taste: str) -> Column:
-        """The unclipped rating for SQL expressions of a total bias and two taste vectors, which may be null."""
-        match = " + ".join(f"{taste}[{axis}] * {other_taste}[{axis}]" for axis in range(self.rank))
-        return F.expr(f"{bias} + coalesce({match}, 0)") + self.mean
-
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `predicted_rating`, `user_history` and `movie_mean`. What is unknown of a pair counts as average."""
         users = self.users.selectExpr("user_id", "ratings AS user_history", "bias AS _leniency", "taste AS _likes")
         movies = self.movies.selectExpr("movie_id", "plain_mean AS movie_mean", "bias AS _quality", "taste AS _offers")
         joined = join_skewed(join_skewed(pairs, users, "user_id", "left"), movies, "movie_id", "left", probe=pairs)
-        rating = self.rating("coalesce(_leniency, 0) + coalesce(_quality, 0)", "_likes", "_offers")
+        match = " + ".join(f"_likes[{axis}] * _offers[{axis}]" for axis in range(self.rank))
+        rating = F.expr(f"coalesce(_leniency, 0) + coalesce(_quality, 0) + coalesce({match}, 0)") + self.mean
         return joined.select(
             *pairs.columns,
             F.zeroifnull("user_history").alias("user_history"),
-            F.least(F.greatest(rating, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING)).alias("predicted_rating"),
+            on_scale(rating).alias("predicted_rating"),
             F.coalesce("movie_mean", F.lit(self.mean)).alias("movie_mean"),
         )
 
 
+def on_scale(rating: Column) -> Column:
+    """A predicted rating, clipped to what a user can give."""
+    return F.least(F.greatest(rating, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
+
+
 def rated_pairs(ml_ratings: DataFrame) -> DataFrame:
     """Each user and movie with ratings on the scale: how many `ratings`, and their mean as `actual_rating`."""
-    on_scale = F.col("rating").between(LOWEST_RATING, HIGHEST_RATING)
-    usable = ml_ratings.dropna(subset=["user_id", "movie_id"]).where(on_scale)
+    valid = F.col("rating").between(LOWEST_RATING, HIGHEST_RATING)
+    usable = ml_ratings.dropna(subset=["user_id", "movie_id"]).where(valid)
     return usable.groupBy("user_id", "movie_id").agg(
         F.count("*").alias("ratings"), mean_of_tenths(F.sum(tenths("rating")), F.count("*")).alias("actual_rating")
     )

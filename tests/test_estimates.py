@@ -12,6 +12,7 @@ from filmstrata.models import recommendations, tastes
 from filmstrata.queries import audience, audience_sql, movies, movies_sql
 from filmstrata.streaming.audience_summaries import genre_audience, summarise_new_deliveries
 from tests.odd_rows import odd_tables
+from tests.plan_checks import checking_every_write
 from tests.support import (
     JANUARY,
     assert_matches_sql,
@@ -145,21 +146,43 @@ def test_recommendations_follow_the_users_camp(spark):
     assert chosen.where("(user_id + movie_id) % 2 != 0").isEmpty()
 
 
-def test_the_first_unrated_movies_are_those_of_a_full_search(spark, as_if_large):
-    rng = random.Random(1)
-    rankings = {segment: rng.sample(range(40), 40) for segment in range(3)}
-    rated = {user: rng.sample(range(45), rng.randrange(1, 45)) for user in range(30)} | {30: rankings[0][:25]}
-    chosen = recommendations.first_unrated(
-        rows_of(spark, "user_id int, movie_id int", ((user, movie) for user in rated for movie in rated[user])),
-        rows_of(spark, "user_id int, segment int", ((user, user % 3) for user in rated if user % 3)),
-        rows_of(
-            spark,
-            "segment int, place bigint, movie_id int",
-            ((s, *pair) for s in rankings for pair in enumerate(rankings[s], 1)),
-        ),
-        k=5,
-    )
-    expected = [
-        (user, movie) for user in rated for movie in [m for m in rankings[user % 3] if m not in rated[user]][:5]
-    ]
-    assert tuples(chosen) == sorted(expected)
+def random_side(rng, count, odd_ones):
+    """Ids with a bias and a taste. Tastes differ widely in length, and the `odd_ones` follow them."""
+    drawn = [(rng.gauss(0, 0.4), [rng.gauss(0, size) for _ in range(3)]) for size in rng.choices([0.1, 0.5, 2], k=count)]
+    return dict(enumerate([*drawn, *odd_ones]))
+
+
+@pytest.mark.parametrize("places_per_block", [1, 16, recommendations.PLACES_PER_BLOCK])
+def test_the_best_unrated_movies_are_those_of_a_full_search(spark, as_if_large, monkeypatch, places_per_block):
+    monkeypatch.setattr(recommendations, "USERS_PER_TILE", 100)
+    rng, no_taste = random.Random(1), [0.0] * 3
+    users = random_side(rng, 150, [(0.0, no_taste)])
+    films = random_side(rng, 120, [(0.0, no_taste), (3.0, no_taste), (-9.0, [30.0, 0.0, 0.0])])
+    # Among the rated are unlisted movies. One user has rated every movie, one all but two, and one none.
+    rated = {user: rng.choices(range(140), k=rng.randrange(1, 200)) for user in users}
+    rated |= {0: list(films), 1: list(films)[2:], 2: [None]}
+
+    def side(key, rows):
+        values = ((number, bias, taste, math.hypot(*taste)) for number, (bias, taste) in rows.items())
+        return rows_of(spark, f"{key} bigint, bias double, taste array<double>, length double", values)
+
+    def full_search(user):
+        bias, taste = users[user]
+        scores = {film: bias + quality + math.sumprod(taste, offer) for film, (quality, offer) in films.items()}
+        best = sorted(scores.keys() - set(rated[user]), key=scores.get, reverse=True)[:5]
+        return [(user, position, film, pytest.approx(scores[film])) for position, film in enumerate(best, 1)]
+
+    pairs = rows_of(spark, "user_id bigint, movie_id bigint", ((user, film) for user in rated for film in rated[user]))
+    with checking_every_write():
+        chosen = recommendations.best_unrated(side("user_id", users), side("movie_id", films), pairs, 5, places_per_block)
+    expected = [choice for user in users for choice in full_search(user)]
+    assert tuples(chosen, "user_id", "position", "movie_id", "score") == expected
+
+
+def test_a_recommendation_carries_the_rating_that_the_model_predicts(spark):
+    ratings = frame(spark, "ml_ratings", [*two_camps(), rating(7, None, None)])
+    model = tastes.train(ratings)
+    chosen = recommendations.recommend(model, ratings, frame(spark, "ml_movies", ({"movie_id": n} for n in range(90))))
+    columns = ("user_id", "movie_id", "predicted_rating")
+    predicted = tuples(model.predict(chosen.select("user_id", "movie_id")), *columns)
+    assert tuples(chosen, *columns) == [(user, film, pytest.approx(guess)) for user, film, guess in predicted]

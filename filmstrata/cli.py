@@ -65,6 +65,7 @@ def logged(command: Command) -> Command:
     return run
 
 
+@logged
 def ingest(warehouse: Warehouse, arguments: Arguments) -> None:
     """Load the new files below a folder into bronze, once or continuously."""
     FileLoader(warehouse, arguments.clock).watch(arguments.folder, arguments.every, arguments.name).awaitTermination()
@@ -76,11 +77,13 @@ def load_staged(warehouse: Warehouse, arguments: Arguments) -> None:
     FileLoader(warehouse, arguments.clock).load_staged(_staged(warehouse, arguments), arguments.clear)
 
 
+@logged
 def capture(warehouse: Warehouse, arguments: Arguments) -> None:
     """Merge bronze's new rows into keyed silver tables, once or continuously."""
     _await_all([CAPTURES[name](warehouse, arguments.clock).start(arguments.every) for name in arguments.tables])
 
 
+@logged
 def safe_merge(warehouse: Warehouse, arguments: Arguments) -> None:
     """Merge new title deliveries all or nothing, with dead letters for those that repeat a key."""
     start_safe_merge(warehouse, arguments.every, arguments.clock).awaitTermination()
@@ -152,6 +155,7 @@ def sweep(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     return Queues(warehouse).sweep(now, None if hours is None else now - timedelta(hours=hours))
 
 
+@logged
 def reprocess(warehouse: Warehouse, arguments: Arguments) -> None:
     """Close a table's failed loads and advance the retries of failed merges."""
     queues, now = Queues(warehouse), arguments.clock()

@@ -30,7 +30,9 @@ def raise_alerts(warehouse: Warehouse, alerts: DataFrame, label: str | None = No
     evaluated = [row.asDict() for row in alerts.collect()]
     if fired := [alert for alert in evaluated if alert["fired"]]:
         log.warning("alerts fired: %s", ", ".join(f"{alert['alert']} ({alert['observed']})" for alert in fired))
-        fired_alerts(warehouse).append(small_frame(warehouse.spark, fired, ALERTS).coalesce(1), label)
+        table = fired_alerts(warehouse)
+        table.append(small_frame(warehouse.spark, fired, ALERTS).coalesce(1), label)
+        table.compact()
     return small_frame(warehouse.spark, evaluated, ALERTS)
 
 

@@ -72,7 +72,7 @@ def audit_entry(job: str, run_time: datetime, target: str, status: str, counts:
     }
 
 
-def log_merges(warehouse: Warehouse, entries: Sequence[Entry], label: str) -> None:
+def log_merges(warehouse: Warehouse, entries: Sequence[Entry], label: str | None) -> None:
     audit = merge_audit(warehouse)
     audit.append(small_frame(warehouse.spark, entries, MERGE_AUDIT).coalesce(1), label)
     audit.compact()
@@ -85,6 +85,7 @@ def log_errors(warehouse: Warehouse, errors: Sequence[Entry], now: datetime) ->
         entries = [{"error_timestamp": now, "resolved": False, **error} for error in errors]
         rows = numbered(entries, "error_id", next_id(table.read(), "error_id"))
         table.append(small_frame(warehouse.spark, rows, ERROR_LOG).coalesce(1))
+        table.compact()
 
 
 class RunLog:

@@ -30,8 +30,13 @@ def _alert(name: str, rows: DataFrame, observed: Column, limit: float, now: date
 
 
 def _credits() -> Column:
-    """Credits add up as decimals, so that a total right at a limit doesn't depend on the order of the rows."""
-    return F.sum(F.col("credits_used").cast("decimal(38,18)"))
+    """Credits add up as decimals, so that a total right at a limit doesn't depend on the order of the rows.
+
+    If one of them is no number or too large for a decimal, they add up as doubles.
+    """
+    exact = F.col("credits_used").try_cast("decimal(38,18)")
+    all_fit = F.count(exact) == F.count("credits_used")
+    return F.coalesce(F.when(all_fit, F.try_sum(exact).cast("double")), F.sum("credits_used"))
 
 
 def task_failure(run_log: DataFrame, now: datetime) -> DataFrame:
@@ -113,7 +118,7 @@ def recent_loads(history: DataFrame, now: datetime) -> DataFrame:
 def usage_today(run_log: DataFrame, now: datetime) -> DataFrame:
     """Credits per compute pool of the runs that have started since midnight."""
     today = run_log.where(F.col("execution_start") >= at(datetime.combine(now.date(), time.min)))
-    return today.groupBy("warehouse_name").agg(_credits().cast("double").alias("total_credits"))
+    return today.groupBy("warehouse_name").agg(_credits().alias("total_credits"))
 
 
 def task_dependents(run_log: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.times import at
 from filmstrata.jobs import end_to_end
+from filmstrata.jobs.dead_letters import Queues
 from filmstrata.jobs.logs import merge_audit
 from filmstrata.jobs.refresh import refresh
 from filmstrata.jobs.targets import TARGETS, values_of
@@ -49,9 +50,13 @@ def files_to_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def safe_merge_imdb_movies(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed movie table from only those title deliveries that hold no key twice."""
-    warehouse = Warehouse.in_scratch(spark, folder)
-    merge_deliveries(warehouse, warehouse.bronze()["title_basics"], AS_OF)
-    return _stamped(TARGETS["imdb_movies"].stored(warehouse).read())
+    return _stamped(TARGETS["imdb_movies"].stored(_safely_merged(spark, folder)).read())
+
+
+def refused_title_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The dead letters of the deliveries that `safe_merge_imdb_movies` refuses, each with its first repeated key."""
+    letters = Queues(_safely_merged(spark, folder)).table("CDC").read().where("loaded_at IS NOT NULL")
+    return letters.select("loaded_at", "cdc_action", "error_code", "primary_key_value")
 
 
 def title_change_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,6 +134,12 @@ def refresh_genre_financials(spark: SparkSession, folder: str) -> DataFrame:
     return _stamped(_after_two_runs(spark, folder, "genre_financials"))
 
 
+def _safely_merged(spark: SparkSession, folder: str) -> Warehouse:
+    warehouse = Warehouse.in_scratch(spark, folder)
+    merge_deliveries(warehouse, warehouse.bronze()["title_basics"], AS_OF)
+    return warehouse
+
+
 def _at_month_start(warehouse: Warehouse) -> Tables:
     return warehouse.bronze().where(F.col("loaded_at") < at(MONTH_START))
 

@@ -133,6 +133,13 @@ SELECT tconst, title, first_value(originaltitle) OVER (PARTITION BY tconst ORDER
     genres, release_year, runtime, imdb_rating, numvotes, loaded_at AS last_updated
 FROM accepted QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY tconst)"""
 
+REFUSED_TITLE_DELIVERIES = f"""
+SELECT loaded_at, 'MERGE' AS cdc_action, 'E_DUPLICATE_KEY' AS error_code, min(tconst) AS primary_key_value
+FROM (
+    SELECT loaded_at, tconst FROM ({_title_rows(_everything)}) JOIN ({_scores(_everything)}) USING (tconst)
+    GROUP BY ALL HAVING count(*) > 1
+) GROUP BY loaded_at"""
+
 
 def _movie_list(seen: Seen) -> str:
     return f"""

@@ -12,7 +12,7 @@ from filmstrata.functions.times import at
 from filmstrata.jobs.dead_letters import Queues
 from filmstrata.jobs.quality import count_rule_violations, results_history, run_quality_suite
 from filmstrata.operators.rows import union_all
-from filmstrata.plans import dead_letters, health, quality
+from filmstrata.plans import dead_letters, health, monitoring, quality
 from filmstrata.queries.common import AS_OF, with_side_outputs
 from filmstrata.queries.incremental import refreshed_twice
 from filmstrata.sources.exports import read_table, read_tables
@@ -29,6 +29,11 @@ def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     return run_quality_suite(Warehouse.in_scratch(spark, folder), AS_OF).drop("test_id", "executed_at")
 
 
+def quality_failure_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all checks on bronze, and tell whether, and how many of, the stored results call for an alert."""
+    return monitoring.quality_failure(run_quality_suite(Warehouse.in_scratch(spark, folder), AS_OF), AS_OF)
+
+
 def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The last day's pass rate per category, from a history of three runs of the suite."""
     history = _history_of_three_runs(spark, folder)

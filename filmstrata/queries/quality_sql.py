@@ -65,6 +65,10 @@ SELECT test_category, count(*) AS total_tests, count(*) FILTER (status = 'PASS')
     bool_or(status = 'FAIL' AND executed_at = {NOW}) AS alert_fired
 FROM ({_LAST_DAY}) GROUP BY test_category"""
 
+QUALITY_FAILURE_ALERT = f"""
+SELECT 'quality_failure' AS alert, count(*) > 0 AS fired, count(*)::DOUBLE AS observed, {NOW} AS evaluated_at
+FROM ({_suite(NOW)}) WHERE status = 'FAIL'"""
+
 QUALITY_RECENT_FAILURES = f"SELECT * EXCLUDE (status) FROM ({_LAST_DAY}) WHERE status = 'FAIL'"
 
 COLUMN_RULE_VIOLATIONS = union_all(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
 from datetime import datetime
 
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from filmstrata.concurrency import side_by_side
 from filmstrata.functions.times import utc_now
 from filmstrata.jobs.dead_letters import Queues
+from filmstrata.jobs.logs import audit_entry, log_merges
 from filmstrata.jobs.targets import TARGETS
 from filmstrata.operators.joins import join_skewed
 from filmstrata.operators.rows import with_constants
@@ -23,6 +25,7 @@ from filmstrata.streaming.batches import start_batches
 
 log = logging.getLogger(__name__)
 
+JOB = "safe_merge"
 TARGET = TARGETS["imdb_movies"]
 
 
@@ -46,11 +49,15 @@ def merge_deliveries(warehouse: Warehouse, titles: DataFrame, now: datetime, lab
         Queues(warehouse).enqueue("CDC", letters, now)
 
     def merge() -> None:
+        started = time.monotonic()
         try:
-            TARGET.merge_few(warehouse, _as_one_delivery(accepted), label, insert_only=["originaltitle"])
+            counts = TARGET.merge_few(warehouse, _as_one_delivery(accepted), label, insert_only=["originaltitle"])
         except Exception as error:
             log.exception("the merge into %s failed", TARGET.qualified)
             dead_letter(accepted.select("loaded_at").distinct().withColumn("reason", F.lit(str(error))), "E_MERGE")
+        else:
+            entry = audit_entry(JOB, now, TARGET.name, "SUCCESS", counts, time.monotonic() - started)
+            log_merges(warehouse, [entry], label)
 
     side_by_side(warehouse.spark, [merge, lambda: dead_letter(ambiguous, "E_DUPLICATE_KEY")])
 
@@ -61,7 +68,7 @@ def start_safe_merge(
     """`merge_deliveries` on the title rows not yet consumed: once, or `every` interval until stopped."""
     return start_batches(
         warehouse.bronze_changes("title_basics"),
-        warehouse.checkpoint("safe_merge"),
+        warehouse.checkpoint(JOB),
         lambda titles, label: merge_deliveries(warehouse, titles, clock(), label),
         every,
     )

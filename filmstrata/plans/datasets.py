@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.plans import silver, star
 from filmstrata.plans.marts import audience, catalog, finance, genres, movies, people, tags
-from filmstrata.plans.weighted import credits_from_silver, ratings_from_silver
+from filmstrata.plans.weighted import credits_from_silver, genre_ratings_from_silver, rows_from_silver
 from filmstrata.sources.exports import Tables
 
 
@@ -39,7 +39,7 @@ def _gold(build: Callable[..., DataFrame], *inputs: str) -> Dataset:
 
 
 def _of_ratings(mart: Callable[[DataFrame], DataFrame]) -> Dataset:
-    return _gold(lambda rows: mart(ratings_from_silver(rows)), "silver_user_ratings")
+    return _gold(lambda rows: mart(rows_from_silver(rows)), "silver_user_ratings")
 
 
 def _of_credits(mart: Callable[[DataFrame], DataFrame]) -> Dataset:
@@ -53,7 +53,7 @@ SILVER = {
     "silver_catalog": _silver(silver.catalog, "show_catalog"),
     "silver_user_ratings": _silver(silver.user_ratings, "ml_ratings", "ml_movies"),
     "silver_tags": _silver(silver.tags, "ml_tags", "ml_movies"),
-    "silver_cast_crew": _silver(silver.cast_crew, "title_principals", "name_basics", "title_basics", "title_ratings"),
+    "silver_cast_crew": _silver(silver.cast_crew, *silver.CREDIT_TABLES),
 }
 
 MARTS = {
@@ -69,8 +69,10 @@ MARTS = {
     "rating_distribution": _of_ratings(audience.rating_distribution),
     "user_activity": _of_ratings(audience.user_activity),
     "ratings_by_year": _of_ratings(audience.ratings_by_year),
-    "engagement_by_genre": _of_ratings(audience.engagement_by_genre),
-    "movies_by_tag": _gold(tags.movies_by_tag, "silver_tags"),
+    "engagement_by_genre": _gold(
+        lambda rows: audience.engagement_by_genre(genre_ratings_from_silver(rows)), "silver_user_ratings"
+    ),
+    "movies_by_tag": _gold(lambda rows: tags.movies_by_tag(rows_from_silver(rows)), "silver_tags"),
     "people_performance": _of_credits(people.people_performance),
     "actor_director_combos": _of_credits(people.actor_director_combos),
 }

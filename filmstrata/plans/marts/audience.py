@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from filmstrata.functions.arithmetic import mean_of_tenths, rounded_rating, rounded_ratio, tenths
 from filmstrata.operators.distinct import totals_with_distinct
 from filmstrata.operators.ranking import best_first, top_rows
-from filmstrata.plans.weighted import per_genre
 
 
 def rating_distribution(ratings: DataFrame) -> DataFrame:
@@ -54,9 +53,9 @@ def activity_trend(by_year: DataFrame, since: int = 2000) -> DataFrame:
     return recent.selectExpr("*", "total_ratings / 1e3 AS ratings_k", "active_users / 1e3 AS users_k").orderBy("year")
 
 
-def engagement_by_genre(ratings: DataFrame) -> DataFrame:
+def engagement_by_genre(genre_ratings: DataFrame) -> DataFrame:
     """Ratings, distinct users and mean rating per genre, the most rated first."""
-    genres = totals_with_distinct(per_genre(ratings), ["genre"], _totals(), "user_id", "unique_users")
+    genres = totals_with_distinct(genre_ratings, ["genre"], _totals(), "user_id", "unique_users")
     engagement = genres.select("genre", "rating_count", "unique_users", _mean_rating())
     return engagement.orderBy(*best_first("rating_count", "genre"))
 

@@ -2,23 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.operators.joins import join_containing, join_skewed
-from filmstrata.operators.ranking import TopList, best_first, top_lists, top_per_group, top_rows
+from filmstrata.operators.ranking import TopList, ascending, best_first, top_lists, top_per_group, top_rows
+from filmstrata.operators.rows import union_all
+from filmstrata.plans.silver import best_scores, dated_movies
+
+TOP_MOVIES = {"by_votes": TopList("numvotes", 100), "by_rating": TopList("imdb_rating", 100)}
+MOVIES_PER_GENRE = 10
 
 _LISTED = ("tconst", "title", "numvotes", "imdb_rating", "release_year", "genres")
+_TITLE_TIES = ("title", "release_year", "genres")
 _IN_GENRE = ("tconst", "title", "imdb_rating", "numvotes", "release_year")
 _COMPARED = ("tconst", "movie_id", "title", "imdb_rating", "movielens_rating")
 
 
-def top_movies(imdb_movies: DataFrame, k: int = 100) -> DataFrame:
-    """The `k` most voted and the `k` best rated movies."""
-    lists = {"by_votes": TopList("numvotes", k), "by_rating": TopList("imdb_rating", k)}
+def top_movies(imdb_movies: DataFrame, lists: Mapping[str, TopList] = TOP_MOVIES) -> DataFrame:
+    """The most voted and the best rated movies."""
     return top_lists(imdb_movies.select(*_LISTED), lists, ties=_LISTED)
 
 
+def top_movies_from_bronze(title_basics: DataFrame, title_ratings: DataFrame) -> DataFrame:
+    """`top_movies`, with each list drawn from only those versions of a title and its score that can reach it."""
+
+    def drawn(name: str, spec: TopList) -> DataFrame:
+        titles = top_per_group(dated_movies(title_basics), ["tconst"], ascending(*_TITLE_TIES), spec.k)
+        contenders = titles.join(best_scores(title_ratings, spec.measure, spec.k), "tconst")
+        return spec.of(contenders.select(*_LISTED), _LISTED).select(F.lit(name).alias("list_name"), "*")
+
+    return union_all(drawn(name, spec) for name, spec in TOP_MOVIES.items())
+
+
+def contenders_by_votes(title_basics: DataFrame, title_ratings: DataFrame, k: int) -> DataFrame:
+    """The rows of silver's movies that can be among the `k` most voted of a year or a genre."""
+    return join_skewed(dated_movies(title_basics), best_scores(title_ratings, "numvotes", k), "tconst")
+
+
 def most_popular_by_year(imdb_movies: DataFrame) -> DataFrame:
     """The most voted movie of each release year."""
     order = best_first("numvotes", "tconst", "title", "imdb_rating")
@@ -36,12 +59,12 @@ def movies_with_genres(imdb_movies: DataFrame) -> DataFrame:
     return imdb_movies.select(*_IN_GENRE, "genres")
 
 
-def popular_in_genre(imdb_movies: DataFrame, genre: str, k: int = 10) -> DataFrame:
+def popular_in_genre(imdb_movies: DataFrame, genre: str, k: int = MOVIES_PER_GENRE) -> DataFrame:
     """The most voted movies whose genres contain `genre` as a substring, so `Music` also finds `Musical`."""
     return top_rows(imdb_movies.where(F.col("genres").contains(genre)).select(*_IN_GENRE), _by_votes(), k)
 
 
-def popular_in_each_genre(imdb_movies: DataFrame, genres: DataFrame, k: int = 10) -> DataFrame:
+def popular_in_each_genre(imdb_movies: DataFrame, genres: DataFrame, k: int = MOVIES_PER_GENRE) -> DataFrame:
     """`popular_in_genre` for every `genre` at once.
 
     Only the first `k` movies of each genres text can be among a genre's first `k`, so only they are matched.

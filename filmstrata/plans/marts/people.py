@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.functions.arithmetic import rounded_ratio
+from filmstrata.functions.arithmetic import rounded_ratio, wide
 from filmstrata.operators.graph import connected_components
+from filmstrata.operators.joins import join_skewed
 from filmstrata.operators.overlap import shared_items
 from filmstrata.operators.ranking import TopList, best_first, top_lists, top_rows
+from filmstrata.plans.weighted import ROLE
 from filmstrata.sources.scratch import materialize
 
 
@@ -61,9 +63,10 @@ def actor_director_combos(credits: DataFrame, min_movies: int = 2, person: str =
     actors = folded.where("role = 'actor'").selectExpr("tconst", "person AS actor", "rated", "rating_sum")
     directors = folded.where("role = 'director'").selectExpr("tconst", "person AS director", "copies")
     together = shared_items(actors, "actor", directors, "director", "tconst", min_movies)
+    weights = F.sum(wide("rated") * F.col("copies"))
     pairs = together.groupBy(F.expr("actor.id AS actor"), F.expr("director.id AS director")).agg(
         F.count("*").alias("movies_together"),
-        rounded_ratio(F.expr("sum(rating_sum * copies)"), F.expr("sum(rated * copies)"), 2).alias("avg_rating"),
+        rounded_ratio(F.expr("sum(rating_sum * copies)"), weights, 2).alias("avg_rating"),
     )
     return pairs.where(F.col("movies_together") >= min_movies)
 
@@ -73,9 +76,14 @@ def top_pairs(combos: DataFrame, k: int = 15) -> DataFrame:
     return top_rows(combos, best_first("movies_together", "actor", "director"), k)
 
 
-def collaboration_groups(credits: DataFrame, min_movies: int = 2) -> DataFrame:
-    """Circles of people, by `nconst`, whom chains of repeated actor and director collaborations connect."""
-    pairs = actor_director_combos(credits, min_movies, person="nconst").where("actor != director")
+def collaboration_groups(known_credits: DataFrame, name_basics: DataFrame, min_movies: int = 2) -> DataFrame:
+    """Circles of listed people, by `nconst`, whom chains of repeated actor and director collaborations connect."""
+    listed = join_skewed(known_credits, name_basics.select("nconst").distinct(), "nconst", "left_semi")
+    roles = materialize(listed.selectExpr("tconst", "nconst", ROLE).distinct())
+    actors = roles.where("role = 'actor'").selectExpr("tconst", "nconst AS actor")
+    directors = roles.where("role = 'director'").selectExpr("tconst", "nconst AS director")
+    together = shared_items(actors, "actor", directors, "director", "tconst", min_movies).where("actor != director")
+    pairs = together.groupBy("actor", "director").count().where(F.col("count") >= min_movies)
     links = materialize(
         pairs.selectExpr("least(actor, director) AS source", "greatest(actor, director) AS target").distinct()
     )

@@ -9,9 +9,9 @@ from filmstrata.operators.ranking import best_first, top_per_group, top_rows
 
 
 def movies_by_tag(tags: DataFrame) -> DataFrame:
-    """How often, and by how many users, each tag was given to each title."""
+    """How often, and by how many users, each of the weighted `tags` was given to each title."""
     return tags.groupBy("tag", "title").agg(
-        F.count("*").alias("tag_count"), F.count_distinct("user_id").alias("unique_users")
+        F.sum("copies").alias("tag_count"), F.count_distinct("user_id").alias("unique_users")
     )
 
 

@@ -15,11 +15,13 @@ from filmstrata.functions.arithmetic import mean_of_tenths, tenths
 from filmstrata.functions.parsing import try_double, try_integer, try_iso_date, try_long_date
 from filmstrata.functions.times import epoch_date
 from filmstrata.operators.joins import join_skewed
+from filmstrata.operators.ranking import best_first, top_per_group
 
 MIN_VOTES = 100
 MIN_RATINGS = 50
 MIN_VOTES_FOR_CREDITS = 1000
 CREDIT_CATEGORIES = ("actor", "actress", "director")
+CREDIT_TABLES = ("title_principals", "name_basics", "title_basics", "title_ratings")
 
 
 def movies_metadata(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -73,6 +75,22 @@ def imdb_movies(title_basics: DataFrame, title_ratings: DataFrame, min_votes: in
     return join_skewed(dated_movies(title_basics).drop("loaded_at"), scores, "tconst")
 
 
+def scored_movies(title_basics: DataFrame, title_ratings: DataFrame) -> DataFrame:
+    """The title rows that occur in `imdb_movies`, each once however many scores it has."""
+    scored = voted_scores(title_ratings).select("tconst").distinct()
+    return join_skewed(dated_movies(title_basics).drop("loaded_at"), scored, "tconst", "left_semi")
+
+
+def best_scores(title_ratings: DataFrame, measure: str, k: int) -> DataFrame:
+    """Enough of `voted_scores` for any list of the `k` movies with the greatest `numvotes` or `imdb_rating`.
+
+    A title row with one of its key's `k` best scores beats itself with any other. So the lists come out the same
+    from only those, and a key that is repeated on both sides is not squared.
+    """
+    scores = voted_scores(title_ratings).drop("loaded_at")
+    return top_per_group(scores, ["tconst"], best_first(measure, "numvotes", "imdb_rating"), k).drop("position")
+
+
 def movie_ratings(ml_ratings: DataFrame, ml_movies: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
     """Mean rating, ratings and raters for each listing of a movie that has at least `min_ratings` ratings.
 
@@ -161,6 +179,27 @@ def cast_crew(
     return named.select(*credits.columns, "primaryname", "title", "release_year", "imdb_rating", "numvotes")
 
 
+def known_credits(
+    title_principals: DataFrame,
+    title_basics: DataFrame,
+    title_ratings: DataFrame,
+    min_votes: int = MIN_VOTES_FOR_CREDITS,
+) -> DataFrame:
+    """Who acts in or directs which well-known movie. Unlike in `cast_crew`, a title's repeats add no rows."""
+    movies = title_basics.where("titletype = 'movie'").select("tconst").distinct()
+    well_known = voted_scores(title_ratings, min_votes).select("tconst").distinct().join(movies, "tconst", "left_semi")
+    credits = acting_and_directing(title_principals).select("tconst", "nconst", "category")
+    return join_skewed(credits, well_known, "tconst", "left_semi")
+
+
+def credited_people(
+    title_principals: DataFrame, name_basics: DataFrame, title_basics: DataFrame, title_ratings: DataFrame
+) -> DataFrame:
+    """The people of `cast_crew` under each of their categories and names, found without multiplying the credits."""
+    credited = known_credits(title_principals, title_basics, title_ratings).select("nconst", "category").distinct()
+    return join_skewed(name_basics.select("nconst", "primaryname"), credited, "nconst")
+
+
 def _with_listing(rows: DataFrame, ml_movies: DataFrame) -> DataFrame:
     listed = join_skewed(rows, ml_movies.select("movie_id", "title", "genres"), "movie_id")
     return listed.select(*rows.columns, "title", "genres")

@@ -1,8 +1,9 @@
-"""Silver's two large datasets in the form that the marts aggregate: with repeats as weights.
+"""Silver's joined datasets in the form that the marts aggregate: with repeats as weights.
 
-Silver's joins multiply every rating and credit by the repeats of its movie and person. A mart needs only the
-totals, so the `*_from_bronze` functions count those repeats and never produce them. The `*_from_silver`
-functions give the same shape for silver that is already stored, and the marts come out the same either way.
+Silver's joins multiply every rating, tag and credit by the repeats of its movie and person, which squares the
+rows of a key that is hot on both sides. A mart needs only the totals, so the `*_from_bronze` functions count those
+repeats and never produce them. The `*_from_silver` functions give the same shape for silver that is already
+stored, and the marts come out the same either way.
 """
 
 from __future__ import annotations
@@ -16,40 +17,47 @@ from filmstrata.functions.arithmetic import wide
 from filmstrata.operators.joins import join_skewed
 from filmstrata.plans import silver
 
-_GENRE_LIST = r"split(genres, r'\|') AS genre_list"
-_ROLE = "IF(category = 'director', 'director', 'actor') AS role"
+ROLE = "IF(category = 'director', 'director', 'actor') AS role"
 
 
 def ratings_from_bronze(ml_ratings: DataFrame, ml_movies: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
-    """Dated ratings with their movie's `genre_list`, each standing for `copies` rows of silver.
+    """Dated ratings of listed movies, each standing for `copies` rows of silver.
 
     A mart that reads `only` a few coarse rating columns can name them, and the ratings are counted per movie
     and value before the join, which leaves no movie hot.
     """
     ratings = silver.dated_ratings(ml_ratings)
     if only is None:
-        return with_listings(ratings, ml_movies)
+        return join_skewed(ratings, _listings(ml_movies), "movie_id")
     counted = ratings.groupBy("movie_id", *only).agg(F.count("*").alias("given"))
     return counted.join(_listings(ml_movies), "movie_id").withColumn("copies", F.expr("copies * given")).drop("given")
 
 
-def with_listings(ratings: DataFrame, ml_movies: DataFrame) -> DataFrame:
-    """Attach each distinct genre list of the rating's movie, and in `copies` how many listings have it."""
-    return join_skewed(ratings, _listings(ml_movies), "movie_id")
+def genre_ratings_from_bronze(dated_ratings: DataFrame, ml_movies: DataFrame) -> DataFrame:
+    """Each rating once per `genre` of its movie, with how often the movie's listings name it as `copies`."""
+    return join_skewed(dated_ratings, _listings(_per_genre(ml_movies), "genre"), "movie_id")
 
 
-def _listings(ml_movies: DataFrame) -> DataFrame:
-    counted = ml_movies.groupBy("movie_id", "genres").agg(F.count("*").alias("copies"))
-    return counted.selectExpr("movie_id", _GENRE_LIST, "copies")
+def tags_from_bronze(ml_tags: DataFrame, ml_movies: DataFrame) -> DataFrame:
+    """Each tag once per `title` of its movie, with the number of listings under that title as `copies`."""
+    given = ml_tags.where("tag IS NOT NULL").select("user_id", "movie_id", "tag")
+    return join_skewed(given, _listings(ml_movies, "title"), "movie_id")
 
 
-def ratings_from_silver(user_ratings: DataFrame) -> DataFrame:
-    return user_ratings.selectExpr("*", _GENRE_LIST, "1L AS copies")
+def rows_from_silver(ratings_or_tags: DataFrame) -> DataFrame:
+    return ratings_or_tags.withColumn("copies", F.lit(1).cast("bigint"))
 
 
-def per_genre(ratings: DataFrame) -> DataFrame:
-    """Each rating once for every piece of its `genre_list`, which it gets trimmed as `genre`."""
-    return ratings.withColumn("genre", F.explode("genre_list")).withColumn("genre", F.trim("genre"))
+def genre_ratings_from_silver(user_ratings: DataFrame) -> DataFrame:
+    return _per_genre(rows_from_silver(user_ratings))
+
+
+def _listings(ml_movies: DataFrame, *by: str) -> DataFrame:
+    return ml_movies.groupBy("movie_id", *by).agg(F.count("*").alias("copies"))
+
+
+def _per_genre(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("genre", F.explode(F.split("genres", r"\|"))).withColumn("genre", F.trim("genre"))
 
 
 def credits_from_bronze(
@@ -71,7 +79,7 @@ def credits_from_bronze(
         F.sum(wide("numvotes")).alias("vote_sum"),
     )
     names = name_basics.groupBy("nconst", "primaryname").agg(F.count("*").alias("namings"))
-    credits = silver.acting_and_directing(title_principals).selectExpr("tconst", "nconst", _ROLE)
+    credits = silver.acting_and_directing(title_principals).selectExpr("tconst", "nconst", ROLE)
     on_movies = join_skewed(credits, listings.join(scores, "tconst"), "tconst")
     return join_skewed(on_movies, names, "nconst", probe=credits).selectExpr(
         "tconst",
@@ -86,7 +94,7 @@ def credits_from_silver(cast_crew: DataFrame) -> DataFrame:
     return cast_crew.selectExpr(
         "tconst",
         "nconst",
-        _ROLE,
+        ROLE,
         "primaryname",
         "1L AS copies",
         "IF(imdb_rating IS NULL, 0L, 1L) AS rated",

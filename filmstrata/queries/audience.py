@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.models import recommendations, tastes
+from filmstrata.plans import silver
 from filmstrata.plans.marts import audience, shortlists, tags
-from filmstrata.plans.weighted import ratings_from_bronze
-from filmstrata.queries.common import MONTH_START, view, with_side_outputs
+from filmstrata.plans.weighted import genre_ratings_from_bronze, ratings_from_bronze, tags_from_bronze
+from filmstrata.queries.common import MONTH_START, tables, view, with_side_outputs
 from filmstrata.sources.exports import read_table
 from filmstrata.sources.scratch import materialize
 from filmstrata.sources.warehouse import Warehouse
@@ -50,7 +51,8 @@ def activity_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def engagement_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings, distinct users and mean rating per genre."""
-    return audience.engagement_by_genre(_ratings(spark, folder))
+    ratings, movies = tables(spark, folder, "ml_ratings", "ml_movies")
+    return audience.engagement_by_genre(genre_ratings_from_bronze(silver.dated_ratings(ratings), movies))
 
 
 def most_engaging_genres(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +88,7 @@ def movie_shortlists(spark: SparkSession, folder: str) -> DataFrame:
 
 def movies_by_tag(spark: SparkSession, folder: str) -> DataFrame:
     """How often, and by how many users, each tag was given to each title."""
-    return tags.movies_by_tag(view(spark, folder, "silver_tags"))
+    return tags.movies_by_tag(tags_from_bronze(*tables(spark, folder, "ml_tags", "ml_movies")))
 
 
 def top_tag_movies(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,4 +120,4 @@ def recommend_for_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ratings(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
-    return ratings_from_bronze(read_table(spark, folder, "ml_ratings"), read_table(spark, folder, "ml_movies"), only)
+    return ratings_from_bronze(*tables(spark, folder, "ml_ratings", "ml_movies"), only)

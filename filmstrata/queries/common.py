@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.jobs.publishing import publish
 from filmstrata.plans.datasets import views
-from filmstrata.sources.exports import read_tables
+from filmstrata.sources.exports import read_table, read_tables
 from filmstrata.sources.warehouse import Warehouse
 
 # An export is read as of this time, so that its results can be repeated. The jobs themselves take any time.
@@ -16,6 +16,11 @@ AS_OF = datetime(2024, 1, 31, 12)
 MONTH_START = datetime(2024, 1, 1)
 
 
+def tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Some of the export's tables, in the order named."""
+    return [read_table(spark, folder, name) for name in names]
+
+
 def view(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A silver or gold dataset as a plan over the export."""
     return views(spark, read_tables(spark, folder))[name]

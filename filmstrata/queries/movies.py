@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.plans.marts import finance, genres, movies
-from filmstrata.queries.common import view, with_side_outputs
+from filmstrata.queries.common import tables, view, with_side_outputs
 from filmstrata.queries.ingestion import load_feed
 
 
 def top_movies(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 most voted and the 100 best rated movies."""
-    return movies.top_movies(view(spark, folder, "silver_imdb_movies"))
+    return movies.top_movies_from_bronze(*tables(spark, folder, "title_basics", "title_ratings"))
 
 
 def most_popular_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """The most voted movie of each release year."""
-    winners = movies.most_popular_by_year(view(spark, folder, "silver_imdb_movies"))
+    winners = movies.most_popular_by_year(_most_voted(spark, folder, 1))
     return with_side_outputs(winners, year_winners=movies.year_winners(winners))
 
 
 def year_winners(spark: SparkSession, folder: str) -> DataFrame:
     """The most voted movies of 2000 to 2023, newest first."""
-    return movies.year_winners(view(spark, folder, "most_popular_by_year"))
+    return movies.year_winners(movies.most_popular_by_year(_most_voted(spark, folder, 1)))
 
 
 def movies_with_genres(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +37,8 @@ def genre_options(spark: SparkSession, folder: str) -> DataFrame:
 
 def popular_in_genre(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most voted movies of every genre that a reader can browse by."""
-    return movies.popular_in_each_genre(view(spark, folder, "silver_imdb_movies"), genre_options(spark, folder))
+    contenders = _most_voted(spark, folder, movies.MOVIES_PER_GENRE)
+    return movies.popular_in_each_genre(contenders, genre_options(spark, folder))
 
 
 def rating_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,5 +107,9 @@ def approx_roi_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return finance.roi_quartiles(movie_financials(spark, folder))
 
 
+def _most_voted(spark: SparkSession, folder: str, k: int) -> DataFrame:
+    return movies.contenders_by_votes(*tables(spark, folder, "title_basics", "title_ratings"), k)
+
+
 def _both_rating_sources(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return view(spark, folder, "silver_imdb_movies"), view(spark, folder, "silver_movie_ratings")

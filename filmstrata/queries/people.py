@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmstrata.plans import silver
 from filmstrata.plans.marts import people
 from filmstrata.plans.weighted import credits_from_bronze
-from filmstrata.queries.common import with_side_outputs
+from filmstrata.queries.common import tables, with_side_outputs
 from filmstrata.sources.exports import read_table
 
 
@@ -39,9 +40,9 @@ def top_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def collaboration_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The circles of actors and directors that repeated collaborations connect."""
-    return people.collaboration_groups(_credits(spark, folder))
+    credits = silver.known_credits(*tables(spark, folder, "title_principals", "title_basics", "title_ratings"))
+    return people.collaboration_groups(credits, read_table(spark, folder, "name_basics"))
 
 
 def _credits(spark: SparkSession, folder: str) -> DataFrame:
-    tables = ("title_principals", "name_basics", "title_basics", "title_ratings")
-    return credits_from_bronze(*(read_table(spark, folder, name) for name in tables))
+    return credits_from_bronze(*tables(spark, folder, *silver.CREDIT_TABLES))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.jobs import publishing
-from filmstrata.plans import star
-from filmstrata.queries.common import build
+from filmstrata.plans import silver, star
+from filmstrata.queries.common import build, tables, view
 from filmstrata.sources.warehouse import Warehouse
 
 
@@ -22,17 +22,18 @@ def dim_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_genres(spark: SparkSession, folder: str) -> DataFrame:
     """One numbered list of the genres of the metadata and of the title feed."""
-    return build(spark, folder, "dim_genres")
+    movies = silver.scored_movies(*tables(spark, folder, "title_basics", "title_ratings"))
+    return _stored("dim_genres", star.dim_genres(view(spark, folder, "silver_movies_metadata"), movies))
 
 
 def dim_actors(spark: SparkSession, folder: str) -> DataFrame:
     """The actor dimension, numbered in name order."""
-    return build(spark, folder, "dim_actors")
+    return _stored("dim_actors", star.dim_actors(_credited_people(spark, folder)))
 
 
 def dim_directors(spark: SparkSession, folder: str) -> DataFrame:
     """The director dimension, numbered in name order."""
-    return build(spark, folder, "dim_directors")
+    return _stored("dim_directors", star.dim_directors(_credited_people(spark, folder)))
 
 
 def dim_countries(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,5 +68,13 @@ def bridge_movie_genre(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_profit_by_genre_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Profit and return by genre and opening quarter, from the stored star schema."""
-    tables = ["fact_movie_financials", "bridge_movie_genre", "dim_movies", "dim_date"]
-    return star.profit_by_genre_and_quarter(*publishing.publish(Warehouse.in_scratch(spark, folder), tables).values())
+    names = ["fact_movie_financials", "bridge_movie_genre", "dim_movies", "dim_date"]
+    return star.profit_by_genre_and_quarter(*publishing.publish(Warehouse.in_scratch(spark, folder), names).values())
+
+
+def _credited_people(spark: SparkSession, folder: str) -> DataFrame:
+    return silver.credited_people(*tables(spark, folder, *silver.CREDIT_TABLES))
+
+
+def _stored(name: str, dimension: DataFrame) -> DataFrame:
+    return Warehouse.in_scratch(dimension.sparkSession).publish("gold", name, dimension)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.plans import silver
-from filmstrata.plans.weighted import per_genre, with_listings
+from filmstrata.plans.weighted import genre_ratings_from_bronze
 from filmstrata.sources.tables import Table
 from filmstrata.sources.warehouse import Warehouse
 from filmstrata.streaming.batches import start_batches
@@ -16,6 +16,10 @@ SUMMARIES = "loaded_at timestamp_ntz, genre string, rating_year bigint, rating_c
 # 2^14 HyperLogLog registers give a standard error of 0.8% in at most 16 KB.
 SKETCH_BITS = 14
 
+# A task that meets more groups than this sorts all its remaining rows. Spark's default of 128 is less than one
+# delivery's genres times years; this many sketches take at most 128 MB.
+SKETCHES_PER_TASK = 8192
+
 
 def stored_summaries(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "audience_summaries", SUMMARIES)
@@ -23,7 +27,7 @@ def stored_summaries(warehouse: Warehouse) -> Table:
 
 def summarise(dated_ratings: DataFrame, ml_movies: DataFrame) -> DataFrame:
     """The number of ratings and a sketch of the users, per delivery, genre and year."""
-    return per_genre(with_listings(dated_ratings, ml_movies)).groupBy("loaded_at", "genre", "rating_year").agg(
+    return genre_ratings_from_bronze(dated_ratings, ml_movies).groupBy("loaded_at", "genre", "rating_year").agg(
         F.sum("copies").alias("rating_count"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users")
     )
 
@@ -32,11 +36,15 @@ def summarise_new_deliveries(warehouse: Warehouse) -> DataFrame:
     """Summarise the ratings not yet consumed, under the genres listed by now, and return all summaries."""
     summaries = stored_summaries(warehouse)
     dated = silver.dated_ratings(warehouse.bronze_changes("ml_ratings"), carry=["loaded_at"])
-    start_batches(
-        dated.where("rating_year IS NOT NULL").select("loaded_at", "rating_year", "movie_id", "user_id"),
-        warehouse.checkpoint("audience_summaries"),
-        lambda ratings, label: summaries.append(summarise(ratings, warehouse.bronze()["ml_movies"]), label),
-    ).awaitTermination()
+    stream = dated.where("rating_year IS NOT NULL").select("loaded_at", "rating_year", "movie_id", "user_id")
+
+    def add_summaries(ratings: DataFrame, label: str) -> None:
+        # A stream runs in its own copy of the session, so the caller's settings stay as they are.
+        ratings.sparkSession.conf.set("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", SKETCHES_PER_TASK)
+        summaries.append(summarise(ratings, warehouse.bronze()["ml_movies"]), label)
+        summaries.compact()
+
+    start_batches(stream, warehouse.checkpoint("audience_summaries"), add_summaries).awaitTermination()
     return summaries.read()
 
 

@@ -13,7 +13,7 @@ from filmstrata.concurrency import side_by_side
 from filmstrata.functions.arithmetic import mean_of_tenths, tenths
 from filmstrata.functions.times import at
 from filmstrata.operators.joins import join_skewed
-from filmstrata.operators.ranking import cumulative_counts
+from filmstrata.operators.ranking import ascending, number_rows
 from filmstrata.sources.scratch import materialize
 
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
@@ -109,28 +109,28 @@ def train(
 
 
 def _biases(pairs: DataFrame, key: str, damping: float, ratings_per_alias: int) -> DataFrame:
-    """Each id's damped mean residual, and the run of alias numbers that it gets."""
+    """Each id's damped mean residual, once for every `alias`. An id's aliases have consecutive numbers as `id`."""
     totals = pairs.groupBy(key).agg(
         F.expr("sum(ratings) AS ratings"),
         F.expr("sum(actual_rating * ratings) / sum(ratings) AS plain_mean"),
         F.expr(f"sum(residual) / (count(*) + {damping}) AS bias"),
         F.expr(f"ceil(count(*) / {ratings_per_alias}) AS aliases"),
     )
-    numbered = cumulative_counts(totals, key, "aliases")
-    return materialize(numbered.selectExpr(*totals.columns, "count_so_far - aliases AS first_alias"))
+    aliases = totals.withColumn("alias", F.expr("explode(sequence(0L, aliases - 1))"))
+    return number_rows(aliases, ascending(key, "alias"), "id", start=0)
 
 
 def _without_bias(residuals: DataFrame, biases: DataFrame, key: str, probe: DataFrame) -> DataFrame:
     """Take one side's bias off each residual, and choose which of that side's aliases the rating goes to."""
-    joined = join_skewed(residuals, biases.select(key, "bias", "first_alias", "aliases"), key, probe=probe)
+    per_id = biases.where("alias = 0").selectExpr(key, "bias", "id AS first_alias", "aliases")
+    joined = join_skewed(residuals, per_id, key, probe=probe)
     # Hashing the partner alone would cut the ratings into unconnected blocks, whose tastes don't compare.
     alias = F.expr(f"first_alias + pmod(xxhash64('{key}', user_id, movie_id), aliases)")
     rest = joined.withColumns({"residual": F.expr("residual - bias"), f"{key}_alias": alias})
     return rest.drop("bias", "first_alias", "aliases")
 
 
-def _with_taste(side: DataFrame, key: str, factors: DataFrame, rank: int) -> DataFrame:
-    aliases = side.withColumn("id", F.expr("explode(sequence(first_alias, first_alias + aliases - 1))"))
+def _with_taste(aliases: DataFrame, key: str, factors: DataFrame, rank: int) -> DataFrame:
     taste = F.expr(f"array({', '.join(f'avg(features[{axis}])' for axis in range(rank))}) AS taste")
     return materialize(aliases.join(factors, "id").groupBy(key, "ratings", "plain_mean", "bias").agg(taste))
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.operators.joins import join_skewed
+from filmstrata.operators.joins import HotKeys, find_hot_keys, join_skewed
 from filmstrata.sources.scratch import LoopState, materialize
 
 STEPS_PER_PASS = 6
@@ -27,19 +27,29 @@ def reachable(edges: DataFrame, roots: DataFrame, max_shortcuts: int = MAX_SHORT
     reached = roots.selectExpr("root", "root AS node", "0 AS depth").distinct()
     state, depth, stride = LoopState(), 0, 1
     while True:
+        hubs = find_hot_keys(paths.select("source"))
         for _ in range(STEPS_PER_PASS):
-            reached, depth = _step(reached, depth, paths), depth + stride
+            reached, depth = _step(reached, depth, paths, hubs), depth + stride
         reached = state.store(reached)
         if reached.where(F.col("depth") == depth).isEmpty():
             return reached
         if depth > STEPS_PER_PASS and _continuations(paths, stride) <= max_shortcuts:
-            doubled = _step(paths.toDF("root", "node", "depth"), stride, paths).toDF(*paths.columns)
+            doubled = _step(paths.toDF("root", "node", "depth"), stride, paths, hubs).toDF(*paths.columns)
             paths, stride = materialize(doubled), 2 * stride
 
 
-def _step(reached: DataFrame, depth: int, paths: DataFrame) -> DataFrame:
-    """Extend a search that is complete up to `depth` along the paths that start at that depth."""
-    extended = reached.join(paths, F.expr(f"(node, depth = {depth}) = (source, true)"), "left")
+def _step(reached: DataFrame, depth: int, paths: DataFrame, hubs: HotKeys | None) -> DataFrame:
+    """Extend a search that is complete up to `depth` along the paths that start at that depth.
+
+    The paths that leave `hubs` are dealt over many tasks.
+    """
+    keys = ["source", "onward"]
+    reached = reached.selectExpr("*", "node AS source", f"depth = {depth} AS onward")
+    # Not a literal, which Catalyst would take out of the join's keys, pairing every visit with its node's paths.
+    paths = paths.selectExpr("*", "length > 0 AS onward")
+    if hubs:
+        reached, paths, keys = hubs.copy(reached), hubs.deal(paths), [*keys, "_salt"]
+    extended = reached.join(paths, keys, "left")
     visits = extended.selectExpr("root", "stack(2, node, depth, target, depth + length) AS (node, depth)")
     return visits.where("node IS NOT NULL").groupBy("root", "node").agg(F.min("depth").alias("depth"))
 

@@ -1,8 +1,9 @@
-"""Joins that a plain `join` would get wrong at scale: hot keys, substring matches and shared items."""
+"""Joins that a plain `join` would get wrong at scale: hot keys and substring matches."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,57 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that one task should not get whole, as `_key`, each with the number of `_salts` to spread it over.
+
+    There are at most two for each shuffle partition, which bounds their broadcast.
+    """
+
+    columns: Sequence[str]
+    salts: DataFrame
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts as `_salt`."""
+        # The salt must come out the same when a lost task is run again, and the partition id parts exact copies.
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_salts"))
+        return self._marked(rows).withColumn("_salt", salt).drop("_salts")
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every `_salt` of its key."""
+        return self._marked(rows).withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))")).drop("_salts")
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with a hot key, and the others."""
+        marked = self._marked(rows)
+        return marked.where("_salts > 1").drop("_salts"), marked.where("_salts = 1").drop("_salts")
+
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        marked = rows.join(F.broadcast(self.salts), F.struct(*self.columns) == F.col("_key"), "left")
+        return marked.drop("_key").fillna({"_salts": 1})
+
+
+def find_hot_keys(keys: DataFrame) -> HotKeys | None:
+    """The keys that hold over half a shuffle partition's share of a table that is too large to broadcast.
+
+    Shares are estimated from a sample, which only steers where rows go; every row is joined. A key gets many
+    small salts and not a few large ones, because salts are hashed to partitions and collide.
+    """
+    if fits_broadcast(keys) or not (total := keys.count()):
+        return None
+    spark = keys.sparkSession
+    partitions = shuffle_partitions(spark)
+    sampled = min(total, partitions * SAMPLED_ROWS_PER_PARTITION)
+    counts = keys.sample(sampled / total, seed=0).groupBy(*keys.columns).agg(F.count("*").alias("_rows"))
+    shares = F.col("_rows") * (partitions / sampled)
+    hot = counts.where((shares > 0.5) & (F.col("_rows") > 1)).select(
+        F.struct(*keys.columns).alias("_key"), F.ceil(shares * SALTS_PER_PARTITION).alias("_salts")
+    )
+    # Fetched once, because both sides of a join must agree on the salts.
+    found = hot.toArrow()
+    return HotKeys(keys.columns, spark.createDataFrame(found, hot.schema)) if len(found) else None
+
+
 def join_skewed(
     facts: DataFrame,
     lookup: DataFrame,
@@ -34,45 +86,34 @@ def join_skewed(
     facts are that small themselves, the hot keys are salted: their facts are dealt over as many tasks as their
     share calls for, and only their lookup rows are copied to those tasks. `probe` is a frame with the same
     spread of keys as `facts` that is cheaper to scan for them. `how` is inner, left, left_semi or left_anti.
+
+    Adaptive execution splits a key that is hot in the lookup of an inner join. Other lookups should hold each
+    key only a few times; see `join_left_to_many`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    probe = (facts if probe is None else probe).select(*keys)
-    if fits_broadcast(probe) or (hot := _hot_keys(probe)) is None:
+    hot = find_hot_keys((facts if probe is None else probe).select(*keys))
+    if hot is None:
         return facts.join(lookup, keys, how)
-
-    def with_salts(rows: DataFrame) -> DataFrame:
-        marked = rows.join(F.broadcast(hot), F.struct(*keys) == F.col("_key"), "left")
-        return marked.drop("_key").fillna({"_salts": 1})
-
-    # The salt must come out the same when a lost task is run again, and the partition id parts exact copies.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.col("_salts"))
-    dealt = with_salts(facts).withColumn("_salt", salt).drop("_salts")
-    copied = with_salts(lookup).withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))")).drop("_salts")
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return hot.deal(facts).join(hot.copy(lookup), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(keys: DataFrame) -> DataFrame | None:
-    """The keys that hold over half a shuffle partition's share, which are at most two for each partition.
+def join_left_to_many(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left `join_skewed` for a lookup in which one key may hold a large share too.
 
-    Shares are estimated from a sample, which only steers where rows go; every row is joined. A key gets many
-    small salts and not a few large ones, because salts are hashed to partitions and collide.
+    Adaptive execution cannot split the right side of a left join. But a key that is hot there is sure to find a
+    match, so those keys take an inner join.
     """
-    partitions = shuffle_partitions(keys.sparkSession)
-    total = keys.count()
-    sampled = min(total, partitions * SAMPLED_ROWS_PER_PARTITION)
-    if not sampled:
-        return None
-    counts = keys.sample(sampled / total, seed=0).groupBy(*keys.columns).agg(F.count("*").alias("_rows"))
-    shares = F.col("_rows") * (partitions / sampled)
-    hot = counts.where((shares > 0.5) & (F.col("_rows") > 1)).select(
-        F.struct(*keys.columns).alias("_key"), F.ceil(shares * SALTS_PER_PARTITION).alias("_salts")
-    )
-    stored = materialize(hot)
-    return None if stored.isEmpty() else stored
+    lookup = lookup.where(F.col(key).isNotNull())
+    if not fits_broadcast(lookup):
+        lookup = materialize(lookup)
+    if (hot := find_hot_keys(lookup.select(key))) is None:
+        return join_skewed(facts, lookup, key, "left")
+    (hot_facts, other_facts), (hot_lookup, other_lookup) = hot.split(facts), hot.split(lookup)
+    return join_skewed(other_facts, other_lookup, key, "left").unionByName(join_skewed(hot_lookup, hot_facts, key))
 
 
 def join_containing(texts: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:

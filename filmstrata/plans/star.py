@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from filmstrata.functions.arithmetic import exact_mean, wide
 from filmstrata.functions.text import json_names, pieces
 from filmstrata.functions.times import date_key
-from filmstrata.operators.joins import join_skewed
+from filmstrata.operators.joins import join_left_to_many, join_skewed
 from filmstrata.operators.ranking import ascending, number_rows
 from filmstrata.plans.marts.finance import with_returns
 
@@ -24,7 +24,7 @@ CALENDAR_DAYS = 29_220
 def dim_movies(metadata: DataFrame, imdb_movies: DataFrame) -> DataFrame:
     """Every metadata row, with the public score of the title that its `imdb_id` names."""
     scores = imdb_movies.selectExpr("tconst AS imdb_id", "tconst", "imdb_rating", "numvotes")
-    movies = join_skewed(metadata, scores, "imdb_id", "left").selectExpr(
+    movies = join_left_to_many(metadata, scores, "imdb_id").selectExpr(
         "movie_id", "title", "original_language", "status", "runtime", "release_date", "release_year", "budget",
         "revenue", "imdb_id", "tconst", "imdb_rating", "numvotes",
         "popularity AS tmdb_popularity",

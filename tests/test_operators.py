@@ -12,7 +12,7 @@ from filmstrata.operators import ranking
 from filmstrata.operators.changes import apply_changes, change_feed
 from filmstrata.operators.distinct import totals_with_distinct
 from filmstrata.operators.graph import connected_components, reachable
-from filmstrata.operators.joins import join_containing, join_skewed
+from filmstrata.operators.joins import join_containing, join_left_to_many, join_skewed
 from filmstrata.operators.mutations import MERGE_COLUMNS, RowCounts, delete_where, merge_counts, update_where, upsert
 from filmstrata.operators.overlap import shared_items
 from filmstrata.operators.rows import COPIES_PER_CHUNK, latest_per_key, repeat_rows
@@ -42,6 +42,14 @@ def test_salted_join_spreads_a_hot_key(spark):
     assert largest_share(join_skewed(facts, lookup, "k")) < 0.3
 
 
+def test_a_left_join_spreads_a_key_that_is_hot_in_its_lookup(spark):
+    facts = rows_of(spark, "k bigint, v int", [(0, 1), (0, 2), (3, 3), (4, 4), (None, 5)])
+    lookup = spark.range(30_000).selectExpr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 0 END AS k", "id AS w")
+    joined, plain = join_left_to_many(facts, lookup, "k"), facts.join(lookup, "k", "left")
+    assert tuples(joined) == tuples(plain)
+    assert largest_share(joined) < 0.3 < 0.99 < largest_share(plain)
+
+
 def test_join_containing(spark):
     rng = random.Random(1)
     texts = [None, "", "Musical|Drama", "😀é%_", *("".join(rng.choices("ab", k=rng.randrange(70))) for _ in range(40))]
@@ -209,6 +217,12 @@ def test_reachable_through_cycles_shortcuts_and_a_long_chain(spark, length, max_
     assert tuples(reached) == in_order((root, *found) for root in roots for found in breadth_first(edges, root).items())
 
 
+def test_reachable_through_a_hub(spark):
+    edges = [(0, 1), (5, 0), (-1, 0), *((1, n) for n in range(2, 600)), *((n, n + 1000) for n in range(2, 600))]
+    reached = reachable(rows_of(spark, "source int, target int", edges), rows_of(spark, "root int", zip([-1, 1, 7])))
+    assert tuples(reached) == in_order((root, *found) for root in (-1, 1, 7) for found in breadth_first(edges, root).items())
+
+
 @pytest.mark.parametrize("edges_per_chunk", [5, 10_000])
 def test_components_of_a_long_chain_a_hub_and_small_groups(spark, edges_per_chunk):
     rng = random.Random(4)

@@ -182,3 +182,15 @@ def test_alerts_on_a_warehouse_record_those_that_fire(warehouse):
     run_quality_suite(warehouse, NOW, checks=[quality.not_empty("ml_movies")])
     assert check_alerts(warehouse, NOW).count() == 6
     assert tuples(fired_alerts(warehouse).read(), "alert") == [("quality_failure",)]
+
+
+def test_credits_add_up_exactly_and_an_absurd_one_stops_nothing(spark):
+    spent = {"pool_main": [0.1] * 20, "absurd": [1e30, 1.0], "overflowing": [9e19] * 2, "unmetered": [None]}
+    runs = frame(spark, "execution_log", (
+        {"warehouse_name": pool, "credits_used": credits, "execution_start": NOW}
+        for pool in spent
+        for credits in spent[pool]
+    ))
+    totals = dict(tuples(monitoring.usage_today(runs, NOW)))
+    assert totals == {"pool_main": 2.0, "absurd": 1e30, "overflowing": 1.8e20, "unmetered": None}
+    assert not monitoring.usage_spike(runs, NOW).first().fired

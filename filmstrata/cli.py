@@ -21,14 +21,14 @@ from filmstrata.jobs.refresh import refresh
 from filmstrata.jobs.runs import Outcome, logged_run
 from filmstrata.jobs.targets import TARGETS
 from filmstrata.models import recommendations, tastes
-from filmstrata.plans import dead_letters, monitoring
+from filmstrata.plans import dead_letters, health, keyed, monitoring
 from filmstrata.plans.column_rules import data_dictionary
 from filmstrata.plans.dashboard import PANELS
 from filmstrata.plans.datasets import DATASETS
 from filmstrata.plans.quality import latest_results, quality_summary, recent_failures
 from filmstrata.session import build_session
 from filmstrata.sources.filesystem import LeaseHeld
-from filmstrata.sources.schemas import STAGED_FILES
+from filmstrata.sources.schemas import CORE_BRONZE, STAGED_FILES
 from filmstrata.sources.scratch import scratch_scope
 from filmstrata.sources.warehouse import Warehouse
 from filmstrata.streaming import audience_summaries
@@ -89,6 +89,18 @@ def safe_merge(warehouse: Warehouse, arguments: Arguments) -> None:
     start_safe_merge(warehouse, arguments.every, arguments.clock).awaitTermination()
 
 
+def pending(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
+    """Tell which bronze feeds have gained rows after a time, without consuming them."""
+    return health.pending_changes(warehouse.bronze(), dict.fromkeys(CORE_BRONZE, arguments.after))
+
+
+@logged
+def changes(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
+    """Publish the net inserts and deletes in the movie list since a time."""
+    feed = keyed.title_changes(warehouse.bronze()["title_basics"], arguments.since)
+    return warehouse.publish("silver", "title_change_feed", feed)
+
+
 def scheduled_refresh(warehouse: Warehouse, arguments: Arguments) -> None:
     """Refresh the keyed silver and gold tables from all of bronze, then check quality."""
     _print_outcomes(refresh(warehouse, arguments.clock(), targets=arguments.only or TARGETS, force=arguments.force))
@@ -136,6 +148,11 @@ def recommend(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     return warehouse.publish("gold", "recommendations", chosen)
 
 
+def backtest(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
+    """Measure how well tastes learned from the deliveries before a time predict the later ratings."""
+    return tastes.prediction_errors(tastes.backtest(warehouse.bronze()["ml_ratings"], arguments.cutoff))
+
+
 @logged
 def check(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """Run the quality suite and store its results."""
@@ -200,9 +217,10 @@ def dictionary(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
 
 
 def superseded(warehouse: Warehouse, arguments: Arguments) -> None:
-    """List the folders of a table that newer versions have replaced, for a retention job to act on."""
-    for folder in warehouse.table(*arguments.table.split("/", 1)).superseded_folders():
-        print(folder)
+    """List the folders that newer versions of their tables have replaced, for a retention job to act on."""
+    for path in arguments.tables or warehouse.table_paths():
+        for folder in warehouse.table(*path.split("/", 1)).superseded_folders():
+            print(folder)
 
 
 def parser() -> argparse.ArgumentParser:
@@ -228,6 +246,8 @@ def parser() -> argparse.ArgumentParser:
     landing.add_argument("--clear", action="store_true", help="remove the landed files once they are loaded")
     add("capture", capture, streams=True).add_argument("tables", nargs="+", choices=CAPTURES)
     add("safe-merge", safe_merge, streams=True)
+    add("pending", pending).add_argument("after", type=_moment, help="time in UTC up to which the feeds are consumed")
+    add("changes", changes).add_argument("since", type=_moment, help="time in UTC")
     refreshing = add("refresh", scheduled_refresh)
     refreshing.add_argument("--only", nargs="+", choices=TARGETS, help="these targets and those they read")
     refreshing.add_argument("--force", action="store_true", help="refresh even if nothing is new")
@@ -240,6 +260,7 @@ def parser() -> argparse.ArgumentParser:
     reporting.add_argument("choices", nargs="*", type=_choice, metavar="name=value", help="such as genre=Comedy k=5")
     add("audience", audience)
     add("recommend", recommend)
+    add("backtest", backtest).add_argument("cutoff", type=_moment, help="time in UTC")
     add("check", check).add_argument("--all", action="store_true", help="also the other bronze tables, and gold")
     add("rules", rules)
     add("sweep", sweep).add_argument("--last-hours", type=float, help="look only at deliveries this recent")
@@ -250,7 +271,7 @@ def parser() -> argparse.ArgumentParser:
     add("lineage", show_lineage).add_argument("--downstream-of", metavar="table")
     add("overview", overview)
     add("dictionary", dictionary)
-    add("superseded", superseded).add_argument("table", help="folder below the root, such as gold/movie_popularity")
+    add("superseded", superseded).add_argument("tables", nargs="*", help="such as gold/dim_movies (default: all)")
     return root
 
 
@@ -269,9 +290,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _fixed_clock(text: str) -> Callable[[], datetime]:
+def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
-    return lambda: moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def _fixed_clock(text: str) -> Callable[[], datetime]:
+    moment = _moment(text)
+    return lambda: moment
 
 
 def _choice(text: str) -> tuple[str, object]:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.operators.ranking import ascending
-from filmstrata.plans import health
+from filmstrata.plans import health, star
 from filmstrata.plans.marts import audience, catalog, finance, genres, movies, people, shortlists, tags
 
 Datasets = Mapping[str, DataFrame]
@@ -19,6 +19,10 @@ def _on(dataset: str, report: Callable[..., DataFrame] = lambda rows: rows, **de
     return lambda datasets, **choices: report(datasets[dataset], **{**defaults, **choices})
 
 
+def _across(names: Sequence[str], report: Callable[..., DataFrame]) -> Panel:
+    return lambda datasets, **choices: report(*(datasets[name] for name in names), **choices)
+
+
 def _on_top_rated(report: Callable[..., DataFrame], **defaults: object) -> Panel:
     def on_rounded(movie_ratings: DataFrame, **choices: object) -> DataFrame:
         return report(shortlists.top_rated(movie_ratings), **choices)
@@ -48,6 +52,9 @@ TABS: dict[str, dict[str, Panel]] = {
         "top_rated_titles": _on("top_movies", _head_of_list, name="by_rating"),
         "top_voted_titles": _on("top_movies", _head_of_list, name="by_votes"),
         "compared_ratings": _on("rating_comparison", _first_rows, k=200),
+        "linked_ratings": _across(
+            ["silver_imdb_movies", "silver_movie_ratings", "ml_links"], movies.rating_comparison_by_links
+        ),
         "year_winners": _on("most_popular_by_year", movies.year_winners),
         "genre_options": _on("genre_by_year", genres.genre_options),
         "popular_in_genre": _on("silver_imdb_movies", movies.popular_in_genre, genre="Drama"),
@@ -67,6 +74,10 @@ TABS: dict[str, dict[str, Panel]] = {
         "top_roi": _on("movie_financials", finance.top_earners, measure="roi", min_budget=finance.SIZEABLE_BUDGET),
         "budget_against_revenue": _on("movie_financials", finance.budget_against_revenue),
         "revenue_trend": _on("movie_financials", finance.revenue_trend),
+        "roi_quartiles": _on("movie_financials", finance.roi_quartiles),
+        "profit_by_genre_and_quarter": _across(
+            ["fact_movie_financials", "bridge_movie_genre", "dim_movies", "dim_date"], star.profit_by_genre_and_quarter
+        ),
     },
     "catalog": {
         "catalog_totals": _on("catalog_summary"),
@@ -98,6 +109,7 @@ TABS: dict[str, dict[str, Panel]] = {
         "top_directors": _on("people_performance", people.top_people, role="director", measure="avg_rating"),
         "popular_directors": _on("people_performance", people.top_people, role="director", measure="total_votes"),
         "top_pairs": _on("actor_director_combos", people.top_pairs),
+        "collaboration_groups": _across(["silver_cast_crew", "name_basics"], people.collaboration_groups),
     },
     "engagement": {
         "most_viewed": _on_top_rated(shortlists.shortlist, name="most_rated"),

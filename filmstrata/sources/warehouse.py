@@ -50,6 +50,13 @@ class Warehouse:
         names = FileSystem(self.spark, self.root).names(f"{self.root}/{layer}")
         return [name for name in names if self.table(layer, name).live_folders()]
 
+    def table_paths(self) -> list[str]:
+        """The folder below the root of every table that has been written to, the streams' state included."""
+        files = FileSystem(self.spark, self.root)
+        layers = [name for name in files.names(self.root) if name not in ("landing", "streams")]
+        streams = [f"streams/{name}" for name in files.names(f"{self.root}/streams")]
+        return [f"{parent}/{name}" for parent in (*layers, *streams) for name in self.table_names(parent)]
+
     def data_tables(self) -> list[tuple[str, str]]:
         """The layer and name of every bronze, silver and gold table that is seeded or has been written to."""
         loaded = self.table_names("bronze")

@@ -1,5 +1,7 @@
 """The published marts and star schema, and the dashboard, lineage and command line on top of them."""
 
+from collections import ChainMap
+
 import pytest
 
 from filmstrata import cli
@@ -7,6 +9,7 @@ from filmstrata.jobs import lineage, publishing
 from filmstrata.plans.dashboard import PANELS
 from filmstrata.plans.datasets import SILVER, STAR
 from filmstrata.queries import audience_sql, catalog_sql, movies_sql, operations_sql, people_sql, silver_sql, star_sql
+from filmstrata.queries.ingestion import load_feed
 from filmstrata.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, data_folder, deliver, run_sql, tuples
 
@@ -77,12 +80,21 @@ PANEL_ROWS = {
     "top_actors": one_list(people_sql.PEOPLE_LEADERS, "actors_by_rating"),
     "top_directors": one_list(people_sql.PEOPLE_LEADERS, "directors_by_rating"),
     "popular_directors": one_list(people_sql.PEOPLE_LEADERS, "directors_by_votes"),
+    "collaboration_groups": people_sql.COLLABORATION_GROUPS,
+    "profit_by_genre_and_quarter": star_sql.STAR_PROFIT_BY_GENRE_QUARTER,
+    "linked_ratings": movies_sql.RATING_COMPARISON_BY_LINKS,
 }
 
 
+@pytest.fixture(scope="module")
+def datasets(spark, built):
+    """What is published, and the id mapping, which an export has only as staged files."""
+    return ChainMap({"ml_links": load_feed(spark, built.seed, "ml_links")}, publishing.published(built))
+
+
 @pytest.mark.parametrize("name", PANELS)
-def test_dashboard_panels(built, name):
-    panel = PANELS[name](publishing.published(built))
+def test_dashboard_panels(built, datasets, name):
+    panel = PANELS[name](datasets)
     if name in PANEL_ROWS:
         assert_matches_sql(panel, built.seed, PANEL_ROWS[name])
     else:
@@ -137,6 +149,11 @@ def test_the_command_line_runs_a_warehouse_from_files_to_reports(spark, tmp_path
         run(command)
     assert "genre_financials" in run("--rows", "100", "check", "--all")
     assert ".full." in run("superseded", "quality/test_results")
+    assert run("superseded", "quality/test_results") in run("superseded")
+    assert "true" in run("pending", "2024-01-25")
+    assert "INSERT" in run("changes", "2024-01-01")
+    assert "model_rmse" in run("backtest", "2024-01-01T01:00+01:00")
+    assert all(f" {task}|" in run("--rows", "500", "status", "sla") for task in ("ingest", "capture", "safe_merge"))
     assert "retried" in run("reprocess", "ml_ratings")
     assert "load_failure" in run("alerts")
     assert "BRONZE" in run("lineage")

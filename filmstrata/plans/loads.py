@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.operators.rows import union_all, with_constants
+from filmstrata.sources.delimited import file_id
 from filmstrata.sources.routing import SKIP_FILE
 
-_ORIGIN = ("_location", "_block", "_place", "_error")
+_FILE = file_id("location")
+_ORIGIN = ("_file", "_block", "_place", "_error")
 
 
 def outcomes(files: DataFrame, records: Iterable[DataFrame]) -> DataFrame:
     """Each file with its counts, its status and its first error. One without records succeeds."""
     # Records that no arrival claims must stop the load, or their file would pass for an empty one.
-    claimed = F.expr("coalesce(location, raise_error('no arrival has the location ' || _location))")
-    counted = files.join(_tally(_origins(records)), F.expr("location = _location"), "full_outer")
+    claimed = F.expr("coalesce(location, raise_error('records were read from a file that is no arrival'))")
+    counted = files.join(_tally(_origins(records)), F.expr(f"{_FILE} = _file"), "full_outer")
     errors, loaded = F.col("error_count"), F.col("rows_loaded")
     rejected_whole = (errors > 0) & (F.col("on_error") == SKIP_FILE)
     return (
@@ -29,7 +31,7 @@ def outcomes(files: DataFrame, records: Iterable[DataFrame]) -> DataFrame:
         .withColumn("rows_loaded", F.when(rejected_whole, 0).otherwise(F.col("rows_parsed") - errors))
         .withColumn("status", F.when(errors == 0, "SUCCESS").when(loaded > 0, "PARTIAL").otherwise("FAILED"))
         .withColumn("location", claimed)
-        .drop("_location")
+        .drop("_file")
     )
 
 
@@ -41,14 +43,14 @@ def unreadable(files: DataFrame) -> DataFrame:
 def accepted_records(records: DataFrame, file_outcomes: DataFrame) -> DataFrame:
     """The good records of the files that load, with their file's path, and its arrival as `loaded_at`."""
     loading = file_outcomes.where("rows_loaded > 0")
-    stamps = loading.selectExpr("location AS _location", "file_path", "arrived_at AS loaded_at")
-    return records.where("_error IS NULL").join(F.broadcast(stamps), "_location").drop(*_ORIGIN)
+    stamps = loading.selectExpr(f"{_FILE} AS _file", "file_path", "arrived_at AS loaded_at")
+    return records.where("_error IS NULL").join(F.broadcast(stamps), "_file").drop(*_ORIGIN)
 
 
 def rejected_records(records: Iterable[DataFrame], files: DataFrame) -> DataFrame:
     """The bad records, each with the leftmost field that did not convert."""
-    names = files.selectExpr("location AS _location", "file_path", "target_table")
-    return _origins(records).where("_error IS NOT NULL").join(F.broadcast(names), "_location").selectExpr(
+    names = files.selectExpr(f"{_FILE} AS _file", "file_path", "target_table")
+    return _origins(records).where("_error IS NOT NULL").join(F.broadcast(names), "_file").selectExpr(
         "file_path",
         "target_table",
         "named_struct('block', _block, 'place', _place) AS file_order",
@@ -70,16 +72,16 @@ def _origins(records: Iterable[DataFrame]) -> DataFrame:
 
 def _tally(origins: DataFrame) -> DataFrame:
     # Good records, having no error, collapse in a plain hash aggregation; only what is left is compared.
-    runs = origins.groupBy("_location", "_block", "_error").agg(F.count("*").alias("n"), F.min("_place").alias("place"))
-    blocks = runs.groupBy("_location", "_block").agg(
+    runs = origins.groupBy("_file", "_block", "_error").agg(F.count("*").alias("n"), F.min("_place").alias("place"))
+    blocks = runs.groupBy("_file", "_block").agg(
         F.expr("sum(n) AS records"),
         F.expr("sum(IF(_error IS NULL, 0, n)) AS errors"),
         F.expr("min(place) AS start"),
         F.expr("min(IF(_error IS NULL, NULL, struct(place, _error))) AS first"),
     )
-    so_far = F.sum("records").over(Window.partitionBy("_location").orderBy("_block"))
+    so_far = F.sum("records").over(Window.partitionBy("_file").orderBy("_block"))
     numbered = blocks.withColumn("number", so_far + F.expr("first.place - start + 1 - records"))
-    return numbered.groupBy("_location").agg(
+    return numbered.groupBy("_file").agg(
         F.expr("sum(records) AS rows_parsed"),
         F.expr("sum(errors) AS error_count"),
         F.expr("min(number) AS error_record_number"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -88,11 +89,11 @@ def files_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     return values_of(TARGETS["movie_popularity"].stored(warehouse).read())
 
 
-def refreshed_twice(spark: SparkSession, folder: str, *targets: str) -> Warehouse:
-    """A warehouse in which `targets` were refreshed at the start of the month, and again now."""
+def refreshed_twice(spark: SparkSession, folder: str, target: str, also_now: Sequence[str] = ()) -> Warehouse:
+    """A warehouse in which `target` was refreshed at the start of the month, and again now with `also_now`."""
     warehouse = Warehouse.in_scratch(spark, folder)
-    for now, bronze in ((MONTH_START, _at_month_start(warehouse)), (AS_OF, warehouse.bronze())):
-        refresh(warehouse, now, bronze, targets, force=True, check_quality=False)
+    refresh(warehouse, MONTH_START, _at_month_start(warehouse), [target], force=True, check_quality=False)
+    refresh(warehouse, AS_OF, targets=[target, *also_now], force=True, check_quality=False)
     return warehouse
 
 

@@ -57,7 +57,8 @@ def quality_latest_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, repeated keys and violations for each registered column rule, on bronze and on refreshed gold."""
-    warehouse = refreshed_twice(spark, folder, "dim_movies", "movie_popularity", "financial_performance")
+    # Of these, only the financial table keeps rows that a later refresh would not write again.
+    warehouse = refreshed_twice(spark, folder, "financial_performance", also_now=["dim_movies", "movie_popularity"])
     return count_rule_violations(warehouse)
 
 

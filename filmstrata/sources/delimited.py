@@ -24,6 +24,8 @@ MANY_FILES = 16
 MIN_TASK_BYTES = 4 * 1024 * 1024
 FILE_OPENING_BYTES = 64 * 1024
 
+_ORIGIN = ("_file", "_block", "_place")
+
 # The spellings of null in a field.
 _NULLS = r"('', 'NULL', r'\N')"
 
@@ -46,14 +48,16 @@ def read_records(
     """Every record of some files, given by URI with their sizes, converted to the columns of `table`.
 
     The header and empty lines are skipped, missing fields are null and extra ones are dropped. Each row also
-    says where it came from: `_location`, the `_block` of the file that one task read, and a `_place` that
-    counts up by one within the block. `_error` is null, or names the first field that did not convert.
+    says where it came from: the `file_id` of its `_file`, the `_block` of that file that one task read, and a
+    `_place` that counts up by one within the block. `_error` is null, or names the first field that did not convert.
 
-    A file that is compressed, or whose records may span lines, has to be cut into records by one task. Plain
-    files above `split_bytes` are therefore checked, in parallel, and those with one record on each line are
-    read in parallel too. The records of the other large files are dealt out before any more is done to them.
+    A file that is compressed, or whose records may span lines, has to be cut into records by one task. So plain
+    files that would hold up the rest, being above `split_bytes` or a core's share of all, are checked in parallel,
+    and those with one record on each line are read in parallel too. The records of the other large files are
+    dealt out before any more is done to them.
     """
-    large = {location for location, size in sizes.items() if size > split_bytes}
+    share = max(sum(sizes.values()) / spark.sparkContext.defaultParallelism, 2 * MIN_TASK_BYTES)
+    large = {location for location, size in sizes.items() if size > min(split_bytes, share)}
     plain = sorted(location for location in large if not location.endswith(".gz"))
     by_line = set(plain) - _with_irregular_lines(spark, plain, quoted=table not in TAB_SEPARATED)
 
@@ -71,6 +75,11 @@ def read_records(
     return _converted(union_all(parts), BRONZE_FIELDS[table])
 
 
+def file_id(location: str) -> str:
+    """SQL for the number that stands for a file's URI within one batch, the URI being longer than most records."""
+    return f"xxhash64({location})"
+
+
 def is_unreadable(location: str, message: str) -> bool:
     """Whether an error message says that this file is broken or gone, so that trying again would not help."""
     path = location.partition(":")[2]
@@ -110,16 +119,17 @@ def _read_texts(spark: SparkSession, table: str, locations: Sequence[str], whole
     dialect = _TABS if table in TAB_SEPARATED else _COMMAS
     raw = _open(spark, reader.options(**dialect, multiLine=whole_files).csv, locations)
 
-    def cleaned(field: str, following: str) -> str:
-        text = f"IF({following} IS NULL AND endswith({field}, char(13)), left({field}, length({field}) - 1), {field})"
-        return f"IF({text} IN {_NULLS}, NULL, {text}) AS {field}"
+    def without_line_end(field: str, following: str) -> str:
+        ends_record = f"{following} IS NULL AND endswith({field}, char(13))"
+        return f"IF({ends_record}, left({field}, length({field}) - 1), {field}) AS {field}"
 
-    return raw.where(f"NOT ({fields[0]} <=> char(13) AND {fields[1]} IS NULL)").selectExpr(
-        "_metadata.file_path AS _location",
+    records = raw.where(f"NOT ({fields[0]} <=> char(13) AND {fields[1]} IS NULL)").selectExpr(
+        f"{file_id('_metadata.file_path')} AS _file",
         "_metadata.file_block_start AS _block",
         "monotonically_increasing_id() AS _place",
-        *map(cleaned, fields, [*fields[1:], "NULL"]),
+        *map(without_line_end, fields, [*fields[1:], "NULL"]),
     )
+    return records.selectExpr(*_ORIGIN, *(f"IF({field} IN {_NULLS}, NULL, {field}) AS {field}" for field in fields))
 
 
 def _converted(texts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -132,9 +142,7 @@ def _converted(texts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
         for name in typed
     )
     return with_values.selectExpr(
-        "_location",
-        "_block",
-        "_place",
+        *_ORIGIN,
         *(f"_{name} AS `{name}`" if name in typed else f"`{name}`" for name in fields),
         f"coalesce({failures}CAST(NULL AS STRUCT<column: STRING, value: STRING, record: STRING>)) AS _error",
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -10,28 +10,33 @@ from pyspark.sql import DataFrame
 SKIP_FILE = "SKIP_FILE"
 CONTINUE = "CONTINUE"
 
+# The ways in which a route's `text` can match a file, as SQL.
 _NAME = "substring_index(file_path, '/', -1)"
-_FOLDER = "split_part(file_path, '/', 2)"
+_MATCHES = {
+    "in_name": f"contains({_NAME}, route.text)",
+    "name": f"{_NAME} = route.text",
+    "folder": "split_part(file_path, '/', 2) = route.text",
+}
 
 
-@dataclass(frozen=True)
-class Route:
+class Route(NamedTuple):
     stage: str
-    condition: str
+    match: str
+    text: str
     table: str
     on_error: str
 
 
 def _name_contains(stage: str, text: str, table: str) -> Route:
-    return Route(stage, f"contains({_NAME}, '{text}')", table, SKIP_FILE)
+    return Route(stage, "in_name", text, table, SKIP_FILE)
 
 
 def _name_is(stage: str, name: str, table: str) -> Route:
-    return Route(stage, f"{_NAME} = '{name}'", table, SKIP_FILE)
+    return Route(stage, "name", name, table, SKIP_FILE)
 
 
 def _upload(stage: str, folder: str, table: str) -> Route:
-    return Route(stage, f"{_FOLDER} = '{folder}'", table, CONTINUE)
+    return Route(stage, "folder", folder, table, CONTINUE)
 
 
 # The file names that each feed uses and the folders that take uploads. The first match wins.
@@ -72,10 +77,9 @@ TAB_SEPARATED = frozenset(route.table for route in ROUTES if route.stage == "tit
 
 def route(files: DataFrame) -> DataFrame:
     """Add `target_table` and `on_error` by `stage` and `file_path`; both are null if no table takes the file."""
-
-    def first_match(attribute: str) -> str:
-        branches = (f"WHEN stage = '{r.stage}' AND {r.condition} THEN '{getattr(r, attribute)}'" for r in ROUTES)
-        return f"CASE {' '.join(branches)} END"
-
-    unrouted = files.drop("target_table", "on_error")
-    return unrouted.selectExpr("*", f"{first_match('table')} AS target_table", f"{first_match('on_error')} AS on_error")
+    rows = ", ".join(f"struct{tuple(route)!r}" for route in ROUTES)
+    routes = f"CAST(array({rows}) AS ARRAY<STRUCT<{', '.join(f'`{field}`: STRING' for field in Route._fields)}>>)"
+    matches = " ".join(f"WHEN '{match}' THEN {condition}" for match, condition in _MATCHES.items())
+    first = f"get(filter({routes}, route -> route.stage = stage AND CASE route.match {matches} END), 0)"
+    routed = files.drop("target_table", "on_error").selectExpr("*", f"{first} AS _route")
+    return routed.selectExpr("* EXCEPT (_route)", "_route.table AS target_table", "_route.on_error AS on_error")

@@ -47,8 +47,8 @@ _ROUTED = f"{ARRIVALS}, target_table string, on_error string"
 class FileLoader:
     """Routes arrivals to their bronze tables and loads them under their error policies.
 
-    Each file is parsed once. The names of a batch's files, about `files_per_batch` at most, are collected to
-    give them to Spark's reader; nothing of their content is.
+    Each file is parsed once, into scratch Parquet that lasts as long as its batch. The names of a batch's files,
+    about `files_per_batch` at most, are collected to give them to Spark's reader; nothing of their content is.
     """
 
     def __init__(
@@ -124,14 +124,12 @@ class FileLoader:
         sizes: dict[str, dict[str, int]] = defaultdict(dict)
         for file in files:
             sizes[file.target_table][file.location] = file.file_size
-        readers = (partial(read_records, self.spark, table, sizes[table], self._split_bytes) for table in sizes)
-        records = dict(zip(sizes, side_by_side(self.spark, readers)))
-        try:
-            cached = side_by_side(self.spark, (rows.persist for rows in records.values()))
-            self._commit(materialize(loads.outcomes(self._frame(files), cached)), records, label)
-        finally:
-            for rows in records.values():
-                rows.unpersist()
+
+        def parse(table: str) -> DataFrame:
+            return materialize(read_records(self.spark, table, sizes[table], self._split_bytes))
+
+        records = dict(zip(sizes, side_by_side(self.spark, (partial(parse, table) for table in sizes))))
+        self._commit(materialize(loads.outcomes(self._frame(files), records.values())), records, label)
 
     def _commit(self, outcomes: DataFrame, records: Mapping[str, DataFrame], label: str) -> None:
         """Write all that follows from the outcomes. The history is last, so a replay finds the same files unloaded."""

@@ -223,6 +223,15 @@ def test_large_files_are_split_only_where_that_is_safe(spark, warehouse):
     assert set(tuples(later_blocks, "file_path")) == {("ml_upload/tags/lines.csv",)}
 
 
+def test_a_file_that_dwarfs_the_rest_of_its_batch_is_read_by_many_tasks(spark, warehouse, loader):
+    records = 10_000
+    text = "header\n" + "".join(f"{n},1,{'x' * 1000},5\n" for n in range(records - 1)) + "bad\n"
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2m"}):
+        loader.load_staged(staged(spark, {"ml_upload/tags/huge.csv": text, "ml_upload/tags/tiny.csv": "header\n1"}))
+    assert tuples(loader.history.read(), "rows_loaded", "error_record_number") == [(1, None), (records - 1, records)]
+    assert loader.rejected_records.read().first().file_order.block > 0
+
+
 def test_each_bronze_table_gains_what_the_history_says(spark, warehouse, loader):
     loader.load_staged(read_table(spark, data_folder("sf0.01"), "staged_files"))
     promised = dict(tuples(loader.history.read().groupBy("target_table").sum("rows_loaded")))

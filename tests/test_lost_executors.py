@@ -20,7 +20,7 @@ def lose_executor_state(spark):
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
-        pytest.param(ingestion.ingest_rating_files, ingestion_sql.INGEST_RATING_FILES, id="cached_records"),
+        pytest.param(ingestion.ingest_rating_files, ingestion_sql.INGEST_RATING_FILES, id="parsed_records"),
         pytest.param(star.dim_movies, star_sql.DIM_MOVIES, id="numbered_ranges"),
         pytest.param(people.collaboration_groups, people_sql.COLLABORATION_GROUPS, id="components"),
         pytest.param(operations.task_dependents, operations_sql.TASK_DEPENDENTS, id="search"),

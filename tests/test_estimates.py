@@ -148,7 +148,8 @@ def test_recommendations_follow_the_users_camp(spark):
 
 def random_side(rng, count, odd_ones):
     """Ids with a bias and a taste. Tastes differ widely in length, and the `odd_ones` follow them."""
-    drawn = [(rng.gauss(0, 0.4), [rng.gauss(0, size) for _ in range(3)]) for size in rng.choices([0.1, 0.5, 2], k=count)]
+    sizes = rng.choices([0.1, 0.5, 2], k=count)
+    drawn = [(rng.gauss(0, 0.4), [rng.gauss(0, size) for _ in range(3)]) for size in sizes]
     return dict(enumerate([*drawn, *odd_ones]))
 
 
@@ -173,8 +174,9 @@ def test_the_best_unrated_movies_are_those_of_a_full_search(spark, as_if_large,
         return [(user, position, film, pytest.approx(scores[film])) for position, film in enumerate(best, 1)]
 
     pairs = rows_of(spark, "user_id bigint, movie_id bigint", ((user, film) for user in rated for film in rated[user]))
+    sides = side("user_id", users), side("movie_id", films)
     with checking_every_write():
-        chosen = recommendations.best_unrated(side("user_id", users), side("movie_id", films), pairs, 5, places_per_block)
+        chosen = recommendations.best_unrated(*sides, pairs, 5, places_per_block)
     expected = [choice for user in users for choice in full_search(user)]
     assert tuples(chosen, "user_id", "position", "movie_id", "score") == expected
 

@@ -219,8 +219,9 @@ def test_reachable_through_cycles_shortcuts_and_a_long_chain(spark, length, max_
 
 def test_reachable_through_a_hub(spark):
     edges = [(0, 1), (5, 0), (-1, 0), *((1, n) for n in range(2, 600)), *((n, n + 1000) for n in range(2, 600))]
-    reached = reachable(rows_of(spark, "source int, target int", edges), rows_of(spark, "root int", zip([-1, 1, 7])))
-    assert tuples(reached) == in_order((root, *found) for root in (-1, 1, 7) for found in breadth_first(edges, root).items())
+    roots = [-1, 1, 7]
+    reached = reachable(rows_of(spark, "source int, target int", edges), rows_of(spark, "root int", zip(roots)))
+    assert tuples(reached) == in_order((root, *found) for root in roots for found in breadth_first(edges, root).items())
 
 
 @pytest.mark.parametrize("edges_per_chunk", [5, 10_000])

@@ -99,31 +99,32 @@ class _Entries(NamedTuple):
         np.minimum.at(first, places, self.doc_ids)
         return _Entries(encoded.dictionary.to_numpy(), first), places, self.doc_ids > first[places]
 
-    def pack(self, shard: int, kind: int) -> dict:
-        # The steps between ids are mostly zero bytes, which compress well when laid out byte by byte.
-        steps = np.diff(self.doc_ids, prepend=0).view(np.uint8).reshape(-1, 8)
-        return {"shard": shard, "kind": kind, "hashes": self.hashes.tobytes(), "doc_ids": steps.T.tobytes()}
 
-    @classmethod
-    def unpack(cls, packet: dict) -> _Entries:
-        steps = np.frombuffer(packet["doc_ids"], np.uint8).reshape(8, -1).T.copy().view(np.int64)
-        if packet["kind"] in (_BLOCKS, _PROBES):
-            return cls(np.frombuffer(packet["hashes"], np.uint32) | np.uint64(packet["shard"] << 32), steps.cumsum())
-        return cls(np.frombuffer(packet["hashes"], np.uint64), steps.cumsum())
-
-
-def _packets(entries: _Entries, shards: np.ndarray, kind: int) -> Iterator[pa.RecordBatch]:
-    """The entries, packed for the shard that each goes to."""
-    if len(shards):
-        order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-        entries, shards = entries.pick(order), shards[order]
-        bounds = [*np.flatnonzero(arrays.run_starts(shards)), len(shards)]
-        yield pa.RecordBatch.from_pylist([entries.pick(slice(a, b)).pack(int(shards[a]), kind) for a, b in pairwise(bounds)])
-
-
-def _settled(entries: _Entries, shards: int) -> Iterator[pa.RecordBatch]:
+def _pack(entries: _Entries, shards: np.ndarray, kind: int) -> pa.RecordBatch:
+    """One row for the entries that go to each shard."""
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    heads = np.flatnonzero(arrays.run_starts(shards[order]))
+    packed = {
+        name: arrays.texts_of(values.view(np.uint8), np.append(heads, len(order)) * values.itemsize)
+        for name, values in entries.pick(order)._asdict().items()
+    }
+    return pa.record_batch({"shard": shards[order[heads]].astype(np.int64), "kind": np.full(len(heads), kind), **packed})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, _Entries]]:
+    """The shard, the kind and the entries of each run of like packets."""
+    for batch in batches:
+        shards, kinds = batch["shard"].to_numpy(), batch["kind"].to_numpy()
+        for begin, end in pairwise([*np.flatnonzero(arrays.run_starts(shards) | arrays.run_starts(kinds)), len(batch)]):
+            hashes, doc_ids = (arrays.bytes_of(batch[name][begin:end])[0] for name in _Entries._fields)
+            halved = kinds[begin] in (_BLOCKS, _PROBES)
+            hashes = hashes.view(np.uint32) | np.uint64(shards[begin] << 32) if halved else hashes.view(np.uint64)
+            yield shards[begin], kinds[begin], _Entries(hashes, doc_ids.view(np.int64))
+
+
+def _settled(entries: _Entries, shards: int) -> pa.RecordBatch:
     """Findings of a task's own. Any shard can pass them on."""
-    return _packets(entries, np.full(len(entries.hashes), entries.hashes.sum() % shards), _SETTLED)
+    return _pack(entries, np.full(len(entries.hashes), entries.hashes.sum() % shards), _SETTLED)
 
 
 def _run_hashes(word_hashes: np.ndarray, block: int, shards: int) -> np.ndarray:
@@ -140,9 +141,9 @@ def _send_blocks_and_probes(batches: Iterator[pa.RecordBatch], block: int, shard
         distinct, places, later = runs.earliest()
         shared, is_block = np.zeros((2, len(distinct.hashes)), bool)
         shared[places[later]] = is_block[places[(starts - words.firsts[owners]) % block == 0]] = True
-        yield from _settled(runs.pick(shared[places]), shards)
+        yield _settled(runs.pick(shared[places]), shards)
         for kind, (hashes, doc_ids) in ((_BLOCKS, distinct.pick(is_block)), (_PROBES, distinct.pick(~is_block))):
-            yield from _packets(_Entries(hashes.astype(np.uint32), doc_ids), hashes >> 32, kind)
+            yield _pack(_Entries(hashes.astype(np.uint32), doc_ids), hashes >> 32, kind)
 
 
 def _probe_index(packets: Iterator[tuple[int, _Entries]]) -> Iterator[_Entries]:
@@ -175,8 +176,8 @@ def _send_extensions(batches: Iterator[pa.RecordBatch], block: int, window: int,
         distinct, places, later = extensions.earliest()
         shard_of = np.empty(len(distinct.hashes), np.uint64)
         shard_of[places] = _run_hashes(~word_hashes, window, shards)[starts] >> 32
-        yield from _settled(extensions.pick(later), shards)
-        yield from _packets(distinct, shard_of, _EXTENSIONS)
+        yield _settled(extensions.pick(later), shards)
+        yield _pack(distinct, shard_of, _EXTENSIONS)
 
 
 def _extend(words: Words, owners: np.ndarray, hits: np.ndarray, block: int, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -213,9 +214,8 @@ def _per_document(sent: DataFrame, search: Callable[[Iterator[tuple[int, _Entrie
     """Deliver the packets, `search` each shard's, and store the `hashes` found for each `doc_id`."""
 
     def found_in(batches: Iterator[pa.RecordBatch]) -> Iterator[_Entries]:
-        packets = (packet.as_py() for batch in batches for packet in batch.to_struct_array())
-        for (_, settled), group in groupby(packets, lambda packet: (packet["shard"], packet["kind"] == _SETTLED)):
-            unpacked = ((packet["kind"], _Entries.unpack(packet)) for packet in group)
+        for (_, settled), group in groupby(_unpack(batches), lambda run: (run[0], run[1] == _SETTLED)):
+            unpacked = ((kind, entries) for _, kind, entries in group)
             yield from map(itemgetter(1), unpacked) if settled else search(unpacked)
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,8 +28,10 @@ from filmstrata.sources.scratch import scratch_scope
 TRAINING_DOCUMENTS = 20_000
 CANDIDATE_STEMS = 2_000
 REJECT_AT = 0.3
-# A learned insult is at least this many times as frequent in toxic documents as in the others.
-MIN_RATE_RATIO = 20
+# A learned insult is this many times as frequent in toxic documents as in the others, with a log-likelihood ratio
+# that chance seldom gives.
+MIN_RATE_RATIO = 8
+MIN_LOG_LIKELIHOOD = 7
 # This many insults account for a toxic label, so that the document's other words are not blamed for it.
 ENOUGH_INSULTS = 2
 STEM_LETTERS = range(4, 11)
@@ -149,11 +151,17 @@ def _candidate_stems(sample: DataFrame) -> list[Row]:
     rated = per_document.groupBy("stem").agg(
         F.collect_list(F.when(F.isnotnull("document"), F.struct("document", "count"))).alias("documents"),
         F.sum(in_toxic).alias("uses"),
-        (F.sum(in_toxic) / (in_others + 1) * (other_words / (all_words - other_words))).alias("ratio"),
+        in_others.alias("other_uses"),
     )
-    telling = (F.col("ratio") >= MIN_RATE_RATIO) & (F.size("documents") > 1)
+    uses, other_uses, others_share = F.col("uses"), F.col("other_uses"), other_words / all_words
+    surprise = sum(
+        F.coalesce(count * F.log(count / (uses + other_uses) / share), F.lit(0.0))
+        for count, share in ((uses, 1 - others_share), (other_uses, others_share))
+    )
+    frequent = uses / (1 - others_share) >= MIN_RATE_RATIO * (other_uses + 1) / others_share
+    telling = frequent & (surprise >= MIN_LOG_LIKELIHOOD) & (F.size("documents") > 1)
     known = F.col("stem").isin([word + _WORD_END for word in WORDS_BY_ROLE[INSULT].split()])
-    best_first = [known.desc(), (F.col("uses") * F.log("ratio")).desc(), F.length("stem").desc(), F.col("stem")]
+    best_first = [known.desc(), surprise.desc(), F.length("stem").desc(), F.col("stem")]
     return rated.where(known | telling).orderBy(*best_first).select("stem", "documents").take(CANDIDATE_STEMS)
 
 

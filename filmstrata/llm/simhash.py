@@ -3,7 +3,7 @@
 The comparison is exact. Distinct fingerprints are packed into tiles of one population count. Two tiles meet only if
 their counts differ by no more than the radius, and are then compared in full by exclusive-or and bit count.
 
-So that this doesn't grow with the square of the corpus, a large one is first dealt into pools of a fixed size, once
+So that this doesn't grow with the square of the corpus, they are first dealt into pools of a fixed size, once
 for each of a few bit masks. The masks are such that fingerprints within the radius agree under at least one, and so
 share a pool. A pool that a crowd of near copies swells just has more tiles, whose pairs go to different tasks.
 """
@@ -116,7 +116,7 @@ def _leaders(rows: DataFrame, radius: int) -> DataFrame:
 
 
 def _pools(count: int, radius: int, pool_size: int) -> Column:
-    """The pools of a fingerprint: one for each mask, or a single one for all where that is less work.
+    """The pools of a fingerprint: one for each mask, or a single one for a radius so wide that masks don't pay.
 
     Of `radius + agreeing` blocks of bits, two close fingerprints have at least `agreeing` in common. More blocks
     mean more masks, but wider ones, which a larger corpus needs to fill its pools evenly.
@@ -124,7 +124,7 @@ def _pools(count: int, radius: int, pool_size: int) -> Column:
     pools = math.ceil(count / pool_size)
     agreeing = next((n for n in range(1, 65 - radius) if 2 ** (64 * n // (radius + n)) >= pools), 64 - radius)
     blocks = radius + agreeing
-    if pools <= math.comb(blocks, agreeing):
+    if math.comb(blocks, agreeing) > max(pools, 64):
         return F.array(F.lit(0).cast("bigint"))
     masks = [
         sum(1 << bit for bit in range(64) if bit % blocks in chosen) for chosen in combinations(range(blocks), agreeing)

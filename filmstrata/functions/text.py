@@ -16,9 +16,13 @@ def pieces(text: Column | str, separator: str) -> Column:
 
 def json_names(column: str) -> Column:
     """The non-null names in a list like `[{'id': 1, 'name': 'Drama'}]`; null if the text is no such list."""
-    # Without the outer brackets the parser would also take a lone object, and ignore text after the list.
-    parsed = f"from_json('[' || `{column}` || ']', 'array<array<struct<name:string>>>')"
-    return F.expr(f"array_compact(get({parsed}, 0).name)")
+    # The parser would take a lone object too, and ignore what follows the list. So the text must lie inside brackets
+    # of our own, with nothing between it and an end mark that it cannot hold itself.
+    mark = f"md5(`{column}`)"
+    wrapped = f"""'[' || `{column}` || ', [{{"name": "' || {mark} || '"}}]]'"""
+    parsed = f"from_json({wrapped}, 'array<array<struct<name:string>>>')"
+    names = f"IF(size(lists) = 2 AND lists[1].name = array({mark}), array_compact(lists[0].name), NULL)"
+    return F.expr(f"transform(array({parsed}), lists -> {names})[0]")
 
 
 def stripped_names(column: str) -> Column:

@@ -117,6 +117,10 @@ def test_json_names(spark):
         "[{'name': 'Drama'}, {'name': 'Co": None,
         "{'name': 'Drama'}": None,
         "[{'name': 'Drama'}] and more": None,
+        "[{'name': 'Drama'}]] and more": None,
+        "[{'name': 'Drama'}], [{'name': 'War'}]": None,
+        "[{'name': 'Drama'}], [{'name': 'War'}]]": None,
+        "": None,
     }
     assert_maps(spark, text.json_names("x"), cases)
 

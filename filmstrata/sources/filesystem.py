@@ -6,7 +6,7 @@ import random
 import threading
 import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JError
@@ -20,6 +20,7 @@ class FileSystem:
     """The file system that holds `path`."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -32,7 +33,12 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, or none if it is missing."""
-        return sorted(entry.getPath().getName() for entry in self._entries(folder))
+        if not (entries := self._entries(folder)):
+            return []
+        # Joined in the JVM, because each call through the gateway is a round trip.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{joined[1:-1]}".split(f",{paths[0].toString().rpartition('/')[0]}/")[1:])
 
     def entry_count(self, folder: str) -> int:
         return len(self._entries(folder))
@@ -78,25 +84,36 @@ class LeaseHeld(RuntimeError):
     """Another job holds the lease."""
 
 
+class LeaseLost(RuntimeError):
+    """The holder showed no sign of life for so long that another job may have taken over."""
+
+
 @contextmanager
-def lease(spark: SparkSession, folder: str, wait_seconds: float = 0) -> Iterator[None]:
+def lease(spark: SparkSession, folder: str, wait_seconds: float = 0) -> Iterator[Callable[[], None]]:
     """Keep other threads and applications out of a block of work.
 
     The holder keeps a marker in `folder` fresh, so that of a crashed job stops counting after `LEASE_SECONDS`.
-    Such a holder is always waited out; one that shows signs of life only for `wait_seconds`.
+    Such a holder is always waited out; one that shows signs of life only for `wait_seconds`. The block gets a
+    function to call before it commits, which raises `LeaseLost` if the marker has ever gone stale.
     """
     marker = OwnFolder(spark, folder, "holder")
     released = threading.Event()
 
+    def renew() -> None:
+        if not marker.exists(marker.path) or marker.changed_at(marker.path) < time.time() - LEASE_SECONDS:
+            raise LeaseLost(f"the lease on {folder} has run out")
+        marker.touch(marker.path)
+
     def keep_fresh() -> None:
+        # A missed beat is made up for by the next. If none succeeds in time, the holder's own call fails.
         while not released.wait(HEARTBEAT_SECONDS):
-            with suppress(Py4JError):
-                marker.touch(marker.path)
+            with suppress(Py4JError, LeaseLost):
+                renew()
 
     try:
         _acquire(marker, folder, deadline=time.monotonic() + wait_seconds)
         threading.Thread(target=keep_fresh, daemon=True).start()
-        yield
+        yield renew
     finally:
         released.set()
         marker.remove()

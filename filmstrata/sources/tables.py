@@ -5,16 +5,23 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from filmstrata.operators.rows import latest_per_key
 from filmstrata.session import small_frame
-from filmstrata.sources.filesystem import FileSystem, OwnFolder, lease
+from filmstrata.sources.filesystem import FileSystem, LeaseLost, OwnFolder, lease
 
 WRITE_WAIT_SECONDS = 3600
 MAX_LIVE_BATCHES = 24
+_RUN_TIME = "%Y%m%dT%H%M%S"
+
+
+def run_label(now: datetime, run: str) -> str:
+    """A label that also tells `Table.written_at` the time of the run."""
+    return f"{now:{_RUN_TIME}}-{run}"
 
 
 class Table:
@@ -45,17 +52,34 @@ class Table:
         self._files = FileSystem(spark, path)
         self._writer = threading.local()
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table's rows, or those it had until the batch labelled `before` was written."""
+    def read(self, before: str | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table's rows, or those it had until the batch labelled `before` was written.
+
+        `only` picks the rows of some keys. It is applied to the batches as they are scanned.
+        """
         batches = self._live_batches(before)
         if self._keys and len(batches) > 1:
-            first, later = self._read(batches[:1]), self._read(batches[1:])
-            newest = latest_per_key(later.selectExpr("*", "_metadata.file_path AS _batch"), self._keys, "_batch")
-            untouched = first.join(later, self._keys, "left_anti")
-            return untouched.unionByName(newest.drop("_batch")).select(*first.columns)
+            first = self._read(batches[:1])
+            later = only(self._read(batches[1:]).selectExpr("*", "_metadata.file_path AS _batch"))
+            untouched = only(first).join(later, self._keys, "left_anti")
+            newest = latest_per_key(later, self._keys, "_batch").drop("_batch")
+            return untouched.unionByName(newest).select(*first.columns)
         if self._initial is None or (batches and _is_full(batches[0])):
-            return self._read(batches)
-        return self._initial.unionByName(self._read(batches)) if batches else self._initial
+            return only(self._read(batches))
+        return only(self._initial.unionByName(self._read(batches)) if batches else self._initial)
+
+    def version(self, before: str | None = None) -> int:
+        """The number of the last batch, or of the one `before` a label. It is 0 until there is one."""
+        return max(map(_number, self._live_batches(before)), default=0)
+
+    def written_at(self) -> datetime | None:
+        """The time of the run that wrote last, if it used a `run_label`, and otherwise that of the write itself."""
+        if not (batches := self._batches()):
+            return None
+        try:
+            return datetime.strptime(_label(batches[-1]).partition("-")[0], _RUN_TIME)
+        except ValueError:
+            return datetime.fromtimestamp(self._files.changed_at(self.live_folders()[-1]), UTC).replace(tzinfo=None)
 
     def stream(self, **options: object) -> DataFrame:
         """The appended rows as a stream, beginning with those appended so far."""
@@ -94,16 +118,16 @@ class Table:
 
     @contextmanager
     def exclusive(self) -> Iterator[None]:
-        """Make other writers wait. Readers are never held up."""
-        if getattr(self._writer, "active", False):
+        """Make other writers wait. Readers are never held up. A write after the lease has run out fails."""
+        if getattr(self._writer, "renew_lease", None):
             yield
             return
-        with lease(self.spark, f"{self.path}/_writers", WRITE_WAIT_SECONDS):
-            self._writer.active = True
+        with lease(self.spark, f"{self.path}/_writers", WRITE_WAIT_SECONDS) as renew:
+            self._writer.renew_lease = renew
             try:
                 yield
             finally:
-                self._writer.active = False
+                self._writer.renew_lease = None
 
     def _write(self, writer: DataFrameWriter, kind: str, label: str | None) -> str:
         with self.exclusive():
@@ -111,11 +135,14 @@ class Table:
             for batch in batches:
                 if _label(batch) == label:
                     return f"{self.path}/{batch}"
-            number = int(batches[-1].split(".")[0]) + 1 if batches else 1
+            number = max(map(_number, batches), default=0) + 1
             folder = f"{self.path}/{number:08d}.{kind}.{label or 'unlabelled'}"
             draft = OwnFolder(self.spark, self.path, "_draft")
             try:
                 writer.parquet(draft.path)
+                self._writer.renew_lease()
+                if self.version() >= number:
+                    raise LeaseLost(f"another job has written to {self.path} meanwhile")
                 self._files.rename(draft.path, folder)
             except Exception:
                 draft.remove()
@@ -138,6 +165,10 @@ class Table:
         return batches[_last_full(batches) :]
 
 
+def _number(batch: str) -> int:
+    return int(batch.split(".")[0])
+
+
 def _is_full(batch: str) -> bool:
     return batch.split(".")[1] == "full"
 

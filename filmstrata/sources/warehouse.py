@@ -85,9 +85,11 @@ class Warehouse:
         loaded = self.loaded(name).stream().drop("file_path")
         return stream_table(self.spark, self.seed, name).unionByName(loaded) if self.seed_path(name) else loaded
 
-    def publish(self, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def publish(
+        self, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = (), label: str | None = None
+    ) -> DataFrame:
         """Create or replace a dataset, name it for SQL in this session and return it as stored."""
-        stored = self.table(layer, name).replace(rows, partition_by=partition_by)
+        stored = self.table(layer, name).replace(rows, label, partition_by)
         stored.createOrReplaceTempView(name)
         return stored
 

@@ -3,13 +3,14 @@
 import os
 import time
 from functools import partial
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
 from filmstrata.concurrency import side_by_side
-from filmstrata.sources.filesystem import LEASE_SECONDS, LeaseHeld, lease
+from filmstrata.sources.filesystem import LEASE_SECONDS, LeaseHeld, LeaseLost, lease
 from filmstrata.sources.scratch import materialize, scratch_scope
 from filmstrata.sources.tables import MAX_LIVE_BATCHES
 from filmstrata.sources.warehouse import Warehouse
@@ -112,3 +113,14 @@ def test_a_scope_frees_its_own_scratch_folders_and_no_others(spark):
         (inside,) = side_by_side(spark, [lambda: materialize(spark.range(3))])
     assert not any(os.path.exists(urlparse(file).path) for file in inside.inputFiles())
     assert outside.count() == 3
+
+
+def test_a_writer_that_stalled_beyond_its_lease_cannot_overwrite_its_successor(spark, warehouse):
+    stalled, successor = (warehouse.table("ops", "counter", "n int") for _ in range(2))
+    with stalled.exclusive():
+        (marker,) = Path(stalled.path, "_writers").iterdir()
+        os.utime(marker, (time.time() - LEASE_SECONDS - 5,) * 2)
+        successor.replace(rows_of(spark, "n int", [(2,)]))
+        with pytest.raises(LeaseLost):
+            stalled.replace(rows_of(spark, "n int", [(1,)]))
+    assert tuples(stalled.read()) == [(2,)]

@@ -1,14 +1,14 @@
 """What becomes of a file, given its records and its error policy.
 
 `files` are the routed arrivals of one batch, whose bounded number makes them safe to broadcast, so that a huge
-file's records never meet in one task. `records` come from `read_records`, one frame for each bronze table.
+file's records never meet in one task. `records` come from `records_of`, one frame for each bronze table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.operators.rows import union_all, with_constants
@@ -19,11 +19,16 @@ _FILE = file_id("location")
 _ORIGIN = ("_file", "_block", "_place", "_error")
 
 
-def outcomes(files: DataFrame, records: Iterable[DataFrame]) -> DataFrame:
+def bad_records(records: Iterable[DataFrame]) -> DataFrame:
+    """Where each bad record of any table is, and its error."""
+    return union_all(rows.where("_bad").select(*_ORIGIN) for rows in records)
+
+
+def outcomes(files: DataFrame, records: Iterable[DataFrame], bad: DataFrame) -> DataFrame:
     """Each file with its counts, its status and its first error. One without records succeeds."""
     # Records that no arrival claims must stop the load, or their file would pass for an empty one.
     claimed = F.expr("coalesce(location, raise_error('records were read from a file that is no arrival'))")
-    counted = files.join(_tally(_origins(records)), F.expr(f"{_FILE} = _file"), "full_outer")
+    counted = files.join(_tally(records, bad), F.expr(f"{_FILE} = _file"), "full_outer")
     errors, loaded = F.col("error_count"), F.col("rows_loaded")
     rejected_whole = (errors > 0) & (F.col("on_error") == SKIP_FILE)
     return (
@@ -44,13 +49,13 @@ def accepted_records(records: DataFrame, file_outcomes: DataFrame) -> DataFrame:
     """The good records of the files that load, with their file's path, and its arrival as `loaded_at`."""
     loading = file_outcomes.where("rows_loaded > 0")
     stamps = loading.selectExpr(f"{_FILE} AS _file", "file_path", "arrived_at AS loaded_at")
-    return records.where("_error IS NULL").join(F.broadcast(stamps), "_file").drop(*_ORIGIN)
+    return records.where("NOT _bad").join(F.broadcast(stamps), "_file").drop(*_ORIGIN, "_bad")
 
 
-def rejected_records(records: Iterable[DataFrame], files: DataFrame) -> DataFrame:
+def rejected_records(bad: DataFrame, files: DataFrame) -> DataFrame:
     """The bad records, each with the leftmost field that did not convert."""
     names = files.selectExpr(f"{_FILE} AS _file", "file_path", "target_table")
-    return _origins(records).where("_error IS NOT NULL").join(F.broadcast(names), "_file").selectExpr(
+    return bad.join(F.broadcast(names), "_file").selectExpr(
         "file_path",
         "target_table",
         "named_struct('block', _block, 'place', _place) AS file_order",
@@ -66,27 +71,15 @@ def totals_per_table(history: DataFrame) -> DataFrame:
     )
 
 
-def _origins(records: Iterable[DataFrame]) -> DataFrame:
-    return union_all(rows.select(*_ORIGIN) for rows in records)
-
-
-def _tally(origins: DataFrame) -> DataFrame:
-    # Good records, having no error, collapse in a plain hash aggregation; only what is left is compared.
-    runs = origins.groupBy("_file", "_block", "_error").agg(F.count("*").alias("n"), F.min("_place").alias("place"))
-    blocks = runs.groupBy("_file", "_block").agg(
-        F.expr("sum(n) AS records"),
-        F.expr("sum(IF(_error IS NULL, 0, n)) AS errors"),
-        F.expr("min(place) AS start"),
-        F.expr("min(IF(_error IS NULL, NULL, struct(place, _error))) AS first"),
-    )
-    so_far = F.sum("records").over(Window.partitionBy("_file").orderBy("_block"))
-    numbered = blocks.withColumn("number", so_far + F.expr("first.place - start + 1 - records"))
-    return numbered.groupBy("_file").agg(
-        F.expr("sum(records) AS rows_parsed"),
-        F.expr("sum(errors) AS error_count"),
-        F.expr("min(number) AS error_record_number"),
-        *map(F.expr, _error_columns("min_by(first._error, number)")),
+def _tally(records: Iterable[DataFrame], bad: DataFrame) -> DataFrame:
+    """Counting needs only the records' places, so their fields are not parsed for it."""
+    errors = bad.groupBy("_file").agg(F.expr("count(*) AS error_count"), F.expr("min(struct(_place, _error)) AS first"))
+    places = union_all(rows.select("_file", "_place") for rows in records)
+    compared = places.join(F.broadcast(errors.selectExpr("_file", "first._place AS until")), "_file", "left")
+    counts = compared.groupBy("_file").agg(
+        F.expr("count(*) AS rows_parsed"), F.expr("sum(INT(_place <= until)) AS error_record_number")
     )
+    return counts.join(errors.selectExpr("_file", "error_count", *_error_columns("first._error")), "_file", "left")
 
 
 def _error_columns(error: str) -> list[str]:

@@ -7,40 +7,124 @@ it is routed and remembered by, which begins with its stage.
 from __future__ import annotations
 
 import gzip
+import hashlib
+import re
+import shutil
+import sys
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import suppress
+from datetime import UTC
+from fnmatch import fnmatchcase
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from filmstrata.sources.exports import literal_path
+from filmstrata.session import small_frame
 from filmstrata.sources.filesystem import FileSystem, OwnFolder
 
 ARRIVALS = "location string, file_path string, stage string, arrived_at timestamp_ntz, file_size bigint"
 
+# Names of files and folders that are still being written, and of the markers that Hadoop's writers leave.
+UNFINISHED = ("*.tmp", "*.part", "*._COPYING_", "*.crc", "_temporary", "_SUCCESS")
 
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of the files that appear below `folder`, whose subfolders are the stages. It opens none of them.
+# Tasks get this module's code with their closures, so the executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-    As everywhere in Spark, files of no bytes and names that start with `_` or `.` are not seen, so a sender
-    can write under such a name and then rename.
+
+def watch_folder(spark: SparkSession, folder: str, unfinished: Sequence[str] = UNFINISHED) -> DataFrame:
+    """A stream that lists the files below `folder` whenever they change. Its subfolders are the stages.
+
+    Only paths with a part that matches a pattern in `unfinished` are left out, so a sender can write under such a
+    name and then rename. Spark's own file stream would also overlook empty files and names that start with `_` or `.`.
     """
-    listing = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        .load(literal_path(folder))
-    )
-    prefix = FileSystem(spark, folder).uri(folder).rstrip("/")
-    file_path = f"url_decode(replace(substring(_metadata.file_path, {len(prefix) + 2}), '+', '%2B'))"
-    return listing.selectExpr(
-        "_metadata.file_path AS location",
-        f"{file_path} AS file_path",
-        f"split_part({file_path}, '/', 1) AS stage",
-        "TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL '0.000001' SECOND AS arrived_at",
-        "length AS file_size",
-    )
+    files = FileSystem(spark, folder)
+    if not files.exists(folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
+    spark.dataSource.register(FolderListing)
+    options = {"root": files.uri(folder).rstrip("/"), "unfinished": "/".join(unfinished)}
+    return spark.readStream.format(FolderListing.name()).options(**options).load()
+
+
+class FolderListing(DataSource):
+    """The source behind `watch_folder`."""
+
+    def schema(self) -> str:
+        return ARRIVALS
+
+    def streamReader(self, schema: object) -> DataSourceStreamReader:
+        return _ListingReader(self.options["root"], self.options["unfinished"].split("/"))
+
+
+class _ListingReader(DataSourceStreamReader):
+    """Its offset is a digest of the paths, so a batch runs only when they have changed. A task lists one stage."""
+
+    def __init__(self, root: str, unfinished: Sequence[str]):
+        self.root, self.unfinished = root, unfinished
+
+    def initialOffset(self) -> dict:
+        return {"stages": "", "paths": ""}
+
+    def latestOffset(self) -> dict:
+        paths = sorted(path for path, _ in self._files(self.root) if "/" in path)
+        stages = dict.fromkeys(path.partition("/")[0] for path in paths)
+        return {"stages": "/".join(stages), "paths": hashlib.sha256(repr(paths).encode()).hexdigest()}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(stage) for stage in end["stages"].split("/") if stage]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        stage, folder = partition.value, f"{self.root}/{_escaped(partition.value)}"
+        for path, file in self._files(folder):
+            arrived_at = file.mtime.astimezone(UTC).replace(tzinfo=None)
+            yield f"{folder}/{_escaped(path)}", f"{stage}/{path}", stage, arrived_at, file.size
+
+    def _files(self, folder: str) -> Iterator[tuple[str, fs.FileInfo]]:
+        store, base = _locate(folder)
+        for entry in store.get_file_info(fs.FileSelector(base, allow_not_found=True, recursive=True)):
+            path = entry.path[len(base) + 1 :]
+            if entry.is_file and not any(fnmatchcase(part, name) for part in path.split("/") for name in self.unfinished):
+                yield path, entry
+
+
+def is_hidden(location: str) -> bool:
+    """Whether Spark's readers skip a file for its name, even when asked for it."""
+    return location.rpartition("/")[2].startswith(("_", "."))
+
+
+def copy_into_view(spark: SparkSession, locations: Collection[str], folder: OwnFolder) -> dict[str, str]:
+    """Copy hidden files to plain names in `folder`, and return where each now is, or would be if it were not gone."""
+    root = folder.uri(folder.path)
+    folder.make_folder(folder.path)
+
+    def copy(location: str) -> str:
+        target = f"{root}/{uuid.uuid4().hex}{'.gz' if location.endswith('.gz') else '.txt'}"
+        store, path = _locate(target)
+        with suppress(FileNotFoundError), _open(location) as source, store.open_output_stream(path, None) as written:
+            shutil.copyfileobj(source, written)
+        return target
+
+    return _for_each_file(spark, locations, copy)
+
+
+def find_unreadable(spark: SparkSession, locations: Collection[str]) -> set[str]:
+    """The files that are gone and the archives that are damaged, all found in one pass."""
+
+    def fault(location: str) -> str | None:
+        try:
+            with _open(location) as file, gzip.open(file) as unpacked:
+                while location.endswith(".gz") and unpacked.read(1 << 20):
+                    pass
+        except (FileNotFoundError, gzip.BadGzipFile, EOFError, zlib.error) as error:
+            return repr(error)
+        return None
+
+    return {location for location, error in _for_each_file(spark, locations, fault).items() if error}
 
 
 def land(staged: DataFrame, folder: OwnFolder) -> DataFrame:
@@ -54,7 +138,7 @@ def land(staged: DataFrame, folder: OwnFolder) -> DataFrame:
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         attempt = f"{root}/{uuid.uuid4().hex}"
-        store, base = fs.FileSystem.from_uri(attempt.replace("s3a://", "s3://", 1))
+        store, base = _locate(attempt)
         for batch in batches:
             names = batch["location"].to_pylist()
             for table in {name.partition("/")[0] for name in names}:
@@ -73,3 +157,31 @@ def land(staged: DataFrame, folder: OwnFolder) -> DataFrame:
         "BIGINT(octet_length(file_text)) AS file_size",
         "file_text",
     ).mapInArrow(write_files, ARRIVALS)
+
+
+def _for_each_file(
+    spark: SparkSession, locations: Collection[str], work: Callable[[str], str | None]
+) -> dict[str, str | None]:
+    """Have the executors do `work` on each file of a batch, and collect its short answers."""
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("answer", pa.array(map(work, batch["location"].to_pylist()), pa.string()))
+
+    files = small_frame(spark, ({"location": location} for location in locations), "location string")
+    spread = files.repartition(min(len(locations), spark.sparkContext.defaultParallelism))
+    return dict(spread.mapInArrow(answer, "location string, answer string").collect())
+
+
+def _escaped(path: str) -> str:
+    """A path as Hadoop writes it in a URI, which leaves most characters outside ASCII as they are."""
+    return re.sub(r'[\s\x00-\x1f\x7f-\x9f"#%<>?\[\\\]^`{|}]', lambda match: quote(match[0]), path)
+
+
+def _locate(location: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(unquote(location), safe="/:@").replace("s3a://", "s3://", 1))
+
+
+def _open(location: str) -> pa.NativeFile:
+    store, path = _locate(location)
+    return store.open_input_stream(path, compression=None)

@@ -1,78 +1,86 @@
-"""Reading comma- and tab-separated files, plain or gzipped, by position into a bronze table's columns."""
+"""Reading comma- and tab-separated files, plain or gzipped, by position into a bronze table's columns.
+
+Every file goes the same way, whatever its size: it is read as lines, lines that a quoted line break parts are joined
+again, and each record is split into fields. Spark's CSV reader is not used, because it caps the number of fields, and
+keeps quoted line breaks only by giving each file to a single task.
+"""
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from filmstrata.functions.parsing import try_number_sql
 from filmstrata.operators.rows import union_all
-from filmstrata.session import shuffle_partitions
+from filmstrata.session import small_frame
 from filmstrata.sources.exports import literal_path
 from filmstrata.sources.filesystem import FileSystem
 from filmstrata.sources.routing import TAB_SEPARATED
 from filmstrata.sources.schemas import BRONZE_FIELDS
+from filmstrata.sources.scratch import materialize
 
-SPLIT_BYTES = 128 * 1024 * 1024
 MANY_FILES = 16
 
-# Tiny files share a task, so that they don't become as many tiny Parquet files.
+# Tiny files share a task, so that they don't become as many tiny Parquet files. An archive can be unpacked by one
+# task only, so its lines are stored in parts that many can parse.
 MIN_TASK_BYTES = 4 * 1024 * 1024
 FILE_OPENING_BYTES = 64 * 1024
+LINES_PER_PART = 250_000
 
 _ORIGIN = ("_file", "_block", "_place")
+_LAYOUT = "_file bigint, _block bigint, _shift bigint, _header bigint, _spanning boolean"
 
 # The spellings of null in a field.
 _NULLS = r"('', 'NULL', r'\N')"
 
-# Fixing the line end keeps a quoted CRLF as it is and allows a file to mix both kinds. Spark cannot switch
-# quoting off, so tab-separated files get a quote that Unicode promises is no character.
-_COMMON = {"header": "true", "lineSep": "\n", "mode": "PERMISSIVE", "inputBufferSize": "65536"}
-_COMMAS = {**_COMMON, "sep": ",", "quote": '"', "escape": '"'}
-_TABS = {**_COMMON, "sep": "\t", "quote": chr(0xFFFF), "escape": chr(0xFFFF)}
+# A quote opens only at the start of a field. Anywhere else it is text, and so is what follows the closing one.
+_OPENED = '"(?:[^"]++|"")*+'
+_FIELD_AFTER_COMMA = f",((?:{_OPENED})?+[^,]*+)"
+_LEFT_OPEN = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
 
-# What Spark and Hadoop say of a missing file, a damaged archive, and a record with too many fields to parse.
+# What Spark and Hadoop say of a missing file and of a damaged archive.
 _BROKEN = (
     "PATH_NOT_FOUND", "FILE_NOT_EXIST", "not a gzip file", "incorrect header check", "gzip stream CRC failure",
-    "Unexpected end of input stream", "MALFORMED_CSV_RECORD", "TextParsingException",
+    "Unexpected end of input stream",
 )
 
 
-def read_records(
-    spark: SparkSession, table: str, sizes: Mapping[str, int], split_bytes: int = SPLIT_BYTES
-) -> DataFrame:
-    """Every record of some files, given by URI with their sizes, converted to the columns of `table`.
-
-    The header and empty lines are skipped, missing fields are null and extra ones are dropped. Each row also
-    says where it came from: the `file_id` of its `_file`, the `_block` of that file that one task read, and a
-    `_place` that counts up by one within the block. `_error` is null, or names the first field that did not convert.
+def store_lines(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    """Read some files, given by URI with their sizes, into scratch Parquet for `records_of`."""
+    tasks = math.ceil(sum(size + FILE_OPENING_BYTES for size in sizes.values()) / MIN_TASK_BYTES)
+    lines = _open(spark, sorted(sizes)).selectExpr(
+        f"{file_id('_metadata.file_path')} AS _file",
+        "_metadata.file_block_start AS _block",
+        "monotonically_increasing_id() AS _place",
+        "value AS _text",
+    )
+    return materialize(lines.coalesce(tasks), maxRecordsPerFile=LINES_PER_PART)
 
-    A file that is compressed, or whose records may span lines, has to be cut into records by one task. So plain
-    files that would hold up the rest, being above `split_bytes` or a core's share of all, are checked in parallel,
-    and those with one record on each line are read in parallel too. The records of the other large files are
-    dealt out before any more is done to them.
-    """
-    share = max(sum(sizes.values()) / spark.sparkContext.defaultParallelism, 2 * MIN_TASK_BYTES)
-    large = {location for location, size in sizes.items() if size > min(split_bytes, share)}
-    plain = sorted(location for location in large if not location.endswith(".gz"))
-    by_line = set(plain) - _with_irregular_lines(spark, plain, quoted=table not in TAB_SEPARATED)
 
-    def tasks(locations: set[str]) -> int:
-        return math.ceil(sum(sizes[location] + FILE_OPENING_BYTES for location in locations) / MIN_TASK_BYTES)
+def records_of(lines: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The records in each bronze table's stored lines, converted to its columns.
 
-    parts = []
-    if small := sizes.keys() - large:
-        parts.append(_read_texts(spark, table, sorted(small), whole_files=True).coalesce(tasks(small)))
-    if by_line:
-        parts.append(_read_texts(spark, table, sorted(by_line), whole_files=False))
-    if unsplittable := large - by_line:
-        texts = _read_texts(spark, table, sorted(unsplittable), whole_files=True)
-        parts.append(texts.repartition(min(tasks(unsplittable), shuffle_partitions(spark)), "_place"))
-    return _converted(union_all(parts), BRONZE_FIELDS[table])
+    Empty lines and then each file's first record are skipped. Missing fields are null, and any number of extra ones
+    are dropped. Each row also says where it came from: the `file_id` of its `_file`, the `_block` of that file that
+    one task read, and as `_place` the number of its first line. The `_error` of a `_bad` record names the first
+    field that did not convert.
+    """
+    blocks, records = list(_blocks(lines)) if lines else [], {}
+    for table, rows in lines.items():
+        own = [block for block in blocks if block["table"] == table]
+        numbered = rows.join(F.broadcast(small_frame(rows.sparkSession, own, _LAYOUT)), ["_file", "_block"])
+        texts = numbered.withColumn("_place", F.expr("_place + _shift"))
+        if any(block["_spanning"] for block in own):
+            texts = union_all([texts.where("NOT _spanning"), materialize(_rejoined(texts.where("_spanning")))])
+        filled = texts.where("_place > _header AND _text NOT IN ('', char(13))")
+        records[table] = _converted(_split(filled, table), BRONZE_FIELDS[table])
+    return records
 
 
 def file_id(location: str) -> str:
@@ -86,8 +94,8 @@ def is_unreadable(location: str, message: str) -> bool:
     return (f"{path}. " in message or f"{unquote(path)}. " in message) and any(sign in message for sign in _BROKEN)
 
 
-def _open(spark: SparkSession, read: Callable[[list[str]], DataFrame], locations: Sequence[str]) -> DataFrame:
-    """`read` exactly these files. A folder that is wanted whole is listed far faster than its files one by one."""
+def _open(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """The lines of exactly these files. A folder that is wanted whole is listed far faster than file by file."""
     by_folder = defaultdict(list)
     for path in map(unquote, locations):
         by_folder[path.rpartition("/")[0]].append(path)
@@ -97,39 +105,78 @@ def _open(spark: SparkSession, read: Callable[[list[str]], DataFrame], locations
 
     whole = {folder for folder, files in by_folder.items() if len(files) > MANY_FILES and is_whole(folder)}
     paths = [*whole, *(path for folder, files in by_folder.items() if folder not in whole for path in files)]
-    rows = read([literal_path(path) for path in paths])
+    rows = spark.read.text([literal_path(path) for path in paths], lineSep="\n")
     # The reader has listed the folders by now, and a file that arrived meanwhile belongs to a later batch.
-    return rows if all(map(is_whole, whole)) else _open(spark, read, locations)
-
+    return rows if all(map(is_whole, whole)) else _open(spark, locations)
 
-def _with_irregular_lines(spark: SparkSession, locations: Sequence[str], quoted: bool) -> set[str]:
-    """The files with a quote left open at a line's end, or with a blank record, which the line reader drops."""
-    if not locations:
-        return set()
-    irregular = r"value RLIKE r'^[\x00-\x20]+\z' AND value != char(13)"
-    if quoted:
-        irregular += """ OR (length(value) - length(replace(value, '"'))) % 2 = 1"""
-    lines = _open(spark, spark.read.option("lineSep", "\n").text, locations)
-    return {row[0] for row in lines.where(irregular).select("_metadata.file_path").distinct().collect()}
 
+def _left_open(text: str) -> str:
+    """SQL for whether a line ends inside quotes."""
+    return f"""(contains({text}, '"') AND {text} RLIKE r'{_LEFT_OPEN}')"""
 
-def _read_texts(spark: SparkSession, table: str, locations: Sequence[str], whole_files: bool) -> DataFrame:
-    fields = [f"`{name}`" for name in BRONZE_FIELDS[table]]
-    reader = spark.read.schema(", ".join(f"{field} string" for field in fields))
-    dialect = _TABS if table in TAB_SEPARATED else _COMMAS
-    raw = _open(spark, reader.options(**dialect, multiLine=whole_files).csv, locations)
 
-    def without_line_end(field: str, following: str) -> str:
-        ends_record = f"{following} IS NULL AND endswith({field}, char(13))"
-        return f"IF({ends_record}, left({field}, length({field}) - 1), {field}) AS {field}"
+def _blocks(lines: Mapping[str, DataFrame]) -> Iterator[dict]:
+    """For each block, the `_shift` from its places to line numbers, and what holds for its whole file.
 
-    records = raw.where(f"NOT ({fields[0]} <=> char(13) AND {fields[1]} IS NULL)").selectExpr(
-        f"{file_id('_metadata.file_path')} AS _file",
-        "_metadata.file_block_start AS _block",
-        "monotonically_increasing_id() AS _place",
-        *map(without_line_end, fields, [*fields[1:], "NULL"]),
+    That is the line of the `_header`, and whether any record may be `_spanning` lines.
+    """
+    marked = union_all(
+        rows.selectExpr("*", f"'{table}' AS table", f"{table not in TAB_SEPARATED} AND {_left_open('_text')} AS open")
+        for table, rows in lines.items()
+    )
+    summaries = marked.groupBy("table", "_file", "_block").agg(
+        F.expr("min(_place) AS start"),
+        F.expr("count(*) AS lines"),
+        F.expr("min(IF(_text IN ('', char(13)), NULL, _place)) AS first_filled"),
+        F.expr("bool_or(open) AS open"),
+    )
+    for _, of_file in groupby(sorted(summaries.collect()), lambda block: block["_file"]):
+        of_file, next_line, header = list(of_file), 1, None
+        spanning = any(block.open for block in of_file)
+        for block in of_file:
+            shift, next_line = next_line - block.start, next_line + block.lines
+            if header is None and block.first_filled is not None:
+                header = block.first_filled + shift
+            yield {**block.asDict(), "_shift": shift, "_header": header, "_spanning": spanning}
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """The lines, with those of one record joined. A quote that is never closed ends with its line.
+
+    Each line is read twice, as if it began outside quotes and inside. Either it ends the same way both times, which
+    settles the state after it, or it flips the state or leaves it. Only those two bits of the lines with a quote
+    have to be put in order for a file; the texts stay spread out.
+    """
+    in_order = Window.partitionBy("_file").orderBy("_place")
+    from_inside = _left_open("""'"' || _text""")
+    quoted = lines.where(F.col("_text").contains('"'))
+    turns = quoted.selectExpr("_file", "_place", f"INT({_left_open('_text')}) AS opens", f"INT({from_inside}) AS stays")
+    flipped = turns.withColumn("flips", F.count_if(F.expr("opens > stays")).over(in_order))
+    settled = F.last(F.expr("IF(opens = stays, opens + flips, NULL)"), ignorenulls=True).over(in_order)
+    states = flipped.withColumn("inside", (F.zeroifnull(settled) + F.col("flips")) % 2 == 1)
+    changes = states.withColumn("was_inside", F.lag("inside", 1, False).over(in_order)).where("inside != was_inside")
+    spans = changes.withColumn("last", F.lead("_place").over(in_order)).where("inside")
+    members = spans.selectExpr("_file", "_place AS _first", "explode(sequence(_place, last)) AS _place")
+    marked = lines.join(members, ["_file", "_place"], "left")
+    return marked.groupBy("_file", "_header", F.coalesce("_first", "_place").alias("_record")).agg(
+        F.expr("min(_block) AS _block"), F.expr("listagg(_text, char(10)) WITHIN GROUP (ORDER BY _place) AS _text")
+    ).withColumnRenamed("_record", "_place")
+
+
+def _split(texts: DataFrame, table: str) -> DataFrame:
+    names = list(BRONZE_FIELDS[table])
+    record = "IF(endswith(_text, char(13)), left(_text, length(_text) - 1), _text)"
+    fields = f"split({record}, '{'\t' if table in TAB_SEPARATED else ','}', {len(names) + 1})"
+    if table not in TAB_SEPARATED:
+        found = f"slice(regexp_extract_all(',' || {record}, r'{_FIELD_AFTER_COMMA}'), 1, {len(names)})"
+        unquoted = """IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+        fields = f"""IF(contains(_text, '"'), transform({found}, field -> {unquoted}), {fields})"""
+    # Through a generator, so that Catalyst cannot copy the splitting into each use of a field in a filter.
+    split = texts.selectExpr(*_ORIGIN, f"explode(array({fields})) AS _fields")
+    return split.selectExpr(
+        *_ORIGIN,
+        *(f"IF(get(_fields, {n}) IN {_NULLS}, NULL, get(_fields, {n})) AS `{name}`" for n, name in enumerate(names)),
     )
-    return records.selectExpr(*_ORIGIN, *(f"IF({field} IN {_NULLS}, NULL, {field}) AS {field}" for field in fields))
 
 
 def _converted(texts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -145,4 +192,5 @@ def _converted(texts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
         *_ORIGIN,
         *(f"_{name} AS `{name}`" if name in typed else f"`{name}`" for name in fields),
         f"coalesce({failures}CAST(NULL AS STRUCT<column: STRING, value: STRING, record: STRING>)) AS _error",
+        f"{' OR '.join(f'`{name}` IS NOT NULL AND _{name} IS NULL' for name in typed) or 'false'} AS _bad",
     )

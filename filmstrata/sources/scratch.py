@@ -42,14 +42,14 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: OwnFolder | None = None, **options: object) -> DataFrame:
     """Compute `rows` once into scratch Parquet and read them back.
 
     This cuts the lineage, and later plans get column pruning and a true size to choose their joins by.
     """
     spark = rows.sparkSession
     path = (folder or scratch_folder(spark, "rows")).path
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

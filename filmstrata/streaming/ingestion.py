@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -19,15 +20,23 @@ from filmstrata.functions.times import at, utc_now
 from filmstrata.jobs.alerts import raise_alerts
 from filmstrata.jobs.dead_letters import Queues
 from filmstrata.jobs.logs import LOAD_HISTORY, load_history
-from filmstrata.operators.rows import conform
+from filmstrata.operators.rows import conform, union_all
 from filmstrata.plans import loads, monitoring
 from filmstrata.plans.dead_letters import load_errors
 from filmstrata.session import small_frame
-from filmstrata.sources.arrivals import ARRIVALS, land, watch_folder
-from filmstrata.sources.delimited import SPLIT_BYTES, is_unreadable, read_records
+from filmstrata.sources.arrivals import (
+    ARRIVALS,
+    UNFINISHED,
+    copy_into_view,
+    find_unreadable,
+    is_hidden,
+    land,
+    watch_folder,
+)
+from filmstrata.sources.delimited import is_unreadable, records_of, store_lines
 from filmstrata.sources.filesystem import OwnFolder
 from filmstrata.sources.routing import route
-from filmstrata.sources.scratch import materialize
+from filmstrata.sources.scratch import materialize, scratch_folder, scratch_scope
 from filmstrata.sources.warehouse import Warehouse
 from filmstrata.streaming.batches import start_batches
 
@@ -47,16 +56,12 @@ _ROUTED = f"{ARRIVALS}, target_table string, on_error string"
 class FileLoader:
     """Routes arrivals to their bronze tables and loads them under their error policies.
 
-    Each file is parsed once, into scratch Parquet that lasts as long as its batch. The names of a batch's files,
+    Each file is read once, into scratch Parquet that lasts as long as its batch. The names of a batch's files,
     about `files_per_batch` at most, are collected to give them to Spark's reader; nothing of their content is.
     """
 
     def __init__(
-        self,
-        warehouse: Warehouse,
-        clock: Callable[[], datetime] = utc_now,
-        files_per_batch: int = FILES_PER_BATCH,
-        split_bytes: int = SPLIT_BYTES,
+        self, warehouse: Warehouse, clock: Callable[[], datetime] = utc_now, files_per_batch: int = FILES_PER_BATCH
     ):
         self.warehouse = warehouse
         self.spark = warehouse.spark
@@ -65,14 +70,27 @@ class FileLoader:
         self.rows_loaded = 0
         self._clock = clock
         self._files_per_batch = files_per_batch
-        self._split_bytes = split_bytes
 
-    def watch(self, folder: str, every: str | None = None, name: str = "inbox") -> StreamingQuery:
+    def watch(
+        self, folder: str, every: str | None = None, name: str = "inbox", unfinished: Sequence[str] = UNFINISHED
+    ) -> StreamingQuery:
         """Load the files below `folder`: once, or `every` interval until stopped. The folder is left as it is.
 
-        Each watched folder needs a `name` of its own.
+        Each watched folder needs a `name` of its own. `unfinished` are the patterns of names to leave alone.
         """
-        return self._start(watch_folder(self.spark, folder, self._files_per_batch), f"watch_{name}", every)
+        noticed = self.warehouse.table("streams", f"watch_{name}/noticed", _ROUTED)
+
+        def load_new(listing: DataFrame, label: str) -> None:
+            # Stored under the label, so that a replay deals the same files into the same batches.
+            wanted = route(listing).where("target_table IS NOT NULL")
+            new = noticed.replace(wanted.join(self.history.read(), "file_path", "left_anti"), label)
+            batches = math.ceil(new.count() / self._files_per_batch)
+            for number in range(batches):
+                with scratch_scope():
+                    self.load_batch(new.where(f"pmod(xxhash64(file_path), {batches}) = {number}"), f"{label}-{number}")
+
+        listings = watch_folder(self.spark, folder, unfinished)
+        return start_batches(listings, self.warehouse.checkpoint(f"watch_{name}"), load_new, every)
 
     def load_staged(self, staged: DataFrame, clear: bool = False) -> None:
         """Land the staged texts that are new as files and load them, after any that an earlier call left.
@@ -85,7 +103,7 @@ class FileLoader:
             wanted = route(staged).where("target_table IS NOT NULL").join(arrivals.read(), "file_path", "left_anti")
             arrivals.append(land(wanted, landing), maxRecordsPerFile=self._files_per_batch)
             stream = arrivals.stream(maxBytesPerTrigger=self._files_per_batch * _BYTES_PER_ARRIVAL)
-            self._start(stream, "staged_files", None).awaitTermination()
+            start_batches(stream, self.warehouse.checkpoint("staged_files"), self.load_batch).awaitTermination()
         if clear:
             landing.remove()
 
@@ -95,19 +113,11 @@ class FileLoader:
         A file that cannot be read at all, such as a broken archive, fails alone and doesn't hold up the stream.
         """
         with self.history.exclusive():
-            files = self._unloaded(arrivals)
-            while files:
-                try:
-                    return self._load(files, label)
-                except (PySparkException, Py4JJavaError) as error:
-                    message = str(error)
-                    if not (broken := [file for file in files if is_unreadable(file.location, message)]):
-                        raise
-                    self._commit(loads.unreadable(self._frame(broken)), {}, f"{label}-{len(files)}")
-                    files = [file for file in files if file not in broken]
-
-    def _start(self, arrivals: DataFrame, name: str, every: str | None) -> StreamingQuery:
-        return start_batches(arrivals, self.warehouse.checkpoint(name), self.load_batch, every)
+            by_table = defaultdict(list)
+            for file in self._in_view(self._unloaded(arrivals)):
+                by_table[file.target_table].append(file)
+            if by_table:
+                self._load(by_table, label)
 
     def _frame(self, files: list[Row]) -> DataFrame:
         return small_frame(self.spark, (file.asDict() for file in files), _ROUTED)
@@ -120,18 +130,40 @@ class FileLoader:
         loaded = {row.file_path for row in known.select("file_path").collect()}
         return [file for file in files if file.file_path not in loaded]
 
-    def _load(self, files: list[Row], label: str) -> None:
-        sizes: dict[str, dict[str, int]] = defaultdict(dict)
-        for file in files:
-            sizes[file.target_table][file.location] = file.file_size
-
-        def parse(table: str) -> DataFrame:
-            return materialize(read_records(self.spark, table, sizes[table], self._split_bytes))
-
-        records = dict(zip(sizes, side_by_side(self.spark, (partial(parse, table) for table in sizes))))
-        self._commit(materialize(loads.outcomes(self._frame(files), records.values())), records, label)
-
-    def _commit(self, outcomes: DataFrame, records: Mapping[str, DataFrame], label: str) -> None:
+    def _in_view(self, files: list[Row]) -> list[Row]:
+        if not (hidden := [file.location for file in files if is_hidden(file.location)]):
+            return files
+        copies = copy_into_view(self.spark, hidden, scratch_folder(self.spark, "hidden"))
+        return [Row(**file.asDict() | {"location": copies.get(file.location, file.location)}) for file in files]
+
+    def _read(self, files: list[Row]) -> tuple[DataFrame | None, set[str]]:
+        """The stored lines of one table's files, and the locations of those that cannot be read."""
+        broken: set[str] = set()
+        while sizes := {file.location: file.file_size for file in files if file.location not in broken}:
+            try:
+                return store_lines(self.spark, sizes), broken
+            except (PySparkException, Py4JJavaError) as error:
+                message = str(error)
+                named = {location for location in sizes if is_unreadable(location, message)}
+                if not (found := named | find_unreadable(self.spark, sizes)):
+                    raise
+                broken |= found
+        return None, broken
+
+    def _load(self, by_table: Mapping[str, list[Row]], label: str) -> None:
+        read = dict(zip(by_table, side_by_side(self.spark, (partial(self._read, own) for own in by_table.values()))))
+        records = records_of({table: lines for table, (lines, _) in read.items() if lines is not None})
+        readable, broken = [], []
+        for table, (_, locations) in read.items():
+            for file in by_table[table]:
+                (broken if file.location in locations else readable).append(file)
+        outcomes, bad = [loads.unreadable(self._frame(broken))], None
+        if records:
+            bad = materialize(loads.bad_records(records.values()))
+            outcomes.append(loads.outcomes(self._frame(readable), records.values(), bad))
+        self._commit(materialize(union_all(outcomes)), records, bad, label)
+
+    def _commit(self, outcomes: DataFrame, records: Mapping[str, DataFrame], bad: DataFrame | None, label: str) -> None:
         """Write all that follows from the outcomes. The history is last, so a replay finds the same files unloaded."""
         now = self._clock()
         history = conform(outcomes.withColumn("ingested_at", at(now)), LOAD_HISTORY)
@@ -144,8 +176,8 @@ class FileLoader:
         if any(total.incomplete_files for total in totals):
             writes.append(lambda: Queues(self.warehouse).enqueue("INGESTION", load_errors(history), now, label))
             writes.append(lambda: raise_alerts(self.warehouse, monitoring.load_failure(history, now), label))
-        if faulty := [records[total.target_table] for total in totals if total.error_count]:
-            writes.append(lambda: self.rejected_records.append(loads.rejected_records(faulty, outcomes), label))
+        if any(total.error_count for total in totals):
+            writes.append(lambda: self.rejected_records.append(loads.rejected_records(bad, outcomes), label))
         writes += [partial(append, total.target_table) for total in totals if total.rows_loaded]
         side_by_side(self.spark, writes)
 

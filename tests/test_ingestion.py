@@ -9,6 +9,7 @@ import random
 from datetime import UTC, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,6 +18,7 @@ from filmstrata.jobs.alerts import fired_alerts
 from filmstrata.jobs.dead_letters import Queues
 from filmstrata.sources.exports import read_table
 from filmstrata.sources.routing import ROUTES, route
+from filmstrata.streaming import ingestion
 from filmstrata.streaming.ingestion import FileLoader
 from tests.support import NOW, data_folder, failing_write, in_order, settings, staged, tuples
 
@@ -32,7 +34,7 @@ def loader(warehouse):
 def drop_file(inbox: Path, path: str, text: str) -> None:
     file = inbox / path
     file.parent.mkdir(parents=True, exist_ok=True)
-    draft = file.with_name("_draft")
+    draft = file.with_name("draft.part")
     draft.write_bytes(gzip.compress(text.encode()) if path.endswith(".gz") else text.encode())
     os.utime(draft, (NOW.replace(tzinfo=UTC).timestamp(),) * 2)
     draft.rename(file)
@@ -193,10 +195,73 @@ def test_a_file_that_cannot_be_read_fails_alone(spark, warehouse, loader, tmp_pa
     loader.watch(str(inbox)).awaitTermination()
     assert raters(warehouse) == [1, 1, 2, 2, 3, 3]
     assert tuples(Queues(warehouse).read(), "file_path", "error_code") == [
-        (f"ml_upload/ratings/{name}", "E_UNREADABLE") for name in ("cut off.csv.gz", "plain.csv.gz")
+        (f"ml_upload/ratings/{name}", "E_UNREADABLE") for name in ("cut off.csv.gz", "gone.csv", "plain.csv.gz")
     ]
 
 
+def test_many_broken_archives_cost_one_more_read_of_their_table_alone(warehouse, loader, tmp_path):
+    inbox = tmp_path / "inbox"
+    drop_file(inbox, "ml_upload/ratings/good.csv.gz", GOOD)
+    drop_file(inbox, "ml_upload/tags/good.csv", GOOD)
+    for number in range(20):
+        (inbox / f"ml_upload/ratings/{number}.csv.gz").write_bytes(gzip.compress(MIXED.encode())[: -1 - 3 * number])
+    with mock.patch.object(ingestion, "store_lines", wraps=ingestion.store_lines) as reads:
+        loader.watch(str(inbox)).awaitTermination()
+    assert sorted(len(call.args[1]) for call in reads.call_args_list) == [1, 1, 21]
+    assert tuples(loader.history.read().groupBy("status").count()) == [("FAILED", 20), ("SUCCESS", 2)]
+    assert raters(warehouse) == [1, 2, 3]
+
+
+def test_a_watch_accounts_for_empty_and_hidden_files_but_not_for_unfinished_ones(warehouse, loader, tmp_path):
+    inbox, crew = tmp_path / "inbox", "header\ntt1\ta\tb\n"
+    loaded = ["titles/.y.title.crew.tsv.gz", "titles/_day/title.crew.tsv", "titles/_x.title.crew.tsv"]
+    for path in [*loaded, "titles/title.crew.tsv.part", "titles/_temporary/title.crew.tsv"]:
+        drop_file(inbox, path, crew)
+    drop_file(inbox, "titles/empty.title.crew.tsv", "")
+    loader.watch(str(inbox)).awaitTermination()
+    assert tuples(loader.history.read(), "file_path", "rows_loaded", "status") == [
+        *((path, 1, "SUCCESS") for path in loaded), ("titles/empty.title.crew.tsv", 0, "SUCCESS"),
+    ]
+    assert warehouse.bronze()["title_crew"].count() == 3
+
+
+def test_awkward_files_load_as_worked_out_by_hand(spark, warehouse, loader):
+    loader.load_staged(staged(spark, {
+        "ml/1/movies.csv": "\r\nh\r\n1,a,b\r\n",
+        "ml/2/movies.csv": 'h\n2,5" tall,"x\ny",6" z',
+        "ml/3/movies.csv": f'h\n3,a,b{",extra" * 21_000}\n4,"a",b{",extra" * 21_000}\n',
+        "ml/4/movies.csv": '"two\nlines"\n5,"ends in CR\r"\r\n6,"CR\r",\n7,"a\n\n""b""\n","\n"\n',
+        "ml/5/movies.csv": 'h\n8,"never closed\n9,a,b\n',
+        "titles/title.crew.tsv": f"h\ntt1\t\uffffa\tb\ntt2\tc\td{'\textra' * 21_000}\n \n",
+    }))
+    assert set(tuples(loader.history.read(), "status")) == {("SUCCESS",)}
+    assert tuples(warehouse.bronze()["ml_movies"], "movie_id", "title", "genres") == [
+        (1, "a", "b"), (2, '5" tall', "x\ny"), (3, "a", "b"), (4, "a", "b"), (5, "ends in CR\r", None),
+        (6, "CR\r", None), (7, 'a\n\n"b"\n', "\n"), (8, '"never closed', None), (9, "a", "b"),
+    ]
+    assert tuples(warehouse.bronze()["title_crew"], "tconst", "directors", "writers") == [
+        (" ", None, None), ("tt1", "\uffffa", "b"), ("tt2", "c", "d"),
+    ]
+
+
+def test_any_text_loads_alike_whole_split_or_gzipped(spark, warehouse, loader):
+    rng, pieces = random.Random(1), ["1", "a", '"', '""', ",", ',"', '",', "\t", "\n", "\n", "\r", "\r\n", " ", "\uffff"]
+    texts = ["".join(rng.choices(pieces, k=rng.choice([5, 200]))) for _ in range(40)]
+
+    def load(run, suffix, split_bytes):
+        folders = ("ml_upload/movies", "titles_upload/name_basics")
+        files = {f"{folder}/{run}/{n}.{suffix}": text for n, text in enumerate(texts) for folder in folders}
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            loader.load_staged(staged(spark, files))
+        tables = (loader.history, warehouse.loaded("ml_movies"), warehouse.loaded("name_basics"))
+        of_run = (table.read().where(f"file_path LIKE '%/{run}/%'") for table in tables)
+        return [tuples(rows.selectExpr("regexp_extract(file_path, '([0-9]+)')", "* EXCEPT (file_path)")) for rows in of_run]
+
+    whole = load("whole", "txt", "128m")
+    assert all(whole)
+    assert whole == load("split", "txt", "50") == load("packed", "gz", "128m")
+
+
 def test_a_running_watch_loads_files_as_they_arrive(warehouse, loader, tmp_path):
     drop_file(tmp_path / "inbox", "ml/1/ratings.csv", GOOD)
     stream = loader.watch(str(tmp_path / "inbox"), every="1 second")
@@ -209,18 +274,17 @@ def test_a_running_watch_loads_files_as_they_arrive(warehouse, loader, tmp_path)
     assert raters(warehouse) == [1, 2, 3, 9]
 
 
-def test_large_files_are_split_only_where_that_is_safe(spark, warehouse):
+def test_large_files_are_split_even_if_their_records_span_lines(spark, warehouse, loader):
     def text(tag):
         return "header\r\n" + "".join(f"{n},{'bad' if n in (700, 900) else 1},{tag},5\r\n" for n in range(1, 1001))
 
     files = {"ml_upload/tags/lines.csv": text('"a,""b"""'), "ml_upload/tags/spanning.csv": text('"a\nb"')}
-    loader = FileLoader(warehouse, split_bytes=2000)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         loader.load_staged(staged(spark, files))
     assert tuples(loader.history.read(), "rows_parsed", "rows_loaded", "error_record_number") == [(1000, 998, 700)] * 2
     assert tuples(warehouse.bronze()["ml_tags"].distinct().groupBy("tag").count()) == [("a\nb", 998), ('a,"b"', 998)]
     later_blocks = loader.rejected_records.read().where("file_order.block > 0")
-    assert set(tuples(later_blocks, "file_path")) == {("ml_upload/tags/lines.csv",)}
+    assert set(tuples(later_blocks, "file_path")) == set(zip(files))
 
 
 def test_a_file_that_dwarfs_the_rest_of_its_batch_is_read_by_many_tasks(spark, warehouse, loader):

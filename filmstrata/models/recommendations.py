@@ -4,13 +4,16 @@ A movie's score for a user is its bias plus the product of their tastes. That is
 the product of the tastes' lengths. Movies are put in blocks by falling ceiling, everyone is scored against the
 first block, and a user goes on only to blocks whose ceiling beats their last choice so far. This is the length
 pruning of Teflioudi, Gemulla and Mykytiuk, "LEMP: Fast retrieval of large entries in a matrix product", 2015.
+
+The further blocks are also cut by direction: movies of like ceiling go together if their tastes have the same signs.
+A block's ceiling for a user then counts only the axes on which the user and some movie of the block agree.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.models.tastes import TasteModel, on_scale
 from filmstrata.operators.joins import join_skewed
-from filmstrata.operators.ranking import best_first, number_rows, top_per_group
+from filmstrata.operators.ranking import ascending, best_first, number_rows, top_per_group
 from filmstrata.operators.rows import repeat_rows, union_all
 from filmstrata.plans import keyed
 from filmstrata.session import shuffle_partitions
@@ -73,10 +76,12 @@ def best_unrated(users: DataFrame, movies: DataFrame, rated: DataFrame, k: int,
     unsettled = materialize(depths.where("last_block > 0"))
     if unsettled.isEmpty():
         return found
-    theirs = join_skewed(rated, unsettled.select("user_id", "last_block"), "user_id")
-    seen = join_skewed(theirs, blocked.select("movie_id", "block"), "movie_id", probe=rated)
-    requests = repeat_rows(unsettled, "last_block", number="block")
-    further = _best_per_block(requests, blocked, seen.where("block BETWEEN 1 AND last_block"), k)
+    tail, last_of_tier = _by_direction(blocked.where("block > 0"), places_per_block)
+    reaching = unsettled.withColumn("last_block", last_of_tier[F.expr(_tier("last_block"))])
+    theirs = join_skewed(rated, reaching.select("user_id", "last_block"), "user_id")
+    seen = join_skewed(theirs, tail.select("movie_id", "block"), "movie_id", probe=rated)
+    requests = _promising(repeat_rows(reaching, "last_block", number="block"), tail, lengths)
+    further = _best_per_block(requests, tail, seen.where("block <= last_block"), k)
     contenders = found.join(unsettled, "user_id", "left_semi").unionByName(further)
     settled = materialize(top_per_group(contenders, ["user_id"], best_first("score", "movie_id"), k))
     return found.join(unsettled, "user_id", "left_anti").unionByName(settled)
@@ -105,24 +110,54 @@ def _in_blocks(movies: DataFrame, lengths: list[float], places: int) -> tuple[Da
     for block, _, ceiling in sorted(openers.collect()):
         ceilings[block].append(ceiling)
     blocks = placed.groupBy("movie_id").agg(F.min("block").alias("block"))
-    return materialize(movies.select("movie_id", "bias", "taste").join(blocks, "movie_id")), ceilings
+    return materialize(movies.select("movie_id", "bias", "taste", "length").join(blocks, "movie_id")), ceilings
 
 
 def _last_block_in_reach(ceilings: dict[int, list[float]], lengths: list[float]) -> Column:
-    """The last block that may hold a score above a user's `to_beat`.
-
-    Each movie's ceiling is linear in the user's length, so the line between two known ceilings bounds them all.
-    """
+    """The last block that may hold a score above a user's `to_beat`."""
     last = F.lit(0)
     for block, heights in sorted(ceilings.items()):
-        lines = ", ".join(
-            f"{low!r}D + (length - {start!r}D) * {(high - low) / (end - start)!r}D"
-            for (start, low), (end, high) in pairwise(zip(lengths, heights))
-        )
-        last = F.when(F.expr(f"bias + greatest({lines}) > to_beat"), 2 * block - 1).otherwise(last)
+        ceiling = _ceiling_at(F.col("length"), lengths, heights)
+        last = F.when(F.col("bias") + ceiling > F.col("to_beat"), 2 * block - 1).otherwise(last)
     return last.cast("bigint")
 
 
+def _ceiling_at(length: Column, lengths: list[float], heights: list[float | Column]) -> Column:
+    """Each movie's ceiling is linear in the user's length, so the line between two known ceilings bounds them all."""
+    lines = pairwise(zip(lengths, heights))
+    return F.greatest(*(low + (length - start) * ((high - low) / (end - start)) for (start, low), (end, high) in lines))
+
+
+def _tier(block: str) -> str:
+    """SQL for 1 in block 1, 2 in the next two blocks, 3 in the next four, and so on."""
+    return f"length(bin({block}))"
+
+
+def _by_direction(movies: DataFrame, size: int) -> tuple[DataFrame, Column]:
+    """The movies in new blocks from 1, by tier and then by the signs of their taste, and where each tier ends."""
+    signed = movies.selectExpr("*", f"{_tier('block')} AS tier", "transform(taste, axis -> axis > 0) AS signs")
+    numbered = number_rows(signed, ascending("tier", "signs", "movie_id"), "number", start=size)
+    placed = numbered.withColumn("block", F.expr(f"number DIV {size}"))
+    ends = dict(placed.groupBy("tier").agg(F.max("block")).collect())
+    last_of_tier = accumulate((ends.get(tier, 0) for tier in range(64)), max)
+    return placed.select(*movies.columns), F.expr(f"array({', '.join(f'{block}L' for block in last_of_tier)})")
+
+
+def _promising(requests: DataFrame, movies: DataFrame, lengths: list[float]) -> DataFrame:
+    """The requests whose block may hold a score above `to_beat`, by the range of its tastes on each axis."""
+    rank = movies.agg(F.max(F.size("taste"))).first()[0] or 1
+    limits = movies.groupBy("block").agg(
+        *(F.expr(f"{end}(taste[{axis}]) AS _{end}{axis}") for axis in range(rank) for end in ("min", "max")),
+        *(F.max(F.col("bias") + length * F.col("length")).alias(f"_height{n}") for n, length in enumerate(lengths)),
+    )
+    gains = [f"greatest(taste[{axis}] * _min{axis}, taste[{axis}] * _max{axis})" for axis in range(rank)]
+    agreeing = " + ".join(f"IF({gain} > 0, pow(taste[{axis}], 2), 0)" for axis, gain in enumerate(gains))
+    by_length = _ceiling_at(F.expr(f"sqrt({agreeing})"), lengths, [F.col(f"_height{n}") for n in range(len(lengths))])
+    ceiling = F.least(by_length, F.expr(" + ".join(["_height0", *gains])))
+    bounded = join_skewed(requests, materialize(limits), "block")
+    return bounded.where(F.col("bias") + ceiling > F.col("to_beat")).select(*requests.columns)
+
+
 def _best_per_block(requests: DataFrame, movies: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """For each request of a user for a `block`, the `k` best movies there that the user has not `seen`.
 
@@ -151,7 +186,8 @@ def _tile_scorer(k: int) -> Callable[[pa.Table], pa.Table]:
         if not len(users) or not len(movies):
             return pa.table({})
         user_ids, movie_ids = users["user_id"].to_numpy(), movies["movie_id"].to_numpy()
-        seen = tile.select(["user_id", "movie_id"]).filter(has_user & has_movie).sort_by("user_id")
+        seen = tile.select(["user_id", "movie_id"]).filter(pc.field("user_id").isin(user_ids) & has_movie)
+        seen = seen.sort_by("user_id")
         seen_user = np.searchsorted(user_ids, seen["user_id"])
         seen_movie = np.searchsorted(movie_ids, seen["movie_id"])
         likes = np.column_stack([tastes(users), users["bias"], np.ones(len(users))])

@@ -4,25 +4,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.concurrency import side_by_side
 from filmstrata.functions.arithmetic import mean_of_tenths, tenths
 from filmstrata.functions.times import at
-from filmstrata.operators.joins import join_skewed
-from filmstrata.operators.ranking import ascending, number_rows
-from filmstrata.sources.scratch import materialize
+from filmstrata.operators.joins import SkewedKeys, join_skewed
+from filmstrata.sources.scratch import LoopState, materialize
 
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 
 # A bias is pulled towards zero as if there were this many more ratings that showed none.
-MOVIE_DAMPING, USER_DAMPING = 3, 2
-
-RATINGS_PER_BLOCK = 5_000_000
-RATINGS_PER_ALIAS = 100_000
+DAMPING = {"movie_id": 3, "user_id": 2}
 
 
 @dataclass(frozen=True)
@@ -63,83 +61,69 @@ def rated_pairs(ml_ratings: DataFrame) -> DataFrame:
     )
 
 
-def train(
-    ml_ratings: DataFrame,
-    rank: int = 8,
-    iterations: int = 5,
-    regularisation: float = 0.1,
-    ratings_per_alias: int = RATINGS_PER_ALIAS,
-) -> TasteModel:
+def train(ml_ratings: DataFrame, rank: int = 8, iterations: int = 5, regularisation: float = 0.1) -> TasteModel:
     """Fit the biases by aggregation, and the tastes by alternating least squares on what the biases leave.
 
-    MLlib solves each id in one task. So a movie or user with more than `ratings_per_alias` partners takes part
-    under several aliases that share out its ratings, and its taste is the mean of theirs.
+    An id's normal equations are sums over its ratings, which Spark adds up before the shuffle. So a movie with a
+    third of all ratings never meets in one task, and how the ratings are split has no effect on the model.
     """
-    spark = ml_ratings.sparkSession
     pairs = materialize(rated_pairs(ml_ratings))
-    size, mean = pairs.selectExpr("count(*)", "try_divide(sum(actual_rating * ratings), sum(ratings))").first()
-    mean = mean if size else (LOWEST_RATING + HIGHEST_RATING) / 2
-
-    residuals = pairs.withColumn("residual", F.col("actual_rating") - mean)
-    movies = _biases(residuals, "movie_id", MOVIE_DAMPING, ratings_per_alias)
-    residuals = _without_bias(residuals, movies, "movie_id", probe=pairs)
-    users = _biases(residuals, "user_id", USER_DAMPING, ratings_per_alias)
-    residuals = _without_bias(residuals, users, "user_id", probe=pairs)
-    if not size:
-        no_taste = F.expr("CAST(NULL AS ARRAY<DOUBLE>)")
-        return TasteModel(mean, rank, users.withColumn("taste", no_taste), movies.withColumn("taste", no_taste))
-
-    blocks = max(spark.sparkContext.defaultParallelism, size // RATINGS_PER_BLOCK)
-    fitted = ALS(
-        rank=rank,
-        maxIter=iterations,
-        regParam=regularisation,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        userCol="user_id_alias",
-        itemCol="movie_id_alias",
-        ratingCol="residual",
-        seed=0,
-    ).fit(residuals)
-    sides = side_by_side(spark, [
-        lambda: _with_taste(users, "user_id", fitted.userFactors, rank),
-        lambda: _with_taste(movies, "movie_id", fitted.itemFactors, rank),
-    ])
-    return TasteModel(mean, rank, *sides)
-
-
-def _biases(pairs: DataFrame, key: str, damping: float, ratings_per_alias: int) -> DataFrame:
-    """Each id's damped mean residual, once for every `alias`. An id's aliases have consecutive numbers as `id`."""
-    totals = pairs.groupBy(key).agg(
+    mean = pairs.selectExpr("try_divide(sum(actual_rating * ratings), sum(ratings))").first()[0]
+    mean = (LOWEST_RATING + HIGHEST_RATING) / 2 if mean is None else mean
+    spread = {key: SkewedKeys(pairs.select(key)) for key in DAMPING}
+
+    residuals, biases = pairs.withColumn("residual", F.col("actual_rating") - mean), {}
+    for key, damping in DAMPING.items():
+        biases[key] = materialize(_biases(residuals, key, damping))
+        biased = spread[key].join(residuals, biases[key].select(key, "bias"))
+        residuals = biased.withColumn("residual", F.expr("residual - bias")).drop("bias")
+    residuals = materialize(residuals.select(*DAMPING, "residual"))
+
+    drawn = ", ".join(f"xxhash64(user_id, {axis}) / {2**63}D * {(3 / rank) ** 0.5}D" for axis in range(rank))
+    with_partners = residuals.selectExpr("*", f"array({drawn}) AS taste")
+    states, learned = {key: LoopState() for key in DAMPING}, {}
+    for key in [*DAMPING] * iterations:
+        learned[key] = states[key].store(_least_squares(with_partners, key, rank, regularisation))
+        with_partners = spread[key].join(residuals, learned[key])
+    sides = (partial(materialize, biases[key].join(learned[key], key)) for key in ("user_id", "movie_id"))
+    return TasteModel(mean, rank, *side_by_side(ml_ratings.sparkSession, sides))
+
+
+def _biases(pairs: DataFrame, key: str, damping: float) -> DataFrame:
+    """Each id's damped mean residual."""
+    return pairs.groupBy(key).agg(
         F.expr("sum(ratings) AS ratings"),
         F.expr("sum(actual_rating * ratings) / sum(ratings) AS plain_mean"),
         F.expr(f"sum(residual) / (count(*) + {damping}) AS bias"),
-        F.expr(f"ceil(count(*) / {ratings_per_alias}) AS aliases"),
     )
-    aliases = totals.withColumn("alias", F.expr("explode(sequence(0L, aliases - 1))"))
-    return number_rows(aliases, ascending(key, "alias"), "id", start=0)
 
 
-def _without_bias(residuals: DataFrame, biases: DataFrame, key: str, probe: DataFrame) -> DataFrame:
-    """Take one side's bias off each residual, and choose which of that side's aliases the rating goes to."""
-    per_id = biases.where("alias = 0").selectExpr(key, "bias", "id AS first_alias", "aliases")
-    joined = join_skewed(residuals, per_id, key, probe=probe)
-    # Hashing the partner alone would cut the ratings into unconnected blocks, whose tastes don't compare.
-    alias = F.expr(f"first_alias + pmod(xxhash64('{key}', user_id, movie_id), aliases)")
-    rest = joined.withColumns({"residual": F.expr("residual - bias"), f"{key}_alias": alias})
-    return rest.drop("bias", "first_alias", "aliases")
+def _least_squares(with_partners: DataFrame, key: str, rank: int, regularisation: float) -> DataFrame:
+    """For each id, the `taste` that best explains its residuals by its partners' tastes."""
+    rows, columns = np.triu_indices(rank)
 
+    # Nested, so that it is shipped by value and the executors need not have this package.
+    @F.arrow_udf("array<double>")
+    def solve(equations: pa.Array) -> pa.Array:
+        counts, targets, products = np.hsplit(equations.flatten().to_numpy().reshape(len(equations), -1), [1, 1 + rank])
+        matrices = np.empty((len(equations), rank, rank))
+        matrices[:, rows, columns] = matrices[:, columns, rows] = products + regularisation * counts * (rows == columns)
+        solved = np.linalg.solve(matrices, targets[:, :, None])
+        return pa.ListArray.from_arrays(np.arange(0, solved.size + 1, rank, np.int32), solved.ravel())
 
-def _with_taste(aliases: DataFrame, key: str, factors: DataFrame, rank: int) -> DataFrame:
-    taste = F.expr(f"array({', '.join(f'avg(features[{axis}])' for axis in range(rank))}) AS taste")
-    return materialize(aliases.join(factors, "id").groupBy(key, "ratings", "plain_mean", "bias").agg(taste))
+    terms = [f"residual * t{axis}" for axis in range(rank)] + [f"t{row} * t{other}" for row, other in zip(rows, columns)]
+    axes = with_partners.selectExpr(key, "residual", *(f"taste[{axis}] AS t{axis}" for axis in range(rank)))
+    summed = axes.groupBy(key).agg(F.expr(f"array(count(*), {', '.join(f'sum({term})' for term in terms)}) AS sums"))
+    return summed.select(key, solve("sums").alias("taste"))
 
 
 def backtest(ml_ratings: DataFrame, cutoff: datetime) -> DataFrame:
     """Train on the deliveries before `cutoff`, and predict each user and movie pair of the later ones."""
     earlier = F.col("loaded_at") < at(cutoff)
-    model = train(ml_ratings.where(earlier))
-    later = rated_pairs(ml_ratings.where(~earlier)).drop("ratings")
+    model, later = side_by_side(ml_ratings.sparkSession, [
+        lambda: train(ml_ratings.where(earlier)),
+        lambda: materialize(rated_pairs(ml_ratings.where(~earlier)).drop("ratings")),
+    ])
     return model.predict(later).withColumn("overall_mean", F.lit(model.mean))
 
 

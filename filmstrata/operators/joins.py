@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache, cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.session import shuffle_partitions
@@ -14,6 +15,8 @@ from filmstrata.sources.scratch import materialize
 SAMPLED_ROWS_PER_PARTITION = 200
 SALTS_PER_PARTITION = 32
 ANCHOR_LENGTHS = (0, 1, 2, 4, 8, 16, 32)
+LISTED_KEYS = 256
+KEY_BUCKET_BITS = 26
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -73,6 +76,26 @@ def find_hot_keys(keys: DataFrame) -> HotKeys | None:
     return HotKeys(keys.columns, spark.createDataFrame(found, hot.schema)) if len(found) else None
 
 
+@dataclass
+class SkewedKeys:
+    """`join_skewed` for several joins of facts that have these `keys`. The hot ones are looked for at most once."""
+
+    keys: DataFrame
+
+    @cached_property
+    def hot(self) -> HotKeys | None:
+        return find_hot_keys(self.keys)
+
+    def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a {how} join cannot be salted")
+        if fits_broadcast(lookup):
+            return facts.join(F.broadcast(lookup), self.keys.columns, how)
+        if self.hot is None:
+            return facts.join(lookup, self.keys.columns, how)
+        return self.hot.deal(facts).join(self.hot.copy(lookup), [*self.keys.columns, "_salt"], how).drop("_salt")
+
+
 def join_skewed(
     facts: DataFrame,
     lookup: DataFrame,
@@ -90,15 +113,8 @@ def join_skewed(
     Adaptive execution splits a key that is hot in the lookup of an inner join. Other lookups should hold each
     key only a few times; see `join_left_to_many`.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join cannot be salted")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), keys, how)
-    hot = find_hot_keys((facts if probe is None else probe).select(*keys))
-    if hot is None:
-        return facts.join(lookup, keys, how)
-    return hot.deal(facts).join(hot.copy(lookup), [*keys, "_salt"], how).drop("_salt")
+    return SkewedKeys((facts if probe is None else probe).select(*keys)).join(facts, lookup, how)
 
 
 def join_left_to_many(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -109,13 +125,40 @@ def join_left_to_many(facts: DataFrame, lookup: DataFrame, key: str) -> DataFram
     """
     lookup = lookup.where(F.col(key).isNotNull())
     if not fits_broadcast(lookup):
-        lookup = materialize(lookup)
+        lookup = materialize(lookup.join(facts.select(key).distinct(), key, "left_semi"))
     if (hot := find_hot_keys(lookup.select(key))) is None:
         return join_skewed(facts, lookup, key, "left")
     (hot_facts, other_facts), (hot_lookup, other_lookup) = hot.split(facts), hot.split(lookup)
     return join_skewed(other_facts, other_lookup, key, "left").unionByName(join_skewed(hot_lookup, hot_facts, key))
 
 
+def having_keys(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts a long history down to the rows with one of the stored `keys`, without shuffling it.
+
+    A few values of the first key column, a number or a text, are pushed down to the scan, which skips the rest of a
+    table that is stored in their order. Keys that are too many to broadcast mark their hash buckets in a bitmap of at
+    most 2^20 words, and only the rows of those buckets go on to the join.
+    """
+    bucket = f"pmod(xxhash64({', '.join(f'`{key}`' for key in keys.columns)}), {2**KEY_BUCKET_BITS})"
+    word, bit = f"shiftright({bucket}, 6)", f"shiftleft(1L, INT({bucket} & 63))"
+
+    @cache
+    def pushed_down() -> Column:
+        listed = [row[0] for row in keys.select(keys.columns[0]).distinct().take(LISTED_KEYS + 1)]
+        return F.col(keys.columns[0]).isin(listed) if len(listed) <= LISTED_KEYS else F.lit(True)
+
+    def cut_down(rows: DataFrame) -> DataFrame:
+        rows = rows.where(pushed_down())
+        if fits_broadcast(keys):
+            return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+        bitmap = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _marks"))
+        # A semi join, since Catalyst would move the next one, and its shuffle, ahead of an inner join.
+        marked = rows.join(F.broadcast(bitmap), F.expr(f"_word = {word} AND (_marks & {bit}) != 0"), "left_semi")
+        return marked.join(keys.distinct(), keys.columns, "left_semi")
+
+    return cut_down
+
+
 def join_containing(texts: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:
     """Pair each row of `texts` with each distinct `needle` that its `text` contains, without a cross join.
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.operators.joins import join_skewed
-from filmstrata.operators.ranking import best_first, top_per_group
+from filmstrata.operators.rows import union_all
 from filmstrata.sources.scratch import materialize
 
 CROWDED_PAIRS = 10_000
+FEW_CROWDS = 32
 
 
 def shared_items(
@@ -20,33 +21,45 @@ def shared_items(
     item: str,
     min_shared: int,
     crowded_pairs: int = CROWDED_PAIRS,
+    few_crowds: int = FEW_CROWDS,
 ) -> DataFrame:
     """The rows of `left.join(right, item)` for every pair of members with at least `min_shared` common items.
 
     Each side has one row per member and item, neither of them null. Pairs with fewer common items may or may
     not be returned, so callers count and filter; a pair that is returned comes with all its items.
 
-    One item with a huge membership would pair everyone with everyone, nearly all for nothing. So each member
-    sets aside its `min_shared - 1` most crowded items. The least crowded common item of a qualifying pair is
-    set aside by neither member, which means the join of the remainder finds every such pair. The items set
-    aside are then looked up for those pairs alone.
+    One item with a huge membership would pair everyone with everyone, nearly all for nothing. So only the other
+    items are joined outright. A pair that shares none of those shares two crowded ones, and is found by joining on
+    each member's pairs of crowded items. The crowded items are then looked up for the pairs found. A member of more
+    than `few_crowds` would have too many such pairs, so it alone is joined with all its fellow members.
     """
     sides = left.select(item, F.lit(1).alias("_left")).union(right.select(item, F.lit(0)))
     sizes = sides.groupBy(item).agg((F.sum("_left").cast("double") * F.sum(1 - F.col("_left"))).alias("_pairs"))
     crowded = sizes.where(F.col("_pairs") > crowded_pairs)
-    if crowded.isEmpty():
+    if min_shared < 2 or crowded.isEmpty():
         return join_skewed(left, right, item)
     crowded = materialize(crowded)
 
-    def split(side: DataFrame, member: str) -> tuple[DataFrame, DataFrame]:
-        in_crowds = join_skewed(side.select(item, member), crowded, item)
-        most_crowded = top_per_group(in_crowds, [member], best_first("_pairs", item), min_shared - 1)
-        aside = materialize(most_crowded.select(item, member))
-        return materialize(side.join(aside, [item, member], "left_anti")), aside
-
-    left_rest, left_aside = split(left, left_member)
-    right_rest, right_aside = split(right, right_member)
-    found = materialize(join_skewed(left_rest, right_rest, item))
-    pairs = found.select(left_member, right_member).distinct()
-    to_look_up = pairs.join(left_aside, left_member).unionByName(pairs.join(right_aside, right_member)).distinct()
-    return found.unionByName(to_look_up.join(left, [item, left_member]).join(right, [item, right_member]))
+    def split(side: DataFrame, member: str) -> list[DataFrame]:
+        """The rows of plain items, those of crowds whose member is in few, and those whose member is in many."""
+        marked = join_skewed(side, crowded, item, "left")
+        crowds = marked.groupBy(member).agg(F.count("_pairs").alias("_crowds"))
+        kind = F.expr(f"CASE WHEN _pairs IS NULL THEN 0 WHEN _crowds <= {few_crowds} THEN 1 ELSE 2 END AS _kind")
+        stored = materialize(join_skewed(marked, crowds, member, probe=side).select(*side.columns, kind))
+        return [stored.where(f"_kind = {number}").drop("_kind") for number in range(3)]
+
+    def two_crowds(rows: DataFrame, member: str) -> DataFrame:
+        others = rows.select(member, F.col(item).alias("_other"))
+        return rows.select(member, item).join(others, member).where(F.col(item) < F.col("_other"))
+
+    left_plain, left_few, left_many = split(left, left_member)
+    right_plain, right_few, right_many = split(right, right_member)
+    plain = materialize(join_skewed(left_plain, right_plain, item))
+    in_two = join_skewed(two_crowds(left_few, left_member), two_crowds(right_few, right_member), [item, "_other"])
+    pairs = union_all(found.select(left_member, right_member) for found in (plain, in_two)).distinct()
+    return union_all([
+        plain,
+        pairs.join(left_few, left_member).join(right_few, [item, right_member]),
+        join_skewed(right_few.union(right_many), left_many, item),
+        join_skewed(left_few, right_many, item),
+    ])

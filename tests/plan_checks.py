@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import takewhile
+from types import SimpleNamespace
 from unittest import mock
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "collect_list", "collect_set")
 
@@ -35,3 +37,23 @@ def checking_every_write() -> Iterator[None]:
 
     with mock.patch.object(DataFrameWriter, "parquet", checked_write):
         yield
+
+
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Once the block has ended, how many rows its jobs have `shuffled` and `stored`."""
+    context, counted = spark._jsc.sc(), SimpleNamespace()
+
+    def stages() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, []).iterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    last = next((stage.stageId() for stage in stages()), -1)
+    yield counted
+    own = list(takewhile(lambda stage: stage.stageId() > last, stages()))
+    counted.shuffled = sum(stage.shuffleWriteRecords() for stage in own)
+    counted.stored = sum(stage.outputRecords() for stage in own)
+    assert counted.shuffled and counted.stored

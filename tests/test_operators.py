@@ -16,6 +16,7 @@ from filmstrata.operators.joins import join_containing, join_left_to_many, join_
 from filmstrata.operators.mutations import MERGE_COLUMNS, RowCounts, delete_where, merge_counts, update_where, upsert
 from filmstrata.operators.overlap import shared_items
 from filmstrata.operators.rows import COPIES_PER_CHUNK, latest_per_key, repeat_rows
+from tests.plan_checks import counting_rows
 from tests.support import DECEMBER, JANUARY, in_order, rows_of, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -164,8 +165,8 @@ def test_update_and_delete_see_old_values_and_skip_unknown_conditions(spark):
     assert tuples(delete_where(rows, F.col("a") < 3)) == [(None, 3), (5, 6)]
 
 
-@pytest.mark.parametrize("min_shared", [1, 2, 3])
-def test_shared_items_finds_every_qualifying_pair_whole(spark, min_shared):
+@pytest.mark.parametrize(("min_shared", "few_crowds"), [(1, 32), (2, 32), (3, 32), (2, 2)])
+def test_shared_items_finds_every_qualifying_pair_whole(spark, min_shared, few_crowds):
     rng = random.Random(min_shared)
     left, right = (
         {(item, member) for item in range(25) for member in range(30) if rng.random() < (0.6 if item < 4 else 0.08)}
@@ -175,11 +176,8 @@ def test_shared_items_finds_every_qualifying_pair_whole(spark, min_shared):
     for item, one in sorted(left):
         for other in (member for its_item, member in right if its_item == item):
             expected[one, other].append(item)
-    joined = shared_items(
-        rows_of(spark, "item int, a int", left), "a", rows_of(
-            spark, "item int, b int", right
-        ), "b", "item", min_shared, 20
-    )
+    lefts, rights = rows_of(spark, "item int, a int", left), rows_of(spark, "item int, b int", right)
+    joined = shared_items(lefts, "a", rights, "b", "item", min_shared, 20, few_crowds)
     for item, one, other in tuples(joined, "item", "a", "b"):
         found[one, other].append(item)
     assert all(found[pair] == items for pair, items in expected.items() if pair in found or len(items) >= min_shared)
@@ -193,6 +191,18 @@ def test_one_huge_item_does_not_pair_everyone(spark):
     assert shared_items(side("a"), "a", side("b"), "b", "item", 2).count() == 40_000
 
 
+def test_two_groups_that_share_one_crowded_item_are_not_paired(spark):
+    def side(member, own, others):
+        """400 members of the shared item 0, and enough strangers to make each side's own item more crowded still."""
+        group = spark.range(400).selectExpr(f"id AS {member}", f"explode(array(0, {own})) AS item")
+        return group.union(spark.range(400, 900).selectExpr("id", f"{others}"))
+
+    with counting_rows(spark) as counted:
+        assert shared_items(side("a", 1, 2), "a", side("b", 2, 1), "b", "item", 2).count() == 0
+    assert counted.stored < 3000
+    assert counted.shuffled < 30_000
+
+
 def breadth_first(edges, root):
     targets = defaultdict(list)
     for source, target in edges:

@@ -19,7 +19,9 @@ from filmstrata.jobs.targets import TARGETS, Target
 from filmstrata.operators.mutations import RowCounts
 from filmstrata.sources.filesystem import lease
 from filmstrata.sources.scratch import scratch_scope
+from filmstrata.sources.tables import run_label
 from filmstrata.sources.warehouse import Warehouse
+from filmstrata.streaming.capture import ExactRatingCapture, RatingCapture
 
 JOB = "refresh"
 
@@ -83,7 +85,7 @@ def _backlog(warehouse: Warehouse, now: datetime, bronze: Bronze, targets: list[
     feed_rows = {name: sum(sizes[feed] for feed in TARGETS[name].feeds) for name in targets}
     due = frozenset(name for name in targets if force or feed_rows[name] != consumed.get(name, 0))
     seen = hashlib.sha256(repr((feed_rows, force)).encode()).hexdigest()
-    return Backlog(feed_rows, due, f"{now:%Y%m%dT%H%M%S}-{seen[:12]}")
+    return Backlog(feed_rows, due, run_label(now, seen[:12]))
 
 
 def _step(warehouse: Warehouse, run: Run, bronze: Bronze, backlog: Backlog, target: Target) -> None:
@@ -94,6 +96,9 @@ def _step(warehouse: Warehouse, run: Run, bronze: Bronze, backlog: Backlog, targ
         rows = target.source(*(current(name) if target.upstream else bronze[name] for name in target.reads))
         if not target.keys:
             return target.rebuild(warehouse, rows, backlog.label)
+        if target is RatingCapture.target:
+            for capture in (RatingCapture, ExactRatingCapture):
+                capture(warehouse).rebase(bronze["ml_ratings"], backlog.label)
         return target.merge(warehouse, rows.withColumn("last_updated", at(run.now)), backlog.label, target.insert_only)
 
     task_type, source = ("BATCH", TARGETS[target.upstream[0]].layer) if target.upstream else ("CDC", "bronze")
@@ -101,7 +106,7 @@ def _step(warehouse: Warehouse, run: Run, bronze: Bronze, backlog: Backlog, targ
     if target.name in backlog.due:
         run.attempt(step, update)
     else:
-        run.attempt(step, lambda: RowCounts(rows_before=current(target.name).count()), status="SKIPPED")
+        run.attempt(step, lambda: RowCounts(rows_before=target.size(warehouse)), status="SKIPPED")
 
 
 def _audit_entry(run: Run, backlog: Backlog, name: str) -> Entry:

@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from filmstrata.jobs.logs import merge_audit
 from filmstrata.operators.mutations import MERGE_COLUMNS, RowCounts, merge_counts, upsert
 from filmstrata.plans import keyed, star
 from filmstrata.sources.tables import Table
@@ -50,33 +51,44 @@ class Target:
         schema = f"{self.columns}, {MERGE_COLUMNS}" if self.keys else self.columns
         return warehouse.table(self.layer, self.table, schema, keys=self.keys)
 
+    def size(self, warehouse: Warehouse, before: str | None = None) -> int:
+        """The table's rows, now or `before` a label. They are counted only if no audit entry has that version's."""
+        table = self.stored(warehouse)
+        if not (version := table.version(before)):
+            return 0
+        entries = merge_audit(warehouse).read().where(f"target_table = '{self.name}' AND version = {version}").collect()
+        return entries[0].rows_after if entries else table.read(before).count()
+
     def merge(
         self, warehouse: Warehouse, source: DataFrame, label: str | None, insert_only: Sequence[str] = ()
     ) -> RowCounts:
         """Upsert a `source` that holds most keys by rewriting the table, unless that was done under `label`."""
-        merged = self.stored(warehouse).rewrite(lambda rows: upsert(rows, source, self.keys, insert_only), label)
-        return merge_counts(merged)
+        table = self.stored(warehouse)
+        with table.exclusive():
+            version = table.version(label) + 1
+            merged = table.rewrite(lambda rows: upsert(rows, source, self.keys, insert_only), label)
+        return replace(merge_counts(merged), version=version)
 
     def merge_few(
-        self, warehouse: Warehouse, source: DataFrame, label: str | None, insert_only: Sequence[str] = ()
+        self, warehouse: Warehouse, source: DataFrame, label: str | None, touched: Callable[[DataFrame], DataFrame]
     ) -> RowCounts:
-        """`merge` for a source that touches few keys: the table is scanned for them and only they are written."""
+        """`merge` for few keys, whose rows `touched` picks from the table. Only those are shuffled and written."""
         table = self.stored(warehouse)
         with table.exclusive():
-            if not table.live_folders():
-                return merge_counts(table.replace(upsert(table.read(), source, self.keys), label))
-            before = table.read(before=label)
-            matched = before.join(source, list(self.keys), "left_semi")
-            counts = merge_counts(table.append(upsert(matched, source, self.keys, insert_only), label))
-            table.compact()
-            return replace(counts, rows_before=before.count())
+            if not (version := table.version(label)):
+                return replace(merge_counts(table.replace(upsert(table.read(), source, self.keys), label)), version=1)
+            rows_before = self.size(warehouse, label)
+            changed = upsert(table.read(label, touched), source, self.keys).where("merge_action != 'KEPT'")
+            counts = merge_counts(table.append(changed, label))
+            table.compact(lambda rows: rows.sortWithinPartitions(*self.keys))
+            return replace(counts, rows_before=rows_before, version=version + 1)
 
     def rebuild(self, warehouse: Warehouse, rows: DataFrame, label: str) -> RowCounts:
         """Replace the stored table, which deletes all its old rows and inserts all the new ones."""
         table = self.stored(warehouse)
         with table.exclusive():
-            before = table.read(before=label).count()
-            return RowCounts(before, rows_inserted=table.replace(rows, label).count(), rows_deleted=before)
+            before, version = self.size(warehouse, label), table.version(label) + 1
+            return RowCounts(before, table.replace(rows, label).count(), rows_deleted=before, version=version)
 
 
 _TARGETS = (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +15,13 @@ MERGE_COLUMNS = "inserted_at timestamp_ntz, last_updated timestamp_ntz, merge_ac
 
 @dataclass(frozen=True)
 class RowCounts:
-    """What one write did to a table."""
+    """What one write did to a table, and which `version` of it that made."""
 
     rows_before: int = 0
     rows_inserted: int = 0
     rows_updated: int = 0
     rows_deleted: int = 0
+    version: int | None = field(default=None, compare=False)
 
     @property
     def rows_after(self) -> int:

@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.concurrency import side_by_side
+from filmstrata.operators.joins import having_keys
+from filmstrata.operators.rows import union_all
 from filmstrata.plans import silver
 from filmstrata.plans.weighted import genre_ratings_from_bronze
 from filmstrata.sources.tables import Table
 from filmstrata.sources.warehouse import Warehouse
 from filmstrata.streaming.batches import start_batches
 
+STREAM = "audience_summaries"
+CONSUMED = "movie_id bigint, loaded_at timestamp_ntz, rating_year bigint, ratings bigint"
 SUMMARIES = "loaded_at timestamp_ntz, genre string, rating_year bigint, rating_count bigint, users binary"
 
 # 2^14 HyperLogLog registers give a standard error of 0.8% in at most 16 KB.
@@ -25,29 +30,55 @@ def stored_summaries(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "audience_summaries", SUMMARIES)
 
 
-def summarise(dated_ratings: DataFrame, ml_movies: DataFrame) -> DataFrame:
-    """The number of ratings and a sketch of the users, per delivery, genre and year."""
-    return genre_ratings_from_bronze(dated_ratings, ml_movies).groupBy("loaded_at", "genre", "rating_year").agg(
-        F.sum("copies").alias("rating_count"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users")
+def summarise(given: DataFrame, listings: DataFrame) -> DataFrame:
+    """The number of ratings and a sketch of the users, per delivery, genre and year.
+
+    Each row of `given` stands for a number of `ratings`.
+    """
+    return genre_ratings_from_bronze(given, listings).groupBy("loaded_at", "genre", "rating_year").agg(
+        F.expr("sum(ratings * copies) AS rating_count"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users")
     )
 
 
 def summarise_new_deliveries(warehouse: Warehouse) -> DataFrame:
-    """Summarise the ratings not yet consumed, under the genres listed by now, and return all summaries."""
+    """Summarise the ratings and listings not yet consumed, and return all summaries.
+
+    New ratings meet all listings so far, and new listings the ratings consumed before, so either may come first.
+    """
     summaries = stored_summaries(warehouse)
-    dated = silver.dated_ratings(warehouse.bronze_changes("ml_ratings"), carry=["loaded_at"])
-    stream = dated.where("rating_year IS NOT NULL").select("loaded_at", "rating_year", "movie_id", "user_id")
+    listings = warehouse.table("streams", f"{STREAM}/listings", "movie_id bigint, genres string")
+    consumed = warehouse.table("streams", f"{STREAM}/consumed", CONSUMED)
 
-    def add_summaries(ratings: DataFrame, label: str) -> None:
+    def add_summaries(batch: DataFrame, label: str) -> None:
         # A stream runs in its own copy of the session, so the caller's settings stay as they are.
-        ratings.sparkSession.conf.set("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", SKETCHES_PER_TASK)
-        summaries.append(summarise(ratings, warehouse.bronze()["ml_movies"]), label)
-        summaries.compact()
-
-    start_batches(stream, warehouse.checkpoint("audience_summaries"), add_summaries).awaitTermination()
+        batch.sparkSession.conf.set("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", SKETCHES_PER_TASK)
+        ratings = batch.where("genres IS NULL").drop("genres")
+        listed = listings.append(batch.where("genres IS NOT NULL").select("movie_id", "genres"), label)
+        added = summarise(ratings.withColumn("ratings", F.lit(1)), listings.read())
+        if consumed.version(label) and not listed.isEmpty():
+            # The users come from bronze. Any that are yet to be consumed do no harm, as a sketch takes each once.
+            of_listed = having_keys(listed.select("movie_id"))
+            users = of_listed(_dated(warehouse.bronze()["ml_ratings"])).withColumn("ratings", F.lit(0))
+            added = added.union(summarise(union_all([consumed.read(label, of_listed), users]), listed))
+        counted = ratings.groupBy("movie_id", "loaded_at", "rating_year").agg(F.count("*").alias("ratings"))
+        side_by_side(batch.sparkSession, [
+            lambda: summaries.append(added, label),
+            lambda: consumed.append(counted.sortWithinPartitions("movie_id"), label),
+        ])
+        for table in (summaries, listings, consumed):
+            table.compact()
+
+    with_genres = warehouse.bronze_changes("ml_movies").select("movie_id", "genres").dropna()
+    stream = union_all([_dated(warehouse.bronze_changes("ml_ratings")), with_genres])
+    start_batches(stream, warehouse.checkpoint(STREAM), add_summaries).awaitTermination()
     return summaries.read()
 
 
+def _dated(ml_ratings: DataFrame) -> DataFrame:
+    dated = silver.dated_ratings(ml_ratings, carry=["loaded_at"]).where("rating_year IS NOT NULL")
+    return dated.select("loaded_at", "rating_year", "movie_id", "user_id")
+
+
 def genre_audience(summaries: DataFrame) -> DataFrame:
     """Ratings and estimated users per genre, for each year and for `ALL`. A returning user counts once."""
     periods = summaries.withColumn("period", F.expr("explode(array(STRING(rating_year), 'ALL'))"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,12 +15,21 @@ from filmstrata.functions.arithmetic import mean_of_tenths, tenths
 from filmstrata.functions.times import at, utc_now
 from filmstrata.jobs.logs import audit_entry, log_merges
 from filmstrata.jobs.targets import TARGETS, Target
+from filmstrata.operators.joins import having_keys
 from filmstrata.operators.rows import union_all
 from filmstrata.plans import keyed, silver
-from filmstrata.sources.scratch import materialize
+from filmstrata.sources.tables import Table
 from filmstrata.sources.warehouse import Warehouse
 from filmstrata.streaming.batches import start_batches
 
+POSITION = "feed string, delivered_at timestamp_ntz, feed_rows bigint"
+RATERS = (
+    "movie_id bigint, delivery timestamp_ntz, word bigint, users bigint, rating_count bigint, rating_tenths bigint"
+)
+CORRECTIONS = "movie_id bigint, unrated bigint, unique_users bigint"
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class Capture(ABC):
     """One keyed table's change stream.
@@ -55,7 +64,8 @@ class Capture(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Merge the changes not yet consumed: once, or `every` interval until stopped."""
-        stream = self.changes(*(self.warehouse.bronze_changes(feed) for feed in self.feeds))
+        feeds = {feed: self.warehouse.bronze_changes(feed) for feed in self.feeds}
+        stream = union_all([self.changes(*feeds.values()), _deliveries(feeds)])
         return start_batches(stream, self.warehouse.checkpoint(self.name), self.merge_batch, every)
 
     def catch_up(self) -> DataFrame:
@@ -63,25 +73,60 @@ class Capture(ABC):
         self.start().awaitTermination()
         return self.target.stored(self.warehouse).read()
 
+    def pending(self) -> DataFrame:
+        """The number of `pending_rows` in the feeds, and the delivery time of the `oldest_pending`.
+
+        The capture's position is how many rows of each delivery it has consumed, so late rows count too.
+        """
+        bronze = self.warehouse.bronze()
+        consumed = self._table("position", POSITION).read().withColumn("feed_rows", -F.col("feed_rows"))
+        left = _per_delivery(_deliveries({feed: bronze[feed] for feed in self.feeds}).union(consumed))
+        return left.where("feed_rows > 0").selectExpr(
+            "coalesce(sum(feed_rows), 0) AS pending_rows", "min(delivered_at) AS oldest_pending"
+        )
+
     def merge_batch(self, batch: DataFrame, label: str) -> None:
-        now, started = self._clock(), time.monotonic()
-        summary = self._fold(self.summarise(batch, label))
-        state = self.warehouse.table("streams", f"{self.name}/state", summary.schema.toDDL())
-        is_first = not state.live_folders()
-        touched = state.append(summary, label)
-        if not is_first:
-            touched = materialize(self._fold(state.read().join(touched, list(self.target.keys), "left_semi")))
-        source = self.current_rows(touched).withColumn("last_updated", at(now))
-        counts = self.target.merge_few(self.warehouse, source, label)
+        now, started, keys = self._clock(), time.monotonic(), self.target.keys
+        changes = batch.where("feed IS NULL").drop("feed", "delivered_at", "feed_rows")
+        summary = self._fold(self.summarise(changes, label))
+        state = self._table("state", summary.schema.toDDL())
+        folded = state.append(summary.sortWithinPartitions(*keys), label)
+        touched = having_keys(folded.select(*keys))
+        if state.version(label):
+            folded = self._fold(union_all([state.read(only=touched), *self.corrections(touched)]))
+        source = self.current_rows(folded).withColumn("last_updated", at(now))
+        counts = self.target.merge_few(self.warehouse, source, label, touched)
         entry = audit_entry(self.name, now, self.target.name, "SUCCESS", counts, time.monotonic() - started)
         log_merges(self.warehouse, [entry], label)
-        state.compact(self._fold)
+        position = self._table("position", POSITION)
+        position.append(_per_delivery(batch.where("feed IS NOT NULL")), label)
+        position.compact(_per_delivery)
+        state.compact(lambda rows: self._fold(rows).sortWithinPartitions(*keys))
+
+    def corrections(self, touched: Narrowing) -> list[DataFrame]:
+        """Further rows to fold into the touched keys' state."""
+        return []
+
+    def _table(self, name: str, schema: str | None = None) -> Table:
+        return self.warehouse.table("streams", f"{self.name}/{name}", schema)
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         folded = (F.expr(f"{how}({name}) AS {name}") for name, how in self.folds.items())
         return rows.groupBy(*self.target.keys).agg(*folded)
 
 
+def _deliveries(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """A `POSITION` row for every row of the feeds, usable or not."""
+    return union_all(
+        rows.selectExpr(f"'{feed}' AS feed", "loaded_at AS delivered_at", "1L AS feed_rows")
+        for feed, rows in feeds.items()
+    )
+
+
+def _per_delivery(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("feed", "delivered_at").agg(F.sum("feed_rows").alias("feed_rows"))
+
+
 def _versions(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Each row as its key and one struct whose greatest value is the latest version."""
     values = [column for column in rows.columns if column not in (key, "loaded_at")]
@@ -123,14 +168,20 @@ class MetadataCapture(Capture):
 class RatingCapture(Capture):
     """Running rating statistics per movie. The mean comes from an exact sum, so it cannot drift.
 
-    Distinct users are added up over deliveries, which needs no memory of who has rated, and counts a user who
-    returns again. Ratings that come before their movie is listed count as soon as it is.
+    Distinct users are added up over the deliveries that hold a rating value for the movie, so a user who returns
+    counts again. A delivery may come in several batches, so its raters are remembered, 64 ids to a word. Ratings
+    that come before their movie is listed count as soon as it is.
     """
 
     name = "capture_rating_stats"
     target = TARGETS["rating_stats"]
     feeds = ("ml_ratings", "ml_movies")
-    folds = {"listing": "max", "rating_count": "sum", "rating_tenths": "sum", "unique_users": "sum"}
+    folds = {"listing": "max", "rating_count": "sum", "rating_tenths": "sum", "unique_users": "sum", "unrated": "sum"}
+
+    # Within what a user counts once, how many rating values that needs, and which remembered raters bear on a batch.
+    delivery = "loaded_at"
+    min_ratings = 1
+    rater_keys = ("movie_id", "delivery")
 
     def changes(self, ratings: DataFrame, movies: DataFrame) -> DataFrame:
         given = ratings.where("movie_id IS NOT NULL").select("movie_id", "user_id", "rating", "loaded_at")
@@ -138,11 +189,32 @@ class RatingCapture(Capture):
 
     def summarise(self, batch: DataFrame, label: str) -> DataFrame:
         listings = batch.where("listing IS NOT NULL").select("movie_id", "listing")
-        return union_all([listings, self.rating_totals(batch.where("listing IS NULL"), label)])
-
-    def rating_totals(self, ratings: DataFrame, label: str) -> DataFrame:
-        per_delivery = keyed.rating_totals(ratings, by=["loaded_at"]).where("rating_count > 0")
-        return per_delivery.select("movie_id", "rating_count", "rating_tenths", "unique_users")
+        raters = self._table("raters", RATERS)
+        words = self._raters(batch.where("listing IS NULL")).sortWithinPartitions(*self.rater_keys)
+        new = raters.append(words, label)
+        old = [raters.read(label, having_keys(new.select(*self.rater_keys)))] if raters.version(label) else []
+        raters.compact(lambda rows: rows.sortWithinPartitions(*self.rater_keys))
+        return union_all([listings, self._gains(new, *old)])
+
+    def rebase(self, ml_ratings: DataFrame, label: str) -> None:
+        """Make a capture that has begun go on from a refresh's figures for `ml_ratings`, which count differently.
+
+        The refresh also counts `unrated` rows, and each user once. Its difference from the capture's own figures for
+        the same rows is stored and added in every later merge, so it doesn't matter which of them sees a row first.
+        """
+        if self._table("state").version():
+            own = self._gains(self._raters(ml_ratings.where("movie_id IS NOT NULL")))
+            signed = keyed.rating_totals(ml_ratings).selectExpr("movie_id", "row_count", "unique_users").union(
+                own.selectExpr("movie_id", "-rating_count", "-unique_users")
+            )
+            beyond = signed.groupBy("movie_id").agg(
+                F.sum("row_count").alias("unrated"), F.sum("unique_users").alias("unique_users")
+            )
+            self._table("corrections").replace(beyond.where("unrated != 0 OR unique_users != 0"), label)
+
+    def corrections(self, touched: Narrowing) -> list[DataFrame]:
+        stored = self._table("corrections", CORRECTIONS)
+        return [stored.read(only=touched)] if stored.version() else []
 
     def current_rows(self, state: DataFrame) -> DataFrame:
         return state.where("listing IS NOT NULL AND rating_count > 0").select(
@@ -150,33 +222,48 @@ class RatingCapture(Capture):
             "listing.title",
             "listing.genres",
             mean_of_tenths(F.col("rating_tenths"), F.col("rating_count")).alias("avg_rating"),
-            "rating_count",
+            F.expr("rating_count + zeroifnull(unrated) AS rating_count"),
             F.zeroifnull("unique_users").alias("unique_users"),
         )
 
+    def _raters(self, ratings: DataFrame) -> DataFrame:
+        keys = ["movie_id", F.expr(f"{self.delivery} AS delivery"), F.expr("shiftright(user_id, 6) AS word")]
+        return ratings.groupBy(*keys).agg(
+            F.expr("bit_or(shiftleft(1L, INT(user_id & 63))) AS users"),
+            F.count("rating").alias("rating_count"),
+            F.sum(tenths("rating")).alias("rating_tenths"),
+        )
+
+    def _gains(self, new: DataFrame, *old: DataFrame) -> DataFrame:
+        """What the `new` raters add to each movie and delivery, given the `old` ones."""
+        both = union_all([new, *(rows.withColumnsRenamed({"users": "known", "rating_count": "had"}) for rows in old)])
+        if not old:
+            both = both.selectExpr("*", "0L AS known", "0L AS had")
+        words = both.groupBy("movie_id", "delivery", "word").agg(
+            F.expr("bit_count(zeroifnull(bit_or(known))) AS known"),
+            F.expr("bit_count(zeroifnull(bit_or(known)) | zeroifnull(bit_or(users))) AS users"),
+            F.expr("zeroifnull(sum(had)) AS had"),
+            F.expr("zeroifnull(sum(rating_count)) AS rating_count"),
+            F.expr("sum(IF(rating_count > 0, rating_tenths, NULL)) AS rating_tenths"),
+        )
+        now = f"IF(sum(had + rating_count) >= {self.min_ratings}, sum(users), 0)"
+        before = f"IF(sum(had) >= {self.min_ratings}, sum(known), 0)"
+        gains = words.groupBy("movie_id", "delivery").agg(
+            F.expr("sum(rating_count) AS rating_count"),
+            F.expr("sum(rating_tenths) AS rating_tenths"),
+            F.expr(f"{now} - {before} AS unique_users"),
+            F.expr("0L AS unrated"),
+        )
+        return gains.where("rating_count > 0 OR unique_users > 0").drop("delivery")
+
 
 class ExactRatingCapture(RatingCapture):
-    """`RatingCapture` that counts a returning user once, at the price of a table of who has rated what."""
+    """`RatingCapture` that counts a returning user once, by taking all ratings as one delivery."""
 
     name = "capture_exact_rating_stats"
-
-    def rating_totals(self, ratings: DataFrame, label: str) -> DataFrame:
-        totals = ratings.groupBy("movie_id").agg(
-            F.count("rating").alias("rating_count"), F.sum(tenths("rating")).alias("rating_tenths")
-        )
-        newcomers = self._add_raters(ratings, label).groupBy("movie_id").agg(F.count("*").alias("unique_users"))
-        return union_all([totals, newcomers])
-
-    def _add_raters(self, ratings: DataFrame, label: str) -> DataFrame:
-        """Append, and return, the batch's pairs of movie and user that have not been seen before."""
-        raters = self.warehouse.table("streams", f"{self.name}/raters", "movie_id bigint, user_id bigint")
-        pairs = ratings.where("user_id IS NOT NULL").select("movie_id", "user_id").distinct()
-        if not raters.live_folders():
-            return raters.append(pairs, label)
-        # Stored, a small batch is known to be small, and the long history is then scanned but not shuffled.
-        pairs = materialize(pairs)
-        returning = raters.read().join(pairs, pairs.columns, "left_semi")
-        return raters.append(pairs.join(returning, pairs.columns, "left_anti"), label)
+    delivery = "CAST(NULL AS TIMESTAMP_NTZ)"
+    min_ratings = 0
+    rater_keys = ("movie_id", "word")
 
 
 CAPTURES: dict[str, type[Capture]] = {

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,8 +17,9 @@ from filmstrata.functions.times import utc_now
 from filmstrata.jobs.dead_letters import Queues
 from filmstrata.jobs.logs import audit_entry, log_merges
 from filmstrata.jobs.targets import TARGETS
-from filmstrata.operators.joins import join_skewed
-from filmstrata.operators.rows import with_constants
+from filmstrata.operators.joins import having_keys, join_skewed
+from filmstrata.operators.mutations import RowCounts
+from filmstrata.operators.rows import union_all, with_constants
 from filmstrata.plans import keyed, silver
 from filmstrata.sources.scratch import materialize
 from filmstrata.sources.warehouse import Warehouse
@@ -27,20 +29,39 @@ log = logging.getLogger(__name__)
 
 JOB = "safe_merge"
 TARGET = TARGETS["imdb_movies"]
+REFUSALS = "loaded_at timestamp_ntz, primary_key_value string, reason string"
 
 
-def merge_deliveries(warehouse: Warehouse, titles: DataFrame, now: datetime, label: str | None = None) -> None:
-    """Merge whole deliveries of title rows, with their current scores, into the keyed movie table.
+def merge_deliveries(
+    warehouse: Warehouse, titles: DataFrame, now: datetime, label: str | None = None, rescored: DataFrame | None = None
+) -> None:
+    """Merge new title rows, with their current scores, into the keyed movie table.
 
-    A delivery that holds a key twice doesn't say which row is right, so none of it is merged and it gets one
-    dead letter; later deliveries go on without it. Whether a delivery fails doesn't depend on the others, so
-    all are checked at once and the good ones are merged in one pass, with the result of merging them in turn.
-    If that merge fails, the table stays as it was and those deliveries get dead letters too.
+    A delivery that holds a scored key twice doesn't say which row is right, so none of it counts and it gets one
+    dead letter. Every version of a title is kept, and each key that is new or in `rescored` is derived afresh from its
+    good deliveries. So deliveries may come in any order and in parts, and one that turns out bad is taken back.
+    If the merge fails, the table stays as it was and the deliveries get dead letters too.
     """
-    scores = keyed.current(silver.voted_scores(warehouse.bronze()["title_ratings"]), "tconst")
-    source = materialize(join_skewed(silver.dated_movies(titles), scores, "tconst"))
-    ambiguous = materialize(_ambiguous_deliveries(source))
-    accepted = join_skewed(source, ambiguous.select("loaded_at"), "loaded_at", "left_anti")
+    sent = silver.dated_movies(titles)
+    versions = warehouse.table("streams", f"{JOB}/versions", sent.schema.toDDL())
+    refusals = warehouse.table("streams", f"{JOB}/refusals", REFUSALS)
+    has_history = versions.version(label) > 0
+    keys = versions.append(sent.sortWithinPartitions("tconst"), label).select("tconst")
+    if has_history and rescored is not None:
+        keys = materialize(keys.union(rescored.select("tconst")).distinct())
+
+    def scored_versions(of_keys: DataFrame) -> DataFrame:
+        only = having_keys(of_keys) if has_history else lambda rows: rows
+        scores = keyed.current(only(silver.voted_scores(warehouse.bronze()["title_ratings"])), "tconst")
+        return materialize(join_skewed(versions.read(only=only), scores, "tconst"))
+
+    source = scored_versions(keys)
+    refused = refusals.append(_ambiguous_deliveries(source).join(refusals.read(label), "loaded_at", "left_anti"), label)
+    if takes_back := has_history and not refused.isEmpty():
+        theirs = join_skewed(versions.read(), refused.select("loaded_at"), "loaded_at", "left_semi")
+        keys = materialize(keys.union(theirs.select("tconst")).distinct())
+        source = scored_versions(keys)
+    accepted = join_skewed(source, refusals.read().select("loaded_at"), "loaded_at", "left_anti")
 
     def dead_letter(deliveries: DataFrame, code: str) -> None:
         letters = with_constants(
@@ -51,29 +72,44 @@ def merge_deliveries(warehouse: Warehouse, titles: DataFrame, now: datetime, lab
     def merge() -> None:
         started = time.monotonic()
         try:
-            counts = TARGET.merge_few(warehouse, _as_one_delivery(accepted), label, insert_only=["originaltitle"])
+            counts = TARGET.merge_few(warehouse, _as_one_delivery(accepted), label, having_keys(keys))
         except Exception as error:
             log.exception("the merge into %s failed", TARGET.qualified)
-            dead_letter(accepted.select("loaded_at").distinct().withColumn("reason", F.lit(str(error))), "E_MERGE")
+            failed = accepted.select("loaded_at").intersect(sent.select("loaded_at"))
+            dead_letter(failed.withColumn("reason", F.lit(str(error))), "E_MERGE")
         else:
+            if takes_back:
+                counts = _take_back(warehouse, refused, counts, label and f"{label}-back")
             entry = audit_entry(JOB, now, TARGET.name, "SUCCESS", counts, time.monotonic() - started)
             log_merges(warehouse, [entry], label)
 
-    side_by_side(warehouse.spark, [merge, lambda: dead_letter(ambiguous, "E_DUPLICATE_KEY")])
+    side_by_side(warehouse.spark, [merge, lambda: dead_letter(refused, "E_DUPLICATE_KEY")])
 
 
 def start_safe_merge(
     warehouse: Warehouse, every: str | None = None, clock: Callable[[], datetime] = utc_now
 ) -> StreamingQuery:
-    """`merge_deliveries` on the title rows not yet consumed: once, or `every` interval until stopped."""
+    """`merge_deliveries` on the titles and scores not yet consumed: once, or `every` interval until stopped."""
+    scored = silver.voted_scores(warehouse.bronze_changes("title_ratings")).selectExpr("tconst", "true AS is_score")
     return start_batches(
-        warehouse.bronze_changes("title_basics"),
+        union_all([warehouse.bronze_changes("title_basics"), scored]),
         warehouse.checkpoint(JOB),
-        lambda titles, label: merge_deliveries(warehouse, titles, clock(), label),
+        lambda rows, label: merge_deliveries(warehouse, rows, clock(), label, rescored=rows.where("is_score")),
         every,
     )
 
 
+def _take_back(warehouse: Warehouse, refused: DataFrame, counts: RowCounts, label: str | None) -> RowCounts:
+    """Delete the keys that still bear a refused delivery's time, since no good one holds them."""
+    table, stamps = TARGET.stored(warehouse), refused.selectExpr("loaded_at AS last_updated")
+    with table.exclusive():
+        rows, version = table.read(label), table.version(label) + 1
+        if not (deleted := join_skewed(rows, stamps, "last_updated", "left_semi").count()):
+            return counts
+        table.replace(join_skewed(rows, stamps, "last_updated", "left_anti"), label)
+    return replace(counts, rows_deleted=deleted, version=version if version == counts.version + 1 else None)
+
+
 def _ambiguous_deliveries(source: DataFrame) -> DataFrame:
     repeated = source.groupBy("loaded_at", "tconst").count().where("count > 1")
     return repeated.groupBy("loaded_at").agg(

@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from filmstrata.jobs.dead_letters import Queues
 from filmstrata.jobs.end_to_end import files_to_rating_stats
 from filmstrata.jobs.logs import merge_audit
+from filmstrata.jobs.polling import pending_rows, poll_captures, poll_log
 from filmstrata.jobs.refresh import refresh
 from filmstrata.jobs.targets import TARGETS, values_of
 from filmstrata.queries import incremental_sql
@@ -16,6 +18,7 @@ from filmstrata.sources.warehouse import Warehouse
 from filmstrata.streaming.capture import ExactRatingCapture, MetadataCapture, MovieCapture, RatingCapture
 from filmstrata.streaming.safe_merge import merge_deliveries, start_safe_merge
 from tests.odd_rows import odd_tables
+from tests.plan_checks import counting_rows
 from tests.support import (
     DECEMBER,
     JANUARY,
@@ -41,6 +44,7 @@ LISTING = {"movie_id": 1, "title": "Alpha"}
     [
         pytest.param(MovieCapture, incremental_sql.CDC_IMDB_MOVIES, id="movies"),
         pytest.param(MetadataCapture, incremental_sql.CDC_MOVIES_METADATA, id="metadata"),
+        pytest.param(RatingCapture, incremental_sql.CDC_RATING_STATS, id="ratings"),
         pytest.param(ExactRatingCapture, incremental_sql.FILES_TO_RATING_STATS, id="exact_ratings"),
     ],
 )
@@ -111,7 +115,7 @@ def test_a_returning_user(warehouse, capture, users):
     assert tuples(capture(warehouse).catch_up(), *STATS) == [(1, 4.0, 3, users)]
 
 
-@pytest.mark.parametrize("broken", ["raters", "state", "movielens_ratings_incremental", "merge_audit"])
+@pytest.mark.parametrize("broken", ["raters", "state", "movielens_ratings_incremental", "merge_audit", "position"])
 def test_a_batch_that_stops_at_any_write_counts_once(warehouse, broken):
     deliver(warehouse, "ml_movies", LISTING)
     deliver(warehouse, "ml_ratings", rating(1, 1, 4.0))
@@ -132,6 +136,62 @@ def test_capture_and_refresh_can_share_a_table(warehouse):
     assert tuples(RatingCapture(warehouse).catch_up(), *STATS) == [(1, 3.0, 2, 2)]
 
 
+def test_a_delivery_that_comes_in_parts_counts_each_user_once(warehouse):
+    deliver(warehouse, "ml_movies", LISTING)
+    for part in (rating(2, 1, None), rating(1, 1, 4.0), rating(1, 1, 2.0)):
+        deliver(warehouse, "ml_ratings", part)
+        table = RatingCapture(warehouse).catch_up()
+    assert tuples(table, *STATS) == [(1, 3.0, 2, 2)]
+
+
+def test_capture_goes_on_from_the_figures_of_a_refresh(warehouse):
+    deliver(warehouse, "ml_movies", LISTING)
+    deliver(warehouse, "ml_ratings", rating(1, 1, 4.0), rating(1, 1, None), rating(1, 1, 2.0, loaded_at=JANUARY))
+    assert tuples(RatingCapture(warehouse).catch_up(), *STATS) == [(1, 3.0, 2, 2)]
+    refresh(warehouse, NOW, targets=["rating_stats"])
+    deliver(warehouse, "ml_movies", LISTING)
+    assert tuples(RatingCapture(warehouse).catch_up(), *STATS) == [(1, 3.0, 3, 1)]
+    deliver(warehouse, "ml_ratings", rating(2, 1, 3.0, loaded_at=LATE_JANUARY))
+    assert tuples(RatingCapture(warehouse).catch_up(), *STATS) == [(1, 3.0, 4, 2)]
+
+
+@pytest.mark.parametrize("capture", [RatingCapture, ExactRatingCapture])
+def test_a_small_batch_does_not_shuffle_or_count_the_history(spark, warehouse, as_if_large, capture):
+    size = 200_000
+    history = spark.range(size).selectExpr("id AS movie_id", f"TIMESTAMP_NTZ '{DECEMBER}' AS loaded_at")
+    warehouse.loaded("ml_movies").append(history)
+    warehouse.loaded("ml_ratings").append(history.selectExpr("*", "1L AS user_id", "4.0 AS rating"))
+    capture(warehouse).catch_up()
+    for user, movies in [(2, 3), (3, 300)]:
+        deliver(warehouse, "ml_ratings", *(rating(user, 601 * n, 2.0) for n in range(movies)))
+        with counting_rows(spark) as counted, mock.patch.object(type(history), "count", side_effect=AssertionError):
+            capture(warehouse).start().awaitTermination()
+        assert counted.shuffled < size / 20
+    assert tuples(merge_audit(warehouse).read(), "rows_updated", "rows_after") == [(0, size), (3, size), (300, size)]
+
+
+def test_polls_report_from_each_captures_own_position_and_resume(warehouse):
+    columns = ("capture", "status", "pending_rows", "oldest_pending", "rows_inserted", "rows_updated", "rows_after")
+    deliver(warehouse, "ml_movies", {**LISTING, "loaded_at": JANUARY})
+    deliver(warehouse, "ml_ratings", rating(1, 1, 4.0, loaded_at=JANUARY), rating(1, None, None, loaded_at=JANUARY))
+    deliver(warehouse, "title_basics", movie("tt1"))
+    assert tuples(poll_captures(warehouse, LATE_JANUARY, ["rating_stats", "movies_metadata"]), *columns) == [
+        ("imdb_movies", "SUSPENDED", 1, DECEMBER, 0, 0, 0),
+        ("movies_metadata", "SKIPPED", 0, None, 0, 0, 0),
+        ("rating_stats", "SUCCESS", 3, JANUARY, 1, 0, 1),
+    ]
+    deliver(warehouse, "ml_ratings", rating(2, 1, 2.0, loaded_at=DECEMBER))
+    with failing_write("capture_polls"), pytest.raises(OSError):
+        poll_captures(warehouse, NOW)
+    assert tuples(poll_captures(warehouse, NOW), *columns) == [
+        ("imdb_movies", "SUCCESS", 1, DECEMBER, 0, 0, 0),
+        ("movies_metadata", "SKIPPED", 0, None, 0, 0, 0),
+        ("rating_stats", "SUCCESS", 1, DECEMBER, 0, 1, 1),
+    ]
+    assert tuples(pending_rows(warehouse), "pending_rows") == [(0,)] * 3
+    assert (poll_log(warehouse).read().count(), merge_audit(warehouse).read().count()) == (6, 3)
+
+
 def test_files_add_to_the_seeded_ratings_once(spark, tmp_path):
     seed = write_export(tmp_path / "seed", ml_movies=[LISTING], ml_ratings=[rating(1, 1, 5.0)])
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), seed)
@@ -161,6 +221,36 @@ def test_a_delivery_that_repeats_a_key_is_dead_lettered_and_the_others_merge(war
     ]
 
 
+def test_a_late_delivery_does_not_win_and_one_that_turns_out_bad_is_taken_back(warehouse):
+    def merged(*titles):
+        deliver(warehouse, "title_basics", *titles)
+        start_safe_merge(warehouse, clock=lambda: NOW).awaitTermination()
+        return tuples(TARGETS["imdb_movies"].stored(warehouse).read(), "tconst", "title", "originaltitle", "last_updated")
+
+    deliver(warehouse, "title_ratings", score("tt1"), score("tt2"))
+    merged(movie("tt1", primarytitle="New", originaltitle="New", loaded_at=JANUARY), movie("tt2", loaded_at=JANUARY))
+    assert merged(movie("tt1", primarytitle="Old", originaltitle="Old")) == [
+        ("tt1", "New", "Old", JANUARY), ("tt2", "tt2", None, JANUARY),
+    ]
+    assert merged(movie("tt2", loaded_at=JANUARY)) == [("tt1", "Old", "Old", DECEMBER)]
+    assert tuples(Queues(warehouse).read(), "loaded_at", "primary_key_value") == [(JANUARY, "tt2")]
+    assert tuples(merge_audit(warehouse).read(), "rows_deleted", "rows_after") == [(0, 2), (0, 2), (1, 1)]
+
+
+def test_any_batching_and_order_give_the_same_safe_merge(warehouse, tmp_path):
+    feeds = {feed: odd_tables(seed=2)[feed] for feed in MovieCapture.feeds}
+    for rows in feeds.values():
+        random.Random(0).shuffle(rows)
+    for part in range(3):
+        for feed, rows in feeds.items():
+            deliver(warehouse, feed, *rows[part::3])
+        start_safe_merge(warehouse).awaitTermination()
+    export, table = write_export(tmp_path / "export", **feeds), TARGETS["imdb_movies"].stored(warehouse).read()
+    assert_matches_sql(table.drop("inserted_at", "merge_action"), export, incremental_sql.SAFE_MERGE_IMDB_MOVIES)
+    letters = Queues(warehouse).read().select("loaded_at", "cdc_action", "error_code", "primary_key_value")
+    assert_matches_sql(letters, export, incremental_sql.REFUSED_TITLE_DELIVERIES)
+
+
 def test_a_merge_that_cannot_be_written_is_dead_lettered(warehouse):
     deliver(warehouse, "title_ratings", score("tt1"))
     deliver(warehouse, "title_basics", movie("tt1"))

@@ -14,6 +14,7 @@ from filmstrata.streaming.audience_summaries import genre_audience, summarise_ne
 from tests.odd_rows import odd_tables
 from tests.plan_checks import checking_every_write
 from tests.support import (
+    AS_IF_LARGE,
     JANUARY,
     assert_matches_sql,
     data_folder,
@@ -22,6 +23,7 @@ from tests.support import (
     rating,
     rows_of,
     run_sql,
+    settings,
     tuples,
     write_export,
 )
@@ -56,6 +58,26 @@ def test_summaries_combine_across_deliveries_and_each_is_made_once(warehouse):
     assert all("audience_summaries" in file for file in answer.inputFiles())
 
 
+def test_ratings_that_come_before_their_movie_count_once_it_is_listed(warehouse):
+    deliver(warehouse, "ml_movies", {"movie_id": 1, "genres": "Drama"})
+    deliver(warehouse, "ml_ratings", rating(0, 1, 4.0), *(rating(user, 2, 4.0) for user in range(1, 100)))
+    summarise_new_deliveries(warehouse)
+    deliver(warehouse, "ml_movies", {"movie_id": 2, "genres": "Drama"})
+    assert tuples(genre_audience(summarise_new_deliveries(warehouse)))[1] == ("Drama", "ALL", 100, 100)
+
+
+def test_any_batching_and_order_give_the_same_audience(spark, warehouse, tmp_path):
+    feeds = {feed: odd_tables(seed=2)[feed] for feed in ("ml_ratings", "ml_movies")}
+    for rows in feeds.values():
+        random.Random(0).shuffle(rows)
+    for part in range(3):
+        for feed, rows in feeds.items():
+            deliver(warehouse, feed, *rows[part::3])
+        summaries = summarise_new_deliveries(warehouse)
+    at_once = audience.approx_genre_audience(spark, write_export(tmp_path / "export", **feeds))
+    assert tuples(genre_audience(summaries)) == tuples(at_once)
+
+
 def test_return_quartiles_are_values_near_their_ranks(spark, export):
     returns = dict(run_sql(export, movies_sql.SORTED_RETURNS)[1])
     estimated = tuples(movies.approx_roi_quantiles(spark, export))
@@ -118,12 +140,14 @@ def two_camps():
     ]
 
 
-@pytest.mark.parametrize("ratings_per_alias", [tastes.RATINGS_PER_ALIAS, 25])
-def test_tastes_are_learned_even_when_busy_movies_and_users_are_split(spark, ratings_per_alias):
-    ratings = frame(spark, "ml_ratings", two_camps())
-    model = tastes.train(ratings.where("year(loaded_at) < 2024"), ratings_per_alias=ratings_per_alias)
-    held_out = model.predict(tastes.rated_pairs(ratings.where("year(loaded_at) = 2024")))
-    assert held_out.agg(F.expr("sqrt(avg(pow(predicted_rating - actual_rating, 2)))")).first()[0] < 0.75
+def test_tastes_are_learned_alike_however_the_ratings_are_split(spark):
+    ratings = frame(spark, "ml_ratings", [*two_camps(), *(rating(n, 0, 3.0 + n % 2) for n in range(2000))])
+    whole = tastes.backtest(ratings.coalesce(1), NEW_YEAR)
+    assert whole.agg(F.expr("sqrt(avg(pow(predicted_rating - actual_rating, 2)))")).first()[0] < 0.75
+    columns = ("user_id", "movie_id", "predicted_rating")
+    with settings(spark, AS_IF_LARGE):
+        split = tuples(tastes.backtest(ratings.repartition(7), NEW_YEAR), *columns)
+    assert split == [(user, film, pytest.approx(guess, abs=1e-9)) for user, film, guess in tuples(whole, *columns)]
 
 
 def test_held_out_ratings_influence_no_prediction(spark):

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import ChainMap
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from filmstrata.concurrency import after_inputs, with_inputs
+from filmstrata.functions.times import utc_now
 from filmstrata.jobs.targets import TARGETS
 from filmstrata.operators.rows import union_all
-from filmstrata.plans.datasets import DATASETS, MARTS, SILVER, STAR
+from filmstrata.plans.datasets import DATASETS, MARTS, SILVER, STAR, recipes
 from filmstrata.sources.exports import Tables
 from filmstrata.sources.scratch import scratch_scope
+from filmstrata.sources.tables import run_label
 from filmstrata.sources.warehouse import Warehouse
 
 # The key that each table of the star schema is counted by.
@@ -31,19 +35,23 @@ STAR_KEYS = {
 }
 
 
-def publish(warehouse: Warehouse, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Create or replace the named datasets, all from one state of bronze, and return them as stored.
+def publish(
+    warehouse: Warehouse, names: Iterable[str], now: datetime | None = None, bronze: Tables | None = None
+) -> dict[str, DataFrame]:
+    """Create or replace the named datasets, all from one state of `bronze`, and return them as stored.
 
     A dataset reads the stored form of those inputs that are named too. Other inputs are computed on the way.
+    `now` is the time that the datasets count as written at.
     """
-    wanted, bronze = list(names), warehouse.bronze()
+    wanted, bronze = list(names), warehouse.bronze() if bronze is None else bronze
+    datasets, label = recipes(wanted), run_label(now or utc_now(), uuid.uuid4().hex)
 
     def build(name: str, inputs: dict[str, DataFrame]) -> DataFrame:
-        dataset = DATASETS[name]
+        dataset = datasets[name]
         rows = dataset.plan(warehouse.spark, ChainMap(inputs, bronze))
-        return warehouse.publish(dataset.layer, name, rows, dataset.partition_by) if name in wanted else rows
+        return warehouse.publish(dataset.layer, name, rows, dataset.partition_by, label) if name in wanted else rows
 
-    steps = with_inputs(wanted, {name: dataset.inputs for name, dataset in DATASETS.items()})
+    steps = with_inputs(wanted, {name: dataset.inputs for name, dataset in datasets.items()})
     with scratch_scope():
         built = after_inputs(warehouse.spark, steps, build)
     return {name: built[name] for name in wanted}
@@ -64,18 +72,18 @@ def published(warehouse: Warehouse) -> Tables:
     return Tables(lambda name: stored_rows(warehouse, DATASETS[name].layer if name in DATASETS else "bronze", name))
 
 
-def build_gold_marts(warehouse: Warehouse) -> DataFrame:
+def build_gold_marts(warehouse: Warehouse, now: datetime | None = None) -> DataFrame:
     """Publish the seven silver datasets and, from them, the sixteen marts. Returns each mart's row count."""
-    stored = publish(warehouse, [*SILVER, *MARTS])
+    stored = publish(warehouse, [*SILVER, *MARTS], now)
     return union_all(stored[name].selectExpr(f"'{name}' AS mart_name", "count(*) AS row_count") for name in MARTS)
 
 
-def build_star_schema(warehouse: Warehouse) -> DataFrame:
+def build_star_schema(warehouse: Warehouse, now: datetime | None = None, bronze: Tables | None = None) -> DataFrame:
     """Publish the star schema. Returns each table's row count and number of distinct keys.
 
     The silver datasets that several of its tables read are published along with it, so each is computed once.
     """
-    stored = publish(warehouse, ["silver_movies_metadata", "silver_imdb_movies", "silver_cast_crew", *STAR])
+    stored = publish(warehouse, ["silver_movies_metadata", "silver_cast_crew", *STAR], now, bronze)
     return union_all(
         stored[name].selectExpr(
             f"'{name}' AS table_name", "count(*) AS row_count", f"count(DISTINCT {key}) AS distinct_keys"

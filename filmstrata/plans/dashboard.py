@@ -53,7 +53,7 @@ TABS: dict[str, dict[str, Panel]] = {
         "top_voted_titles": _on("top_movies", _head_of_list, name="by_votes"),
         "compared_ratings": _on("rating_comparison", _first_rows, k=200),
         "linked_ratings": _across(
-            ["silver_imdb_movies", "silver_movie_ratings", "ml_links"], movies.rating_comparison_by_links
+            ["title_basics", "title_ratings", "silver_movie_ratings", "ml_links"], movies.rating_comparison_by_links
         ),
         "year_winners": _on("most_popular_by_year", movies.year_winners),
         "genre_options": _on("genre_by_year", genres.genre_options),
@@ -112,7 +112,7 @@ TABS: dict[str, dict[str, Panel]] = {
         "collaboration_groups": _across(["silver_cast_crew", "name_basics"], people.collaboration_groups),
     },
     "engagement": {
-        "most_viewed": _on_top_rated(shortlists.shortlist, name="most_rated"),
+        "most_viewed": _on_top_rated(shortlists.most_viewed),
         "most_tagged": _on("movies_by_tag", tags.most_tagged_movies),
         "most_engaging_genres": _on("engagement_by_genre", audience.most_engaging_genres),
     },

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,8 +100,22 @@ STAR = {
 
 DATASETS = {**SILVER, **MARTS, **STAR}
 
+# The same rows without `silver_imdb_movies`, which squares a repeated title even if nothing asks for it.
+_TITLES = SILVER["silver_imdb_movies"].inputs
+_FROM_BRONZE_TITLES = {
+    "rating_comparison": _gold(movies.rating_comparison_from_bronze, *_TITLES, "silver_movie_ratings"),
+    "dim_movies": _gold(star.dim_movies_from_bronze, "silver_movies_metadata", *_TITLES),
+    "dim_genres": _gold(star.dim_genres_from_bronze, "silver_movies_metadata", *_TITLES),
+}
+
+
+def recipes(stored: Collection[str]) -> dict[str, Dataset]:
+    """How to build each dataset when those named in `stored` are being stored anyway."""
+    return DATASETS if "silver_imdb_movies" in stored else DATASETS | _FROM_BRONZE_TITLES
+
 
 def views(spark: SparkSession, bronze: Mapping[str, DataFrame]) -> Tables:
     """Bronze, and every dataset as a plan over it, with nothing published."""
-    tables = Tables(lambda name: DATASETS[name].plan(spark, tables) if name in DATASETS else bronze[name])
+    datasets = recipes(stored=())
+    tables = Tables(lambda name: datasets[name].plan(spark, tables) if name in datasets else bronze[name])
     return tables

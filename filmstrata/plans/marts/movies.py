@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from filmstrata.operators.joins import join_containing, join_skewed
 from filmstrata.operators.ranking import TopList, ascending, best_first, top_lists, top_per_group, top_rows
 from filmstrata.operators.rows import union_all
-from filmstrata.plans.silver import best_scores, dated_movies
+from filmstrata.plans.silver import best_scores, dated_movies, scored_movies, voted_scores
+from filmstrata.sources.scratch import materialize
 
 TOP_MOVIES = {"by_votes": TopList("numvotes", 100), "by_rating": TopList("imdb_rating", 100)}
 MOVIES_PER_GENRE = 10
@@ -27,14 +28,15 @@ def top_movies(imdb_movies: DataFrame, lists: Mapping[str, TopList] = TOP_MOVIES
 
 
 def top_movies_from_bronze(title_basics: DataFrame, title_ratings: DataFrame) -> DataFrame:
-    """`top_movies`, with each list drawn from only those versions of a title and its score that can reach it."""
-
-    def drawn(name: str, spec: TopList) -> DataFrame:
-        titles = top_per_group(dated_movies(title_basics), ["tconst"], ascending(*_TITLE_TIES), spec.k)
-        contenders = titles.join(best_scores(title_ratings, spec.measure, spec.k), "tconst")
-        return spec.of(contenders.select(*_LISTED), _LISTED).select(F.lit(name).alias("list_name"), "*")
-
-    return union_all(drawn(name, spec) for name, spec in TOP_MOVIES.items())
+    """`top_movies`, drawn from only those versions of a title and its score that can reach a list."""
+    longest = max(spec.k for spec in TOP_MOVIES.values())
+    titles = top_per_group(dated_movies(title_basics), ["tconst"], ascending(*_TITLE_TIES), longest)
+    scores = union_all(
+        best_scores(title_ratings, spec.measure, spec.k).withColumn("drawn_for", F.lit(name))
+        for name, spec in TOP_MOVIES.items()
+    )
+    lists = {name: spec._replace(condition=f"drawn_for = '{name}'") for name, spec in TOP_MOVIES.items()}
+    return top_lists(titles.join(scores, "tconst").select(*_LISTED, "drawn_for"), lists, _LISTED).drop("drawn_for")
 
 
 def contenders_by_votes(title_basics: DataFrame, title_ratings: DataFrame, k: int) -> DataFrame:
@@ -75,22 +77,40 @@ def popular_in_each_genre(imdb_movies: DataFrame, genres: DataFrame, k: int = MO
 
 
 def rating_comparison(imdb_movies: DataFrame, movie_ratings: DataFrame) -> DataFrame:
-    """Both sources' ratings for movies whose titles are equal but for case.
-
-    Both sides are shuffled afresh on the title, so adaptive execution splits a very common one.
-    """
+    """Both sources' ratings for movies whose titles are equal but for case."""
     scores = imdb_movies.selectExpr("tconst", "title", "imdb_rating", "lower(title) AS folded")
-    means = movie_ratings.selectExpr("movie_id", "avg_rating AS movielens_rating", "lower(title) AS folded")
-    return scores.join(means, "folded").select(*_COMPARED)
+    return join_skewed(scores, _by_folded_title(movie_ratings), "folded").select(*_COMPARED)
+
 
+def rating_comparison_from_bronze(
+    title_basics: DataFrame, title_ratings: DataFrame, movie_ratings: DataFrame
+) -> DataFrame:
+    """`rating_comparison`, in which a title meets its scores only once it has found a match."""
+    return _compared(title_basics, title_ratings, _by_folded_title(movie_ratings), "folded")
 
-def rating_comparison_by_links(imdb_movies: DataFrame, movie_ratings: DataFrame, ml_links: DataFrame) -> DataFrame:
+
+def rating_comparison_by_links(
+    title_basics: DataFrame, title_ratings: DataFrame, movie_ratings: DataFrame, ml_links: DataFrame
+) -> DataFrame:
     """Both sources' ratings for movies that the delivered id mapping links, whatever their titles."""
     links = ml_links.where("movie_id IS NOT NULL AND imdb_id > 0").select("movie_id", "imdb_id").distinct()
     padded = "'tt' || lpad(STRING(imdb_id), greatest(7, length(STRING(imdb_id))), '0') AS tconst"
     means = movie_ratings.selectExpr("movie_id", "avg_rating AS movielens_rating")
     linked = join_skewed(links.selectExpr("movie_id", padded), means, "movie_id")
-    return linked.join(imdb_movies, "tconst").select(*_COMPARED)
+    return _compared(title_basics, title_ratings, linked, "tconst")
+
+
+def _by_folded_title(movie_ratings: DataFrame) -> DataFrame:
+    return movie_ratings.selectExpr("movie_id", "avg_rating AS movielens_rating", "lower(title) AS folded")
+
+
+def _compared(title_basics: DataFrame, title_ratings: DataFrame, means: DataFrame, key: str) -> DataFrame:
+    """Only titles that have a score are matched, so no step has more rows than the result."""
+    folded = F.lower("title").alias("folded")
+    probe = dated_movies(title_basics).select("tconst", folded)
+    titles = scored_movies(title_basics, title_ratings).select("tconst", "title", folded)
+    matched = join_skewed(titles, materialize(means), key, probe=probe)
+    return join_skewed(matched, voted_scores(title_ratings), "tconst", probe=probe).select(*_COMPARED)
 
 
 def _by_votes() -> list[Column]:

@@ -36,6 +36,11 @@ def shortlist(rated: DataFrame, name: str, k: int | None = None) -> DataFrame:
     return SHORTLISTS[name]._replace(k=k or SHORTLISTS[name].k).of(rated, _TIES)
 
 
+def most_viewed(rated: DataFrame, k: int | None = None) -> DataFrame:
+    """The most rated movies, with a rating taken as a sign that the movie was watched."""
+    return shortlist(rated, "most_rated", k).withColumnRenamed("rating_count", "view_count")
+
+
 def all_shortlists(rated: DataFrame) -> DataFrame:
     return top_lists(rated, SHORTLISTS, _TIES)
 

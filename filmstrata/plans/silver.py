@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.arithmetic import mean_of_tenths, tenths
 from filmstrata.functions.parsing import try_double, try_integer, try_iso_date, try_long_date
 from filmstrata.functions.times import epoch_date
-from filmstrata.operators.joins import join_skewed
+from filmstrata.operators.joins import SkewedKeys, join_skewed
 from filmstrata.operators.ranking import best_first, top_per_group
 
 MIN_VOTES = 100
@@ -75,6 +75,16 @@ def imdb_movies(title_basics: DataFrame, title_ratings: DataFrame, min_votes: in
     return join_skewed(dated_movies(title_basics).drop("loaded_at"), scores, "tconst")
 
 
+def imdb_movies_among(title_basics: DataFrame, title_ratings: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The rows of `imdb_movies` whose `key` is a value of the one column of `wanted`.
+
+    Titles are chosen before they meet their scores, so a repeated title that nobody wants is not squared.
+    """
+    titles = dated_movies(title_basics).drop("loaded_at").withColumn("_wanted", key)
+    chosen = join_skewed(titles, wanted.toDF("_wanted").distinct(), "_wanted", "left_semi").drop("_wanted")
+    return join_skewed(chosen, voted_scores(title_ratings).drop("loaded_at"), "tconst", probe=titles)
+
+
 def scored_movies(title_basics: DataFrame, title_ratings: DataFrame) -> DataFrame:
     """The title rows that occur in `imdb_movies`, each once however many scores it has."""
     scored = voted_scores(title_ratings).select("tconst").distinct()
@@ -167,16 +177,18 @@ def cast_crew(
 ) -> DataFrame:
     """Acting and directing credits on well-known movies, with the person's name and the movie's score.
 
-    Few titles are well-known movies, so they are joined first and the names last.
+    Credits are cut down to those of well-known movies before anything multiplies them, so no step has more rows
+    than the result.
     """
     credits = acting_and_directing(title_principals).select("tconst", "nconst", "category", "job", "characters")
     movies = title_basics.where("titletype = 'movie'").selectExpr(
         "tconst", "primarytitle AS title", "startyear AS release_year"
     )
-    well_known = join_skewed(movies, voted_scores(title_ratings, min_votes).drop("loaded_at"), "tconst")
-    names = name_basics.select("nconst", "primaryname")
-    named = join_skewed(join_skewed(credits, well_known, "tconst"), names, "nconst", probe=credits)
-    return named.select(*credits.columns, "primaryname", "title", "release_year", "imdb_rating", "numvotes")
+    by_title = SkewedKeys(credits.select("tconst"))
+    known = by_title.join(credits, _well_known(title_basics, title_ratings, min_votes), "left_semi")
+    named = join_skewed(known, name_basics.select("nconst", "primaryname"), "nconst", probe=credits)
+    scored = by_title.join(by_title.join(named, movies), voted_scores(title_ratings, min_votes).drop("loaded_at"))
+    return scored.select(*credits.columns, "primaryname", "title", "release_year", "imdb_rating", "numvotes")
 
 
 def known_credits(
@@ -186,10 +198,8 @@ def known_credits(
     min_votes: int = MIN_VOTES_FOR_CREDITS,
 ) -> DataFrame:
     """Who acts in or directs which well-known movie. Unlike in `cast_crew`, a title's repeats add no rows."""
-    movies = title_basics.where("titletype = 'movie'").select("tconst").distinct()
-    well_known = voted_scores(title_ratings, min_votes).select("tconst").distinct().join(movies, "tconst", "left_semi")
     credits = acting_and_directing(title_principals).select("tconst", "nconst", "category")
-    return join_skewed(credits, well_known, "tconst", "left_semi")
+    return join_skewed(credits, _well_known(title_basics, title_ratings, min_votes), "tconst", "left_semi")
 
 
 def credited_people(
@@ -200,6 +210,11 @@ def credited_people(
     return join_skewed(name_basics.select("nconst", "primaryname"), credited, "nconst")
 
 
+def _well_known(title_basics: DataFrame, title_ratings: DataFrame, min_votes: int) -> DataFrame:
+    movies = title_basics.where("titletype = 'movie'").select("tconst").distinct()
+    return voted_scores(title_ratings, min_votes).select("tconst").distinct().join(movies, "tconst", "left_semi")
+
+
 def _with_listing(rows: DataFrame, ml_movies: DataFrame) -> DataFrame:
     listed = join_skewed(rows, ml_movies.select("movie_id", "title", "genres"), "movie_id")
     return listed.select(*rows.columns, "title", "genres")

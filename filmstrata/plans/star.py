@@ -15,6 +15,7 @@ from filmstrata.functions.text import json_names, pieces
 from filmstrata.functions.times import date_key
 from filmstrata.operators.joins import join_left_to_many, join_skewed
 from filmstrata.operators.ranking import ascending, number_rows
+from filmstrata.plans import silver
 from filmstrata.plans.marts.finance import with_returns
 
 CALENDAR_START = date(1950, 1, 1)
@@ -36,6 +37,17 @@ def dim_movies(metadata: DataFrame, imdb_movies: DataFrame) -> DataFrame:
     return number_rows(movies, ascending(*movies.columns), "movie_sk")
 
 
+def dim_movies_from_bronze(metadata: DataFrame, title_basics: DataFrame, title_ratings: DataFrame) -> DataFrame:
+    """`dim_movies`, with only those titles and scores combined that the metadata names."""
+    named = silver.imdb_movies_among(title_basics, title_ratings, F.col("tconst"), metadata.select("imdb_id"))
+    return dim_movies(metadata, named)
+
+
+def dim_genres_from_bronze(metadata: DataFrame, title_basics: DataFrame, title_ratings: DataFrame) -> DataFrame:
+    """`dim_genres`, without combining titles and scores."""
+    return dim_genres(metadata, silver.scored_movies(title_basics, title_ratings))
+
+
 def dim_genres(metadata: DataFrame, imdb_movies: DataFrame) -> DataFrame:
     """The genres that either source uses."""
     named = metadata.select("genres").distinct().select(F.explode(json_names("genres")).alias("genre"))

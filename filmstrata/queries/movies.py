@@ -43,7 +43,7 @@ def popular_in_genre(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """The two rating sources side by side, for movies whose titles match but for case."""
-    return movies.rating_comparison(*_both_rating_sources(spark, folder))
+    return movies.rating_comparison_from_bronze(*_both_rating_sources(spark, folder))
 
 
 def rating_comparison_by_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,5 +111,5 @@ def _most_voted(spark: SparkSession, folder: str, k: int) -> DataFrame:
     return movies.contenders_by_votes(*tables(spark, folder, "title_basics", "title_ratings"), k)
 
 
-def _both_rating_sources(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return view(spark, folder, "silver_imdb_movies"), view(spark, folder, "silver_movie_ratings")
+def _both_rating_sources(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return [*tables(spark, folder, "title_basics", "title_ratings"), view(spark, folder, "silver_movie_ratings")]

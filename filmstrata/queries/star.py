@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.jobs import publishing
 from filmstrata.plans import silver, star
-from filmstrata.queries.common import build, tables, view
+from filmstrata.queries.common import build, tables
 from filmstrata.sources.warehouse import Warehouse
 
 
@@ -22,8 +22,7 @@ def dim_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_genres(spark: SparkSession, folder: str) -> DataFrame:
     """One numbered list of the genres of the metadata and of the title feed."""
-    movies = silver.scored_movies(*tables(spark, folder, "title_basics", "title_ratings"))
-    return _stored("dim_genres", star.dim_genres(view(spark, folder, "silver_movies_metadata"), movies))
+    return build(spark, folder, "dim_genres")
 
 
 def dim_actors(spark: SparkSession, folder: str) -> DataFrame:

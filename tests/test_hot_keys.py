@@ -8,8 +8,8 @@ from decimal import Decimal
 
 import pytest
 
-from filmstrata.queries import audience, movies, people, star
-from tests.support import movie, rating, score, tuples, write_export
+from filmstrata.queries import audience, movies, people, silver, star
+from tests.support import NOW, movie, rating, score, tuples, write_export
 
 COPIES = 100_000
 PAIRS = COPIES * COPIES
@@ -76,3 +76,44 @@ def test_a_pair_whose_weight_passes_64_bits_still_gets_its_mean(spark, tmp_path,
         name_basics=[{"nconst": "nm1", "primaryname": "Ann"}],
     )
     assert tuples(people.actor_director_combos(spark, export)) == [("Ann", "Ann", 2, 7.0)]
+
+
+@pytest.fixture(scope="module")
+def unmatched(spark, tmp_path_factory):
+    """The hot title has no metadata, no namesake among the rated movies, no link, and no credit of a listed person."""
+    metadata = {"id": "1", "title": "One", "imdb_id": "tt0000002", "genres": "[{'name': 'Drama'}]"}
+    links = {"file_path": "ml/links.csv", "stage": "ml", "arrived_at": NOW, "file_text": "header\n1,2,1\n"}
+    return write_export(
+        tmp_path_factory.mktemp("unmatched"),
+        title_basics=[movie("tt0000002", primarytitle="One"), *[movie("tt1")] * COPIES],
+        title_ratings=[score("tt0000002"), *[score("tt1")] * COPIES],
+        title_principals=[
+            {"tconst": "tt0000002", "nconst": "nm1", "category": "actor"},
+            {"tconst": "tt1", "nconst": "nm9", "category": "actor"},
+        ],
+        name_basics=[{"nconst": "nm1", "primaryname": "Ann"}],
+        movies_metadata=[{**metadata, "budget": "10", "revenue": "30", "release_date": "2000-05-01"}],
+        ml_movies=[{"movie_id": 1, "title": "ONE"}],
+        ml_ratings=[rating(n, 1, 4.0) for n in range(50)],
+        staged_files=[links],
+    )
+
+
+UNMATCHED_CASES = [
+    (star.dim_movies, ("movie_sk", "tconst", "numvotes"), [(1, "tt0000002", 1000)]),
+    (star.fact_movie_financials, ("movie_sk", "profit", "numvotes"), [(1, 20, 1000)]),
+    (star.bridge_movie_genre, (), [(1, 1, "One", 1, "Drama")]),
+    (star.star_profit_by_genre_quarter, (), [("Drama", 2, 1, 1, 30, 20, 200.0)]),
+    (star.build_star_schema, ("row_count",), list(zip([0, 0, 0, 1, 1, 1, 1, 1, 1, 50, 29_220]))),
+    (movies.rating_comparison, (), [("tt0000002", 1, "One", Decimal("7.0"), 4.0)]),
+    (movies.rating_comparison_by_links, (), [("tt0000002", 1, "One", Decimal("7.0"), 4.0)]),
+    (silver.silver_cast_crew, ("primaryname", "title"), [("Ann", "One")]),
+    (star.fact_cast_performance, ("primaryname", "title"), [("Ann", "One")]),
+]
+
+
+@pytest.mark.parametrize(
+    ("query", "columns", "expected"), UNMATCHED_CASES, ids=[query.__name__ for query, *_ in UNMATCHED_CASES]
+)
+def test_a_title_that_matches_nothing_is_not_squared(spark, unmatched, as_if_large, deadline, query, columns, expected):
+    assert tuples(query(spark, unmatched), *columns) == expected

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from filmstrata.functions.times import utc_now
-from filmstrata.jobs import alerts, end_to_end, lineage, publishing, quality
+from filmstrata.jobs import alerts, dashboard, end_to_end, lineage, polling, publishing, quality
 from filmstrata.jobs.dead_letters import Queues
 from filmstrata.jobs.logs import RunLog, load_history
 from filmstrata.jobs.refresh import refresh
@@ -27,6 +27,7 @@ from filmstrata.plans.dashboard import PANELS
 from filmstrata.plans.datasets import DATASETS
 from filmstrata.plans.quality import latest_results, quality_summary, recent_failures
 from filmstrata.session import build_session
+from filmstrata.sources.arrivals import UNFINISHED
 from filmstrata.sources.filesystem import LeaseHeld
 from filmstrata.sources.schemas import CORE_BRONZE, STAGED_FILES
 from filmstrata.sources.scratch import scratch_scope
@@ -68,7 +69,8 @@ def logged(command: Command) -> Command:
 @logged
 def ingest(warehouse: Warehouse, arguments: Arguments) -> None:
     """Load the new files below a folder into bronze, once or continuously."""
-    FileLoader(warehouse, arguments.clock).watch(arguments.folder, arguments.every, arguments.name).awaitTermination()
+    loader = FileLoader(warehouse, arguments.clock)
+    loader.watch(arguments.folder, arguments.every, arguments.name, arguments.unfinished).awaitTermination()
 
 
 @logged
@@ -83,6 +85,12 @@ def capture(warehouse: Warehouse, arguments: Arguments) -> None:
     _await_all([CAPTURES[name](warehouse, arguments.clock).start(arguments.every) for name in arguments.tables])
 
 
+@logged
+def poll(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
+    """Run the captures that have rows pending, and audit what each had and did."""
+    return polling.poll_captures(warehouse, arguments.clock(), set(polling.POLLED) - set(arguments.suspend))
+
+
 @logged
 def safe_merge(warehouse: Warehouse, arguments: Arguments) -> None:
     """Merge new title deliveries all or nothing, with dead letters for those that repeat a key."""
@@ -90,7 +98,9 @@ def safe_merge(warehouse: Warehouse, arguments: Arguments) -> None:
 
 
 def pending(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
-    """Tell which bronze feeds have gained rows after a time, without consuming them."""
+    """Tell what each capture has yet to consume or, given a time, which feeds have gained rows since."""
+    if arguments.after is None:
+        return polling.pending_rows(warehouse)
     return health.pending_changes(warehouse.bronze(), dict.fromkeys(CORE_BRONZE, arguments.after))
 
 
@@ -114,19 +124,19 @@ def files_to_gold(warehouse: Warehouse, arguments: Arguments) -> None:
 @logged
 def publish(warehouse: Warehouse, arguments: Arguments) -> None:
     """Rebuild chosen silver or gold datasets."""
-    publishing.publish(warehouse, arguments.datasets)
+    publishing.publish(warehouse, arguments.datasets, arguments.clock())
 
 
 @logged
 def marts(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """Rebuild silver and the analytic marts."""
-    return publishing.build_gold_marts(warehouse)
+    return publishing.build_gold_marts(warehouse, arguments.clock())
 
 
 @logged
 def star(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """Rebuild the star schema."""
-    return publishing.build_star_schema(warehouse)
+    return publishing.build_star_schema(warehouse, arguments.clock())
 
 
 def report(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
@@ -134,6 +144,13 @@ def report(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     return PANELS[arguments.panel](publishing.published(warehouse), **dict(arguments.choices))
 
 
+@logged
+def publish_dashboard(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
+    """Rebuild gold and publish the data of every dashboard panel."""
+    choices = dashboard.Choices(arguments.years, arguments.genres, arguments.tag)
+    return dashboard.publish_dashboard(warehouse, arguments.clock(), choices).drop("folder")
+
+
 @logged
 def audience(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """Summarise new rating deliveries and estimate the raters per genre and year."""
@@ -160,6 +177,13 @@ def check(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     return quality.run_quality_suite(warehouse, now, checks=quality.all_checks(now) if arguments.all else None)
 
 
+@logged
+def check_tables(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
+    """Grade a layer's stored tables by their age, without loading or rebuilding them."""
+    checks = {"bronze": quality.check_bronze_tables, "gold": quality.check_gold_freshness}
+    return checks[arguments.layer](warehouse, arguments.clock())
+
+
 def rules(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """Count the violations of the registered column rules."""
     return quality.count_rule_violations(warehouse)
@@ -180,6 +204,12 @@ def reprocess(warehouse: Warehouse, arguments: Arguments) -> None:
     print(f"retried {queues.retry_merges(now).touched} failed merges")
 
 
+@logged
+def resolve(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Quarantine new quality rejects, and resolve the ratings whose movie has since arrived."""
+    print(f"resolved {Queues(warehouse).resolve_quality_rejects(arguments.clock()).touched} ratings")
+
+
 def check_alerts(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """Evaluate all alerts and record those that fire."""
     return alerts.check_alerts(warehouse, arguments.clock())
@@ -241,12 +271,14 @@ def parser() -> argparse.ArgumentParser:
     watching = add("ingest", ingest, streams=True)
     watching.add_argument("folder", help="folder with one subfolder per stage")
     watching.add_argument("--name", default="inbox", help="tells several watched folders apart")
+    watching.add_argument("--unfinished", nargs="*", default=UNFINISHED, help="patterns of names to leave alone")
     landing = add("load-staged", load_staged)
     landing.add_argument("staged", help="Parquet table of staged files")
     landing.add_argument("--clear", action="store_true", help="remove the landed files once they are loaded")
     add("capture", capture, streams=True).add_argument("tables", nargs="+", choices=CAPTURES)
+    add("poll", poll).add_argument("--suspend", nargs="+", default=(), choices=polling.POLLED)
     add("safe-merge", safe_merge, streams=True)
-    add("pending", pending).add_argument("after", type=_moment, help="time in UTC up to which the feeds are consumed")
+    add("pending", pending).add_argument("after", nargs="?", type=_moment, help="time in UTC")
     add("changes", changes).add_argument("since", type=_moment, help="time in UTC")
     refreshing = add("refresh", scheduled_refresh)
     refreshing.add_argument("--only", nargs="+", choices=TARGETS, help="these targets and those they read")
@@ -258,13 +290,19 @@ def parser() -> argparse.ArgumentParser:
     reporting = add("report", report)
     reporting.add_argument("panel", choices=PANELS, metavar="panel", help=", ".join(PANELS))
     reporting.add_argument("choices", nargs="*", type=_choice, metavar="name=value", help="such as genre=Comedy k=5")
+    choosing = add("dashboard", publish_dashboard)
+    choosing.add_argument("--years", nargs=2, type=int, metavar=("first", "last"))
+    choosing.add_argument("--genres", nargs="+", default=())
+    choosing.add_argument("--tag")
     add("audience", audience)
     add("recommend", recommend)
     add("backtest", backtest).add_argument("cutoff", type=_moment, help="time in UTC")
     add("check", check).add_argument("--all", action="store_true", help="also the other bronze tables, and gold")
+    add("check-tables", check_tables).add_argument("layer", choices=("bronze", "gold"))
     add("rules", rules)
     add("sweep", sweep).add_argument("--last-hours", type=float, help="look only at deliveries this recent")
     add("reprocess", reprocess).add_argument("table", help="bronze table whose failed loads have been dealt with")
+    add("resolve", resolve)
     add("alerts", check_alerts)
     add("close-runs", close_runs)
     add("status", status).add_argument("view", choices=STATUS_VIEWS)

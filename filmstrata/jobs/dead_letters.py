@@ -88,6 +88,16 @@ class Queues:
         rejects = dead_letters.quality_rejects(bronze["ml_ratings"], all_movies, bronze["title_ratings"])
         return self.enqueue("DATA_QUALITY", rejects, now)
 
+    def resolve_quality_rejects(self, now: datetime, bronze: Tables | None = None) -> Update:
+        """Queue the new quality rejects of `bronze`, and resolve the queued ratings whose movie has since arrived.
+
+        Entries keep their ids and none is deleted. Scores out of range and ratings of no movie stay pending.
+        """
+        bronze = self.warehouse.bronze() if bronze is None else bronze
+        rejects = dead_letters.quality_rejects(bronze["ml_ratings"], bronze["ml_movies"], bronze["title_ratings"])
+        self.enqueue("DATA_QUALITY", rejects, now)
+        return self._update("DATA_QUALITY", lambda queue: dead_letters.resolve_listed(queue, bronze["ml_movies"], now))
+
     def mark_reprocessed(self, table: str, now: datetime) -> Update:
         """Record that the failed loads of one bronze table have been dealt with."""
         return self._update("INGESTION", lambda queue: dead_letters.mark_reprocessed(queue, table, now))

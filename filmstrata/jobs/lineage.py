@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.concurrency import side_by_side
-from filmstrata.jobs.logs import Entry
+from filmstrata.jobs.logs import Entry, merge_audit
 from filmstrata.jobs.publishing import stored_rows
 from filmstrata.jobs.targets import TARGETS
 from filmstrata.operators.graph import reachable
@@ -23,8 +24,8 @@ from filmstrata.sources.warehouse import Warehouse
 
 LAYERS = ("bronze", "silver", "gold")
 LINEAGE = (
-    "source_table string, target_table string, layer string, transformation string, refresh_frequency string, "
-    "is_active boolean"
+    "source_system string, source_location string, source_table string, target_location string, target_table string, "
+    "layer string, transformation_type string, refresh_frequency string, is_active boolean"
 )
 TABLE_STATS = "layer string, table_name string, row_count bigint, table_size_bytes bigint, last_modified timestamp_ntz"
 
@@ -49,38 +50,86 @@ def _measure(warehouse: Warehouse, layer: str, name: str) -> Entry:
     }
 
 
-def declared_edges() -> Iterator[tuple[str, str, str, str, str]]:
-    """Source, target, layer, transformation and frequency of everything that the jobs can write."""
+class Edge(NamedTuple):
+    """A link from a stage or table to a table. A location is a stage, or a layer and the name that readers know."""
+
+    source_system: str
+    source_location: str
+    source_table: str
+    target_location: str
+    target_table: str
+    transformation_type: str
+    refresh_frequency: str
+
+
+def declared_edges() -> Iterator[Edge]:
+    """Everything that the jobs can write, and from where."""
+
+    def of_dataset(name: str) -> tuple[str, str]:
+        return f"{DATASETS[name].layer if name in DATASETS else 'bronze'}.{name}", name
+
+    def of_target(name: str) -> tuple[str, str]:
+        return f"{TARGETS[name].layer}.{name}", TARGETS[name].table
+
     for route in ROUTES:
-        yield route.stage, route.table, "BRONZE", "LOAD", "ON_ARRIVAL" if route.on_error == SKIP_FILE else "POLLED"
+        system, frequency = ("S3", "REALTIME") if route.on_error == SKIP_FILE else ("INTERNAL_UPLOAD", "5_MIN")
+        yield Edge(system, route.stage, route.stage, *of_dataset(route.table), "COPY", frequency)
     for name, dataset in DATASETS.items():
-        for source in dataset.inputs:
-            yield source, name, dataset.layer.upper(), "REBUILD", "ON_DEMAND"
-    for target in TARGETS.values():
-        for name in target.reads:
-            source = TARGETS[name].table if target.upstream else name
-            yield source, target.table, target.layer.upper(), "MERGE" if target.keys else "REBUILD", "SCHEDULED"
+        for source in map(of_dataset, dataset.inputs):
+            yield Edge("WAREHOUSE", *source, *of_dataset(name), "CTAS", "ON_DEMAND")
+    for name, target in TARGETS.items():
+        for source in map(of_target if target.upstream else of_dataset, target.reads):
+            yield Edge("WAREHOUSE", *source, *of_target(name), "MERGE" if target.keys else "CTAS", "5_MIN")
 
 
 def record_lineage(warehouse: Warehouse) -> DataFrame:
-    """Store and return the declared edges. One is active once this warehouse has written its target."""
-    written = {name for layer in LAYERS for name in warehouse.table_names(layer)}
-    columns = ("source_table", "target_table", "layer", "transformation", "refresh_frequency")
-    edges = ({**dict(zip(columns, edge)), "is_active": edge[1] in written} for edge in declared_edges())
+    """Store and return the declared edges. One is active once its job has run here, even with nothing to do."""
+    served = {name for layer in LAYERS for name in warehouse.table_names(layer)}
+    if merge_audit(warehouse).version():
+        audited = merge_audit(warehouse).read().select("target_table").distinct().collect()
+        served |= {TARGETS[name].table for (name,) in audited}
+    if {"arrivals", "load_history"} & set(warehouse.table_names("ops")):
+        served |= {route.table for route in ROUTES}
+    edges = (
+        {**edge._asdict(), "layer": edge.target_location.split(".")[0].upper(), "is_active": edge.target_table in served}
+        for edge in declared_edges()
+    )
     return warehouse.publish("metadata", "data_lineage", small_frame(warehouse.spark, edges, LINEAGE).coalesce(1))
 
 
+def source_lineage(lineage: DataFrame, stats: DataFrame, loads: DataFrame) -> DataFrame:
+    """The active edges from source system to gold. A stage's rows are those that its route has loaded."""
+    per_route = loads.groupBy(F.col("stage").alias("source_table"), "target_table").agg(
+        F.sum("rows_loaded").alias("rows_loaded")
+    )
+    return _with_sizes(lineage, stats).join(per_route, ["source_table", "target_table"], "left").selectExpr(
+        "source_system",
+        "source_location",
+        "target_location AS target_table",
+        "layer",
+        "transformation_type",
+        "refresh_frequency",
+        "coalesce(rows_loaded, source_row_count, 0) AS source_row_count",
+        "coalesce(current_row_count, 0) AS current_row_count",
+        "table_size_bytes",
+        "last_modified",
+    ).orderBy("layer", "target_table", "source_location")
+
+
 def lineage_metrics(lineage: DataFrame, stats: DataFrame) -> DataFrame:
     """The active edges with the size of both ends. A stage, being no table, has no row count."""
+    return _with_sizes(lineage, stats).select(
+        "source_table", "target_table", "layer", "source_row_count", "current_row_count", "table_size_bytes",
+        "last_modified",
+    ).orderBy("layer", "target_table", "source_table")
+
+
+def _with_sizes(lineage: DataFrame, stats: DataFrame) -> DataFrame:
     sources = stats.selectExpr("table_name AS source_table", "row_count AS source_row_count")
     targets = stats.selectExpr(
         "table_name AS target_table", "row_count AS current_row_count", "table_size_bytes", "last_modified"
     )
-    sized = lineage.where("is_active").join(sources, "source_table", "left").join(targets, "target_table", "left")
-    return sized.select(
-        "source_table", "target_table", "layer", "source_row_count", "current_row_count", "table_size_bytes",
-        "last_modified",
-    ).orderBy("layer", "target_table", "source_table")
+    return lineage.where("is_active").join(sources, "source_table", "left").join(targets, "target_table", "left")
 
 
 def layer_totals(stats: DataFrame) -> DataFrame:
@@ -89,11 +138,12 @@ def layer_totals(stats: DataFrame) -> DataFrame:
 
 
 def overview(lineage: DataFrame, stats: DataFrame) -> DataFrame:
-    """How many stages, file routes and change feeds are declared, and how many tables each layer has."""
+    """How many source systems, stages, routes and change feeds are declared, and how many tables each layer has."""
     declared = lineage.selectExpr(
+        "count(DISTINCT IF(layer = 'BRONZE', source_system, NULL)) AS data_sources",
         "count(DISTINCT IF(layer = 'BRONZE', source_table, NULL)) AS source_stages",
         "count_if(layer = 'BRONZE') AS file_routes",
-        "count(DISTINCT IF(layer = 'SILVER' AND transformation = 'MERGE', source_table, NULL)) AS change_feeds",
+        "count(DISTINCT IF(layer = 'SILVER' AND transformation_type = 'MERGE', source_table, NULL)) AS change_feeds",
     )
     stored = stats.selectExpr(*(f"count_if(layer = '{layer.upper()}') AS {layer}_tables" for layer in LAYERS))
     return union_all(counts.unpivot([], counts.columns, "category", "item_count") for counts in (declared, stored))

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from filmstrata.concurrency import side_by_side
 from filmstrata.functions.times import at, since
 from filmstrata.jobs.logs import Entry, next_id, numbered
+from filmstrata.jobs.publishing import stored_rows
 from filmstrata.jobs.targets import TARGETS
 from filmstrata.operators.mutations import delete_where
 from filmstrata.plans.column_rules import REGISTRY, STANDARD_RULES, ColumnRule, rule_violations
-from filmstrata.plans.quality import Check, bronze_checks, by_scan, evaluate, fresh, not_empty
+from filmstrata.plans.datasets import STAR
+from filmstrata.plans.quality import Check, bronze_checks, by_scan, evaluate, fresh, graded_tables, not_empty
 from filmstrata.session import small_frame
 from filmstrata.sources.exports import Tables
 from filmstrata.sources.routing import ROUTES
@@ -32,6 +34,12 @@ TEST_RESULTS = (
     "test_id bigint, test_name string, test_category string, table_name string, column_name string, "
     "expected_value string, actual_value string, status string, error_detail string, executed_at timestamp_ntz"
 )
+_TABLE_SIZES = "table_name string, row_count bigint, last_changed timestamp_ntz"
+
+# The dimensions and what the refresh maintains. Marts and facts can be checked by name.
+GOLD_TABLES = sorted(
+    {name for name in STAR if name.startswith("dim_")} | {name for name in TARGETS if TARGETS[name].layer == "gold"}
+)
 
 
 def results_history(warehouse: Warehouse) -> Table:
@@ -66,20 +74,77 @@ def run_quality_suite(
     A check that cannot be evaluated fails and doesn't stop the others. Running again for the same `now`
     replaces that run's results.
     """
-    spark = warehouse.spark
     tables = checked_tables(warehouse) if tables is None else tables
     groups = by_scan(bronze_checks(now) if checks is None else checks)
-    evaluated = side_by_side(spark, (partial(_results, tables, group) for group in groups))
-    results = [{**result, "executed_at": now} for group in evaluated for result in group]
-    this_run = F.col("executed_at") == at(now)
+    evaluated = side_by_side(warehouse.spark, (partial(_results, tables, group) for group in groups))
+    recorded = _record(warehouse, now, [result for group in evaluated for result in group])
+    return recorded.orderBy(F.desc("status"), "test_name", "table_name")
+
+
+def check_bronze_tables(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """Grade every bronze table, loaded or not, for emptiness and by its latest delivery. Both grades are recorded."""
+
+    def measure(name: str) -> tuple[int, datetime | None]:
+        return warehouse.bronze()[name].agg(F.count("*"), F.max("loaded_at")).first()
+
+    graded = _graded_tables(warehouse, now, BRONZE_FIELDS, measure)
+    rows = graded.collect()
+    filled = [_result(not_empty(row.table_name), str(row.row_count), row.completeness_status) for row in rows]
+    _record(warehouse, now, [*filled, *(_freshness(row, now) for row in rows)])
+    return graded
+
+
+def check_gold_freshness(warehouse: Warehouse, now: datetime, tables: Iterable[str] = GOLD_TABLES) -> DataFrame:
+    """Grade gold tables by the days since a run last wrote them, and record that. One never written fails.
+
+    Both the star schema and the refresh write a `dim_movies`, and the later one counts.
+    """
+
+    def measure(name: str) -> tuple[int, datetime | None]:
+        copies = {name, TARGETS[name].table} if name in TARGETS else {name}
+        written = {copy: time for copy in copies if (time := warehouse.table("gold", copy).written_at())}
+        if not written:
+            return 0, None
+        latest = max(sorted(written, reverse=True), key=written.get)
+        return stored_rows(warehouse, "gold", latest).count(), written[latest]
+
+    graded = _graded_tables(warehouse, now, tables, measure)
+    _record(warehouse, now, [_freshness(row, now) for row in graded.collect()])
+    return graded.drop("completeness_status")
+
+
+def _graded_tables(
+    warehouse: Warehouse, now: datetime, names: Iterable[str], measure: Callable[[str], tuple[int, datetime | None]]
+) -> DataFrame:
+    def measured(name: str) -> Entry:
+        try:
+            rows, changed = measure(name)
+        except Exception:
+            log.exception("could not read %s", name)
+            rows = changed = None
+        return {"table_name": name, "row_count": rows, "last_changed": changed}
+
+    sizes = side_by_side(warehouse.spark, (partial(measured, name) for name in names))
+    return graded_tables(small_frame(warehouse.spark, sizes, _TABLE_SIZES), now)
+
+
+def _freshness(graded: Row, now: datetime) -> Entry:
+    age = None if graded.age_days is None else str(graded.age_days)
+    return _result(fresh(graded.table_name, now), age, graded.freshness_status)
+
+
+def _record(warehouse: Warehouse, now: datetime, results: Sequence[Entry]) -> DataFrame:
+    """Add results to the history, in place of those of the same checks at that time, and drop what is a week old."""
+    names = ("test_name", "table_name", "column_name")
+    checks = ["/".join(filter(None, map(result.get, names))) for result in results]
+    this_run = (F.col("executed_at") == at(now)) & F.concat_ws("/", *names).isin(checks)
 
     def updated(history: DataFrame) -> DataFrame:
         kept = delete_where(history, this_run | ~since("executed_at", now, days=RETENTION_DAYS))
-        added = small_frame(spark, numbered(results, "test_id", next_id(history, "test_id")), TEST_RESULTS)
-        return kept.unionByName(added).hint("rebalance")
+        added = numbered([{**result, "executed_at": now} for result in results], "test_id", next_id(history, "test_id"))
+        return kept.unionByName(small_frame(warehouse.spark, added, TEST_RESULTS)).hint("rebalance")
 
-    stored = results_history(warehouse).rewrite(updated)
-    return stored.where(this_run).orderBy(F.desc("status"), "test_name", "table_name")
+    return results_history(warehouse).rewrite(updated).where(this_run)
 
 
 def _results(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> list[Entry]:

@@ -120,6 +120,16 @@ def retry_merges(queue: DataFrame, now: datetime) -> DataFrame:
     return update_where(queue, F.expr("NOT reprocessed AND attempts < max_retries"), changes, flag="touched")
 
 
+def resolve_listed(queue: DataFrame, ml_movies: DataFrame, now: datetime) -> DataFrame:
+    """Close the quality queue's pending ratings whose movie is listed by now."""
+    orphan = "source_name = 'ml_ratings' AND test_name = 'referential_integrity' AND NOT reprocessed"
+    waiting = queue.selectExpr("*", f"IF({orphan}, try_cast(bad_value AS BIGINT), NULL) AS _movie")
+    listed = ml_movies.selectExpr("movie_id AS _movie", "true AS _listed").distinct()
+    changes = {"reprocessed": F.lit(True), "reprocessed_at": at(now)}
+    resolved = update_where(join_skewed(waiting, listed, "_movie", "left"), F.col("_listed"), changes, flag="touched")
+    return resolved.drop("_movie", "_listed")
+
+
 def summary(entries: DataFrame) -> DataFrame:
     """Entries, pending and resolved ones, and the last failure of each queue, even an empty one."""
     queues = small_frame(entries.sparkSession, ({"category": name} for name in CATEGORIES), "category string")

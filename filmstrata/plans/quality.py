@@ -17,6 +17,7 @@ from filmstrata.sources.schemas import CORE_BRONZE
 
 FIRST_FILM_YEAR = 1880
 YEARS_ANNOUNCED_AHEAD = 5
+FRESH_DAYS, STALE_DAYS = 7, 30
 
 
 @dataclass(frozen=True)
@@ -46,10 +47,28 @@ def not_empty(table: str) -> Check:
     return Check("row_count_not_empty", "COMPLETENESS", table, None, "at least 1 row", "count(*)", status)
 
 
-def fresh(table: str, now: datetime, time: str = "loaded_at", pass_days: int = 7, warn_days: int = 30) -> Check:
-    age = f"datediff(DATE '{now.date()}', DATE(max(`{time}`)))"
-    status = _graded(f"{age} <= {pass_days}", f"{age} <= {warn_days}")
-    return Check("freshness_check", "FRESHNESS", table, None, f"at most {pass_days} days old", age, status)
+def fresh(table: str, now: datetime, time: str = "loaded_at") -> Check:
+    age = _age_in_days(f"max(`{time}`)", now)
+    return Check("freshness_check", "FRESHNESS", table, None, f"at most {FRESH_DAYS} days old", age, _by_age(age))
+
+
+def graded_tables(tables: DataFrame, now: datetime) -> DataFrame:
+    """Add `age_days` and both grades to rows of `row_count` and `last_changed`. A table without a time is stale."""
+    age = _age_in_days("last_changed", now)
+    return tables.selectExpr(
+        "*",
+        f"BIGINT({age}) AS age_days",
+        f"{_graded('row_count > 0')} AS completeness_status",
+        f"{_by_age(age)} AS freshness_status",
+    )
+
+
+def _age_in_days(time: str, now: datetime) -> str:
+    return f"datediff(DATE '{now.date()}', DATE({time}))"
+
+
+def _by_age(age: str) -> str:
+    return _graded(f"{age} <= {FRESH_DAYS}", f"{age} <= {STALE_DAYS}")
 
 
 def not_null(table: str, column: str) -> Check:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from filmstrata.functions.times import at
 from filmstrata.jobs.publishing import publish
 from filmstrata.plans.datasets import views
-from filmstrata.sources.exports import read_table, read_tables
+from filmstrata.sources.exports import Tables, read_table, read_tables
 from filmstrata.sources.warehouse import Warehouse
 
 # An export is read as of this time, so that its results can be repeated. The jobs themselves take any time.
@@ -21,6 +23,11 @@ def tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, name) for name in names]
 
 
+def loaded_before(spark: SparkSession, folder: str, time: datetime) -> Tables:
+    """The export's bronze tables as they stood just before `time`."""
+    return read_tables(spark, folder).where(F.col("loaded_at") < at(time))
+
+
 def view(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A silver or gold dataset as a plan over the export."""
     return views(spark, read_tables(spark, folder))[name]

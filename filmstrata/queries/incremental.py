@@ -4,27 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmstrata.concurrency import side_by_side
 from filmstrata.functions.times import at
 from filmstrata.jobs import end_to_end
 from filmstrata.jobs.dead_letters import Queues
 from filmstrata.jobs.logs import merge_audit
+from filmstrata.jobs.polling import POLLED, poll_captures
 from filmstrata.jobs.refresh import refresh
 from filmstrata.jobs.targets import TARGETS, values_of
+from filmstrata.operators.rows import union_all
 from filmstrata.plans import health, keyed
-from filmstrata.queries.common import AS_OF, MONTH_START
+from filmstrata.queries.common import AS_OF, MONTH_START, loaded_before
 from filmstrata.queries.ingestion import staged_for
-from filmstrata.sources.exports import Tables, read_table, read_tables
+from filmstrata.sources.exports import read_table, read_tables
 from filmstrata.sources.routing import SKIP_FILE
 from filmstrata.sources.schemas import CORE_BRONZE
 from filmstrata.sources.warehouse import Warehouse
-from filmstrata.streaming.capture import MetadataCapture, MovieCapture, RatingCapture
+from filmstrata.streaming.capture import CAPTURES, MetadataCapture, MovieCapture, RatingCapture
 from filmstrata.streaming.safe_merge import merge_deliveries
 
 CONSUMED_UNTIL = datetime(2024, 1, 25)
+POLL_TIMES = (MONTH_START, datetime(2024, 1, 31), AS_OF)
 RUN_TIMES = (MONTH_START, AS_OF, AS_OF + timedelta(minutes=5))
 
 
@@ -70,10 +75,29 @@ def pending_changes(spark: SparkSession, folder: str) -> DataFrame:
     return health.pending_changes(read_tables(spark, folder), dict.fromkeys(CORE_BRONZE, CONSUMED_UNTIL))
 
 
+def capture_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What the three captures had pending and merged in three polls, as the export's deliveries reach bronze.
+
+    The rating capture is suspended in the second poll, and makes up for it in the third.
+    """
+    warehouse, exported = Warehouse.in_scratch(spark), read_tables(spark, folder)
+    first_seen = sum((F.col("loaded_at") >= at(time)).cast("int") for time in POLL_TIMES[:-1]) + 1
+    feeds = {feed for name in POLLED for feed in CAPTURES[name].feeds}
+    polls = []
+    for number, now in enumerate(POLL_TIMES, 1):
+        arrived = exported.where(first_seen == number)
+        side_by_side(spark, (partial(warehouse.loaded(feed).append, arrived[feed]) for feed in feeds))
+        running = [name for name in POLLED if (number, name) != (2, "rating_stats")]
+        polls.append(poll_captures(warehouse, now, running).withColumn("poll_number", F.lit(number)))
+    return union_all(polls).selectExpr(
+        "poll_number", "'cdc_' || capture AS capture", "* EXCEPT (poll_number, capture, polled_at)"
+    )
+
+
 def scheduled_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The audit of three whole refreshes: at the start of the month, now, and five minutes on with nothing new."""
     warehouse = Warehouse.in_scratch(spark, folder)
-    refresh(warehouse, RUN_TIMES[0], _at_month_start(warehouse))
+    refresh(warehouse, RUN_TIMES[0], loaded_before(spark, folder, MONTH_START))
     for now in RUN_TIMES[1:]:
         refresh(warehouse, now)
     return merge_audit(warehouse).read().select(
@@ -92,7 +116,8 @@ def files_to_gold(spark: SparkSession, folder: str) -> DataFrame:
 def refreshed_twice(spark: SparkSession, folder: str, target: str, also_now: Sequence[str] = ()) -> Warehouse:
     """A warehouse in which `target` was refreshed at the start of the month, and again now with `also_now`."""
     warehouse = Warehouse.in_scratch(spark, folder)
-    refresh(warehouse, MONTH_START, _at_month_start(warehouse), [target], force=True, check_quality=False)
+    earlier = loaded_before(spark, folder, MONTH_START)
+    refresh(warehouse, MONTH_START, earlier, [target], force=True, check_quality=False)
     refresh(warehouse, AS_OF, targets=[target, *also_now], force=True, check_quality=False)
     return warehouse
 
@@ -141,10 +166,6 @@ def _safely_merged(spark: SparkSession, folder: str) -> Warehouse:
     return warehouse
 
 
-def _at_month_start(warehouse: Warehouse) -> Tables:
-    return warehouse.bronze().where(F.col("loaded_at") < at(MONTH_START))
-
-
 def _after_two_runs(spark: SparkSession, folder: str, target: str) -> DataFrame:
     return TARGETS[target].stored(refreshed_twice(spark, folder, target)).read()
 

@@ -15,8 +15,11 @@ def _everything(table: str) -> str:
     return table
 
 
-def _at_month_start(table: str) -> str:
-    return f"(SELECT * FROM {table} WHERE loaded_at < {MONTH_START})"
+def _before(time: str) -> Seen:
+    return lambda table: f"(SELECT * FROM {table} WHERE loaded_at < {time})"
+
+
+_at_month_start = _before(MONTH_START)
 
 
 def _with_files(table: str) -> str:
@@ -225,3 +228,67 @@ SCHEDULED_REFRESH = union_all([
         "genre, release_year",
     ),
 ])
+
+# What each keyed table holds after `FILES_TO_GOLD`.
+KEYED_AFTER_FILES = {
+    "silver.imdb_movies": _movies(_with_files),
+    "silver.movies_metadata": _metadata(_with_files),
+    "silver.rating_stats": _stats(_with_files),
+    "gold.financial_performance": _financials(_with_files),
+    "gold.genre_financials": _genre_years(_financials(_with_files)),
+}
+
+LAST_NIGHT = "TIMESTAMP '2024-01-30 23:00:00'"
+_FINANCIALS_SINCE = _merged(_financials(_before(LAST_NIGHT)), _financials(_everything), "movie_id")
+
+# The rows and the feeds of each gold table that was refreshed last night and now.
+GOLD_SINCE_LAST_NIGHT = {
+    "dim_movies": (CDC_MOVIES_METADATA, "title_basics title_ratings movies_metadata"),
+    "movie_popularity": (CDC_IMDB_MOVIES, "title_basics title_ratings movies_metadata ml_ratings"),
+    "financial_performance": (_FINANCIALS_SINCE, "movies_metadata"),
+    "genre_financials": (
+        _merged(_genre_years(_financials(_before(LAST_NIGHT))), _genre_years(_FINANCIALS_SINCE), "genre, release_year"),
+        "movies_metadata",
+    ),
+}
+
+
+def _polls(capture: str, qualifying: dict[str, str], suspended_in: int | None = None) -> str:
+    """Three polls of a capture whose table holds the keys that have a `qualifying` row in each of its feeds."""
+    times = union_all(f"SELECT loaded_at FROM {feed}" for feed in qualifying)
+    keys = union_all(f"SELECT '{feed}' AS feed, * FROM ({rows}) _(key, loaded_at)" for feed, rows in qualifying.items())
+    polls, consumed = [], "TIMESTAMP '-infinity'"
+    for number, visible in enumerate((MONTH_START, "TIMESTAMP '2024-01-31'", "TIMESTAMP 'infinity'"), 1):
+        merged = consumed if number == suspended_in else visible
+        polls.append(f"""
+        SELECT {number} AS poll_number, '{capture}' AS capture,
+            if({number == suspended_in}, 'SUSPENDED', if(pending_rows = 0, 'SKIPPED', 'SUCCESS')) AS status, *
+        FROM (
+            SELECT count(*) AS pending_rows, min(loaded_at) AS oldest_pending
+            FROM ({times}) WHERE loaded_at >= {consumed} AND loaded_at < {visible}
+        ), (
+            SELECT count(*) FILTER (held AND NOT was_held) AS rows_inserted,
+                count(*) FILTER (was_held AND touched) AS rows_updated, count(*) FILTER (held) AS rows_after
+            FROM (
+                SELECT count(DISTINCT feed) = {len(qualifying)} AS held, max(loaded_at) >= {consumed} AS touched,
+                    count(DISTINCT feed) FILTER (loaded_at < {consumed}) = {len(qualifying)} AS was_held
+                FROM ({keys}) WHERE key IS NOT NULL AND loaded_at < {merged} GROUP BY key
+            )
+        )""")
+        consumed = merged
+    return union_all(polls)
+
+
+CAPTURE_AUDIT = union_all([
+    _polls("cdc_imdb_movies", {
+        "title_basics": f"SELECT tconst, loaded_at FROM ({_title_rows(_everything)})",
+        "title_ratings": "SELECT tconst, loaded_at FROM title_ratings WHERE numvotes >= 100",
+    }),
+    _polls("cdc_movies_metadata", {
+        "movies_metadata": f"SELECT movie_id, loaded_at FROM ({typed_metadata('movies_metadata')})",
+    }),
+    _polls("cdc_rating_stats", {
+        "ml_ratings": "SELECT movie_id, loaded_at FROM ml_ratings WHERE rating IS NOT NULL",
+        "ml_movies": "SELECT movie_id, loaded_at FROM ml_movies",
+    }, suspended_in=2),
+])

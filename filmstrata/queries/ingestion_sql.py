@@ -107,9 +107,15 @@ LOAD_FAILURE_ALERT = f"""
 SELECT 'load_failure' AS alert, count(*) > 0 AS fired, count(*)::DOUBLE AS observed, {NOW} AS evaluated_at
 FROM ({FIRST_LOAD_ERRORS}) WHERE status IN ('FAILED')"""
 
+FEED_FAILURE_ALERT = f"{LOAD_FAILURE_ALERT} AND split_part(file_path, '/', 1) NOT LIKE '%upload'"
+
 REJECTED_UPLOAD_RECORDS = f"""
 SELECT file_path, target_table, fault[1] AS error_column_name, fault[2] AS rejected_value
 FROM ({_CHECKED}) WHERE on_error = 'CONTINUE' AND fault IS NOT NULL"""
 
 RECENT_LOADS = f"""
 SELECT {_OUTCOME}, arrived_at, error_record_number FROM ({_HISTORY}) WHERE arrived_at >= {NOW} - INTERVAL 24 HOUR"""
+
+LOADED_PER_ROUTE = f"""
+SELECT stage, target_table, sum(rows_loaded) AS row_count, max(arrived_at) AS last_loaded
+FROM ({_HISTORY}) WHERE rows_loaded > 0 GROUP BY ALL"""

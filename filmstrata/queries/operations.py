@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.concurrency import side_by_side
-from filmstrata.jobs import lineage, publishing
-from filmstrata.jobs.logs import RunLog
+from filmstrata.jobs import dashboard, lineage, publishing
+from filmstrata.jobs.end_to_end import files_to_gold
+from filmstrata.jobs.logs import RunLog, load_history
 from filmstrata.jobs.quality import column_registry
 from filmstrata.plans import column_rules, monitoring
 from filmstrata.plans.datasets import SILVER
@@ -16,6 +17,7 @@ from filmstrata.queries.common import AS_OF, with_side_outputs
 from filmstrata.sources.exports import read_table, table_path
 from filmstrata.sources.schemas import CORE_BRONZE
 from filmstrata.sources.warehouse import Warehouse
+from filmstrata.streaming.ingestion import FileLoader
 
 TRACKED_DATASETS = (*SILVER, "dim_movies", "movie_financials", "genre_performance")
 
@@ -68,6 +70,22 @@ def lineage_metrics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Run from files to gold, and trace the data from its source systems, with each link's kind, pace and rows."""
+    warehouse = Warehouse.in_scratch(spark, folder)
+    files_to_gold(warehouse, read_table(spark, folder, "staged_files"), AS_OF)
+    edges, stats = _describe(warehouse)
+    traced = lineage.source_lineage(edges, stats, load_history(warehouse).read())
+    return with_side_outputs(traced, warehouse_overview=lineage.overview(edges, stats))
+
+
+def publish_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all staged files, and publish every panel of the nine tabs from one state of gold. Returns their sizes."""
+    warehouse = Warehouse.in_scratch(spark, folder)
+    FileLoader(warehouse, lambda: AS_OF).load_staged(read_table(spark, folder, "staged_files"))
+    return dashboard.publish_dashboard(warehouse, AS_OF).drop("folder")
+
+
 def table_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the tracked datasets, and list the rows, bytes and last change of every stored table."""
     return _lineage_and_stats(spark, folder)[1]
@@ -92,5 +110,9 @@ def _run_log(spark: SparkSession, folder: str) -> DataFrame:
 def _lineage_and_stats(spark: SparkSession, folder: str) -> list[DataFrame]:
     warehouse = Warehouse.in_scratch(spark, folder)
     publishing.publish(warehouse, TRACKED_DATASETS)
+    return _describe(warehouse)
+
+
+def _describe(warehouse: Warehouse) -> list[DataFrame]:
     jobs = (lineage.record_lineage, lineage.collect_table_stats)
-    return side_by_side(spark, (partial(job, warehouse) for job in jobs))
+    return side_by_side(warehouse.spark, (partial(job, warehouse) for job in jobs))

@@ -2,6 +2,10 @@
 
 from filmstrata.queries import audience_sql, catalog_sql, movies_sql, people_sql, silver_sql, star_sql
 from filmstrata.queries.common_sql import BRONZE_TABLES, NOW, union_all
+from filmstrata.queries.incremental_sql import KEYED_AFTER_FILES
+from filmstrata.queries.ingestion_sql import LOADED_PER_ROUTE
+from filmstrata.queries.quality_sql import BRONZE_AFTER_FILES
+from filmstrata.sources.routing import ROUTES
 
 MARTS = {
     "top_movies": movies_sql.TOP_MOVIES,
@@ -109,3 +113,38 @@ FROM (VALUES {_EDGES}) edges(source_table, target_table)
 TABLE_ROW_COUNTS = f"SELECT layer, name AS table_name, size AS row_count FROM ({_SIZES})"
 
 LAYER_TOTALS = f"SELECT layer, count(*) AS table_count, sum(size)::BIGINT AS total_rows FROM ({_SIZES}) GROUP BY layer"
+
+_MERGED_FROM = {
+    "silver.imdb_movies": ["bronze.title_basics", "bronze.title_ratings"],
+    "silver.movies_metadata": ["bronze.movies_metadata"],
+    "silver.rating_stats": ["bronze.ml_ratings", "bronze.ml_movies"],
+    "gold.dim_movies": ["silver.imdb_movies", "silver.movies_metadata"],
+    "gold.movie_popularity": ["silver.imdb_movies", "silver.movies_metadata", "silver.rating_stats"],
+    "gold.financial_performance": ["silver.movies_metadata"],
+    "gold.genre_financials": ["gold.financial_performance"],
+}
+_TRACED = [
+    *((route.stage, f"bronze.{route.table}") for route in ROUTES),
+    *((source, target) for target, sources in _MERGED_FROM.items() for source in sources),
+]
+
+SOURCE_ROW_COUNTS = f"""
+WITH keyed(name, n) AS MATERIALIZED (
+    {union_all(f"SELECT '{name}', count(*) FROM ({rows})" for name, rows in KEYED_AFTER_FILES.items())}
+), sizes AS MATERIALIZED (
+    FROM keyed
+    UNION ALL SELECT 'gold.dim_movies', n FROM keyed WHERE name = 'silver.movies_metadata'
+    UNION ALL SELECT 'gold.movie_popularity', n FROM keyed WHERE name = 'silver.imdb_movies'
+    UNION ALL SELECT 'bronze.' || table_name, row_count FROM ({BRONZE_AFTER_FILES})
+)
+SELECT CASE WHEN origin LIKE '%.%' THEN 'WAREHOUSE' WHEN origin LIKE '%upload' THEN 'INTERNAL_UPLOAD' ELSE 'S3' END
+        AS source_system,
+    origin AS source_location, goal AS target_table, upper(split_part(goal, '.', 1)) AS layer,
+    CASE WHEN layer = 'BRONZE' THEN 'COPY' WHEN goal = 'gold.dim_movies' THEN 'CTAS' ELSE 'MERGE' END
+        AS transformation_type,
+    if(source_system = 'S3', 'REALTIME', '5_MIN') AS refresh_frequency,
+    coalesce(loads.row_count, sources.n, 0)::BIGINT AS source_row_count, targets.n AS current_row_count
+FROM (VALUES {", ".join(map(str, _TRACED))}) edges(origin, goal)
+    LEFT JOIN ({LOADED_PER_ROUTE}) loads ON stage = origin AND 'bronze.' || loads.target_table = goal
+    LEFT JOIN sizes sources ON sources.name = origin
+    JOIN sizes targets ON targets.name = goal"""

@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 from filmstrata.concurrency import side_by_side
 from filmstrata.functions.times import at
 from filmstrata.jobs.dead_letters import Queues
-from filmstrata.jobs.quality import count_rule_violations, results_history, run_quality_suite
+from filmstrata.jobs.publishing import build_star_schema
+from filmstrata.jobs.quality import (
+    check_bronze_tables,
+    check_gold_freshness,
+    count_rule_violations,
+    results_history,
+    run_quality_suite,
+)
+from filmstrata.jobs.refresh import refresh
 from filmstrata.operators.rows import union_all
 from filmstrata.plans import dead_letters, health, monitoring, quality
-from filmstrata.queries.common import AS_OF, with_side_outputs
+from filmstrata.queries.common import AS_OF, MONTH_START, loaded_before, with_side_outputs
 from filmstrata.queries.incremental import refreshed_twice
 from filmstrata.sources.exports import read_table, read_tables
 from filmstrata.sources.routing import route
@@ -21,6 +29,8 @@ from filmstrata.sources.warehouse import Warehouse
 from filmstrata.streaming.ingestion import FileLoader
 
 EARLIER_CHECK_TIMES = (datetime(2024, 1, 20, 12), datetime(2024, 1, 30, 18))
+LAST_NIGHT = datetime(2024, 1, 30, 23)
+GOLD_CHECK_TIMES = (datetime(2024, 1, 31, 13), datetime(2024, 2, 1, 13), datetime(2024, 2, 7, 13))
 _RESULT = ("executed_at", "test_name", "test_category", "table_name", "column_name", "actual_value")
 
 
@@ -55,6 +65,27 @@ def quality_latest_results(spark: SparkSession, folder: str) -> DataFrame:
     return quality.latest_results(_history_of_three_runs(spark, folder)).select(*_RESULT, "status")
 
 
+def gold_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Three checks of how stale gold is, after the star schema was built at the start of the month and two refreshes."""
+    warehouse = Warehouse.in_scratch(spark, folder)
+    build_star_schema(warehouse, MONTH_START, loaded_before(spark, folder, MONTH_START))
+    refresh(warehouse, LAST_NIGHT, loaded_before(spark, folder, LAST_NIGHT))
+    refresh(warehouse, AS_OF)
+    checks = union_all(check_gold_freshness(warehouse, now).withColumn("checked_at", at(now)) for now in GOLD_CHECK_TIMES)
+    return checks.selectExpr(
+        "checked_at", "table_name", "row_count", "last_changed AS last_altered", "age_days", "freshness_status AS status"
+    )
+
+
+def bronze_table_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all staged files on top of bronze, then grade each of its 21 tables for emptiness and freshness."""
+    warehouse = Warehouse.in_scratch(spark, folder)
+    FileLoader(warehouse, lambda: AS_OF).load_staged(read_table(spark, folder, "staged_files"))
+    return check_bronze_tables(warehouse, AS_OF).selectExpr(
+        "table_name", "row_count", "completeness_status", "last_changed AS last_loaded", "age_days", "freshness_status"
+    )
+
+
 def column_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, repeated keys and violations for each registered column rule, on bronze and on refreshed gold."""
     # Of these, only the financial table keeps rows that a later refresh would not write again.
@@ -106,6 +137,18 @@ def quarantine_quality_rejects(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def resolve_quality_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality queue after runs at the start of the month and now, with ratings resolved whose movie came late."""
+    queues = Queues(Warehouse.in_scratch(spark))
+    queues.resolve_quality_rejects(MONTH_START, loaded_before(spark, folder, MONTH_START))
+    return queues.resolve_quality_rejects(AS_OF, read_tables(spark, folder)).entries.selectExpr(
+        "source_name AS source_table",
+        "test_name", "primary_key_value", "bad_value", "loaded_at", "failure_timestamp",
+        "reprocessed AS resolved",
+        "reprocessed_at AS resolved_at",
+    )
+
+
 def dlq_reprocess(spark: SparkSession, folder: str) -> DataFrame:
     """Close the failed rating loads and retry the failed merges. Returns every entry, marking those `touched`."""
     queues = _queues(spark, folder)

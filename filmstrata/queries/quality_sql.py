@@ -1,12 +1,16 @@
 """The quality checks, profiles and dead letters in DuckDB SQL."""
 
-from filmstrata.queries.common_sql import BRONZE_TABLES, NOW, integer, rounded, union_all
+from filmstrata.queries import star_sql
+from filmstrata.queries.common_sql import BRONZE_TABLES, MONTH_START, NOW, integer, rounded, union_all
 from filmstrata.queries.incremental_sql import (
+    GOLD_SINCE_LAST_NIGHT,
+    LAST_NIGHT,
     REFRESH_DIM_MOVIES,
     REFRESH_FINANCIAL_PERFORMANCE,
     REFRESH_MOVIE_POPULARITY,
 )
-from filmstrata.queries.ingestion_sql import loaded_rows
+from filmstrata.queries.ingestion_sql import LOADED_PER_ROUTE, loaded_rows
+from filmstrata.sources.schemas import BRONZE_FIELDS
 
 
 def _suite(now: str, seen: str = "true") -> str:
@@ -197,3 +201,51 @@ SELECT category, dlq_id, target_table, failure_timestamp, attempts,
     date_diff('hour', failure_timestamp, {NOW}) AS hours_old
 FROM dead_letters
 WHERE category IN ('INGESTION', 'CDC') AND NOT reprocessed AND failure_timestamp < {NOW} - INTERVAL 24 HOUR"""
+
+RESOLVE_QUALITY_REJECTS = f"""
+SELECT * EXCLUDE (test_category), if(loaded_at < {MONTH_START}, {MONTH_START}, {NOW}) AS failure_timestamp,
+    false AS resolved, NULL::TIMESTAMP AS resolved_at
+FROM ({QUALITY_REJECTS})
+UNION ALL
+SELECT 'ml_ratings', 'referential_integrity', user_id || ':' || movie_id, movie_id::VARCHAR, loaded_at, {MONTH_START},
+    true, {NOW}
+FROM ml_ratings
+SEMI JOIN (SELECT movie_id FROM ml_movies GROUP BY ALL HAVING min(loaded_at) >= {MONTH_START}) USING (movie_id)
+WHERE loaded_at < {MONTH_START}"""
+
+_BY_AGE = "CASE WHEN age_days <= 7 THEN 'PASS' WHEN age_days <= 30 THEN 'WARN' ELSE 'FAIL' END"
+
+BRONZE_AFTER_FILES = f"""
+SELECT table_name, coalesce(sum(n), 0)::BIGINT AS row_count, max(latest) AS last_loaded
+FROM unnest({list(BRONZE_FIELDS)}) _(table_name) LEFT JOIN (
+    SELECT target_table AS table_name, row_count AS n, last_loaded AS latest FROM ({LOADED_PER_ROUTE})
+    UNION ALL {union_all(f"SELECT '{table}', count(*), max(loaded_at) FROM {table}" for table in BRONZE_TABLES)}
+) USING (table_name) GROUP BY table_name"""
+
+BRONZE_TABLE_CHECKS = f"""
+SELECT table_name, row_count, if(row_count > 0, 'PASS', 'FAIL') AS completeness_status, last_loaded,
+    {NOW}::DATE - last_loaded::DATE AS age_days, {_BY_AGE} AS freshness_status
+FROM ({BRONZE_AFTER_FILES})"""
+
+
+def _refreshed_gold(table: str, rows: str, feeds: str) -> str:
+    """A refresh writes a table if its feeds have new rows. Otherwise only `dim_movies` exists, from the star."""
+    times = union_all(f"SELECT loaded_at FROM {feed}" for feed in feeds.split())
+    return f"""
+    SELECT '{table}', (SELECT count(*) FROM ({rows})),
+        coalesce(max(if(loaded_at < {LAST_NIGHT}, {LAST_NIGHT}, {NOW})), if({table == "dim_movies"}, {MONTH_START}, NULL))
+    FROM ({times})"""
+
+
+_STORED_GOLD = union_all([
+    *(_refreshed_gold(table, *source) for table, source in GOLD_SINCE_LAST_NIGHT.items()),
+    *(
+        f"SELECT '{table}', count(*), {MONTH_START} FROM ({getattr(star_sql, table.upper())})"
+        for table in ("dim_genres", "dim_actors", "dim_directors", "dim_date", "dim_countries")
+    ),
+])
+
+GOLD_FRESHNESS = f"""
+SELECT *, checked_at::DATE - last_altered::DATE AS age_days, {_BY_AGE} AS status
+FROM unnest(['2024-01-31 13:00:00', '2024-02-01 13:00:00', '2024-02-07 13:00:00']::TIMESTAMP[]) checks(checked_at),
+    ({_STORED_GOLD}) tables(table_name, row_count, last_altered)"""

@@ -22,6 +22,7 @@ PARTLY_STATED = [
     (quality.quarantine_transform_rejects, quality_sql.TRANSFORM_REJECTS, ("rejected_record",)),
     (quality.quarantine_quality_rejects, quality_sql.QUALITY_REJECTS, ("rejected_record",)),
     (operations.lineage_metrics, operations_sql.LINEAGE_ROW_COUNTS, ("table_size_bytes", "last_modified")),
+    (operations.source_lineage, operations_sql.SOURCE_ROW_COUNTS, ("table_size_bytes", "last_modified")),
     (operations.table_stats, operations_sql.TABLE_ROW_COUNTS, ("table_size_bytes", "last_modified")),
 ]
 

@@ -8,14 +8,22 @@ import pytest
 
 from filmstrata.jobs.alerts import check_alerts, fired_alerts
 from filmstrata.jobs.dead_letters import Queues
-from filmstrata.jobs.quality import column_registry, count_rule_violations, results_history, run_quality_suite
+from filmstrata.jobs.publishing import publish
+from filmstrata.jobs.quality import (
+    check_bronze_tables,
+    check_gold_freshness,
+    column_registry,
+    count_rule_violations,
+    results_history,
+    run_quality_suite,
+)
 from filmstrata.plans import dead_letters, monitoring, quality, silver
 from filmstrata.plans.column_rules import REGISTRY, ColumnRule
 from filmstrata.queries.operations import data_dictionary
 from filmstrata.session import small_frame
 from filmstrata.sources.warehouse import Warehouse
 from tests.odd_rows import odd_tables
-from tests.support import NOW, data_folder, deliver, failing_write, frame, rating, score, tuples, write_export
+from tests.support import JANUARY, NOW, data_folder, deliver, failing_write, frame, rating, score, tuples, write_export
 
 
 def outcome(tables, check):
@@ -194,3 +202,42 @@ def test_credits_add_up_exactly_and_an_absurd_one_stops_nothing(spark):
     totals = dict(tuples(monitoring.usage_today(runs, NOW)))
     assert totals == {"pool_main": 2.0, "absurd": 1e30, "overflowing": 1.8e20, "unmetered": None}
     assert not monitoring.usage_spike(runs, NOW).first().fired
+
+
+def test_gold_is_fresh_for_7_days_and_stale_after_30_and_old_grades_are_dropped(warehouse):
+    deliver(warehouse, "show_catalog", {"title": "Alpha", "country": "Peru"})
+    publish(warehouse, ["dim_countries"], NOW)
+    for days, status in [(7, "PASS"), (8, "WARN"), (30, "WARN"), (31, "FAIL")]:
+        assert tuples(check_gold_freshness(warehouse, NOW + timedelta(days), ["dim_countries", "dim_date"])) == [
+            ("dim_countries", 1, NOW, days, status), ("dim_date", 0, None, None, "FAIL"),
+        ]
+    stored = results_history(warehouse).read().where("table_name = 'dim_countries'")
+    assert tuples(stored, "test_category", "actual_value", "status") == [
+        ("FRESHNESS", "30", "WARN"), ("FRESHNESS", "31", "FAIL"),
+    ]
+    assert warehouse.table("gold", "dim_countries").version() == 1
+
+
+def test_table_checks_replace_only_their_own_results(warehouse):
+    deliver(warehouse, "keywords", {"id": 1, "loaded_at": JANUARY})
+    check_gold_freshness(warehouse, NOW)
+    for _ in range(2):
+        graded = check_bronze_tables(warehouse, NOW)
+    assert tuples(graded.where("row_count > 0")) == [("keywords", 1, JANUARY, 21, "PASS", "WARN")]
+    assert tuples(results_history(warehouse).read().groupBy("test_category").count()) == [
+        ("COMPLETENESS", 21), ("FRESHNESS", 21 + 9),
+    ]
+
+
+def test_a_rating_is_resolved_once_when_its_movie_arrives_and_keeps_its_id(warehouse):
+    deliver(warehouse, "ml_ratings", rating(1, 7, 4.0), rating(1, 7, 4.0), rating(1, 8, 4.0), rating(1, None, 4.0))
+    deliver(warehouse, "title_ratings", score("7", averagerating=0.0))
+    assert Queues(warehouse).resolve_quality_rejects(JANUARY).touched == 0
+    deliver(warehouse, "ml_movies", {"movie_id": 7}, {"movie_id": 7}, {"movie_id": 0}, {"movie_id": None})
+    assert Queues(warehouse).resolve_quality_rejects(NOW).touched == 2
+    entries, touched = Queues(warehouse).resolve_quality_rejects(NOW + timedelta(hours=1))
+    assert touched == 0
+    assert tuples(entries, "dlq_id", "bad_value", "failure_timestamp", "reprocessed_at") == [
+        (1, "7", JANUARY, NOW), (2, "7", JANUARY, NOW), (3, "8", JANUARY, None), (4, None, JANUARY, None),
+        (5, "0.0", JANUARY, None),
+    ]

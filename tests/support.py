@@ -14,6 +14,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,7 +30,9 @@ DECEMBER, JANUARY, LATE_JANUARY = datetime(2023, 12, 4), datetime(2024, 1, 10),
 
 
 def data_folder(scale: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample export {scale}", pytrace=False)
+    return str(Path(root) / scale)
 
 
 def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:

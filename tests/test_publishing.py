@@ -6,12 +6,24 @@ import pytest
 
 from filmstrata import cli
 from filmstrata.jobs import lineage, publishing
+from filmstrata.jobs.dashboard import Choices, publish_dashboard
 from filmstrata.plans.dashboard import PANELS
 from filmstrata.plans.datasets import SILVER, STAR
-from filmstrata.queries import audience_sql, catalog_sql, movies_sql, operations_sql, people_sql, silver_sql, star_sql
-from filmstrata.queries.ingestion import load_feed
+from filmstrata.queries import (
+    audience_sql,
+    catalog_sql,
+    movies_sql,
+    operations_sql,
+    people_sql,
+    quality_sql,
+    silver_sql,
+    star_sql,
+)
+from filmstrata.queries.ingestion import load
+from filmstrata.sources.exports import read_table
+from filmstrata.sources.routing import route
 from filmstrata.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, data_folder, deliver, run_sql, tuples
+from tests.support import NOW, assert_matches_sql, data_folder, deliver, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +84,8 @@ PANEL_ROWS = {
     "top_catalog_genres": part(catalog_sql.CATALOG_BREAKDOWN, "facet = 'genre' AND position <= 15", "facet"),
     "top_maturity_ratings": part(catalog_sql.CATALOG_BREAKDOWN, "facet = 'maturity' AND position <= 10", "facet"),
     "most_rated": one_list(audience_sql.MOVIE_SHORTLISTS, "most_rated", 10),
-    "most_viewed": one_list(audience_sql.MOVIE_SHORTLISTS, "most_rated"),
+    "most_viewed": f"""
+        SELECT * RENAME (rating_count AS view_count) FROM ({one_list(audience_sql.MOVIE_SHORTLISTS, "most_rated")})""",
     "popular_but_disliked": one_list(audience_sql.MOVIE_SHORTLISTS, "popular_but_disliked"),
     "best_movies": one_list(audience_sql.MOVIE_SHORTLISTS, "best"),
     "hidden_gems": one_list(audience_sql.MOVIE_SHORTLISTS, "hidden_gems"),
@@ -83,22 +96,70 @@ PANEL_ROWS = {
     "collaboration_groups": people_sql.COLLABORATION_GROUPS,
     "profit_by_genre_and_quarter": star_sql.STAR_PROFIT_BY_GENRE_QUARTER,
     "linked_ratings": movies_sql.RATING_COMPARISON_BY_LINKS,
+    "year_winners": movies_sql.YEAR_WINNERS,
+    "genre_options": movies_sql.GENRE_OPTIONS,
+    "genre_stats": f"SELECT genre, total_movies, avg_rating, avg_revenue FROM ({movies_sql.GENRE_LEADERS})",
+    "genre_headlines": movies_sql.GENRE_HEADLINES,
+    "genre_trend": movies_sql.GENRE_TREND_MATRIX,
+    "financial_summary": movies_sql.FINANCIAL_SUMMARY,
+    "budget_against_revenue": movies_sql.BUDGET_AGAINST_REVENUE,
+    "revenue_trend": movies_sql.REVENUE_TREND,
+    "catalog_totals": catalog_sql.CATALOG_SUMMARY,
+    "catalog_type_counts": catalog_sql.CATALOG_TYPE_COUNTS,
+    "catalog_growth": catalog_sql.CATALOG_GROWTH,
+    "rating_totals": audience_sql.RATING_TOTALS,
+    "rating_histogram": audience_sql.RATING_DISTRIBUTION,
+    "top_users": audience_sql.TOP_USERS,
+    "activity_trend": audience_sql.ACTIVITY_TREND,
+    "rated_genres": audience_sql.RATED_GENRES,
+    "top_tags": f"SELECT DISTINCT tag_position, tag, tag_total FROM ({audience_sql.TOP_TAG_MOVIES})",
+    "movies_for_tag": f"FROM ({audience_sql.TOP_TAG_MOVIES}) WHERE tag_position = 1",
+    "people_counts": people_sql.PEOPLE_COUNTS,
+    "top_pairs": people_sql.TOP_PAIRS,
+    "most_tagged": audience_sql.MOST_TAGGED_MOVIES,
+    "most_engaging_genres": audience_sql.MOST_ENGAGING_GENRES,
+    "source_health": f"SELECT *, row_count / 1e6 AS rows_m FROM ({quality_sql.SOURCE_HEALTH_WITH_CREDITS})",
+    "null_breakdown": f"""
+        SELECT source_table, unnest(['key', 'secondary']) AS field_kind,
+            unnest([null_key_field, null_secondary_field]) AS null_count
+        FROM ({quality_sql.SOURCE_HEALTH_WITH_CREDITS})""",
+    "source_duplicates": quality_sql.SOURCE_DUPLICATES,
+    # At this size the estimates are exact.
+    "roi_quartiles": f"""
+        SELECT period, len(r) AS movie_count, r[ceil(len(r) * 0.25)::INT] AS roi_p25,
+            r[ceil(len(r) * 0.5)::INT] AS roi_median, r[ceil(len(r) * 0.75)::INT] AS roi_p75
+        FROM ({movies_sql.SORTED_RETURNS}) _(period, r)""",
 }
 
 
 @pytest.fixture(scope="module")
 def datasets(spark, built):
-    """What is published, and the id mapping, which an export has only as staged files."""
-    return ChainMap({"ml_links": load_feed(spark, built.seed, "ml_links")}, publishing.published(built))
+    """What is published, and the id mapping and credits, which an export has only as staged files."""
+    files = route(read_table(spark, built.seed, "staged_files")).where("target_table IN ('ml_links', 'credits')")
+    loaded = load(files).warehouse.bronze()
+    return ChainMap({name: loaded[name] for name in ("ml_links", "credits")}, publishing.published(built))
 
 
 @pytest.mark.parametrize("name", PANELS)
 def test_dashboard_panels(built, datasets, name):
-    panel = PANELS[name](datasets)
-    if name in PANEL_ROWS:
-        assert_matches_sql(panel, built.seed, PANEL_ROWS[name])
-    else:
-        assert panel.collect()
+    assert_matches_sql(PANELS[name](datasets), built.seed, PANEL_ROWS[name])
+
+
+def test_the_published_dashboard_has_every_panel_and_follows_the_choices(spark, tmp_path):
+    seed, choices = data_folder("sf0.01"), Choices(years=(2005, 2010), genres=["Comedy", "Drama"], tag="no such tag")
+    contents = {row.panel: row for row in publish_dashboard(Warehouse(spark, str(tmp_path), seed), NOW, choices).collect()}
+    assert contents.keys() == PANELS.keys()
+    assert len({row.tab for row in contents.values()}) == 9
+    assert contents["movies_for_tag"].row_count == 0
+    expected = {
+        "most_viewed": PANEL_ROWS["most_viewed"],
+        "year_winners": f"FROM ({movies_sql.YEAR_WINNERS}) WHERE release_year BETWEEN 2005 AND 2010",
+        "popular_in_genre": part(movies_sql.POPULAR_IN_GENRE, "genre = 'Comedy'", "genre"),
+        "genre_trend": f"""SELECT release_year, comedy, drama FROM ({movies_sql.GENRE_TREND_MATRIX})
+            WHERE release_year BETWEEN 2005 AND 2010 AND comedy + drama > 0""",
+    }
+    for name, sql in expected.items():
+        assert_matches_sql(spark.read.parquet(contents[name].folder), seed, sql)
 
 
 def test_a_chosen_tag_is_a_value_and_never_sql(built):
@@ -116,6 +177,7 @@ def test_lineage_describes_what_is_stored(built):
     metrics = lineage.lineage_metrics(edges, stats)
     assert metrics.where("table_size_bytes > 0 AND last_modified IS NOT NULL").count() == 44
     assert dict(tuples(lineage.overview(edges, stats))) == {
+        "data_sources": 2,
         "source_stages": 7,
         "file_routes": 29,
         "change_feeds": 5,
@@ -151,6 +213,11 @@ def test_the_command_line_runs_a_warehouse_from_files_to_reports(spark, tmp_path
     assert ".full." in run("superseded", "quality/test_results")
     assert run("superseded", "quality/test_results") in run("superseded")
     assert "true" in run("pending", "2024-01-25")
+    assert "pending_rows" in run("pending")
+    assert "SUSPENDED" in run("poll", "--suspend", "rating_stats")
+    assert "kaggle_links_small" in run("check-tables", "bronze")
+    assert "FAIL" not in run("check-tables", "gold")
+    assert "resolved" in run("resolve")
     assert "INSERT" in run("changes", "2024-01-01")
     assert "model_rmse" in run("backtest", "2024-01-01T01:00+01:00")
     assert all(f" {task}|" in run("--rows", "500", "status", "sla") for task in ("ingest", "capture", "safe_merge"))

@@ -107,16 +107,19 @@ def labelled_strings(documents: DataFrame, texts: int = TRAINING_TEXTS, strings:
 def secret_spans(text: Column, model: StringModel) -> Column:
     """The secrets of a text as `start`, `end` and `kind`, by start and then in the order of `KINDS`.
 
-    Places are code points, the end exclusive. An `assign` span runs from the name to the end of the value. Spans of
-    different kinds may overlap. A null text has none.
+    Places are code points, the end exclusive. An `assign` span is the value, without the name that it is given to.
+    Spans of different kinds may overlap. A null text has none.
     """
 
+    def long_value(assignment: Column) -> Column:
+        return let(F.regexp_extract(assignment, ASSIGNMENT, 1), lambda it: F.when(F.length(it) >= SHORTEST_VALUE, it))
+
     def in_order(whole: Column) -> Column:
         found = F.concat(
-            _matches(whole, "assign", ASSIGNMENT, lambda hit: F.length(F.regexp_extract(hit, ASSIGNMENT, 1)) >= SHORTEST_VALUE),
+            _matches(whole, "assign", ASSIGNMENT, long_value),
             _matches(whole, "access", ACCESS_KEY),
             _matches(whole, "hex", HEX_RUN),
-            _matches(whole, "random", LONG_TOKEN, model.looks_random),
+            _matches(whole, "random", LONG_TOKEN, lambda token: F.when(model.looks_random(token), token)),
         )
         return F.transform(F.sort_array(found), lambda secret: secret.dropFields("rank"))
 
@@ -145,25 +148,24 @@ def redact_secrets(documents: DataFrame, model: StringModel, blank: str = BLANK)
     )
 
 
-def _matches(text: Column, kind: str, pattern: str, counts: Callable[[Column], Column] = F.isnotnull) -> Column:
-    """The leftmost, non-overlapping matches that count. Their places follow from their lengths and their gaps'."""
+def _matches(text: Column, kind: str, pattern: str, secret: Callable[[Column], Column] = lambda hit: hit) -> Column:
+    """The spans of the leftmost, non-overlapping matches. `secret` gives the end of a match that is one, or null.
+
+    Spark doesn't tell where a match is, so the places are added up from the lengths of the matches and their gaps.
+    """
 
-    def locate(hits: Column, counted: Column) -> Column:
+    def locate(hits: Column, sizes: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(hits))
         ends = running(F.zip_with(gaps, hits, lambda gap, hit: F.length(gap) + F.length(hit)))
-        located = F.transform(
-            ends,
-            lambda end, at: F.struct(
-                (end - F.length(hits[at])).alias("start"),
-                F.lit(KINDS.index(kind)).alias("rank"),
-                end.alias("end"),
-                F.lit(kind).alias("kind"),
-            ),
-        )
-        return F.when(F.array_contains(counted, True), F.filter(located, lambda _, at: counted[at])).otherwise(F.array())
+        rank, name = F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind")
+        spans = F.zip_with(ends, sizes, lambda end, n: F.struct((end - n).alias("start"), rank, end.alias("end"), name))
+        secrets = F.filter(spans, lambda one: one.start.isNotNull())
+        return F.when(F.array_max(sizes) > 0, secrets).otherwise(F.array())
+
+    def measure(hits: Column) -> Column:
+        return let(F.transform(hits, lambda hit: F.length(secret(hit))), lambda sizes: locate(hits, sizes))
 
-    found = F.regexp_extract_all(text, F.lit(pattern), 0)
-    return let(found, lambda hits: let(F.transform(hits, lambda hit: counts(hit)), lambda flags: locate(hits, flags)))
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), measure)
 
 
 def _transitions(counts: Mapping[tuple[str, str], int]) -> list[float]:

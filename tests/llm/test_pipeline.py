@@ -25,7 +25,7 @@ def test_each_stage_acts_on_its_own_cases_and_on_no_others(spark, tmp_path):
     toxic, leaked = (40, f"{prose(dice, 20)} you stupid idiot"), (43, f"{prose(dice, 50)} {item}")
     copies = [(41, clean[0][1]), (42, f"{clean[1][1]}\n".replace("ka", "KA"))]
     odd_copies = [(-1, None), (-2, ""), (None, None), (-4, "one"), ODD_DOCUMENTS[6]]
-    secret, blanked = (44, "log in with password=hunter2hunter2 today"), (44, "log in with [SECRET] today")
+    secret, blanked = (44, "log in with password=hunter2hunter2 today"), (44, "log in with password=[SECRET] today")
     left = [*clean, toxic, *copies, leaked, secret, *ODD_DOCUMENTS]
     folder = export(spark, tmp_path, [(*row, None) for row in left], [(0, 0), (1, 0), (40, 1)], [(0, item)])
 

@@ -28,7 +28,7 @@ def model(spark):
 
 def by_rules(text):
     found = [
-        (match.start(), rank, match.end(), kind)
+        (match.start(group), rank, match.end(), kind)
         for rank, (kind, pattern, group, shortest) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -67,7 +67,7 @@ def test_the_labels_decide_what_is_random(spark):
 
 def test_redaction_changes_only_the_secrets(spark, model):
     rows = [*ODD_DOCUMENTS, (1, f'\ufeff😀 token = "{HEX}" and {RANDOM}\ufeff.'), (2, ACCESS), (3, f"{HEX} {HEX}")]
-    blanked = {1: '\ufeff😀 [SECRET]" and [SECRET]\ufeff.', 2: "[SECRET]", 3: "[SECRET] [SECRET]"}
+    blanked = {1: '\ufeff😀 token = "[SECRET]" and [SECRET]\ufeff.', 2: "[SECRET]", 3: "[SECRET] [SECRET]"}
     given = documents(spark, rows).withColumn("n_chars", F.lit(None).cast("bigint"))
     redacted = redact_secrets(given, model)
     assert redacted.dtypes == given.dtypes

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from filmstrata.llm.corpus import store
 from filmstrata.llm.decontamination import drop_contaminated

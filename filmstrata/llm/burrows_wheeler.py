@@ -62,7 +62,7 @@ def index_collections(collections: Sequence[pa.Array], depth: int, folder: str)
 
 
 class _Builder:
-    """What stays in memory of a collection: the strings that are still `growing`, and their longest suffixes' `rows`."""
+    """What stays in memory of a collection: the strings still `growing`, and the `rows` of their longest suffixes."""
 
     def __init__(self, strings: pa.Array, depth: int):
         self.data, offsets = bytes_of(strings)

@@ -80,19 +80,13 @@ def format_conversations(
     Turns go by `turn`, null last, and ties by role and content. Repeated rows are all kept. A null role or text is
     empty, null parts are none, and the rows with a null `conv_id` are one conversation.
     """
-    role = whole_text("role")
-    flattened = F.transform(F.coalesce("parts", F.array()), visitor.visit)
-    line_break = _piece(F.lit("\n"), "markup")
-    body = F.transform(flattened, lambda piece, at: F.when(at > 0, F.array(line_break, piece)).otherwise(F.array(piece)))
-    opening, closing = F.concat(F.lit(TURN_START), F.url_encode(role), F.lit("\n")), F.lit(TURN_END)
-    pieces = F.concat(F.array(_piece(opening, "markup")), F.flatten(body), F.array(_piece(closing, "markup")))
-    masked = F.transform(pieces, lambda piece: piece.withField("trained", (piece.kind == "text") & (role == TRAINED_ROLE)))
-    rendered = turns.select("conv_id", F.struct(F.isnull("turn").alias("last"), "turn", masked.alias("pieces")).alias("said"))
-
+    pieces = _turn_pieces(whole_text("role"), F.coalesce("parts", F.array()), visitor).alias("pieces")
+    rendered = turns.select("conv_id", F.struct(F.isnull("turn").alias("last"), "turn", pieces).alias("said"))
     said = F.sort_array(F.collect_list("said"))
     segments = _in_segments(rendered, turns_per_segment).groupBy("conv_id", "segment")
     gathered = segments.agg(F.count("*").alias("n_turns"), let(F.flatten(said.pieces), _placed).alias("pieces"))
     attached = F.filter("pieces", lambda piece: piece.tokens.isNotNull())
+    tokens = F.aggregate(attached.tokens, F.lit(0).cast("bigint"), lambda total, more: total + more)
     return gathered.select(
         "conv_id",
         "segment",
@@ -100,7 +94,7 @@ def format_conversations(
         F.array_join("pieces.text", "").alias("formatted"),
         F.transform(F.filter("pieces", lambda piece: piece.trained), lambda piece: _fields(piece)).alias("loss_spans"),
         F.transform(attached, lambda piece: _fields(piece, "kind", "uri", "tokens")).alias("attachments"),
-        F.aggregate(attached.tokens, F.lit(0).cast("bigint"), lambda total, more: total + more).alias("attachment_tokens"),
+        tokens.alias("attachment_tokens"),
     )
 
 
@@ -127,6 +121,21 @@ def read_masked(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(F.transform(substrings(formatted, loss_spans), unescape), "")
 
 
+def _turn_pieces(role: Column, parts: Column, visitor: PartVisitor) -> Column:
+    """A turn's markup and flattened parts in order, each marked as `trained` on or not."""
+    opening = _piece(F.concat(F.lit(TURN_START), F.url_encode(role), F.lit("\n")), "markup")
+    line_break, closing = _piece(F.lit("\n"), "markup"), _piece(F.lit(TURN_END), "markup")
+
+    def on_its_own_line(piece: Column, place: Column) -> Column:
+        return F.when(place > 0, F.array(line_break, piece)).otherwise(F.array(piece))
+
+    def masked(piece: Column) -> Column:
+        return piece.withField("trained", (piece.kind == "text") & (role == TRAINED_ROLE))
+
+    body = F.flatten(F.transform(F.transform(parts, visitor.visit), on_its_own_line))
+    return F.transform(F.concat(F.array(opening), body, F.array(closing)), masked)
+
+
 def _piece(text: Column, kind: str, uri: Column | None = None, tokens: Column | None = None) -> Column:
     return F.struct(
         text.alias("text"),

@@ -95,7 +95,8 @@ class _Block(NamedTuple):
         words = Words.of(windows["words"].combine_chunks(), _LETTERS_AND_DIGITS)
         encoded = words.as_array().dictionary_encode()
         widths = np.unique(np.minimum(words.counts, SHINGLE_WORDS)).tolist()
-        return cls(windows["window_id"].to_numpy(), encoded.dictionary, encoded.indices.to_numpy(), words.firsts, widths)
+        window_ids = windows["window_id"].to_numpy()
+        return cls(window_ids, encoded.dictionary, encoded.indices.to_numpy(), words.firsts, widths)
 
     def shingles(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The window, offset and hash of every shingle. A window shorter than a shingle is one itself."""
@@ -123,7 +124,7 @@ class _Block(NamedTuple):
 
 
 class _Prefixes(NamedTuple):
-    """The prefix `shingles`. Number `s` stands at `offsets[e]` in `windows[e]`, for `e` from `firsts[s]` to the next."""
+    """The prefix `shingles`. Number `s` is at `offsets[e]` in `windows[e]`, for `e` from `firsts[s]` to the next."""
 
     shingles: np.ndarray
     firsts: np.ndarray
@@ -137,8 +138,9 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
     items = benchmark.select("item_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
     starts = f"sequence(1, greatest(size(words) - {window - 1}, 1))"
-    windows = items.selectExpr("item_id", f"explode(transform({starts}, n -> array_join(slice(words, n, {window}), ' ')))")
-    return windows.where("col != ''").selectExpr("item_id", "col AS words", "xxhash64(col) AS window_id").distinct()
+    spelled = f"explode(transform({starts}, n -> array_join(slice(words, n, {window}), ' '))) AS words"
+    windows = items.selectExpr("item_id", spelled).where("words != ''").distinct()
+    return windows.withColumn("window_id", F.xxhash64("words"))
 
 
 def _matches(documents: DataFrame, windows: DataFrame, containment: float, block_bytes: int) -> DataFrame:
@@ -183,11 +185,11 @@ def _prefixes(texts: DataFrame, block: _Block, sent_block: Broadcast, containmen
     return _Prefixes(hashes[prefix][firsts], np.append(firsts, len(prefix)), windows[prefix], offsets[prefix])
 
 
-def _shingle_count(words: np.ndarray | int) -> np.ndarray:
+def _shingle_count(words: np.ndarray) -> np.ndarray:
     return np.maximum(words - SHINGLE_WORDS + 1, 1)
 
 
-def _needed(shingles: np.ndarray, containment: float) -> np.ndarray:
+def _needed(shingles: np.ndarray | int, containment: float) -> np.ndarray:
     return np.ceil(np.round(containment * shingles, 9))
 
 
@@ -205,39 +207,56 @@ def _join_block(
     batches: Iterator[pa.RecordBatch], sent_block: Broadcast, sent_prefixes: Broadcast, containment: float
 ) -> Iterator[pa.RecordBatch]:
     block, prefixes = _Block(*sent_block.value), _Prefixes(*sent_prefixes.value)
-    shingles, partners, sizes = pd.Index(prefixes.shingles), np.diff(prefixes.firsts), np.diff(block.firsts)
+    shingles, sizes = pd.Index(prefixes.shingles), np.diff(block.firsts)
     for chunk in arrays.row_chunks(batches):
         words, numbers, places, found = block.search(chunk["text"], shingles)
         is_hit, pairs = np.zeros(len(numbers), bool), np.empty(0, np.int64)
-        for part in arrays.bounded_slices(partners[found], _CANDIDATES_PER_STEP):
-            joined, partner = arrays.spread(partners[found[part]])
-            entries, at = prefixes.firsts[found[part][joined]] + partner, places[part][joined]
-            windows, starts = prefixes.windows[entries], at - prefixes.offsets[entries]
-            owners = np.searchsorted(words.firsts, at, "right") - 1
-            in_bounds = (starts >= words.firsts[owners]) & (starts + sizes[windows] <= words.firsts[owners + 1])
-            for size in np.unique(sizes[windows]).tolist():
-                these = np.flatnonzero(in_bounds & (sizes[windows] == size))
-                stretches = starts[these] + np.arange(size)[:, None]
-                same_word = numbers[stretches] == block.words[block.firsts[windows[these]] + np.arange(size)[:, None]]
-                same_shingles = arrays.rolling(same_word, min(size, SHINGLE_WORDS), np.logical_and).sum(axis=0)
-                contained = same_shingles >= _needed(_shingle_count(size), containment)
-                is_hit[stretches[:, contained]] = True
-                pairs = np.union1d(pairs, (owners * len(sizes) + windows)[these[contained]])
-        if len(pairs):
-            owners, windows = np.divmod(pairs, len(sizes))
-            hits = np.flatnonzero(is_hit)
-            hit_owners = np.searchsorted(words.firsts, hits, "right") - 1
-            columns = {
-                **{name: chunk[name] for name in ROW_KEY},
-                "window_ids": arrays.as_lists(owners, block.window_ids[windows], len(chunk)),
-                "hit_words": arrays.as_lists(hit_owners, (hits - words.firsts[hit_owners]).astype(np.int32), len(chunk)),
-            }
-            yield pa.record_batch(columns).take(np.unique(owners))
+        for owners, starts, windows in _candidates(prefixes, sizes, words, places, found):
+            steps = np.arange(sizes[windows[0]])[:, None]
+            contained = _contained(numbers[starts + steps] == block.words[block.firsts[windows] + steps], containment)
+            is_hit[starts[contained] + steps] = True
+            pairs = np.union1d(pairs, (owners * len(sizes) + windows)[contained])
+        owners, windows = np.divmod(pairs, len(sizes))
+        hits = np.flatnonzero(is_hit)
+        hit_owners = np.searchsorted(words.firsts, hits, "right") - 1
+        columns = {
+            **{name: chunk[name] for name in ROW_KEY},
+            "window_ids": arrays.as_lists(owners, block.window_ids[windows], len(chunk)),
+            "hit_words": arrays.as_lists(hit_owners, (hits - words.firsts[hit_owners]).astype(np.int32), len(chunk)),
+        }
+        yield pa.record_batch(columns).take(np.unique(owners))
+
+
+def _candidates(
+    prefixes: _Prefixes, sizes: np.ndarray, words: Words, places: np.ndarray, found: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Join the prefix shingles `found` at `places` with their windows, and keep the pairs that are within bounds.
+
+    They come in bounded lots of one window size, each as its texts, its first words and its windows.
+    """
+    partners = prefixes.firsts[found + 1] - prefixes.firsts[found]
+    for part in arrays.bounded_slices(partners, _CANDIDATES_PER_STEP):
+        joined, partner = arrays.spread(partners[part])
+        entries, at = prefixes.firsts[found[part][joined]] + partner, places[part][joined]
+        windows, starts = prefixes.windows[entries], at - prefixes.offsets[entries]
+        owners = np.searchsorted(words.firsts, at, "right") - 1
+        spare_words, before = words.counts[owners] - sizes[windows], starts - words.firsts[owners]
+        in_bounds = (spare_words >= 0) & (before >= 0) & (before <= spare_words)
+        for size in np.unique(sizes[windows[in_bounds]]):
+            these = in_bounds & (sizes[windows] == size)
+            yield owners[these], starts[these], windows[these]
+
+
+def _contained(same_word: np.ndarray, containment: float) -> np.ndarray:
+    """Whether each column, which compares a stretch with a window word by word, has enough whole shingles."""
+    same_shingle = arrays.rolling(same_word, min(len(same_word), SHINGLE_WORDS), np.logical_and)
+    return same_shingle.sum(axis=0) >= _needed(len(same_shingle), containment)
 
 
 def _word_count(text: Column) -> Column:
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([Words.of(part, _LETTERS_AND_DIGITS).counts for part in arrays.text_chunks(texts)]))
+        counts = [Words.of(chunk, _LETTERS_AND_DIGITS).counts for chunk in arrays.text_chunks(texts)]
+        return pa.array(np.concatenate(counts))
 
     return count(whole_text(text))

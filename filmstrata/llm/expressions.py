@@ -21,7 +21,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = lambda
     steps = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))
 
     def widen(totals: Column, reach: Column) -> Column:
-        return F.transform(totals, lambda total, at: F.when(at >= reach, combine(totals[at - reach], total)).otherwise(total))
+        return F.transform(totals, lambda own, at: F.when(at >= reach, combine(totals[at - reach], own)).otherwise(own))
 
     return F.aggregate(F.transform(steps, lambda step: F.pow(2, step).cast("int")), values, widen)
 

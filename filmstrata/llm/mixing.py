@@ -50,10 +50,12 @@ def mix_sources(
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
     sized = store(documents.select("doc_id", *row_key(), _queue(F.col("source")), size.alias("size")))
     shuffled = sized.withColumn("order", F.struct("queue", F.xxhash64(F.lit(seed), *ROW_KEY).alias("dice"), *ROW_KEY))
-    queued = store(cumulative_counts(shuffled, "order", "size").select(*sized.columns, F.col("count_so_far").alias("slot")))
+    # A document's slot is the number of words up to its end, with all the queues laid end to end.
+    queued = store(cumulative_counts(shuffled, "order", "size").selectExpr(*sized.columns, "count_so_far AS slot"))
 
     totals = queued.groupBy("queue").agg(F.sum("size").alias("source_size"), F.expr("min(slot - size) AS first_slot"))
-    positive = weights.where("weight > 0").groupBy(_queue(F.col("source"))).agg(_exact_sum(F.col("weight")).alias("weight"))
+    weighed = weights.where("weight > 0").groupBy(_queue(F.col("source")))
+    positive = weighed.agg(_exact_sum(F.col("weight")).alias("weight"))
     sources = store(totals.join(positive, "queue", "left").fillna({"weight": 0.0}))
     if budget is None:
         budget = sources.agg(F.sum("source_size")).first()[0] or 0

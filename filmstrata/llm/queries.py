@@ -97,7 +97,8 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in ten consecutive words of a benchmark item, and of which items."""
-    return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).selectExpr(
+    documents, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return find_contamination(documents, benchmark).selectExpr(
         "doc_id",
         "n_words",
         "BIGINT(size(hit_words)) AS n_hit",

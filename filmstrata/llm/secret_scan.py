@@ -142,10 +142,10 @@ def redact_secrets(documents: DataFrame, model: StringModel, blank: str = BLANK)
     gaps = F.zip_with(reached, F.array_append(secrets.start, F.length(text)), span)
     kept = substrings(text, F.filter(gaps, lambda gap: gap.end >= gap.start))
     redacted = scanned.select(row, F.when(F.size(secrets) > 0, F.array_join(kept, blank)).alias("blanked"))
+    columns = {name: row[name] for name in documents.columns}
     changes = {"text": F.col("blanked"), "n_chars": F.length("blanked")}
-    return redacted.select(
-        *((F.coalesce(changes[name], row[name]) if name in changes else row[name]).alias(name) for name in documents.columns)
-    )
+    columns |= {name: F.coalesce(changed, row[name]) for name, changed in changes.items() if name in columns}
+    return redacted.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def _matches(text: Column, kind: str, pattern: str, secret: Callable[[Column], Column] = lambda hit: hit) -> Column:
@@ -179,7 +179,8 @@ def _transitions(counts: Mapping[tuple[str, str], int]) -> list[float]:
     def probability(first: str, second: str) -> float:
         source, target = _CLASS_OF[first], _CLASS_OF[second]
         by_class = (between_classes[source, target] + 1) / (after_class[source] + len(_CLASSES)) / len(target)
-        smoothed = _CLASS_SHARE * by_class + (1 - _CLASS_SHARE) * (counts[first, second] + by_class) / (after[first] + 1)
+        as_seen = (counts[first, second] + by_class) / (after[first] + 1)
+        smoothed = _CLASS_SHARE * by_class + (1 - _CLASS_SHARE) * as_seen
         return (1 - _UNIFORM_SHARE) * smoothed + _UNIFORM_SHARE / len(_ALPHABET)
 
     return [probability(first, second) for first, second in product(_ALPHABET, repeat=2)]

@@ -88,9 +88,8 @@ def close_links(
     tiles = store(dealt.repartition(partitions, *tile).groupBy(*tile).agg(F.collect_list("fingerprint").alias("own")))
 
     # Each tile visits itself and the later tiles of its pool, but for those with too many more ones.
-    in_reach = tiles.selectExpr(
-        "pool", "own AS visitors", "tile AS origin", "ones AS origin_ones", f"explode(sequence(ones, ones + {radius})) AS ones"
-    )
+    visitors = tiles.selectExpr("pool", "own AS visitors", "tile AS origin", "ones AS origin_ones")
+    in_reach = visitors.withColumn("ones", F.expr(f"explode(sequence(origin_ones, origin_ones + {radius}))"))
     visits = in_reach.join(layers, layer).selectExpr(
         *layer, "visitors", "explode(sequence(IF(ones = origin_ones, origin, 0), tiles - 1)) AS tile"
     )

@@ -108,7 +108,8 @@ def _pack(entries: _Entries, shards: np.ndarray, kind: int) -> pa.RecordBatch:
         name: arrays.texts_of(values.view(np.uint8), np.append(heads, len(order)) * values.itemsize)
         for name, values in entries.pick(order)._asdict().items()
     }
-    return pa.record_batch({"shard": shards[order[heads]].astype(np.int64), "kind": np.full(len(heads), kind), **packed})
+    address = {"shard": shards[order[heads]].astype(np.int64), "kind": np.full(len(heads), kind)}
+    return pa.record_batch(address | packed)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, _Entries]]:
@@ -166,7 +167,9 @@ def _probe_index(packets: Iterator[tuple[int, _Entries]]) -> Iterator[_Entries]:
     yield blocks.pick(was_hit[places])
 
 
-def _send_extensions(batches: Iterator[pa.RecordBatch], block: int, window: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _send_extensions(
+    batches: Iterator[pa.RecordBatch], block: int, window: int, shards: int
+) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.row_chunks(batches, _TEXT_BYTES_PER_SEND):
         words = Words.of(chunk["text"], _AS_WRITTEN)
         word_hashes = words.hashes()
@@ -180,7 +183,9 @@ def _send_extensions(batches: Iterator[pa.RecordBatch], block: int, window: int,
         yield _pack(distinct, shard_of, _EXTENSIONS)
 
 
-def _extend(words: Words, owners: np.ndarray, hits: np.ndarray, block: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _extend(
+    words: Words, owners: np.ndarray, hits: np.ndarray, block: int, window: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The text and first word of each window that a hit can grow into, from the furthest left to the furthest right."""
     leftmost = np.maximum(hits - (window - block), words.firsts[owners])
     rightmost = np.minimum(hits, words.firsts[owners + 1] - window)

@@ -38,6 +38,7 @@ _PIECES_PER_COLLECTION = 512
 _COLLECTIONS_PER_FILE = 32
 _WINDOWS_PER_STEP = 1 << 15
 _PLACE = "row_id bigint, row_version int, start int"
+_PIECES = f"{_PLACE}, anchor bigint, copies bigint, text binary"
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
 
 
@@ -80,12 +81,10 @@ def _cleared(suspects: DataFrame, texts: DataFrame, length: int, limit: int) ->
     """The runs of the suspects' windows that occur only once after all."""
     spark = texts.sparkSession
     distinct = _count_copies(suspects.where("open").drop("open").withColumn("copies", F.lit(1)), "digest")
-    wanted = distinct.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "windows", "anchor", "copies")).alias("own"))
+    wanted = distinct.groupBy(*ROW_KEY).agg(F.expr("collect_list(struct(start, windows, anchor, copies)) AS own"))
     sources = texts.join(wanted, ROW_KEY).dropDuplicates(ROW_KEY).select(*ROW_KEY, "text", F.inline("own"))
-    pieces = store(
-        sources.selectExpr(*ROW_KEY, "start", "anchor", "copies", f"substr(text, start + 1, windows + {length - 1}) AS text")
-    )
-    pieces = _thin_out(pieces, length, limit)
+    content = f"substr(text, start + 1, windows + {length - 1}) AS text"
+    pieces = _thin_out(store(sources.selectExpr(*ROW_KEY, "start", "anchor", "copies", content)), length, limit)
     in_order = pieces.repartition(shuffle_partitions(spark), "anchor").sortWithinPartitions("anchor")
     folder = scratch_folder(spark, "suffixes")
     sort_suffixes = partial(_single_windows, length=length, folder=folder.uri(folder.path))
@@ -95,8 +94,8 @@ def _cleared(suspects: DataFrame, texts: DataFrame, length: int, limit: int) ->
 def _count_copies(pieces: DataFrame, content: str) -> DataFrame:
     """One of the pieces with the same anchor and `content`, with the sum of their `copies`."""
     place = [name for name in pieces.columns if name not in ("anchor", content, "copies")]
-    counted = pieces.groupBy("anchor", content).agg(F.sum("copies").alias("copies"), F.min(F.struct(*place)).alias("one"))
-    return counted.select("anchor", content, "copies", "one.*")
+    totals = F.sum("copies").alias("copies"), F.min(F.struct(*place)).alias("one")
+    return pieces.groupBy("anchor", content).agg(*totals).select("anchor", content, "copies", "one.*")
 
 
 def _thin_out(pieces: DataFrame, length: int, limit: int) -> DataFrame:
@@ -109,7 +108,7 @@ def _thin_out(pieces: DataFrame, length: int, limit: int) -> DataFrame:
         marked = store(join_skewed(pieces, crowded, "anchor", "left"))
         done.append(marked.where(F.isnull("count")).drop("count"))
         cut_finer = partial(_cut_finer, length=length, anchor_length=anchor_length)
-        finer = marked.where(F.isnotnull("count")).mapInArrow(cut_finer, f"{_PLACE}, anchor bigint, copies bigint, text binary")
+        finer = marked.where(F.isnotnull("count")).mapInArrow(cut_finer, _PIECES)
         pieces = store(_count_copies(finer, "text"))
     return reduce(DataFrame.unionByName, done, pieces)
 

@@ -128,8 +128,9 @@ def _weigh_texts(texts: pa.Array, stems: tuple[str, ...], grammar: Transducer) -
         owners = suspects[clauses.value_parent_indices().filter(readable).to_numpy()]
         read = clauses.flatten().filter(readable).to_pylist()
         weights = np.array([grammar.weigh(map(role_of, _TOKEN.findall(clause.replace("’", "'")))) for clause in read])
-        totals = np.bincount(owners, weights, len(chunk)).astype(float)
-        yield pa.StructArray.from_arrays([np.bincount(owners[weights > 0], None, len(chunk)), totals], ["clauses", "weight"])
+        matched = np.bincount(owners[weights > 0], minlength=len(chunk))
+        totals = np.bincount(owners, weights, minlength=len(chunk)).astype(float)
+        yield pa.StructArray.from_arrays([matched, totals], ["clauses", "weight"])
 
 
 def _candidate_stems(sample: DataFrame) -> list[Row]:

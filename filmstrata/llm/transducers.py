@@ -12,7 +12,7 @@ Arc = tuple[Hashable, str, float]
 
 @dataclass(frozen=True)
 class Transducer:
-    """States are numbered, and 0 is the start. `arcs[state][symbol]` leave a state; `finals[state]` weighs ending there."""
+    """States count from 0, the start. `arcs[state][symbol]` leave one, and `finals[state]` weighs ending there."""
 
     arcs: Sequence[dict[str, list[Arc]]]
     finals: Sequence[float]

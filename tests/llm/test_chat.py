@@ -58,7 +58,8 @@ def test_a_visitor_can_be_changed_and_odd_parts_are_kept(spark):
             return self.visit_text(part)
 
     parts = [None, {"type": "video", "text": "a"}, {"type": "audio", "text": "b"}, {"type": "image"}]
-    row = format_conversations(typed_turns(spark, [(1, 0, "user", parts), (1, 1, "user", None)]), Transcribing()).first()
+    turns = typed_turns(spark, [(1, 0, "user", parts), (1, 1, "user", None)])
+    row = format_conversations(turns, Transcribing()).first()
     assert row.formatted == "<|im_start|>user\n\na\nb\n<|image|><|im_end|>\n<|im_start|>user\n<|im_end|>\n"
     assert [(one.uri, one.tokens) for one in row.attachments] == [(None, 1)]
 
@@ -73,7 +74,8 @@ def test_no_text_or_role_can_break_the_round_trip(spark, as_if_large, turns_per_
         for conv_id, size in [(None, 20), *((n, 20) for n in range(20)), (-1, 3)]
     }
     rows = [(conv_id, 10 * n, *turn) for conv_id, turns in said.items() for n, turn in enumerate(turns)]
-    turns, masked, found_sizes = read_back(format_conversations(text_turns(spark, rows), turns_per_segment=turns_per_segment))
+    formatted = format_conversations(text_turns(spark, rows), turns_per_segment=turns_per_segment)
+    turns, masked, found_sizes = read_back(formatted)
     assert turns == said
     assert masked == {n: "".join(text for role, text in own if role == "assistant") for n, own in said.items()}
     assert found_sizes == {conv_id: [3] if conv_id == -1 else sizes for conv_id in said}
@@ -81,7 +83,7 @@ def test_no_text_or_role_can_break_the_round_trip(spark, as_if_large, turns_per_
 
 def test_ties_repeats_nulls_and_very_long_texts(spark):
     long = "<|word " * 300_000
-    rows = [(1, None, "assistant", long), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a"), (1, 0, None, None)]
+    rows = [(1, None, "assistant", long), (1, 1, "user", "b"), *[(1, 1, "user", "a")] * 2, (1, 0, None, None)]
     turns, masked, _ = read_back(format_conversations(text_turns(spark, rows)))
     assert turns == {1: [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("assistant", long)]}
     assert masked == {1: long}

@@ -21,8 +21,9 @@ PASSAGES = [text for _, text in ITEMS if text]
 ROWS = [
     *ODD_DOCUMENTS,
     *enumerate(f"{prose(DICE, DICE.randint(0, 9))} {edited(DICE, text, n % 2)}" for n, text in enumerate(PASSAGES * 2)),
-    *[(100, ITEMS[6][1].replace(" ", ", _").replace("k", "K")), (101, ITEMS[7][1].upper()), (102, "la " * 9), (103, "la " * 40)],
-    *[(104, " ".join(ITEMS[4][1].split()[:5])), (105, " ".join(ITEMS[4][1].split()[5:])), (106, TEMPLATE), (106, TEMPLATE)],
+    *[(100, ITEMS[6][1].replace(" ", ", _").replace("k", "K")), (101, ITEMS[7][1].upper())],
+    *[(102, "la " * 9), (103, "la " * 40), (106, TEMPLATE), (106, TEMPLATE)],
+    *[(104, " ".join(ITEMS[4][1].split()[:5])), (105, " ".join(ITEMS[4][1].split()[5:]))],
 ]
 
 
@@ -42,7 +43,8 @@ def by_laying_over(rows, containment):
         for item_id, window in windows:
             wanted = shingles_of(window)
             for start in range(len(words) - len(window) + 1):
-                if len(wanted & shingles_of(words[start : start + len(window)])) >= math.ceil(containment * len(wanted)):
+                shared = wanted & shingles_of(words[start : start + len(window)])
+                if len(shared) >= math.ceil(containment * len(wanted)):
                     hits.update(range(start, start + len(window)))
                     found.add(item_id)
         yield doc_id, len(words), sorted(hits), sorted(found - {None})

@@ -24,8 +24,8 @@ def compared(spark, pairs):
 def test_resemblance_and_containment(spark, words, tolerance):
     dice = random.Random(words)
     texts = [prose(dice, words) for _ in range(40)]
-    pairs = [(text, f"{edited(dice, text, n * words // 200)} {prose(dice, n * words // 50)}") for n, text in enumerate(texts)]
-    errors = []
+    others = [f"{edited(dice, text, n * words // 200)} {prose(dice, n * words // 50)}" for n, text in enumerate(texts)]
+    pairs, errors = list(zip(texts, others)), []
     for (a, b), (alike, contained) in zip(pairs, compared(spark, pairs), strict=True):
         shared = len(shingles_of(a) & shingles_of(b))
         errors += [alike - shared / len(shingles_of(a) | shingles_of(b)), contained - shared / len(shingles_of(a))]
@@ -41,7 +41,8 @@ def test_empty_and_short_texts(spark):
 def test_distinct_shingles_are_exact_when_few_and_close_when_many(spark):
     rows = [*ODD_DOCUMENTS, (1, "la " * 1000), (2, prose(random.Random(9), 300_000))]
     counted = tuples(fingerprint_documents(documents(spark, rows)), "doc_id", "shingles")
-    for found, (doc_id, shingles) in zip(counted, in_order((n, len(shingles_of(text))) for n, text in rows), strict=True):
+    exact = in_order((doc_id, len(shingles_of(text))) for doc_id, text in rows)
+    for found, (doc_id, shingles) in zip(counted, exact, strict=True):
         assert found == (doc_id, shingles if shingles < 128 else pytest.approx(shingles, rel=0.25))
 
 

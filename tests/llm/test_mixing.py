@@ -14,7 +14,8 @@ LONGEST = 20
 
 
 def corpus(spark, rows, partitions=3):
-    return with_clashing_columns(rows_of(spark, "doc_id bigint, text string, source string", rows).repartition(partitions))
+    documents = rows_of(spark, "doc_id bigint, text string, source string", rows)
+    return with_clashing_columns(documents.repartition(partitions))
 
 
 def weights(spark, by_source):
@@ -57,12 +58,13 @@ def test_excess_is_reshared_until_no_source_is_over_and_the_stream_stays_in_prop
 
 def test_the_seed_decides_and_the_partitioning_does_not(spark):
     rows, given = sources_of({"a": 900, "b": 100}), weights(spark, {"a": 0.1, "b": 0.7})
-    first, again, other = (mix_sources(corpus(spark, rows, parts), given, seed=seed) for parts, seed in [(1, 0), (7, 0), (1, 1)])
+    runs = [(1, 0), (7, 0), (1, 1)]
+    first, again, other = (mix_sources(corpus(spark, rows, parts), given, seed=seed) for parts, seed in runs)
     assert tuples(first.shares) == tuples(again.shares) != tuples(other.shares)
 
 
 def test_odd_rows_and_a_budget_beyond_what_there_is(spark):
-    rows = [*((doc_id, text, "odd") for doc_id, text in ODD_DOCUMENTS), (1, "word " * 300_000, "odd"), (2, "a", "unweighted")]
+    rows = [*((*row, "odd") for row in ODD_DOCUMENTS), (1, "word " * 300_000, "odd"), (2, "a", "unweighted")]
     documents = corpus(spark, rows).withColumn("epoch", F.lit("replaced"))
     mix = mix_sources(documents, weights(spark, {"odd": 1}), budget=10**7)
     sized = [(doc_id, text, source, len((text or "").encode().split())) for doc_id, text, source in rows]

@@ -40,7 +40,8 @@ def test_the_rules_find_the_leftmost_matches_by_code_point(spark, model):
     dice = random.Random(7)
     pieces = ["token", "API_KEY", "PassWd", "ſecret", "=", " = ", ":", '"', "'", " ", "😀é", "1234567", "8", "\n"]
     pieces += [ACCESS, ACCESS[:-1], HEX, HEX[:-1], "token=", "secret: "]
-    rows = [*ODD_DOCUMENTS, (0, "token=secret: abcdefghij"), *((n, "".join(dice.choices(pieces, k=25))) for n in range(300))]
+    texts = ["token=secret: abcdefghij", *("".join(dice.choices(pieces, k=25)) for _ in range(300))]
+    rows = [*ODD_DOCUMENTS, *enumerate(texts)]
     scanned = scan_secrets(documents(spark, rows), model).collect()
     found = [(doc_id, [tuple(one) for one in secrets if one.kind != "random"]) for doc_id, secrets in scanned]
     assert in_order(found) == in_order((doc_id, by_rules(text)) for doc_id, text in rows)
@@ -51,7 +52,7 @@ def test_unseen_keys_look_random_and_real_identifiers_do_not(spark, model):
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0123456789ABCDEF"]
     keys = ["".join(dice.choices(dice.choice(alphabets), k=dice.randint(24, 48))) for _ in range(600)]
     identifiers = [name for name in (*dir(F), *dir(DataFrame), *dir(pytest), *dir(string)) if len(name) >= 16]
-    identifiers += ["internationalization", "Donaudampfschifffahrt", "docs/user-guide/getting-started", "4000123412341234"]
+    identifiers += ["internationalization", "Donaudampfschifffahrt", "docs/guide/getting-started", "4000123412341234"]
     samples = rows_of(spark, "sample string, is_random boolean", [(one, one in keys) for one in keys + identifiers])
     flagged = dict(samples.groupBy("is_random").agg(F.avg(model.looks_random(F.col("sample")).cast("int"))).collect())
     assert len(identifiers) > 80
@@ -60,7 +61,8 @@ def test_unseen_keys_look_random_and_real_identifiers_do_not(spark, model):
 
 
 def test_the_labels_decide_what_is_random(spark):
-    samples = rows_of(spark, "sample string, is_random boolean", [("xy" * 50, True), ("x" * 99, False), (None, True), ("xx", None)])
+    labelled = [("xy" * 50, True), ("x" * 99, False), (None, True), ("xx", None)]
+    samples = rows_of(spark, "sample string, is_random boolean", labelled)
     scanned = scan_secrets(documents(spark, [(1, f"{'x' * 40} {'xy' * 20}")]), StringModel.fit(samples))
     assert [tuple(one) for one in scanned.first().secrets] == [(41, 81, "random")]
 
@@ -85,4 +87,5 @@ def test_a_very_long_text_full_of_secrets(spark, model):
 def test_without_documents_the_rules_work_alone(spark):
     untrained = StringModel.fit(labelled_strings(documents(spark, [])))
     assert scan_secrets(documents(spark, []), untrained).collect() == []
-    assert tuples(redact_secrets(documents(spark, [(1, f"{HEX} {RANDOM}")]), untrained), "text") == [(f"[SECRET] {RANDOM}",)]
+    redacted = redact_secrets(documents(spark, [(1, f"{HEX} {RANDOM}")]), untrained)
+    assert tuples(redacted, "text") == [(f"[SECRET] {RANDOM}",)]

@@ -31,13 +31,14 @@ def groups_of(nodes, links):
 
 
 def close_pairs(fingerprints, radius):
-    return [(left, right) for left, right in combinations(fingerprints, 2) if ((left ^ right) % 2**64).bit_count() <= radius]
+    return [(a, b) for a, b in combinations(fingerprints, 2) if ((a ^ b) % 2**64).bit_count() <= radius]
 
 
 @pytest.fixture(scope="module")
 def rows():
     corpus = corpus_with_repeats(seed=5, words=900)
-    return [*corpus, *ODD_DOCUMENTS, (None, corpus[0][1]), (1001, prose(random.Random(0), 70_000)), (1002, "la " * 70_000)]
+    very_long = [(1001, prose(random.Random(0), 70_000)), (1002, "la " * 70_000)]
+    return [*corpus, *ODD_DOCUMENTS, (None, corpus[0][1]), *very_long]
 
 
 @pytest.fixture(scope="module")
@@ -46,8 +47,9 @@ def expected(rows):
     distinct = {fingerprint for _, fingerprint in voted}
     group = groups_of(distinct, close_pairs(distinct, 4))
     assert max(map(len, group.values())) > 1
+    named = [row for row in voted if row[0] is not None]
     return [
-        (doc_id, own, min((other for other, theirs in voted if theirs in group[own] and other is not None), default=None))
+        (doc_id, own, min((other for other, theirs in named if theirs in group[own]), default=None))
         for doc_id, own in voted
     ]
 

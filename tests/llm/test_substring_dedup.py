@@ -7,7 +7,7 @@ import pytest
 
 from filmstrata.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import ODD_DOCUMENTS, corpus_with_repeats, documents, prose
-from tests.support import in_order
+from tests.support import in_order, tuples
 
 
 def by_every_window(rows, window):
@@ -58,7 +58,7 @@ def test_a_passage_of_just_one_window_is_found_wherever_the_blocks_fall(spark):
 def test_a_very_long_text_is_read_to_its_end(spark):
     long = prose(random.Random(3), 300_000)
     result = remove_repeated_passages(documents(spark, [(2, long), (1, " ".join(long.split()[-60:]))]))
-    assert [[tuple(span) for span in row.spans] for row in result.orderBy("doc_id").collect()] == [[], [(299_940, 300_000)]]
+    assert tuples(result, "doc_id", "spans") == [(1, []), (2, [(299_940, 300_000)])]
 
 
 def test_no_documents(spark):

@@ -15,10 +15,10 @@ from filmstrata.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpora import ODD_DOCUMENTS, corpus_with_repeats, documents, prose
 from tests.support import in_order
 
-COLLECTIONS = st.lists(st.lists(st.text("ab\x00é", max_size=12).map(str.encode), min_size=1, max_size=6), min_size=1, max_size=3)
+COLLECTION = st.lists(st.text("ab\x00é", max_size=12).map(str.encode), min_size=1, max_size=6)
 
 
-@given(COLLECTIONS, st.sampled_from([1, 3, 255, 300]))
+@given(st.lists(COLLECTION, min_size=1, max_size=3), st.sampled_from([1, 3, 255, 300]))
 @settings(deadline=None, max_examples=150)
 def test_the_index_is_that_of_the_sorted_suffixes(tmp_path_factory, collections, depth):
     folder = tmp_path_factory.mktemp("rounds")
@@ -26,7 +26,8 @@ def test_the_index_is_that_of_the_sorted_suffixes(tmp_path_factory, collections,
     for strings, index in zip(collections, indexes, strict=True):
         suffixes = sorted((text[start:], n, start) for n, text in enumerate(strings) for start in range(len(text) + 1))
         assert list(zip(index.strings, index.starts)) == [(n, start) for _, n, start in suffixes]
-        assert index.transform.tolist() == [strings[n][start - 1] + 1 if start else END_MARKER for _, n, start in suffixes]
+        before = [strings[n][start - 1] + 1 if start else END_MARKER for _, n, start in suffixes]
+        assert index.transform.tolist() == before
         shared = [len(os.path.commonprefix([above[0], below[0]])) for above, below in zip(suffixes, suffixes[1:])]
         assert index.common.tolist() == [0, *(min(depth, length) for length in shared)]
     assert not list(folder.iterdir())

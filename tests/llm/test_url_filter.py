@@ -43,13 +43,15 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 def test_one_strict_term_blocks_and_so_do_several_distinct_soft_ones(spark):
-    judged = tuples(judge_urls(pages(spark, enumerate(BY_TERMS))), "page_id", "verdict", "strict_hits", "soft_hits", "terms")
-    assert [row[1:] for row in judged] == list(BY_TERMS.values())
+    judged = judge_urls(pages(spark, enumerate(BY_TERMS)))
+    found = tuples(judged, "page_id", "verdict", "strict_hits", "soft_hits", "terms")
+    assert [row[1:] for row in found] == list(BY_TERMS.values())
 
 
 def test_terms_may_overlap_and_span_words(spark):
     vocabulary = Vocabulary(frozenset(), {"get-rich": 0.5, "rich-quick": 0.5})
-    assert judge_urls(pages(spark, [(1, "http://example.org/get-rich-quick")]), (), vocabulary).first().verdict == "block"
+    judged = judge_urls(pages(spark, [(1, "http://example.org/get-rich-quick")]), (), vocabulary)
+    assert judged.first().verdict == "block"
 
 
 def test_every_row_is_judged_whatever_its_id(spark):

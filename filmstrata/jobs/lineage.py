@@ -91,7 +91,7 @@ def record_lineage(warehouse: Warehouse) -> DataFrame:
     if {"arrivals", "load_history"} & set(warehouse.table_names("ops")):
         served |= {route.table for route in ROUTES}
     edges = (
-        {**edge._asdict(), "layer": edge.target_location.split(".")[0].upper(), "is_active": edge.target_table in served}
+        edge._asdict() | {"layer": edge.target_location.split(".")[0].upper(), "is_active": edge.target_table in served}
         for edge in declared_edges()
     )
     return warehouse.publish("metadata", "data_lineage", small_frame(warehouse.spark, edges, LINEAGE).coalesce(1))

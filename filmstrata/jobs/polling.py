@@ -46,7 +46,8 @@ def poll_captures(warehouse: Warehouse, now: datetime, running: Collection[str]
 
     def poll(pending: Entry) -> Entry:
         capture = CAPTURES[pending["capture"]](warehouse, lambda: now)
-        status = "SUSPENDED" if pending["capture"] not in running else "SUCCESS" if pending["pending_rows"] else "SKIPPED"
+        if_running = "SUCCESS" if pending["pending_rows"] else "SKIPPED"
+        status = if_running if pending["capture"] in running else "SUSPENDED"
         if status == "SUCCESS":
             capture.start().awaitTermination()
         own = (F.col("job") == capture.name) & (F.col("run_time") == at(now))

@@ -111,7 +111,8 @@ def _least_squares(with_partners: DataFrame, key: str, rank: int, regularisation
         solved = np.linalg.solve(matrices, targets[:, :, None])
         return pa.ListArray.from_arrays(np.arange(0, solved.size + 1, rank, np.int32), solved.ravel())
 
-    terms = [f"residual * t{axis}" for axis in range(rank)] + [f"t{row} * t{other}" for row, other in zip(rows, columns)]
+    terms = [f"residual * t{axis}" for axis in range(rank)]
+    terms += [f"t{row} * t{column}" for row, column in zip(rows, columns)]
     axes = with_partners.selectExpr(key, "residual", *(f"taste[{axis}] AS t{axis}" for axis in range(rank)))
     summed = axes.groupBy(key).agg(F.expr(f"array(count(*), {', '.join(f'sum({term})' for term in terms)}) AS sums"))
     return summed.select(key, solve("sums").alias("taste"))

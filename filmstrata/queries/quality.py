@@ -66,15 +66,13 @@ def quality_latest_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    """Three checks of how stale gold is, after the star schema was built at the start of the month and two refreshes."""
+    """Three checks of how stale gold is, after a star build at the start of the month and two refreshes."""
     warehouse = Warehouse.in_scratch(spark, folder)
     build_star_schema(warehouse, MONTH_START, loaded_before(spark, folder, MONTH_START))
     refresh(warehouse, LAST_NIGHT, loaded_before(spark, folder, LAST_NIGHT))
     refresh(warehouse, AS_OF)
-    checks = union_all(check_gold_freshness(warehouse, now).withColumn("checked_at", at(now)) for now in GOLD_CHECK_TIMES)
-    return checks.selectExpr(
-        "checked_at", "table_name", "row_count", "last_changed AS last_altered", "age_days", "freshness_status AS status"
-    )
+    checks = (check_gold_freshness(warehouse, now).select(at(now).alias("checked_at"), "*") for now in GOLD_CHECK_TIMES)
+    return union_all(checks).withColumnsRenamed({"last_changed": "last_altered", "freshness_status": "status"})
 
 
 def bronze_table_checks(spark: SparkSession, folder: str) -> DataFrame:

@@ -233,7 +233,8 @@ def _refreshed_gold(table: str, rows: str, feeds: str) -> str:
     times = union_all(f"SELECT loaded_at FROM {feed}" for feed in feeds.split())
     return f"""
     SELECT '{table}', (SELECT count(*) FROM ({rows})),
-        coalesce(max(if(loaded_at < {LAST_NIGHT}, {LAST_NIGHT}, {NOW})), if({table == "dim_movies"}, {MONTH_START}, NULL))
+        coalesce(max(if(loaded_at < {LAST_NIGHT}, {LAST_NIGHT}, {NOW})),
+            if({table == "dim_movies"}, {MONTH_START}, NULL))
     FROM ({times})"""
 
 

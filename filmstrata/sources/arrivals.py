@@ -88,7 +88,8 @@ class _ListingReader(DataSourceStreamReader):
         store, base = _locate(folder)
         for entry in store.get_file_info(fs.FileSelector(base, allow_not_found=True, recursive=True)):
             path = entry.path[len(base) + 1 :]
-            if entry.is_file and not any(fnmatchcase(part, name) for part in path.split("/") for name in self.unfinished):
+            unfinished = any(fnmatchcase(part, name) for part in path.split("/") for name in self.unfinished)
+            if entry.is_file and not unfinished:
                 yield path, entry
 
 

@@ -225,7 +225,8 @@ def test_a_late_delivery_does_not_win_and_one_that_turns_out_bad_is_taken_back(w
     def merged(*titles):
         deliver(warehouse, "title_basics", *titles)
         start_safe_merge(warehouse, clock=lambda: NOW).awaitTermination()
-        return tuples(TARGETS["imdb_movies"].stored(warehouse).read(), "tconst", "title", "originaltitle", "last_updated")
+        table = TARGETS["imdb_movies"].stored(warehouse).read()
+        return tuples(table, "tconst", "title", "originaltitle", "last_updated")
 
     deliver(warehouse, "title_ratings", score("tt1"), score("tt2"))
     merged(movie("tt1", primarytitle="New", originaltitle="New", loaded_at=JANUARY), movie("tt2", loaded_at=JANUARY))

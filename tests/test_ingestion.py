@@ -245,7 +245,8 @@ def test_awkward_files_load_as_worked_out_by_hand(spark, warehouse, loader):
 
 
 def test_any_text_loads_alike_whole_split_or_gzipped(spark, warehouse, loader):
-    rng, pieces = random.Random(1), ["1", "a", '"', '""', ",", ',"', '",', "\t", "\n", "\n", "\r", "\r\n", " ", "\uffff"]
+    rng = random.Random(1)
+    pieces = ["1", "a", '"', '""', ",", ',"', '",', "\t", "\n", "\n", "\r", "\r\n", " ", "\uffff"]
     texts = ["".join(rng.choices(pieces, k=rng.choice([5, 200]))) for _ in range(40)]
 
     def load(run, suffix, split_bytes):
@@ -255,7 +256,7 @@ def test_any_text_loads_alike_whole_split_or_gzipped(spark, warehouse, loader):
             loader.load_staged(staged(spark, files))
         tables = (loader.history, warehouse.loaded("ml_movies"), warehouse.loaded("name_basics"))
         of_run = (table.read().where(f"file_path LIKE '%/{run}/%'") for table in tables)
-        return [tuples(rows.selectExpr("regexp_extract(file_path, '([0-9]+)')", "* EXCEPT (file_path)")) for rows in of_run]
+        return [tuples(rows.withColumn("file_path", F.regexp_extract("file_path", "[0-9]+", 0))) for rows in of_run]
 
     whole = load("whole", "txt", "128m")
     assert all(whole)

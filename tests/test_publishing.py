@@ -147,7 +147,8 @@ def test_dashboard_panels(built, datasets, name):
 
 def test_the_published_dashboard_has_every_panel_and_follows_the_choices(spark, tmp_path):
     seed, choices = data_folder("sf0.01"), Choices(years=(2005, 2010), genres=["Comedy", "Drama"], tag="no such tag")
-    contents = {row.panel: row for row in publish_dashboard(Warehouse(spark, str(tmp_path), seed), NOW, choices).collect()}
+    published = publish_dashboard(Warehouse(spark, str(tmp_path), seed), NOW, choices)
+    contents = {row.panel: row for row in published.collect()}
     assert contents.keys() == PANELS.keys()
     assert len({row.tab for row in contents.values()}) == 9
     assert contents["movies_for_tag"].row_count == 0

@@ -134,7 +134,10 @@ def _weigh_texts(texts: pa.Array, stems: tuple[str, ...], grammar: Transducer) -
 
 
 def _candidate_stems(sample: DataFrame) -> list[Row]:
-    """The stems that best mark the toxic documents, best first, each with how often those `documents` have it."""
+    """The stems that best mark the toxic documents, best first.
+
+    Each comes with how often those `documents` have it, and the `uses_needed` to outweigh its uses in the others.
+    """
     found = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
     words = sample.select(
         F.when(F.col("toxic"), F.xxhash64("text")).alias("document"), F.explode(found).alias("word")
@@ -159,20 +162,31 @@ def _candidate_stems(sample: DataFrame) -> list[Row]:
         F.coalesce(count * F.log(count / (uses + other_uses) / share), F.lit(0.0))
         for count, share in ((uses, 1 - others_share), (other_uses, others_share))
     )
-    frequent = uses / (1 - others_share) >= MIN_RATE_RATIO * (other_uses + 1) / others_share
-    telling = frequent & (surprise >= MIN_LOG_LIKELIHOOD) & (F.size("documents") > 1)
+    needed = ((other_uses + 1) * MIN_RATE_RATIO * (1 - others_share) / others_share).alias("uses_needed")
+    telling = (uses >= needed) & (surprise >= MIN_LOG_LIKELIHOOD) & (F.size("documents") > 1)
     known = F.col("stem").isin([word + _WORD_END for word in WORDS_BY_ROLE[INSULT].split()])
     best_first = [known.desc(), surprise.desc(), F.length("stem").desc(), F.col("stem")]
-    return rated.where(known | telling).orderBy(*best_first).select("stem", "documents").take(CANDIDATE_STEMS)
+    return rated.where(known | telling).orderBy(*best_first).select("stem", "documents", needed).take(CANDIDATE_STEMS)
 
 
 def _choose_stems(candidates: Iterable[Row]) -> tuple[str, ...]:
-    """Keep a stem if it helps to account for more than one document that the better ones have not."""
-    chosen, insults = [], Counter()
-    for stem, documents in candidates:
-        if not stem.startswith(tuple(chosen)) and sum(insults[name] < ENOUGH_INSULTS for name, _ in documents) > 1:
-            chosen.append(stem)
-            insults.update(dict(documents))
+    """Keep a stem if it helps to account for more than one document that the better ones have not.
+
+    A stem that takes in some of those is judged by the words that it adds, and then replaces them.
+    """
+    chosen: dict[str, Row] = {}
+    insults = Counter()
+    for candidate in candidates:
+        narrower = [other for stem, other in chosen.items() if stem.startswith(candidate.stem)]
+        added = Counter(dict(candidate.documents))
+        for other in narrower:
+            added -= dict(other.documents)
+        frequent = added.total() > candidate.uses_needed - sum(other.uses_needed for other in narrower)
+        helpful = sum(insults[name] < ENOUGH_INSULTS for name in added) > 1
+        if frequent and helpful and not candidate.stem.startswith(tuple(chosen)):
+            chosen = {stem: other for stem, other in chosen.items() if not stem.startswith(candidate.stem)}
+            chosen[candidate.stem] = candidate
+            insults.update(added)
     return tuple(chosen)
 
 

@@ -62,6 +62,13 @@ def test_insults_of_an_unknown_language_are_learned_by_their_stem(spark, as_if_l
     assert tuples(drop_toxic(documents(spark, unseen), model), "doc_id") == [(2,)]
 
 
+def test_a_word_is_not_widened_to_a_stem_that_adds_nothing(spark):
+    dice = random.Random(12)
+    texts = [f"{prose(dice, 40)} {'grumbler' * (n % 5 == 0)}" for n in range(100)]
+    marks = [(n, int("grumbler" in text)) for n, text in enumerate(texts)]
+    assert ToxicityModel.fit(documents(spark, enumerate(texts)), labels(spark, marks)).stems == ("grumbler$",)
+
+
 @pytest.mark.parametrize(("scale", "least"), [("sf0.01", 0.85), ("sf0.1", 0.9)])
 def test_held_out_precision_and_recall(spark, scale, least):
     scores = toxicity_scores(spark, data_folder(scale))

@@ -137,10 +137,11 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         raise ValueError("a window needs a word")
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
     items = benchmark.select("item_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
-    starts = f"sequence(1, greatest(size(words) - {window - 1}, 1))"
-    spelled = f"explode(transform({starts}, n -> array_join(slice(words, n, {window}), ' '))) AS words"
-    windows = items.selectExpr("item_id", spelled).where("words != ''").distinct()
-    return windows.withColumn("window_id", F.xxhash64("words"))
+    starts = f"sequence(0, greatest(size(words) - {window}, 0))"
+    # Word by word, since `slice` copies the whole item for each window.
+    joined = f"array_join(transform(sequence(start, start + {window - 1}), n -> get(words, n)), ' ')"
+    windows = items.selectExpr("item_id", f"explode(transform({starts}, start -> {joined})) AS words")
+    return windows.where("words != ''").distinct().withColumn("window_id", F.xxhash64("words"))
 
 
 def _matches(documents: DataFrame, windows: DataFrame, containment: float, block_bytes: int) -> DataFrame:

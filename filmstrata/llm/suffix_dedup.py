@@ -21,13 +21,14 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from filmstrata.llm import arrays
 from filmstrata.llm.burrows_wheeler import SuffixIndex, index_collections
 from filmstrata.llm.corpus import ROW_KEY, row_key, store, store_result, whole_text
+from filmstrata.llm.expressions import let
 from filmstrata.operators.joins import join_skewed
 from filmstrata.session import shuffle_partitions
 from filmstrata.sources.scratch import scratch_folder
@@ -82,9 +83,14 @@ def _cleared(suspects: DataFrame, texts: DataFrame, length: int, limit: int) ->
     spark = texts.sparkSession
     distinct = _count_copies(suspects.where("open").drop("open").withColumn("copies", F.lit(1)), "digest")
     wanted = distinct.groupBy(*ROW_KEY).agg(F.expr("collect_list(struct(start, windows, anchor, copies)) AS own"))
-    sources = texts.join(wanted, ROW_KEY).dropDuplicates(ROW_KEY).select(*ROW_KEY, "text", F.inline("own"))
-    content = f"substr(text, start + 1, windows + {length - 1}) AS text"
-    pieces = _thin_out(store(sources.selectExpr(*ROW_KEY, "start", "anchor", "copies", content)), length, limit)
+    sources = texts.join(wanted, ROW_KEY).dropDuplicates(ROW_KEY)
+
+    def with_bytes(text: Column) -> Column:
+        return F.transform("own", lambda it: it.withField("text", text.substr(it.start + 1, it.windows + length - 1)))
+
+    # Cut before they become rows, each of which would otherwise copy its whole text.
+    pieces = store(sources.select(*ROW_KEY, F.inline(let(F.col("text"), with_bytes))).drop("windows"))
+    pieces = _thin_out(pieces, length, limit)
     in_order = pieces.repartition(shuffle_partitions(spark), "anchor").sortWithinPartitions("anchor")
     folder = scratch_folder(spark, "suffixes")
     sort_suffixes = partial(_single_windows, length=length, folder=folder.uri(folder.path))

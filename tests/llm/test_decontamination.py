@@ -75,6 +75,12 @@ def test_a_very_long_text_is_read_to_its_end(spark):
     assert tuples(found) == [(1, 400_010, list(range(400_000, 400_010)), [4])]
 
 
+def test_a_very_long_item_is_read_to_its_end(spark):
+    words = [f"w{n}" for n in range(100_000)]
+    found = find_contamination(documents(spark, [(1, " ".join(words[-11:]))]), benchmark(spark, [(7, " ".join(words))]))
+    assert tuples(found) == [(1, 11, list(range(11)), [7])]
+
+
 def test_no_documents_or_no_items(spark):
     assert tuples(find_contamination(documents(spark, []), benchmark(spark))) == []
     assert tuples(find_contamination(documents(spark, [(1, "one")]), benchmark(spark, []))) == [(1, 1, [], [])]

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,14 +24,21 @@ def scratch_folder(spark: SparkSession, prefix: str) -> OwnFolder:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="filmstrata-"))
-        shared = context.getCheckpointDir()
+        shared = _local_folder()
     folder = OwnFolder(spark, f"{shared.rstrip('/')}/filmstrata-{context.applicationId}", prefix)
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     return folder
 
 
+@cache
+def _local_folder() -> str:
+    """Stands in for the shared folder of a local session, and is removed when Python exits."""
+    folder = tempfile.TemporaryDirectory(prefix="filmstrata-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return Path(folder.name).as_uri()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the scratch folders that a block of work makes when it ends. It must have stored its results by then."""

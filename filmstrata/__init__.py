@@ -1,3 +1,3 @@
 """A bronze, silver and gold warehouse of movie, rating and streaming-catalog data on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -238,10 +238,14 @@ def _refreshed_gold(table: str, rows: str, feeds: str) -> str:
     FROM ({times})"""
 
 
+_AT_MONTH_START = "WITH " + ", ".join(
+    f"{table} AS (FROM main.{table} WHERE loaded_at < {MONTH_START})" for table in BRONZE_TABLES
+)
+
 _STORED_GOLD = union_all([
     *(_refreshed_gold(table, *source) for table, source in GOLD_SINCE_LAST_NIGHT.items()),
     *(
-        f"SELECT '{table}', count(*), {MONTH_START} FROM ({getattr(star_sql, table.upper())})"
+        f"{_AT_MONTH_START} SELECT '{table}', count(*), {MONTH_START} FROM ({getattr(star_sql, table.upper())})"
         for table in ("dim_genres", "dim_actors", "dim_directors", "dim_date", "dim_countries")
     ),
 ])

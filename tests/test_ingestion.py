@@ -225,6 +225,14 @@ def test_a_watch_accounts_for_empty_and_hidden_files_but_not_for_unfinished_ones
     assert warehouse.bronze()["title_crew"].count() == 3
 
 
+def test_an_empty_inbox_loads_nothing_and_a_missing_one_is_an_error(loader, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        loader.watch(str(tmp_path / "inbox"))
+    (tmp_path / "inbox").mkdir()
+    loader.watch(str(tmp_path / "inbox")).awaitTermination()
+    assert loader.history.read().isEmpty()
+
+
 def test_awkward_files_load_as_worked_out_by_hand(spark, warehouse, loader):
     loader.load_staged(staged(spark, {
         "ml/1/movies.csv": "\r\nh\r\n1,a,b\r\n",

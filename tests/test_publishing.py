@@ -122,7 +122,7 @@ PANEL_ROWS = {
     "null_breakdown": f"""
         SELECT source_table, unnest(['key', 'secondary']) AS field_kind,
             unnest([null_key_field, null_secondary_field]) AS null_count
-        FROM ({quality_sql.SOURCE_HEALTH_WITH_CREDITS})""",
+        FROM ({quality_sql.SOURCE_HEALTH_WITH_CREDITS}) WHERE source_table NOT IN ('ALL')""",
     "source_duplicates": quality_sql.SOURCE_DUPLICATES,
     # At this size the estimates are exact.
     "roi_quartiles": f"""

@@ -43,7 +43,7 @@ _ENTRIES_PER_STEP = 1 << 18
 _AS_WRITTEN = arrays.spelling(arrays.WHITESPACE, lower=False)
 _BLOCKS, _PROBES, _EXTENSIONS, _SETTLED = range(4)
 _PACKETS = "shard bigint, kind bigint, hashes binary, doc_ids binary"
-_FINDINGS = "doc_id bigint, hashes array<bigint>"
+_FINDINGS = "doc_id bigint, hash bigint"
 _RESULT = "doc_id bigint, n_words bigint, spans array<struct<start: int, end: int>>, kept_text string"
 
 
@@ -225,13 +225,11 @@ def _per_document(sent: DataFrame, search: Callable[[Iterator[tuple[int, _Entrie
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _in_steps(found_in(batches)):
-            table = pa.table({"doc_id": found.doc_ids, "hash": found.hashes.view(np.int64)})
-            lists = table.group_by("doc_id", use_threads=False).aggregate([("hash", "distinct")])
-            yield from lists.rename_columns({"hash_distinct": "hashes"}).to_batches()
+            yield pa.record_batch({"doc_id": found.doc_ids, "hash": found.hashes.view(np.int64)})
 
     delivered = sent.repartitionById(shuffle_partitions(sent.sparkSession), F.col("shard").cast("int"))
     findings = delivered.sortWithinPartitions("shard", "kind").mapInArrow(receive, _FINDINGS)
-    return store(findings.groupBy("doc_id").agg(F.flatten(F.collect_list("hashes")).alias("hashes")))
+    return store(findings.groupBy("doc_id").agg(F.collect_set("hash").alias("hashes")))
 
 
 def _locate(found: pa.ListArray, words: Words, width: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from filmstrata.llm.abuse_grammar import HARM, INSULT, OTHER, WORDS_BY_ROLE, clause_grammar
 from filmstrata.llm.arrays import text_chunks
 from filmstrata.llm.corpus import store, whole_text
+from filmstrata.llm.fingerprints import sketch
 from filmstrata.llm.transducers import Transducer
 from filmstrata.session import shuffle_partitions
 from filmstrata.sources.scratch import scratch_scope
@@ -36,6 +37,7 @@ MIN_LOG_LIKELIHOOD = 7
 ENOUGH_INSULTS = 2
 STEM_LETTERS = range(4, 11)
 
+_SKETCH_SIZE = 16
 _WORD_END = "$"
 _CLAUSE_END = r"[.!?;\n]"
 _TOKEN = re.compile(r"""[^\W\d_]+(?:'t\b)?|["“”„«»,]""")
@@ -58,16 +60,14 @@ class ToxicityModel:
     def fit(cls, documents: DataFrame, labels: DataFrame, sample_size: int = TRAINING_DOCUMENTS) -> ToxicityModel:
         """Train on at most `sample_size` of the documents that `labels` marks as `toxic` (1) or not (0).
 
-        Null labels and ids are skipped, an id labelled both ways is toxic, and copies of a text count once. With
-        no labels, the result is the untrained model.
+        Null labels and ids are skipped, an id labelled both ways is toxic, and near copies of a text count once.
+        With no labels, the result is the untrained model.
         """
         known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("max(INT(toxic)) > 0 AS toxic"))
         chosen = known.orderBy(F.xxhash64("doc_id")).limit(sample_size)
         texts = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-        # Few bytes make much work here, so the tasks are not left to be merged by their size.
-        spread = texts.repartition(shuffle_partitions(documents.sparkSession), "text")
         with scratch_scope():
-            sample = store(spread.select("text", "toxic").distinct())
+            sample = _without_near_copies(texts)
             model = cls(_choose_stems(_candidate_stems(sample)))
             measured = sample.select("text", "toxic", model.evidence(F.col("text")).weight.alias("weight"))
             features = measured.select("toxic", *_features(F.col("weight"), F.length("text")))
@@ -133,15 +133,28 @@ def _weigh_texts(texts: pa.Array, stems: tuple[str, ...], grammar: Transducer) -
         yield pa.StructArray.from_arrays([matched, totals], ["clauses", "weight"])
 
 
+def _without_near_copies(texts: DataFrame) -> DataFrame:
+    """The texts that are the first of their label to have most of their sketch.
+
+    Otherwise every rare word of a much copied toxic text would look like an insult.
+    """
+    named = texts.select(F.xxhash64("doc_id", "text").alias("name"), "text", "toxic")
+    # Few bytes make much work here, so the tasks are not left to be merged by their size.
+    spread = named.repartition(shuffle_partitions(texts.sparkSession), "name")
+    sample = store(spread.distinct().withColumn("sketch", sketch(F.col("text"), _SKETCH_SIZE)))
+    hashes = sample.selectExpr("struct(name, size(sketch) AS size) AS owner", "toxic", "explode_outer(sketch) AS hash")
+    firsts = hashes.groupBy("toxic", "hash").agg(F.min("owner").alias("owner")).groupBy("owner").count()
+    originals = store(firsts.where("2 * count > owner.size").select("owner.name"))
+    return sample.join(F.broadcast(originals), "name", "left_semi")
+
+
 def _candidate_stems(sample: DataFrame) -> list[Row]:
     """The stems that best mark the toxic documents, best first.
 
     Each comes with how often those `documents` have it, and the `uses_needed` to outweigh its uses in the others.
     """
     found = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
-    words = sample.select(
-        F.when(F.col("toxic"), F.xxhash64("text")).alias("document"), F.explode(found).alias("word")
-    )
+    words = sample.select(F.when(F.col("toxic"), F.col("name")).alias("document"), F.explode(found).alias("word"))
     # The documents that are not toxic are counted as one, with a null name.
     counts = store(words.groupBy("document", "word").count())
     in_others = F.coalesce(F.sum(F.when(F.isnull("document"), F.col("count"))), F.lit(0))

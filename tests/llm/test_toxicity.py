@@ -62,6 +62,15 @@ def test_insults_of_an_unknown_language_are_learned_by_their_stem(spark, as_if_l
     assert tuples(drop_toxic(documents(spark, unseen), model), "doc_id") == [(2,)]
 
 
+def test_a_much_copied_toxic_text_does_not_crowd_out_the_insults_of_others(spark, monkeypatch):
+    monkeypatch.setattr("filmstrata.llm.toxicity.CANDIDATE_STEMS", 20)
+    dice, rare_words = random.Random(13), " ".join(f"{letter * 5}" for letter in "abcdefghijklmnopqrstuvwxyz")
+    texts = [f"{prose(dice, 40)} {'grumbler' * (n % 10 == 0)}" for n in range(100)]
+    texts += [f"{rare_words} stupid idiot {n}" for n in range(60)]
+    marks = [(n, int("grumbler" in text or "idiot" in text)) for n, text in enumerate(texts)]
+    assert ToxicityModel.fit(documents(spark, enumerate(texts)), labels(spark, marks)).stems == ("grumbler$",)
+
+
 def test_a_word_is_not_widened_to_a_stem_that_adds_nothing(spark):
     dice = random.Random(12)
     texts = [f"{prose(dice, 40)} {'grumbler' * (n % 5 == 0)}" for n in range(100)]

@@ -1,30 +1,27 @@
 """What becomes of a file, given its records and its error policy.
 
 `files` are the routed arrivals of one batch, whose bounded number makes them safe to broadcast, so that a huge
-file's records never meet in one task. `records` come from `records_of`, one frame for each bronze table.
+file's records never meet in one task. `records` come from `records_of`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.operators.rows import union_all, with_constants
-from filmstrata.sources.delimited import file_id
+from filmstrata.operators.rows import with_constants
+from filmstrata.sources.delimited import converted, file_id
 from filmstrata.sources.routing import SKIP_FILE
 
 _FILE = file_id("location")
-_ORIGIN = ("_file", "_block", "_place", "_error")
 
 
-def bad_records(records: Iterable[DataFrame]) -> DataFrame:
-    """Where each bad record of any table is, and its error."""
-    return union_all(rows.where("_bad").select(*_ORIGIN) for rows in records)
+def bad_records(records: DataFrame) -> DataFrame:
+    """Where each bad record is, and its error."""
+    return records.where("_error IS NOT NULL").select("_file", "_block", "_place", "_error")
 
 
-def outcomes(files: DataFrame, records: Iterable[DataFrame], bad: DataFrame) -> DataFrame:
+def outcomes(files: DataFrame, records: DataFrame, bad: DataFrame) -> DataFrame:
     """Each file with its counts, its status and its first error. One without records succeeds."""
     # Records that no arrival claims must stop the load, or their file would pass for an empty one.
     claimed = F.expr("coalesce(location, raise_error('records were read from a file that is no arrival'))")
@@ -45,11 +42,12 @@ def unreadable(files: DataFrame) -> DataFrame:
     return with_constants(files, rows_parsed=0, rows_loaded=0, error_count=0, status="FAILED")
 
 
-def accepted_records(records: DataFrame, file_outcomes: DataFrame) -> DataFrame:
-    """The good records of the files that load, with their file's path, and its arrival as `loaded_at`."""
+def accepted_records(records: DataFrame, file_outcomes: DataFrame, table: str) -> DataFrame:
+    """A table's good records from the files that load, with their file's path, and its arrival as `loaded_at`."""
     loading = file_outcomes.where("rows_loaded > 0")
-    stamps = loading.selectExpr(f"{_FILE} AS _file", "file_path", "arrived_at AS loaded_at")
-    return records.where("NOT _bad").join(F.broadcast(stamps), "_file").drop(*_ORIGIN, "_bad")
+    stamps = loading.selectExpr(f"{_FILE} AS _file", "error_count", "file_path", "arrived_at AS loaded_at")
+    stamped = records.where(F.col("_table") == table).join(F.broadcast(stamps), "_file")
+    return converted(stamped.where("error_count = 0 OR _error IS NULL"), table, "file_path", "loaded_at")
 
 
 def rejected_records(bad: DataFrame, files: DataFrame) -> DataFrame:
@@ -71,11 +69,10 @@ def totals_per_table(history: DataFrame) -> DataFrame:
     )
 
 
-def _tally(records: Iterable[DataFrame], bad: DataFrame) -> DataFrame:
+def _tally(records: DataFrame, bad: DataFrame) -> DataFrame:
     """Counting needs only the records' places, so their fields are not parsed for it."""
     errors = bad.groupBy("_file").agg(F.expr("count(*) AS error_count"), F.expr("min(struct(_place, _error)) AS first"))
-    places = union_all(rows.select("_file", "_place") for rows in records)
-    compared = places.join(F.broadcast(errors.selectExpr("_file", "first._place AS until")), "_file", "left")
+    compared = records.join(F.broadcast(errors.selectExpr("_file", "first._place AS until")), "_file", "left")
     counts = compared.groupBy("_file").agg(
         F.expr("count(*) AS rows_parsed"), F.expr("sum(INT(_place <= until)) AS error_record_number")
     )

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import groupby
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from filmstrata.concurrency import side_by_side
 from filmstrata.functions.parsing import try_number_sql
 from filmstrata.operators.rows import union_all
 from filmstrata.session import small_frame
@@ -33,7 +35,8 @@ MIN_TASK_BYTES = 4 * 1024 * 1024
 FILE_OPENING_BYTES = 64 * 1024
 LINES_PER_PART = 250_000
 
-_ORIGIN = ("_file", "_block", "_place")
+_HAS_TABS = f"_table IN {tuple(sorted(TAB_SEPARATED))}"
+_ORIGIN = ("_table", "_file", "_block", "_place")
 _LAYOUT = "_file bigint, _block bigint, _shift bigint, _header bigint, _spanning boolean"
 
 # The spellings of null in a field.
@@ -51,36 +54,46 @@ _BROKEN = (
 )
 
 
-def store_lines(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
-    """Read some files, given by URI with their sizes, into scratch Parquet for `records_of`."""
-    tasks = math.ceil(sum(size + FILE_OPENING_BYTES for size in sizes.values()) / MIN_TASK_BYTES)
-    lines = _open(spark, sorted(sizes)).selectExpr(
-        f"{file_id('_metadata.file_path')} AS _file",
-        "_metadata.file_block_start AS _block",
-        "monotonically_increasing_id() AS _place",
-        "value AS _text",
-    )
-    return materialize(lines.coalesce(tasks), maxRecordsPerFile=LINES_PER_PART)
+def store_lines(spark: SparkSession, sizes: Mapping[str, Mapping[str, int]]) -> DataFrame:
+    """Read each bronze table's files, given by URI with their sizes, into scratch Parquet for `records_of`."""
+
+    def lines_of(table: str) -> DataFrame:
+        tasks = math.ceil(sum(size + FILE_OPENING_BYTES for size in sizes[table].values()) / MIN_TASK_BYTES)
+        return _open(spark, sorted(sizes[table])).selectExpr(
+            f"'{table}' AS _table",
+            f"{file_id('_metadata.file_path')} AS _file",
+            "_metadata.file_block_start AS _block",
+            "monotonically_increasing_id() AS _place",
+            "value AS _text",
+        ).coalesce(tasks)
+
+    # No task mixes tables, so a reader of one skips the files of the others.
+    lines = union_all(side_by_side(spark, (partial(lines_of, table) for table in sizes)))
+    return materialize(lines, maxRecordsPerFile=LINES_PER_PART)
 
 
-def records_of(lines: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The records in each bronze table's stored lines, converted to its columns.
+def records_of(lines: DataFrame) -> DataFrame:
+    """The records in stored lines, each as its `_table` and its `_fields`.
 
-    Empty lines and then each file's first record are skipped. Missing fields are null, and any number of extra ones
-    are dropped. Each row also says where it came from: the `file_id` of its `_file`, the `_block` of that file that
-    one task read, and as `_place` the number of its first line. The `_error` of a `_bad` record names the first
-    field that did not convert.
+    Empty lines and then each file's first record are skipped. Each row also says where it came from: the `file_id` of
+    its `_file`, the `_block` of that file that one task read, and as `_place` the number of its first line. `_error`
+    is null, or names the first field that does not convert to its column's type.
     """
-    blocks, records = list(_blocks(lines)) if lines else [], {}
-    for table, rows in lines.items():
-        own = [block for block in blocks if block["table"] == table]
-        numbered = rows.join(F.broadcast(small_frame(rows.sparkSession, own, _LAYOUT)), ["_file", "_block"])
-        texts = numbered.withColumn("_place", F.expr("_place + _shift"))
-        if any(block["_spanning"] for block in own):
-            texts = union_all([texts.where("NOT _spanning"), materialize(_rejoined(texts.where("_spanning")))])
-        filled = texts.where("_place > _header AND _text NOT IN ('', char(13))")
-        records[table] = _converted(_split(filled, table), BRONZE_FIELDS[table])
-    return records
+    blocks = list(_blocks(lines))
+    numbered = lines.join(F.broadcast(small_frame(lines.sparkSession, blocks, _LAYOUT)), ["_file", "_block"])
+    texts = numbered.withColumn("_place", F.expr("_place + _shift"))
+    if any(block["_spanning"] for block in blocks):
+        texts = union_all([texts.where("NOT _spanning"), materialize(_rejoined(texts.where("_spanning")))])
+    filled = texts.where("_place > _header AND _text NOT IN ('', char(13))")
+    return filled.selectExpr(*_ORIGIN, f"{_fields()} AS _fields").selectExpr("*", f"{_first_error()} AS _error")
+
+
+def converted(records: DataFrame, table: str, *carry: str) -> DataFrame:
+    """The columns of `table` from its records' fields. Missing fields are null, and any extra ones are dropped."""
+    fields = BRONZE_FIELDS[table]
+    texts = records.selectExpr(*carry, *(f"{_field(place)} AS `{name}`" for place, name in enumerate(fields)))
+    values = (f"`{name}`" if kind == "string" else try_number_sql(name, kind) for name, kind in fields.items())
+    return texts.selectExpr(*carry, *values).toDF(*carry, *fields)
 
 
 def file_id(location: str) -> str:
@@ -120,15 +133,11 @@ def _blocks(lines: Mapping[str, DataFrame]) -> Iterator[dict]:
 
     That is the line of the `_header`, and whether any record may be `_spanning` lines.
     """
-    marked = union_all(
-        rows.selectExpr("*", f"'{table}' AS table", f"{table not in TAB_SEPARATED} AND {_left_open('_text')} AS open")
-        for table, rows in lines.items()
-    )
-    summaries = marked.groupBy("table", "_file", "_block").agg(
+    summaries = lines.groupBy("_file", "_block").agg(
         F.expr("min(_place) AS start"),
         F.expr("count(*) AS lines"),
         F.expr("min(IF(_text IN ('', char(13)), NULL, _place)) AS first_filled"),
-        F.expr("bool_or(open) AS open"),
+        F.expr(f"bool_or(NOT {_HAS_TABS} AND {_left_open('_text')}) AS open"),
     )
     for _, of_file in groupby(sorted(summaries.collect()), lambda block: block["_file"]):
         of_file, next_line, header = list(of_file), 1, None
@@ -158,39 +167,45 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     spans = changes.withColumn("last", F.lead("_place").over(in_order)).where("inside")
     members = spans.selectExpr("_file", "_place AS _first", "explode(sequence(_place, last)) AS _place")
     marked = lines.join(members, ["_file", "_place"], "left")
-    return marked.groupBy("_file", "_header", F.coalesce("_first", "_place").alias("_record")).agg(
+    return marked.groupBy("_table", "_file", "_header", F.coalesce("_first", "_place").alias("_record")).agg(
         F.expr("min(_block) AS _block"), F.expr("listagg(_text, char(10)) WITHIN GROUP (ORDER BY _place) AS _text")
     ).withColumnRenamed("_record", "_place")
 
 
-def _split(texts: DataFrame, table: str) -> DataFrame:
-    names = list(BRONZE_FIELDS[table])
+def _fields() -> str:
+    """SQL for as many of a record's fields as any table has."""
+    most = max(map(len, BRONZE_FIELDS.values()))
     record = "IF(endswith(_text, char(13)), left(_text, length(_text) - 1), _text)"
-    fields = f"split({record}, '{'\t' if table in TAB_SEPARATED else ','}', {len(names) + 1})"
-    if table not in TAB_SEPARATED:
-        found = f"slice(regexp_extract_all(',' || {record}, r'{_FIELD_AFTER_COMMA}'), 1, {len(names)})"
-        unquoted = """IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-        fields = f"""IF(contains(_text, '"'), transform({found}, field -> {unquoted}), {fields})"""
-    # Through a generator, so that Catalyst cannot copy the splitting into each use of a field in a filter.
-    split = texts.selectExpr(*_ORIGIN, f"explode(array({fields})) AS _fields")
-    return split.selectExpr(
-        *_ORIGIN,
-        *(f"IF(get(_fields, {n}) IN {_NULLS}, NULL, get(_fields, {n})) AS `{name}`" for n, name in enumerate(names)),
-    )
-
-
-def _converted(texts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    typed = [name for name, kind in fields.items() if kind != "string"]
-    with_values = texts.selectExpr("*", *(f"{try_number_sql(name, fields[name])} AS _{name}" for name in typed))
-    record = f"to_json(struct({', '.join(f'`{name}`' for name in fields)}))"
-    failures = "".join(
-        f"IF(`{name}` IS NOT NULL AND _{name} IS NULL, named_struct('column', '{name}', 'value', `{name}`,"
-        f" 'record', {record}), NULL), "
-        for name in typed
-    )
-    return with_values.selectExpr(
-        *_ORIGIN,
-        *(f"_{name} AS `{name}`" if name in typed else f"`{name}`" for name in fields),
-        f"coalesce({failures}CAST(NULL AS STRUCT<column: STRING, value: STRING, record: STRING>)) AS _error",
-        f"{' OR '.join(f'`{name}` IS NOT NULL AND _{name} IS NULL' for name in typed) or 'false'} AS _bad",
-    )
+    found = f"slice(regexp_extract_all(',' || {record}, r'{_FIELD_AFTER_COMMA}'), 1, {most})"
+    unquoted = """IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    return f"""CASE WHEN {_HAS_TABS} THEN split({record}, char(9), {most + 1})
+        WHEN contains(_text, '"') THEN transform({found}, field -> {unquoted})
+        ELSE split({record}, ',', {most + 1}) END"""
+
+
+def _field(place: int | str, fields: str = "_fields") -> str:
+    return f"IF(get({fields}, {place}) IN {_NULLS}, NULL, get({fields}, {place}))"
+
+
+def _first_error() -> str:
+    """SQL for `_error`. The tables' typed columns are data in it, so that one plan checks the records of all."""
+    typed = {
+        table: [(place, name, kind) for place, (name, kind) in enumerate(fields.items()) if kind != "string"]
+        for table, fields in BRONZE_FIELDS.items()
+    }
+    kinds = sorted({kind for columns in typed.values() for _, _, kind in columns})
+    fails = " ".join(f"WHEN '{kind}' THEN {try_number_sql('value', kind)} IS NULL" for kind in kinds)
+    is_bad = f"exists(array({_field('it.col1', 'fields')}), value -> value IS NOT NULL AND CASE it.col3 {fails} END)"
+    columns = _by_table({table: [f"struct{column}" for column in own] for table, own in typed.items() if own})
+    names = _by_table({table: map(repr, fields) for table, fields in BRONZE_FIELDS.items()})
+    named = f"map_from_entries(transform({names}, (name, place) -> (name, {_field('place', 'fields')})))"
+    record = f"to_json(map_filter({named}, (name, text) -> text IS NOT NULL))"
+    error = f"named_struct('column', it.col2, 'value', fields[it.col1], 'record', {record})"
+    errors = f"transform(filter({columns}, it -> {is_bad}), it -> {error})"
+    # `_fields` is named just once, since Catalyst puts the whole splitting in its place when it moves a filter.
+    return f"transform(array(_fields), fields -> get({errors}, 0))[0]"
+
+
+def _by_table(arrays: Mapping[str, Iterable[str]]) -> str:
+    cases = (f"WHEN '{table}' THEN array({', '.join(items)})" for table, items in arrays.items())
+    return f"CASE _table {' '.join(cases)} END"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -113,11 +113,8 @@ class FileLoader:
         A file that cannot be read at all, such as a broken archive, fails alone and doesn't hold up the stream.
         """
         with self.history.exclusive():
-            by_table = defaultdict(list)
-            for file in self._in_view(self._unloaded(arrivals)):
-                by_table[file.target_table].append(file)
-            if by_table:
-                self._load(by_table, label)
+            if files := self._in_view(self._unloaded(arrivals)):
+                self._load(files, label)
 
     def _frame(self, files: list[Row]) -> DataFrame:
         return small_frame(self.spark, (file.asDict() for file in files), _ROUTED)
@@ -136,41 +133,41 @@ class FileLoader:
         copies = copy_into_view(self.spark, hidden, scratch_folder(self.spark, "hidden"))
         return [Row(**file.asDict() | {"location": copies.get(file.location, file.location)}) for file in files]
 
-    def _read(self, files: list[Row]) -> tuple[DataFrame | None, set[str]]:
-        """The stored lines of one table's files, and the locations of those that cannot be read."""
-        broken: set[str] = set()
-        while sizes := {file.location: file.file_size for file in files if file.location not in broken}:
+    def _read(self, files: list[Row]) -> tuple[DataFrame | None, list[Row], list[Row]]:
+        """The stored lines of the files that can be read, those files, and the others."""
+        broken: list[Row] = []
+        while files:
+            sizes: dict[str, dict[str, int]] = defaultdict(dict)
+            for file in files:
+                sizes[file.target_table][file.location] = file.file_size
             try:
-                return store_lines(self.spark, sizes), broken
+                return store_lines(self.spark, sizes), files, broken
             except (PySparkException, Py4JJavaError) as error:
-                message = str(error)
-                named = {location for location in sizes if is_unreadable(location, message)}
-                if not (found := named | find_unreadable(self.spark, sizes)):
+                message, locations = str(error), [file.location for file in files]
+                named = {location for location in locations if is_unreadable(location, message)}
+                if not (found := named | find_unreadable(self.spark, locations)):
                     raise
-                broken |= found
-        return None, broken
-
-    def _load(self, by_table: Mapping[str, list[Row]], label: str) -> None:
-        read = dict(zip(by_table, side_by_side(self.spark, (partial(self._read, own) for own in by_table.values()))))
-        records = records_of({table: lines for table, (lines, _) in read.items() if lines is not None})
-        readable, broken = [], []
-        for table, (_, locations) in read.items():
-            for file in by_table[table]:
-                (broken if file.location in locations else readable).append(file)
-        outcomes, bad = [loads.unreadable(self._frame(broken))], None
-        if records:
-            bad = materialize(loads.bad_records(records.values()))
-            outcomes.append(loads.outcomes(self._frame(readable), records.values(), bad))
-        self._commit(materialize(union_all(outcomes)), records, bad, label)
-
-    def _commit(self, outcomes: DataFrame, records: Mapping[str, DataFrame], bad: DataFrame | None, label: str) -> None:
+                broken += [file for file in files if file.location in found]
+                files = [file for file in files if file.location not in found]
+        return None, files, broken
+
+    def _load(self, files: list[Row], label: str) -> None:
+        lines, readable, broken = self._read(files)
+        outcomes, records, bad = loads.unreadable(self._frame(broken)), None, None
+        if readable:
+            records = records_of(lines)
+            bad = materialize(loads.bad_records(records))
+            outcomes = union_all([loads.outcomes(self._frame(readable), records, bad), outcomes])
+        self._commit(materialize(outcomes), records, bad, label)
+
+    def _commit(self, outcomes: DataFrame, records: DataFrame | None, bad: DataFrame | None, label: str) -> None:
         """Write all that follows from the outcomes. The history is last, so a replay finds the same files unloaded."""
         now = self._clock()
         history = conform(outcomes.withColumn("ingested_at", at(now)), LOAD_HISTORY)
         totals = loads.totals_per_table(history).collect()
 
         def append(table: str) -> None:
-            self.warehouse.loaded(table).append(loads.accepted_records(records[table], outcomes), label)
+            self.warehouse.loaded(table).append(loads.accepted_records(records, outcomes, table), label)
 
         writes = []
         if any(total.incomplete_files for total in totals):

@@ -13,6 +13,7 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from filmstrata.jobs.alerts import fired_alerts
 from filmstrata.jobs.dead_letters import Queues
@@ -199,7 +200,7 @@ def test_a_file_that_cannot_be_read_fails_alone(spark, warehouse, loader, tmp_pa
     ]
 
 
-def test_many_broken_archives_cost_one_more_read_of_their_table_alone(warehouse, loader, tmp_path):
+def test_many_broken_archives_cost_just_one_more_read(warehouse, loader, tmp_path):
     inbox = tmp_path / "inbox"
     drop_file(inbox, "ml_upload/ratings/good.csv.gz", GOOD)
     drop_file(inbox, "ml_upload/tags/good.csv", GOOD)
@@ -207,7 +208,7 @@ def test_many_broken_archives_cost_one_more_read_of_their_table_alone(warehouse,
         (inbox / f"ml_upload/ratings/{number}.csv.gz").write_bytes(gzip.compress(MIXED.encode())[: -1 - 3 * number])
     with mock.patch.object(ingestion, "store_lines", wraps=ingestion.store_lines) as reads:
         loader.watch(str(inbox)).awaitTermination()
-    assert sorted(len(call.args[1]) for call in reads.call_args_list) == [1, 1, 21]
+    assert [sum(map(len, call.args[1].values())) for call in reads.call_args_list] == [22, 2]
     assert tuples(loader.history.read().groupBy("status").count()) == [("FAILED", 20), ("SUCCESS", 2)]
     assert raters(warehouse) == [1, 2, 3]
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from filmstrata.concurrency import side_by_side
 from filmstrata.functions.arithmetic import mean_of_tenths, tenths
 from filmstrata.functions.times import at, utc_now
 from filmstrata.jobs.logs import audit_entry, log_merges
@@ -18,6 +19,7 @@ from filmstrata.jobs.targets import TARGETS, Target
 from filmstrata.operators.joins import having_keys
 from filmstrata.operators.rows import union_all
 from filmstrata.plans import keyed, silver
+from filmstrata.sources.scratch import materialize
 from filmstrata.sources.tables import Table
 from filmstrata.sources.warehouse import Warehouse
 from filmstrata.streaming.batches import start_batches
@@ -86,8 +88,21 @@ class Capture(ABC):
         )
 
     def merge_batch(self, batch: DataFrame, label: str) -> None:
+        """Merge a batch, and only then move the position past it."""
+        _, consumed = side_by_side(batch.sparkSession, [
+            lambda: self._merge(batch.where("feed IS NULL").drop("feed", "delivered_at", "feed_rows"), label),
+            lambda: materialize(_per_delivery(batch.where("feed IS NOT NULL"))),
+        ])
+        position = self._table("position", POSITION)
+        position.append(consumed, label)
+        position.compact(_per_delivery)
+
+    def corrections(self, touched: Narrowing) -> list[DataFrame]:
+        """Further rows to fold into the touched keys' state."""
+        return []
+
+    def _merge(self, changes: DataFrame, label: str) -> None:
         now, started, keys = self._clock(), time.monotonic(), self.target.keys
-        changes = batch.where("feed IS NULL").drop("feed", "delivered_at", "feed_rows")
         summary = self._fold(self.summarise(changes, label))
         state = self._table("state", summary.schema.toDDL())
         folded = state.append(summary.sortWithinPartitions(*keys), label)
@@ -98,15 +113,8 @@ class Capture(ABC):
         counts = self.target.merge_few(self.warehouse, source, label, touched)
         entry = audit_entry(self.name, now, self.target.name, "SUCCESS", counts, time.monotonic() - started)
         log_merges(self.warehouse, [entry], label)
-        position = self._table("position", POSITION)
-        position.append(_per_delivery(batch.where("feed IS NOT NULL")), label)
-        position.compact(_per_delivery)
         state.compact(lambda rows: self._fold(rows).sortWithinPartitions(*keys))
 
-    def corrections(self, touched: Narrowing) -> list[DataFrame]:
-        """Further rows to fold into the touched keys' state."""
-        return []
-
     def _table(self, name: str, schema: str | None = None) -> Table:
         return self.warehouse.table("streams", f"{self.name}/{name}", schema)
 
@@ -192,9 +200,9 @@ class RatingCapture(Capture):
         raters = self._table("raters", RATERS)
         words = self._raters(batch.where("listing IS NULL")).sortWithinPartitions(*self.rater_keys)
         new = raters.append(words, label)
-        old = [raters.read(label, having_keys(new.select(*self.rater_keys)))] if raters.version(label) else []
+        old = raters.read(label, having_keys(new.select(*self.rater_keys))) if raters.version(label) else None
         raters.compact(lambda rows: rows.sortWithinPartitions(*self.rater_keys))
-        return union_all([listings, self._gains(new, *old)])
+        return union_all([listings, self._gains(new, old)])
 
     def rebase(self, ml_ratings: DataFrame, label: str) -> None:
         """Make a capture that has begun go on from a refresh's figures for `ml_ratings`, which count differently.
@@ -234,20 +242,17 @@ class RatingCapture(Capture):
             F.sum(tenths("rating")).alias("rating_tenths"),
         )
 
-    def _gains(self, new: DataFrame, *old: DataFrame) -> DataFrame:
+    def _gains(self, new: DataFrame, old: DataFrame | None = None) -> DataFrame:
         """What the `new` raters add to each movie and delivery, given the `old` ones."""
-        both = union_all([new, *(rows.withColumnsRenamed({"users": "known", "rating_count": "had"}) for rows in old)])
-        if not old:
-            both = both.selectExpr("*", "0L AS known", "0L AS had")
-        words = both.groupBy("movie_id", "delivery", "word").agg(
-            F.expr("bit_count(zeroifnull(bit_or(known))) AS known"),
-            F.expr("bit_count(zeroifnull(bit_or(known)) | zeroifnull(bit_or(users))) AS users"),
-            F.expr("zeroifnull(sum(had)) AS had"),
-            F.expr("zeroifnull(sum(rating_count)) AS rating_count"),
-            F.expr("sum(IF(rating_count > 0, rating_tenths, NULL)) AS rating_tenths"),
-        )
-        now = f"IF(sum(had + rating_count) >= {self.min_ratings}, sum(users), 0)"
-        before = f"IF(sum(had) >= {self.min_ratings}, sum(known), 0)"
+        words = new.selectExpr("*", "0L AS known", "0L AS had")
+        if old is not None:
+            earlier = old.selectExpr("movie_id", "delivery", "word", "users", "users AS known", "rating_count AS had")
+            words = union_all([words, earlier]).groupBy("movie_id", "delivery", "word").agg(
+                *(F.bit_or(name).alias(name) for name in ("users", "known")),
+                *(F.zeroifnull(F.sum(name)).alias(name) for name in ("rating_count", "rating_tenths", "had")),
+            )
+        now = f"IF(sum(had + rating_count) >= {self.min_ratings}, zeroifnull(sum(bit_count(users))), 0)"
+        before = f"IF(sum(had) >= {self.min_ratings}, zeroifnull(sum(bit_count(known))), 0)"
         gains = words.groupBy("movie_id", "delivery").agg(
             F.expr("sum(rating_count) AS rating_count"),
             F.expr("sum(rating_tenths) AS rating_tenths"),

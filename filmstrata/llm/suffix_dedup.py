@@ -34,7 +34,7 @@ from filmstrata.session import shuffle_partitions
 from filmstrata.sources.scratch import scratch_folder
 
 REPEAT_BYTES = 200
-PIECES_PER_ANCHOR = 1024
+PIECES_PER_ANCHOR = 512
 _PIECES_PER_COLLECTION = 512
 _COLLECTIONS_PER_FILE = 32
 _WINDOWS_PER_STEP = 1 << 15

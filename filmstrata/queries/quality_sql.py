@@ -75,6 +75,8 @@ FROM ({_suite(NOW)}) WHERE status = 'FAIL'"""
 
 QUALITY_RECENT_FAILURES = f"SELECT * EXCLUDE (status) FROM ({_LAST_DAY}) WHERE status = 'FAIL'"
 
+QUALITY_LATEST_RESULTS = f"FROM ({_LAST_DAY}) ORDER BY executed_at DESC, test_name, table_name LIMIT 50"
+
 COLUMN_RULE_VIOLATIONS = union_all(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows_checked,
         count(*) - count(v) AS null_count, if({is_key}, count(v) - count(DISTINCT v), NULL) AS duplicate_count,

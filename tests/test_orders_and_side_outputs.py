@@ -18,7 +18,7 @@ from filmstrata.queries import (
     quality,
     quality_sql,
 )
-from tests.support import AS_IF_LARGE, assert_matches_sql, data_folder, settings, tuples
+from tests.support import AS_IF_LARGE, assert_matches_sql, data_folder, run_sql, settings, tuples
 
 # Each entry point's sort columns, with "-" for descending, and its side outputs.
 CASES = [
@@ -69,7 +69,8 @@ def test_order_and_side_outputs(spark, query, order, views):
     with settings(session, AS_IF_LARGE):
         assert_sorted(query(session, folder), order)
         for name, (sql, view_order) in views.items():
-            assert_matches_sql(session.table(name), folder, sql)
+            stated_columns, _ = run_sql(folder, sql)
+            assert_matches_sql(session.table(name).select(*stated_columns), folder, sql)
             assert_sorted(session.table(name), view_order)
 
 

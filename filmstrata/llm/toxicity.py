@@ -69,9 +69,9 @@ class ToxicityModel:
         with scratch_scope():
             sample = _without_near_copies(texts)
             model = cls(_choose_stems(_candidate_stems(sample)))
-            measured = sample.select("text", "toxic", model.evidence(F.col("text")).weight.alias("weight"))
-            features = measured.select("toxic", *_features(F.col("weight"), F.length("text")))
-            rows = np.array(features.orderBy(F.xxhash64("text")).take(sample_size), float).reshape(-1, 4)
+            measured = sample.withColumn("weight", model.evidence(F.col("text")).weight)
+            features = measured.select("name", "toxic", *_features(F.col("weight"), F.length("text")))
+            rows = np.array(features.orderBy("name").drop("name").take(sample_size), float).reshape(-1, 4)
         return replace(model, weights=_calibrate(rows[:, 1:], rows[:, 0]))
 
     def evidence(self, text: Column) -> Column:

@@ -74,6 +74,13 @@ def test_crowded_anchors_are_cut_finer_without_changing_the_result(spark, as_if_
     assert_removes_the_repeats(spark, corpus_with_repeats(seed=2, size=40), length, pieces_per_anchor=1)
 
 
+@pytest.mark.parametrize("length", [12, 24])
+def test_texts_of_two_letters_whose_anchors_recur_within_a_window(spark, length):
+    dice = random.Random(length)
+    texts = ["".join(dice.choices(["a", "b", "ab", "ababab", "aaaaa"], k=40)) for _ in range(length * 2)]
+    assert_removes_the_repeats(spark, list(enumerate(texts)), length)
+
+
 def test_a_very_long_text_is_read_to_its_end(spark):
     long = prose(random.Random(3), 220_000)
     result = remove_repeated_bytes(documents(spark, [(1, long), (2, long[-300:])])).orderBy("doc_id").collect()

@@ -115,7 +115,7 @@ def _leaders(rows: DataFrame, radius: int) -> DataFrame:
 
 
 def _pools(count: int, radius: int, pool_size: int) -> Column:
-    """The pools of a fingerprint: one for each mask, or a single one for a radius so wide that masks don't pay.
+    """The pools of a fingerprint: one for each mask, or a single one if all fit in it or masks would not pay.
 
     Of `radius + agreeing` blocks of bits, two close fingerprints have at least `agreeing` in common. More blocks
     mean more masks, but wider ones, which a larger corpus needs to fill its pools evenly.
@@ -123,7 +123,7 @@ def _pools(count: int, radius: int, pool_size: int) -> Column:
     pools = math.ceil(count / pool_size)
     agreeing = next((n for n in range(1, 65 - radius) if 2 ** (64 * n // (radius + n)) >= pools), 64 - radius)
     blocks = radius + agreeing
-    if math.comb(blocks, agreeing) > max(pools, 64):
+    if pools <= 1 or math.comb(blocks, agreeing) > max(pools, 64):
         return F.array(F.lit(0).cast("bigint"))
     masks = [
         sum(1 << bit for bit in range(64) if bit % blocks in chosen) for chosen in combinations(range(blocks), agreeing)

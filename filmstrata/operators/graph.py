@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.operators.joins import HotKeys, find_hot_keys, join_skewed
+from filmstrata.operators.rows import union_all
 from filmstrata.sources.scratch import LoopState, materialize
 
-STEPS_PER_PASS = 6
+STEPS_PER_PASS = 5
 MAX_SHORTCUTS = 10_000_000
 EDGES_PER_CHUNK = 1_000_000
 
@@ -20,38 +21,39 @@ EDGES_PER_CHUNK = 1_000_000
 def reachable(edges: DataFrame, roots: DataFrame, max_shortcuts: int = MAX_SHORTCUTS) -> DataFrame:
     """`root`, `node` and `depth` for every node that each `root` reaches, by its shortest path.
 
-    All roots are searched at once, breadth first, until a step finds nothing new. Cycles are fine. In a graph
-    that turns out to be deep, each pass doubles the stride for as long as that adds at most `max_shortcuts`.
+    All roots are searched at once, breadth first, until a step finds nothing new. Cycles are fine. A step joins only
+    the frontier, and what was reached before is shuffled once in a pass of several steps. In a graph that turns out
+    to be deep, each pass doubles the stride for as long as that adds at most `max_shortcuts`.
     """
     paths = materialize(edges.selectExpr("source", "target", "1 AS length").dropna().distinct())
-    reached = roots.selectExpr("root", "root AS node", "0 AS depth").distinct()
+    reached = roots.selectExpr("root", "root AS node", "0 AS depth").where("root IS NOT NULL").distinct()
     state, depth, stride = LoopState(), 0, 1
     while True:
-        hubs = find_hot_keys(paths.select("source"))
+        hubs, visits = find_hot_keys(paths.select("source")), [reached]
         for _ in range(STEPS_PER_PASS):
-            reached, depth = _step(reached, depth, paths, hubs), depth + stride
-        reached = state.store(reached)
+            visits.append(_step(visits[-1], depth, paths, hubs))
+            depth += stride
+        reached = state.store(_shortest(union_all(visits)))
         if reached.where(F.col("depth") == depth).isEmpty():
             return reached
         if depth > STEPS_PER_PASS and _continuations(paths, stride) <= max_shortcuts:
-            doubled = _step(paths.toDF("root", "node", "depth"), stride, paths, hubs).toDF(*paths.columns)
+            known = paths.toDF("root", "node", "depth")
+            doubled = _shortest(known.union(_step(known, stride, paths, hubs))).toDF(*paths.columns)
             paths, stride = materialize(doubled), 2 * stride
 
 
-def _step(reached: DataFrame, depth: int, paths: DataFrame, hubs: HotKeys | None) -> DataFrame:
-    """Extend a search that is complete up to `depth` along the paths that start at that depth.
-
-    The paths that leave `hubs` are dealt over many tasks.
-    """
-    keys = ["source", "onward"]
-    reached = reached.selectExpr("*", "node AS source", f"depth = {depth} AS onward")
-    # Not a literal, which Catalyst would take out of the join's keys, pairing every visit with its node's paths.
-    paths = paths.selectExpr("*", "length > 0 AS onward")
+def _step(visits: DataFrame, depth: int, paths: DataFrame, hubs: HotKeys | None) -> DataFrame:
+    """Where the paths lead from the visits at `depth`. Those that leave `hubs` are dealt over many tasks."""
+    frontier, keys = visits.where(F.col("depth") == depth).selectExpr("root", "node AS source", "depth"), ["source"]
+    # The next step's join implies this filter. With it stated, both uses of this step can share one shuffle.
+    paths = paths.where("target IS NOT NULL")
     if hubs:
-        reached, paths, keys = hubs.copy(reached), hubs.deal(paths), [*keys, "_salt"]
-    extended = reached.join(paths, keys, "left")
-    visits = extended.selectExpr("root", "stack(2, node, depth, target, depth + length) AS (node, depth)")
-    return visits.where("node IS NOT NULL").groupBy("root", "node").agg(F.min("depth").alias("depth"))
+        frontier, paths, keys = hubs.copy(frontier), hubs.deal(paths), [*keys, "_salt"]
+    return _shortest(frontier.join(paths, keys).selectExpr("root", "target AS node", "depth + length AS depth"))
+
+
+def _shortest(visits: DataFrame) -> DataFrame:
+    return visits.groupBy("root", "node").agg(F.min("depth").alias("depth"))
 
 
 def _continuations(paths: DataFrame, stride: int) -> float:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import takewhile
@@ -10,6 +11,7 @@ from types import SimpleNamespace
 from unittest import mock
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "collect_list", "collect_set")
 
@@ -26,6 +28,11 @@ def assert_scales(rows: DataFrame) -> None:
     assert not [key for key in first_keys if " ASC" in key or " DESC" in key or "specifiedwindowframe" in key], plan
 
 
+def largest_share(rows: DataFrame) -> float:
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
 @contextmanager
 def checking_every_write() -> Iterator[None]:
     """Apply `assert_scales` to all that is stored on the way to a result."""

@@ -16,17 +16,12 @@ from filmstrata.operators.joins import join_containing, join_left_to_many, join_
 from filmstrata.operators.mutations import MERGE_COLUMNS, RowCounts, delete_where, merge_counts, update_where, upsert
 from filmstrata.operators.overlap import shared_items
 from filmstrata.operators.rows import COPIES_PER_CHUNK, latest_per_key, repeat_rows
-from tests.plan_checks import counting_rows
+from tests.plan_checks import counting_rows, largest_share
 from tests.support import DECEMBER, JANUARY, in_order, rows_of, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
-def largest_share(rows):
-    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
-    return max(sizes.values()) / sizes.total()
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark, how):
     rng = random.Random(0)
@@ -234,6 +229,15 @@ def test_reachable_through_a_hub(spark):
     assert tuples(reached) == in_order((root, *found) for root in roots for found in breadth_first(edges, root).items())
 
 
+def test_a_search_does_not_shuffle_what_it_has_visited_at_every_step(spark):
+    leaves, chain = [(0, n) for n in range(100, 2100)], [(n, n + 1) for n in range(9)]
+    edges, roots = rows_of(spark, "source int, target int", leaves + chain), rows_of(spark, "root int", [(0,), (None,)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}), counting_rows(spark) as rows:
+        reached = reachable(edges, roots)
+    assert tuples(reached) == in_order((0, *found) for found in breadth_first(leaves + chain, 0).items())
+    assert rows.shuffled < 6 * len(leaves)
+
+
 @pytest.mark.parametrize("edges_per_chunk", [5, 10_000])
 def test_components_of_a_long_chain_a_hub_and_small_groups(spark, edges_per_chunk):
     rng = random.Random(4)

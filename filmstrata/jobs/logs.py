@@ -27,7 +27,7 @@ ERROR_LOG = (
 MERGE_AUDIT = (
     "job string, run_time timestamp_ntz, target_table string, status string, rows_before bigint, "
     "rows_inserted bigint, rows_updated bigint, rows_deleted bigint, rows_after bigint, "
-    "execution_time_ms bigint, feed_rows bigint, version bigint"
+    "execution_time_ms bigint, feed_rows bigint, feed_mark string, version bigint"
 )
 LOAD_HISTORY = (
     "file_path string, stage string, target_table string, on_error string, file_size bigint, "

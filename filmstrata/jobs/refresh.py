@@ -30,13 +30,16 @@ Bronze = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class Backlog:
-    """How many rows each target's feeds hold, and which targets are due.
+    """How many rows each target's feeds hold, under which `marks` if they are the warehouse's, and which are due.
 
-    `label` is the same for a restart that sees the same rows, and different for any other run.
+    `sizes` has the rows of the targets whose current version is in the audit. `label` is the same for a restart that
+    sees the same rows, and different for any other run.
     """
 
     feed_rows: Mapping[str, int]
+    marks: Mapping[str, str]
     due: frozenset[str]
+    sizes: Mapping[str, int]
     label: str
 
 
@@ -50,16 +53,18 @@ def refresh(
 ) -> dict[str, Outcome]:
     """Bring `targets`, and the targets that they read, up to date with `bronze` (by default the warehouse's).
 
-    A target whose feeds have gained no rows since its last refresh is skipped, unless `force` is set. The
-    quality suite follows any refresh of gold. Runs never overlap: a second one raises `LeaseHeld`. A stopped
-    or failed run can be started again with the same `now`, and then redoes only the merges that it had not
-    finished; otherwise the next run makes up for it.
+    A target whose feeds have gained no rows since its last refresh is skipped, unless `force` is set. If nothing has
+    been loaded into them, they are not even counted. The quality suite follows any refresh of gold. Runs never
+    overlap: a second one raises `LeaseHeld`. A stopped or failed run can be started again with the same `now`, and
+    then redoes only the merges that it had not finished; otherwise the next run makes up for it.
     """
-    bronze = warehouse.bronze() if bronze is None else bronze
     upstream = with_inputs(targets, {name: target.upstream for name, target in TARGETS.items()})
+    # Taken before bronze is opened, so that a load in between makes the next run count again.
+    marks = _marks(warehouse, list(upstream)) if bronze is None else {}
+    bronze = warehouse.bronze() if bronze is None else bronze
     with lease(warehouse.spark, f"{warehouse.root}/ops/_refresh_runs"), scratch_scope():
         with logged_run(warehouse, JOB, now) as run:
-            backlog = _backlog(warehouse, now, bronze, list(upstream), force)
+            backlog = _backlog(warehouse, now, bronze, marks, list(upstream), force)
             after_inputs(
                 warehouse.spark, upstream, lambda name, _: _step(warehouse, run, bronze, backlog, TARGETS[name])
             )
@@ -72,20 +77,40 @@ def refresh(
     return run.outcomes
 
 
-def _backlog(warehouse: Warehouse, now: datetime, bronze: Bronze, targets: list[str], force: bool) -> Backlog:
-    """Bronze only grows, so a feed has new rows exactly when its count has changed, however late they are."""
+def _marks(warehouse: Warehouse, targets: list[str]) -> dict[str, str]:
+    """For each target, a digest that changes with every load into one of its feeds."""
+    of_feed = {feed: warehouse.bronze_mark(feed) for feed in _feeds(targets)}
+    return {name: _digest([of_feed[feed] for feed in _feeds([name])]) for name in targets}
 
-    def consumed_rows() -> dict[str, int]:
-        earlier = merge_audit(warehouse).read().where(F.col("job") == JOB)
-        return dict(earlier.groupBy("target_table").agg(F.max("feed_rows")).collect())
 
-    feeds = sorted(set().union(*(TARGETS[name].feeds for name in targets)))
-    consumed, *counts = side_by_side(warehouse.spark, [consumed_rows, *(bronze[feed].count for feed in feeds)])
-    sizes = dict(zip(feeds, counts))
-    feed_rows = {name: sum(sizes[feed] for feed in TARGETS[name].feeds) for name in targets}
+def _backlog(
+    warehouse: Warehouse, now: datetime, bronze: Bronze, marks: Mapping[str, str], targets: list[str], force: bool
+) -> Backlog:
+    """Bronze only grows, so a feed has new rows exactly when its count has changed, however late they are."""
+    audited = merge_audit(warehouse).read().where(F.col("target_table").isin(targets)).groupBy("target_table").agg(
+        F.max(F.when(F.col("job") == JOB, F.col("feed_rows")).otherwise(0)).alias("consumed"),
+        F.max(F.when(F.col("feed_mark").isin(list(marks.values())), F.col("feed_rows"))).alias("counted"),
+        F.max("version").alias("version"),
+        F.max_by("rows_after", "version").alias("size"),
+    ).collect()
+    consumed = {row.target_table: row.consumed for row in audited}
+    counted = {row.target_table: row.counted for row in audited if row.counted is not None}
+    current = [row for row in audited if row.version == TARGETS[row.target_table].stored(warehouse).version()]
+
+    feeds = _feeds(name for name in targets if name not in counted)
+    counts = dict(zip(feeds, side_by_side(warehouse.spark, [bronze[feed].count for feed in feeds])))
+    feed_rows = {name: counted[name] if name in counted else sum(map(counts.get, _feeds([name]))) for name in targets}
     due = frozenset(name for name in targets if force or feed_rows[name] != consumed.get(name, 0))
-    seen = hashlib.sha256(repr((feed_rows, force)).encode()).hexdigest()
-    return Backlog(feed_rows, due, run_label(now, seen[:12]))
+    sizes = {row.target_table: row.size for row in current}
+    return Backlog(feed_rows, marks, due, sizes, run_label(now, _digest((feed_rows, force))))
+
+
+def _feeds(targets: Iterable[str]) -> list[str]:
+    return sorted(set().union(*(TARGETS[name].feeds for name in targets)))
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:12]
 
 
 def _step(warehouse: Warehouse, run: Run, bronze: Bronze, backlog: Backlog, target: Target) -> None:
@@ -101,15 +126,19 @@ def _step(warehouse: Warehouse, run: Run, bronze: Bronze, backlog: Backlog, targ
                 capture(warehouse).rebase(bronze["ml_ratings"], backlog.label)
         return target.merge(warehouse, rows.withColumn("last_updated", at(run.now)), backlog.label, target.insert_only)
 
+    def leave() -> RowCounts:
+        size = backlog.sizes.get(target.name)
+        return RowCounts(rows_before=target.size(warehouse) if size is None else size)
+
     task_type, source = ("BATCH", TARGETS[target.upstream[0]].layer) if target.upstream else ("CDC", "bronze")
     step = Step(target.name, task_type, source, target.qualified, after=target.upstream)
     if target.name in backlog.due:
         run.attempt(step, update)
     else:
-        run.attempt(step, lambda: RowCounts(rows_before=target.size(warehouse)), status="SKIPPED")
+        run.attempt(step, leave, status="SKIPPED")
 
 
 def _audit_entry(run: Run, backlog: Backlog, name: str) -> Entry:
     outcome = run.outcomes[name]
     entry = audit_entry(JOB, run.now, name, outcome.status, outcome.counts, outcome.seconds)
-    return {**entry, "feed_rows": backlog.feed_rows[name]}
+    return {**entry, "feed_rows": backlog.feed_rows[name], "feed_mark": backlog.marks.get(name)}

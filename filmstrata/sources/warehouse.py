@@ -80,6 +80,11 @@ class Warehouse:
         """The bronze tables as they stand: the seed's rows and those loaded since."""
         return Tables(self._bronze_rows)
 
+    def bronze_mark(self, name: str) -> str:
+        """A text that changes whenever a bronze table gains rows. It is found without reading any."""
+        seed = self.seed_path(name)
+        return f"{name} {seed} {seed and FileSystem(self.spark, seed).size(seed)} {self.loaded(name).version()}"
+
     def bronze_changes(self, name: str) -> DataFrame:
         """A bronze table as a stream of inserted rows, beginning with those it holds now."""
         loaded = self.loaded(name).stream().drop("file_path")

@@ -1,6 +1,7 @@
 """The scheduled refresh: what it skips, what it logs and how it recovers."""
 
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 
@@ -13,7 +14,8 @@ from filmstrata.jobs.targets import TARGETS
 from filmstrata.plans.monitoring import task_dependents
 from filmstrata.sources.exports import Tables
 from filmstrata.sources.filesystem import LeaseHeld
-from tests.support import JANUARY, NOW, deliver, failing_write, movie, rating, score, staged, tuples
+from filmstrata.sources.warehouse import Warehouse
+from tests.support import JANUARY, NOW, deliver, failing_write, frame, movie, rating, score, staged, tuples
 
 LATER = NOW + timedelta(minutes=5)
 METADATA = {
@@ -50,6 +52,23 @@ def test_only_what_new_rows_reach_is_refreshed(stocked):
     assert stored(stocked, "genre_financials", "genre", "avg_roi", "last_updated") == [("Drama", 200.0, NOW)]
 
 
+def test_an_idle_run_counts_neither_feeds_nor_targets(spark, stocked):
+    refresh(stocked, NOW, check_quality=False)
+    with mock.patch.object(type(spark.range(1)), "count", side_effect=AssertionError("rows were counted")):
+        outcomes = refresh(stocked, LATER)
+    sizes = {name: (outcome.status, outcome.counts.rows_after) for name, outcome in outcomes.items()}
+    assert sizes == dict.fromkeys(TARGETS, ("SKIPPED", 1))
+
+
+def test_rows_added_to_the_seed_are_noticed(spark, tmp_path):
+    for movie_id in (7, 8):
+        delivered = frame(spark, "movies_metadata", [{**METADATA, "id": str(movie_id)}])
+        delivered.write.mode("append").parquet(f"{tmp_path}/seed/movies_metadata.parquet")
+        seeded = Warehouse(spark, f"{tmp_path}/warehouse", f"{tmp_path}/seed")
+        refresh(seeded, NOW, targets=["movies_metadata"])
+    assert stored(seeded, "movies_metadata", "movie_id") == [(7,), (8,)]
+
+
 def test_a_run_logs_its_steps_and_closes_only_its_own_row(stocked):
     run_log = RunLog(stocked)
     other = run_log.open("refresh", NOW - timedelta(minutes=5))

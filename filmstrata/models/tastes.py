@@ -21,6 +21,7 @@ LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 
 # A bias is pulled towards zero as if there were this many more ratings that showed none.
 DAMPING = {"movie_id": 3, "user_id": 2}
+PARTNER = {"movie_id": "user_id", "user_id": "movie_id"}
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,8 @@ def train(ml_ratings: DataFrame, rank: int = 8, iterations: int = 5, regularisat
     """Fit the biases by aggregation, and the tastes by alternating least squares on what the biases leave.
 
     An id's normal equations are sums over its ratings, which Spark adds up before the shuffle. So a movie with a
-    third of all ratings never meets in one task, and how the ratings are split has no effect on the model.
+    third of all ratings never meets in one task, and how the ratings are split has no effect on the model. The
+    ratings are stored once by movie and once by user, so a step shuffles about one sum for each id, not each rating.
     """
     pairs = materialize(rated_pairs(ml_ratings))
     mean = pairs.selectExpr("try_divide(sum(actual_rating * ratings), sum(ratings))").first()[0]
@@ -77,14 +79,16 @@ def train(ml_ratings: DataFrame, rank: int = 8, iterations: int = 5, regularisat
         biases[key] = materialize(_biases(residuals, key, damping))
         biased = spread[key].join(residuals, biases[key].select(key, "bias"))
         residuals = biased.withColumn("residual", F.expr("residual - bias")).drop("bias")
-    residuals = materialize(residuals.select(*DAMPING, "residual"))
+    ordered = {}
+    for key, partner in PARTNER.items():
+        ordered[key] = residuals = materialize(residuals.select(key, partner, "residual").orderBy(key, partner))
 
     drawn = ", ".join(f"xxhash64(user_id, {axis}) / {2**63}D * {(3 / rank) ** 0.5}D" for axis in range(rank))
-    with_partners = residuals.selectExpr("*", f"array({drawn}) AS taste")
-    states, learned = {key: LoopState() for key in DAMPING}, {}
-    for key in [*DAMPING] * iterations:
+    states = {key: LoopState() for key in PARTNER}
+    learned = {"user_id": biases["user_id"].selectExpr("user_id", f"array({drawn}) AS taste")}
+    for key, partner in [*PARTNER.items()] * iterations:
+        with_partners = spread[partner].join(ordered[key], learned[partner])
         learned[key] = states[key].store(_least_squares(with_partners, key, rank, regularisation))
-        with_partners = spread[key].join(residuals, learned[key])
     sides = (partial(materialize, biases[key].join(learned[key], key)) for key in ("user_id", "movie_id"))
     return TasteModel(mean, rank, *side_by_side(ml_ratings.sparkSession, sides))
 

@@ -12,7 +12,7 @@ from filmstrata.models import recommendations, tastes
 from filmstrata.queries import audience, audience_sql, movies, movies_sql
 from filmstrata.streaming.audience_summaries import genre_audience, summarise_new_deliveries
 from tests.odd_rows import odd_tables
-from tests.plan_checks import checking_every_write
+from tests.plan_checks import checking_every_write, counting_rows
 from tests.support import (
     AS_IF_LARGE,
     JANUARY,
@@ -150,6 +150,16 @@ def test_tastes_are_learned_alike_however_the_ratings_are_split(spark):
     assert split == [(user, film, pytest.approx(guess, abs=1e-9)) for user, film, guess in tuples(whole, *columns)]
 
 
+def test_a_training_step_shuffles_about_one_sum_for_each_id(spark):
+    dice, users, films, shuffled = random.Random(5), 200, 100, []
+    given = [rating(user, film, dice.randint(1, 5)) for user in range(users) for film in dice.sample(range(films), 20)]
+    for iterations in (1, 2):
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), counting_rows(spark) as rows:
+            tastes.train(frame(spark, "ml_ratings", given), iterations=iterations)
+        shuffled.append(rows.shuffled)
+    assert shuffled[1] - shuffled[0] < 1.2 * (users + films)
+
+
 def test_held_out_ratings_influence_no_prediction(spark):
     def predictions(rows):
         return tuples(

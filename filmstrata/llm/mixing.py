@@ -4,8 +4,9 @@ Each source is a queue of its documents in a shuffled order, which comes round u
 finishes at the virtual time: words of its source so far, divided by the source's target. The mix is all queues sorted
 by that time and cut off at the budget, so every stretch of it has the sources in their target proportions.
 
-Both running totals come from range sorts with one offset for each range, so a hot source spreads over many tasks.
-Only ids and sizes are sorted, and neither documents nor sources are collected.
+Both running totals come from range sorts with one offset for each range, so a hot source spreads over many tasks. It
+is salted to meet its target, if the sources are too many to broadcast. Only ids and sizes are sorted, and neither
+documents nor sources are collected.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.llm.corpus import ROW_KEY, keyed_rows, row_key, store
+from filmstrata.operators.joins import join_skewed
 from filmstrata.operators.ranking import ascending, cumulative_counts, number_rows
+from filmstrata.operators.rows import union_all
 
 MAX_EPOCHS = 3
 SEED = 0
@@ -61,14 +64,16 @@ def mix_sources(
         budget = sources.agg(F.sum("source_size")).first()[0] or 0
     most = F.col("source_size") * max_epochs
     target = F.least(most, F.col("weight") * _words_per_weight(sources, most, budget))
-    placed = queued.join(sources.withColumn("target", target), "queue")
+    placed = join_skewed(queued, sources.withColumn("target", target), "queue")
 
     rounds = placed.where("size > 0 AND target > 0").withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
     finish = F.expr("(epoch * source_size + slot - first_slot) / target AS finish")
     timed = rounds.select(*ROW_KEY, "queue", "slot", "size", "epoch", F.struct(finish, "epoch", "slot").alias("order"))
     within_budget = cumulative_counts(timed, "order", "size").where(F.col("count_so_far") <= budget)
     draws = within_budget.selectExpr(*ROW_KEY, "queue", "slot", "epoch", "count_so_far - size AS offset")
-    shares = placed.join(draws.groupBy("slot").count(), "slot", "left").selectExpr(
+    # Any number of documents without words can share a slot, so they stay out of this join.
+    counted = placed.where("size > 0").join(draws.groupBy("slot").count(), "slot", "left")
+    shares = union_all([counted, placed.where("size = 0")]).selectExpr(
         "doc_id", "queue.source", "size", "source_size", "target", "coalesce(count, 0) * size AS taken"
     )
     return Mix(shares, draws.drop("slot"))

@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from filmstrata.llm.mixing import mix_sources, mixed_documents, repeating_weights
+from filmstrata.operators.ranking import cumulative_counts
 from tests.llm.corpora import CLASHING, ODD_DOCUMENTS, with_clashing_columns
+from tests.plan_checks import largest_share
 from tests.support import in_order, rows_of, tuples
 
 LONGEST = 20
@@ -56,6 +59,17 @@ def test_excess_is_reshared_until_no_source_is_over_and_the_stream_stays_in_prop
     assert dict(rounds.collect()) == {"tiny": [3], "small": [3], "hot": [0, 1], None: [1, 2]}
 
 
+@pytest.mark.parametrize("text", ["word", ""], ids=["with words", "without words"])
+def test_no_task_gets_a_hot_source_whole(spark, as_if_large, text):
+    rows = [(n, text, None) if n % 2 else (n, "word", f"source {n % 200}") for n in range(2000)]
+    given = weights(spark, Counter(source for *_, source in rows))
+    with mock.patch("filmstrata.llm.mixing.cumulative_counts", wraps=cumulative_counts) as totals:
+        shares = mix_sources(corpus(spark, rows), given).shares
+    assert largest_share(totals.call_args.args[0]) < 0.3
+    assert largest_share(shares) < 0.3
+    assert tuples(shares, "doc_id", "taken") == [(doc_id, len(own.split())) for doc_id, own, _ in rows]
+
+
 def test_the_seed_decides_and_the_partitioning_does_not(spark):
     rows, given = sources_of({"a": 900, "b": 100}), weights(spark, {"a": 0.1, "b": 0.7})
     runs = [(1, 0), (7, 0), (1, 1)]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.llm.corpus import store, whole_text
 from filmstrata.llm.expressions import end_to_end, let, substrings
+from filmstrata.operators.joins import SkewedKeys, join_skewed
 from filmstrata.operators.ranking import number_rows
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -155,14 +156,18 @@ def _fields(piece: Column, *names: str) -> Column:
 
 
 def _in_segments(turns: DataFrame, limit: int) -> DataFrame:
-    """Add `segment`. Only the turns of long conversations are numbered for it, by a range sort over many tasks."""
+    """Add `segment`. Only the turns of long conversations are numbered for it, by a range sort over many tasks.
+
+    Where those are too many to broadcast, a hot one is salted in each join.
+    """
     # Inside a struct, null is a key like any other.
     keyed = turns.withColumn("key", F.struct("conv_id"))
     long = store(keyed.groupBy("key").count().where(F.col("count") > limit).select("key"))
     first_segment = F.lit(0).cast("bigint").alias("segment")
     if long.isEmpty():
         return turns.select("conv_id", "said", first_segment)
-    numbered = number_rows(store(keyed.join(long, "key", "left_semi")), [F.col("key"), F.col("said")], "number")
-    firsts = numbered.groupBy("key").agg(F.min("number").alias("first"))
-    cut = numbered.join(firsts, "key").selectExpr("conv_id", "said", f"(number - first) DIV {limit} AS segment")
-    return keyed.join(long, "key", "left_anti").select("conv_id", "said", first_segment).union(cut)
+    spread = SkewedKeys(keyed.select("key"))
+    numbered = number_rows(store(spread.join(keyed, long, "left_semi")), [F.col("key"), F.col("said")], "number")
+    firsts = store(numbered.groupBy("key").agg(F.min("number").alias("first")))
+    cut = join_skewed(numbered, firsts, "key").selectExpr("conv_id", "said", f"(number - first) DIV {limit} AS segment")
+    return spread.join(keyed, long, "left_anti").select("conv_id", "said", first_segment).union(cut)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.llm.chat import PART, PartVisitor, format_conversations, read_masked, read_turns, with_text_parts
 from tests.llm.corpora import with_clashing_columns
+from tests.plan_checks import plan_of
 from tests.support import rows_of
 
 
@@ -81,6 +82,16 @@ def test_no_text_or_role_can_break_the_round_trip(spark, as_if_large, turns_per_
     assert found_sizes == {conv_id: [3] if conv_id == -1 else sizes for conv_id in said}
 
 
+def test_a_hot_conversation_is_salted_in_every_join(spark, as_if_large):
+    rows = [(None if n % 2 else n, n, "assistant", str(n)) for n in range(1200)]
+    formatted = format_conversations(text_turns(spark, rows))
+    joins = [line for line in plan_of(formatted).splitlines() if "SortMergeJoin" in line]
+    assert joins and all("_salt" in join for join in joins)
+    turns, _, sizes = read_back(formatted)
+    assert turns[None] == [("assistant", str(n)) for n in range(1, 1200, 2)]
+    assert sizes == {None: [256, 256, 88]} | {n: [1] for n in range(0, 1200, 2)}
+
+
 def test_ties_repeats_nulls_and_very_long_texts(spark):
     long = "<|word " * 300_000
     rows = [(1, None, "assistant", long), (1, 1, "user", "b"), *[(1, 1, "user", "a")] * 2, (1, 0, None, None)]

@@ -61,7 +61,7 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in each document: how many of each kind, a digest of those that the rules find, and all places."""
     documents = read_table(spark, folder, "documents")
-    scanned = scan_secrets(documents, StringModel.fit(labelled_strings(documents)))
+    scanned = scan_secrets(documents, StringModel.fit(labelled_strings(documents)), whole_matches=True)
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))

@@ -104,15 +104,16 @@ def labelled_strings(documents: DataFrame, texts: int = TRAINING_TEXTS, strings:
     return phrases.orderBy(F.xxhash64(phrase), phrase).limit(strings).select(both)
 
 
-def secret_spans(text: Column, model: StringModel) -> Column:
+def secret_spans(text: Column, model: StringModel, whole_matches: bool = False) -> Column:
     """The secrets of a text as `start`, `end` and `kind`, by start and then in the order of `KINDS`.
 
     Places are code points, the end exclusive. An `assign` span is the value, without the name that it is given to.
-    Spans of different kinds may overlap. A null text has none.
+    With `whole_matches` it starts at that name. Spans of different kinds may overlap. A null text has none.
     """
 
     def long_value(assignment: Column) -> Column:
-        return let(F.regexp_extract(assignment, ASSIGNMENT, 1), lambda it: F.when(F.length(it) >= SHORTEST_VALUE, it))
+        value = F.regexp_extract(assignment, ASSIGNMENT, 1)
+        return let(value, lambda it: F.when(F.length(it) >= SHORTEST_VALUE, assignment if whole_matches else it))
 
     def in_order(whole: Column) -> Column:
         found = F.concat(
@@ -126,9 +127,9 @@ def secret_spans(text: Column, model: StringModel) -> Column:
     return let(whole_text(text), in_order)
 
 
-def scan_secrets(documents: DataFrame, model: StringModel) -> DataFrame:
+def scan_secrets(documents: DataFrame, model: StringModel, whole_matches: bool = False) -> DataFrame:
     """For each row, repeated or not: `doc_id` and its `secret_spans` as `secrets`."""
-    return documents.select("doc_id", secret_spans(F.col("text"), model).alias("secrets"))
+    return documents.select("doc_id", secret_spans(F.col("text"), model, whole_matches).alias("secrets"))
 
 
 def redact_secrets(documents: DataFrame, model: StringModel, blank: str = BLANK) -> DataFrame:

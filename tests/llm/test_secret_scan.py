@@ -1,5 +1,6 @@
 """The rules against Python's regular expressions, and the Markov models on strings that they were not trained on."""
 
+import hashlib
 import random
 import re
 import string
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.llm.queries import secret_findings
 from filmstrata.llm.secret_scan import StringModel, labelled_strings, redact_secrets, scan_secrets
 from tests.llm.corpora import CLASHING, ODD_DOCUMENTS, documents
 from tests.support import data_folder, in_order, rows_of, tuples
@@ -47,6 +49,18 @@ def test_the_rules_find_the_leftmost_matches_by_code_point(spark, model):
     assert in_order(found) == in_order((doc_id, by_rules(text)) for doc_id, text in rows)
 
 
+def test_the_report_spans_an_assignment_from_its_name_on(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{HEX}"'), (2, f"passwd:1234567 apikey={ACCESS}"), (3, None)]
+    rows_of(spark, "doc_id bigint, text string", rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(1, 1, 0, 1, "assign:2:43,hex:11:43"), (2, 1, 1, 0, "assign:15:38,access:22:38"), (3, 0, 0, 0, "")]
+    report = secret_findings(spark, str(tmp_path))
+    assert tuples(report, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256") == [
+        (*counts, hashlib.sha256(spans.encode()).hexdigest()) for *counts, spans in expected
+    ]
+    for (_, found), (*_, spans) in zip(tuples(report, "doc_id", "spans"), expected):
+        assert ",".join(one for one in found.split(",") if not one.startswith("random")) == spans
+
+
 def test_unseen_keys_look_random_and_real_identifiers_do_not(spark, model):
     dice = random.Random(8)
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0123456789ABCDEF"]

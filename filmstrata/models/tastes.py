@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from itertools import cycle
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.concurrency import side_by_side
 from filmstrata.functions.arithmetic import mean_of_tenths, tenths
 from filmstrata.functions.times import at
-from filmstrata.operators.joins import SkewedKeys, join_skewed
+from filmstrata.models.blocks import Blocks, Rated, Vectors, in_blocks, with_vectors
+from filmstrata.operators.joins import join_skewed
 from filmstrata.sources.scratch import LoopState, materialize
 
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
@@ -65,61 +67,72 @@ def rated_pairs(ml_ratings: DataFrame) -> DataFrame:
 def train(ml_ratings: DataFrame, rank: int = 8, iterations: int = 5, regularisation: float = 0.1) -> TasteModel:
     """Fit the biases by aggregation, and the tastes by alternating least squares on what the biases leave.
 
-    An id's normal equations are sums over its ratings, which Spark adds up before the shuffle. So a movie with a
-    third of all ratings never meets in one task, and how the ratings are split has no effect on the model. The
-    ratings are stored once by movie and once by user, so a step shuffles about one sum for each id, not each rating.
+    The ratings are stored in blocks, once by movie and once by user, and no step shuffles them again. An id's normal
+    equations are sums over its ratings. So a movie with a third of all ratings never meets in one task, and how the
+    ratings are split has no effect on the model.
     """
     pairs = materialize(rated_pairs(ml_ratings))
     mean = pairs.selectExpr("try_divide(sum(actual_rating * ratings), sum(ratings))").first()[0]
     mean = (LOWEST_RATING + HIGHEST_RATING) / 2 if mean is None else mean
-    spread = {key: SkewedKeys(pairs.select(key)) for key in DAMPING}
-
-    residuals, biases = pairs.withColumn("residual", F.col("actual_rating") - mean), {}
+    blocks, biases = in_blocks(pairs, list(PARTNER)), {}
     for key, damping in DAMPING.items():
-        biases[key] = materialize(_biases(residuals, key, damping))
-        biased = spread[key].join(residuals, biases[key].select(key, "bias"))
-        residuals = biased.withColumn("residual", F.expr("residual - bias")).drop("bias")
-    ordered = {}
-    for key, partner in PARTNER.items():
-        ordered[key] = residuals = materialize(residuals.select(key, partner, "residual").orderBy(key, partner))
-
-    drawn = ", ".join(f"xxhash64(user_id, {axis}) / {2**63}D * {(3 / rank) ** 0.5}D" for axis in range(rank))
-    states = {key: LoopState() for key in PARTNER}
-    learned = {"user_id": biases["user_id"].selectExpr("user_id", f"array({drawn}) AS taste")}
-    for key, partner in [*PARTNER.items()] * iterations:
-        with_partners = spread[partner].join(ordered[key], learned[partner])
-        learned[key] = states[key].store(_least_squares(with_partners, key, rank, regularisation))
-    sides = (partial(materialize, biases[key].join(learned[key], key)) for key in ("user_id", "movie_id"))
+        biases[key] = _biases(blocks[key], [earlier.sent for earlier in biases.values()], mean, damping)
+
+    drawn = ", ".join(f"xxhash64(id, {axis}) / {2**63}D * {(3 / rank) ** 0.5}D" for axis in range(rank))
+    sent = with_vectors(biases["user_id"].sent, f"array({drawn})")
+    states, learned = {key: LoopState() for key in PARTNER}, {}
+    for steps_left, (key, partner) in zip(reversed(range(2 * iterations)), cycle(PARTNER.items())):
+        kept, sent = blocks[key].fit(
+            *_least_squares(mean, rank, regularisation),
+            states[key],
+            partners=[biases[partner].sent, sent],
+            own=biases[key].kept,
+            keep=steps_left < 2,
+            send=rank if steps_left else 0,
+        )
+        learned[key] = blocks[key].unpack(kept)
+    columns = ("BIGINT(vector[1]) AS ratings", "vector[2] AS plain_mean", "vector[0] AS bias")
+    sides = (
+        partial(materialize, learned[key].selectExpr(f"id AS {key}", *columns, f"slice(vector, 4, {rank}) AS taste"))
+        for key in ("user_id", "movie_id")
+    )
     return TasteModel(mean, rank, *side_by_side(ml_ratings.sparkSession, sides))
 
 
-def _biases(pairs: DataFrame, key: str, damping: float) -> DataFrame:
-    """Each id's damped mean residual."""
-    return pairs.groupBy(key).agg(
-        F.expr("sum(ratings) AS ratings"),
-        F.expr("sum(actual_rating * ratings) / sum(ratings) AS plain_mean"),
-        F.expr(f"sum(residual) / (count(*) + {damping}) AS bias"),
-    )
+def _biases(side: Blocks, earlier: list[DataFrame], mean: float, damping: float) -> Vectors:
+    """Each id's damped mean residual after its partners' `earlier` biases, its number of ratings and their mean."""
+
+    # Nested, like those below, so that they are shipped by value and the executors need not have this package.
+    def add_up(rated: Rated) -> np.ndarray:
+        residuals = rated.values - mean - sum(bias[:, 0] for bias in rated.partners)
+        starts = rated.pairs.cumsum() - rated.pairs
+        return np.column_stack([rated.pairs, rated.ratings, rated.total, np.add.reduceat(residuals, starts)])
 
+    def solve(sums: np.ndarray) -> np.ndarray:
+        pairs, ratings, total, residual = sums.T
+        return np.column_stack([residual / (pairs + damping), ratings, total / ratings])
 
-def _least_squares(with_partners: DataFrame, key: str, rank: int, regularisation: float) -> DataFrame:
-    """For each id, the `taste` that best explains its residuals by its partners' tastes."""
+    return side.fit(add_up, solve, LoopState(), earlier, send=1)
+
+
+def _least_squares(mean: float, rank: int, regularisation: float) -> tuple[Callable, Callable]:
+    """How to add up and solve for the taste that best explains an id's residuals by its partners' tastes."""
     rows, columns = np.triu_indices(rank)
 
-    # Nested, so that it is shipped by value and the executors need not have this package.
-    @F.arrow_udf("array<double>")
-    def solve(equations: pa.Array) -> pa.Array:
-        counts, targets, products = np.hsplit(equations.flatten().to_numpy().reshape(len(equations), -1), [1, 1 + rank])
-        matrices = np.empty((len(equations), rank, rank))
+    def add_up(rated: Rated) -> np.ndarray:
+        biases, tastes = rated.partners
+        residuals = rated.values - mean - biases[:, 0] - np.repeat(rated.own[:, 0], rated.pairs)
+        axes, starts = tastes.T.copy(), rated.pairs.cumsum() - rated.pairs
+        terms = [(residuals, axis) for axis in axes] + [(axes[row], axes[column]) for row, column in zip(rows, columns)]
+        return np.array([rated.pairs, *(np.add.reduceat(left * right, starts) for left, right in terms)]).T
+
+    def solve(sums: np.ndarray) -> np.ndarray:
+        counts, targets, products = np.hsplit(sums, [1, 1 + rank])
+        matrices = np.empty((len(sums), rank, rank))
         matrices[:, rows, columns] = matrices[:, columns, rows] = products + regularisation * counts * (rows == columns)
-        solved = np.linalg.solve(matrices, targets[:, :, None])
-        return pa.ListArray.from_arrays(np.arange(0, solved.size + 1, rank, np.int32), solved.ravel())
-
-    terms = [f"residual * t{axis}" for axis in range(rank)]
-    terms += [f"t{row} * t{column}" for row, column in zip(rows, columns)]
-    axes = with_partners.selectExpr(key, "residual", *(f"taste[{axis}] AS t{axis}" for axis in range(rank)))
-    summed = axes.groupBy(key).agg(F.expr(f"array(count(*), {', '.join(f'sum({term})' for term in terms)}) AS sums"))
-    return summed.select(key, solve("sums").alias("taste"))
+        return np.linalg.solve(matrices, targets[:, :, None])[:, :, 0]
+
+    return add_up, solve
 
 
 def backtest(ml_ratings: DataFrame, cutoff: datetime) -> DataFrame:

@@ -69,9 +69,9 @@ class LoopState:
     def __init__(self) -> None:
         self._folder: OwnFolder | None = None
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, **options: object) -> DataFrame:
         previous, self._folder = self._folder, scratch_folder(rows.sparkSession, "pass")
-        stored = materialize(rows, self._folder)
+        stored = materialize(rows, self._folder, **options)
         if previous:
             previous.remove()
         return stored

@@ -48,7 +48,7 @@ def checking_every_write() -> Iterator[None]:
 
 @contextmanager
 def counting_rows(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """Once the block has ended, how many rows its jobs have `shuffled` and `stored`."""
+    """Once the block has ended, how many rows its jobs have `shuffled` and `stored`, and the `bytes` of both."""
     context, counted = spark._jsc.sc(), SimpleNamespace()
 
     def stages() -> Iterator:
@@ -63,4 +63,5 @@ def counting_rows(spark: SparkSession) -> Iterator[SimpleNamespace]:
     own = list(takewhile(lambda stage: stage.stageId() > last, stages()))
     counted.shuffled = sum(stage.shuffleWriteRecords() for stage in own)
     counted.stored = sum(stage.outputRecords() for stage in own)
+    counted.bytes = sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in own)
     assert counted.shuffled and counted.stored

@@ -5,10 +5,11 @@ import random
 from collections import defaultdict
 from datetime import datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from filmstrata.models import recommendations, tastes
+from filmstrata.models import blocks, recommendations, tastes
 from filmstrata.queries import audience, audience_sql, movies, movies_sql
 from filmstrata.streaming.audience_summaries import genre_audience, summarise_new_deliveries
 from tests.odd_rows import odd_tables
@@ -160,6 +161,43 @@ def test_a_training_step_shuffles_about_one_sum_for_each_id(spark):
     assert shuffled[1] - shuffled[0] < 1.2 * (users + films)
 
 
+def test_a_training_step_moves_no_ratings_when_nothing_can_be_broadcast(spark, as_if_large):
+    dice, moved = random.Random(6), []
+    given = [rating(user, film, dice.randint(1, 5)) for user in range(200) for film in range(200)]
+    for iterations in (1, 2):
+        with counting_rows(spark) as counted:
+            tastes.train(frame(spark, "ml_ratings", given), iterations=iterations)
+        moved.append(counted)
+    assert moved[1].shuffled - moved[0].shuffled < len(given) / 10
+    assert moved[1].bytes - moved[0].bytes < 10 * len(given)
+
+
+def test_blocks_with_hot_ids_give_the_model_of_plain_least_squares(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(blocks, "PAIRS_PER_BLOCK", 100)
+    monkeypatch.setattr(blocks, "PAIRS_PER_BATCH", 16)
+    dice, keys = random.Random(7), ("user_id", "movie_id")
+    pairs = {(dice.randrange(150), dice.randrange(150)) for _ in range(600)}
+    pairs = sorted(pairs | {pair for n in range(200) for pair in ((0, n), (n, 0))})
+    values = np.array([dice.randint(1, 5) for _ in pairs], float)
+    given = frame(spark, "ml_ratings", [rating(*pair, float(value)) for pair, value in zip(pairs, values)])
+    with counting_rows(spark) as counted, checking_every_write():
+        model = tastes.train(given, iterations=2)
+    assert counted.shuffled < 5 * len(pairs)
+
+    ids = dict(zip(keys, np.array(pairs).T))
+    sides = {key: side.orderBy(key).collect() for key, side in zip(keys, (model.users, model.movies))}
+    residuals = values - values.mean()
+    for key, damping in tastes.DAMPING.items():
+        biases = np.bincount(ids[key], residuals) / (np.bincount(ids[key]) + damping)
+        assert [row.bias for row in sides[key]] == pytest.approx(biases, abs=1e-12)
+        residuals = residuals - biases[ids[key]]
+    offers = np.array([row.taste for row in sides["movie_id"]])[ids["movie_id"]]
+    for user in sides["user_id"]:
+        theirs = ids["user_id"] == user.user_id
+        matrix = offers[theirs].T @ offers[theirs] + 0.1 * theirs.sum() * np.eye(model.rank)
+        assert user.taste == pytest.approx(np.linalg.solve(matrix, residuals[theirs] @ offers[theirs]), abs=1e-12)
+
+
 def test_held_out_ratings_influence_no_prediction(spark):
     def predictions(rows):
         return tuples(

@@ -7,6 +7,7 @@ pruning of Teflioudi, Gemulla and Mykytiuk, "LEMP: Fast retrieval of large entri
 
 The further blocks are also cut by direction: movies of like ceiling go together if their tastes have the same signs.
 A block's ceiling for a user then counts only the axes on which the user and some movie of the block agree.
+Those blocks are large, so that a user is sent to few of them, and each task prunes by length again within its own.
 """
 
 from __future__ import annotations
@@ -36,8 +37,13 @@ LENGTH_SHARES = (0.0, 0.125, 0.25, 0.5, 1.0)
 USERS_PER_TILE = 4096
 PLACES_PER_BLOCK = 1024
 
-# This many users' scores for one block fit in a processor's cache.
-USERS_IN_CACHE = 64
+# A tile of a further block has this many times the users and the movies.
+FURTHER_USERS, FURTHER_MOVIES = 8, 64
+
+# The scores of this many users for this many movies fit in a processor's cache.
+USERS_IN_CACHE, MOVIES_IN_CACHE = 64, 1024
+
+_CHOICE = ("user_id", "position", "movie_id", "score")
 
 
 def recommend(
@@ -53,7 +59,9 @@ def recommend(
     movies = materialize(_with_taste(listed, model.movies, "movie_id", model.rank))
     users = materialize(_with_taste(rated.select("user_id").distinct(), model.users, "user_id", model.rank))
     chosen = best_unrated(users, movies, rated, k, places_per_block)
-    described = join_skewed(chosen, movies.select("movie_id", "title", "genres"), "movie_id")
+    # Far fewer movies are chosen than listed, so their titles can usually be broadcast and the choices need not move.
+    titles = movies.select("movie_id", "title", "genres").join(chosen.select("movie_id").distinct(), "movie_id")
+    described = join_skewed(chosen, materialize(titles), "movie_id")
     predicted = on_scale(F.col("score") + model.mean).alias("predicted_rating")
     return described.select("user_id", "position", "movie_id", "title", "genres", predicted)
 
@@ -66,25 +74,29 @@ def best_unrated(users: DataFrame, movies: DataFrame, rated: DataFrame, k: int,
     longest = users.agg(F.max("length")).first()[0] or 1.0
     lengths = [longest * share for share in LENGTH_SHARES]
     blocked, ceilings = _in_blocks(movies, lengths, places_per_block)
-    head = blocked.where("block = 0")
+    head = materialize(blocked.where("block = 0"))
     seen = join_skewed(rated, head.select("movie_id", "block"), "movie_id")
-    first = materialize(_best_per_block(users.selectExpr("*", "0L AS block"), head, seen, k))
+    scored = _best_per_block(users.selectExpr("*", "0L AS block"), head, seen, k, USERS_PER_TILE)
+    first = materialize(scored.select(*_CHOICE, _last_block_in_reach(ceilings, lengths).alias("last_block")))
     found = first.where("movie_id IS NOT NULL")
-
-    last_choices = first.where(F.col("position") == k).select("user_id", F.col("score").alias("to_beat"))
-    depths = users.join(last_choices, "user_id").withColumn("last_block", _last_block_in_reach(ceilings, lengths))
-    unsettled = materialize(depths.where("last_block > 0"))
-    if unsettled.isEmpty():
-        return found
-    tail, last_of_tier = _by_direction(blocked.where("block > 0"), places_per_block)
-    reaching = unsettled.withColumn("last_block", last_of_tier[F.expr(_tier("last_block"))])
-    theirs = join_skewed(rated, reaching.select("user_id", "last_block"), "user_id")
+    final, so_far = (found.where(f"last_block {sign} 0").select(*_CHOICE) for sign in "=>")
+
+    depths = first.where(f"position = {k} AND last_block > 0").selectExpr("user_id", "score AS to_beat", "last_block")
+    depths = materialize(depths)
+    if not (deepest := depths.agg(F.max("last_block")).first()[0]):
+        return final
+    unsettled = materialize(users.join(depths, "user_id"))
+    in_reach = blocked.where(F.col("block").between(1, deepest))
+    tail, last_of_tier = _by_direction(in_reach, FURTHER_MOVIES * places_per_block)
+    reach = last_of_tier[F.expr(_tier("last_block"))]
+    reaching = unsettled.withColumn("last_block", reach)
+    theirs = join_skewed(rated, depths.select("user_id", reach.alias("last_block")), "user_id")
     seen = join_skewed(theirs, tail.select("movie_id", "block"), "movie_id", probe=rated)
     requests = _promising(repeat_rows(reaching, "last_block", number="block"), tail, lengths)
-    further = _best_per_block(requests, tail, seen.where("block <= last_block"), k)
-    contenders = found.join(unsettled, "user_id", "left_semi").unionByName(further)
+    further = _best_per_block(requests, tail, seen.where("block <= last_block"), k, FURTHER_USERS * USERS_PER_TILE)
+    contenders = so_far.union(further.select(*_CHOICE))
     settled = materialize(top_per_group(contenders, ["user_id"], best_first("score", "movie_id"), k))
-    return found.join(unsettled, "user_id", "left_anti").unionByName(settled)
+    return final.unionByName(settled)
 
 
 def _with_taste(ids: DataFrame, learned: DataFrame, key: str, rank: int) -> DataFrame:
@@ -152,26 +164,32 @@ def _promising(requests: DataFrame, movies: DataFrame, lengths: list[float]) ->
     )
     gains = [f"greatest(taste[{axis}] * _min{axis}, taste[{axis}] * _max{axis})" for axis in range(rank)]
     agreeing = " + ".join(f"IF({gain} > 0, pow(taste[{axis}], 2), 0)" for axis, gain in enumerate(gains))
-    by_length = _ceiling_at(F.expr(f"sqrt({agreeing})"), lengths, [F.col(f"_height{n}") for n in range(len(lengths))])
+    heights = [F.col(f"_height{n}") for n in range(len(lengths))]
+    # Through a lambda, so that the long sum is computed once and not for each line.
+    by_length = F.transform(F.expr(f"array(sqrt({agreeing}))"), lambda length: _ceiling_at(length, lengths, heights))[0]
     ceiling = F.least(by_length, F.expr(" + ".join(["_height0", *gains])))
     bounded = join_skewed(requests, materialize(limits), "block")
     return bounded.where(F.col("bias") + ceiling > F.col("to_beat")).select(*requests.columns)
 
 
-def _best_per_block(requests: DataFrame, movies: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+def _best_per_block(requests: DataFrame, movies: DataFrame, seen: DataFrame, k: int, tile_users: int) -> DataFrame:
     """For each request of a user for a `block`, the `k` best movies there that the user has not `seen`.
 
     If the requests say what score is `to_beat`, only such movies are returned. Otherwise every request gets `k`
-    rows, and those for which no movie is left have a null `movie_id` and a score of minus infinity.
+    rows, and those for which no movie is left have a null `movie_id` and a score of minus infinity. Each row also
+    has the user's `bias` and `length`, and the last of the `k` scores as `to_beat`.
     """
-    demand = materialize(requests.groupBy("block").agg(F.ceil(F.count("*") / USERS_PER_TILE).alias("tiles")))
-    of_users = union_all([requests, seen.select("user_id", "movie_id", "block").distinct()])
+    demand = materialize(requests.groupBy("block").agg(F.ceil(F.count("*") / tile_users).alias("tiles")))
+    # An empty taste, because Spark takes quadratic time to hand a run of null arrays to Arrow.
+    seen = seen.select("user_id", "movie_id", "block").distinct().withColumn("taste", F.array().cast("array<double>"))
+    of_users = union_all([requests, seen])
     dealt = join_skewed(of_users, demand, "block").withColumn("tile", F.expr("pmod(xxhash64(user_id), tiles)"))
     copied = movies.join(demand, "block").withColumn("tile", F.expr("explode(sequence(0L, tiles - 1))"))
     # The rows are small for the work that they cause, so their tasks must not be merged by size.
-    tiles = union_all([dealt, copied]).drop("tiles", "length")
+    tiles = union_all([dealt, copied]).drop("tiles")
     tiles = tiles.repartition(shuffle_partitions(requests.sparkSession), "block", "tile").groupBy("block", "tile")
-    return tiles.applyInArrow(_tile_scorer(k), "user_id bigint, position int, movie_id bigint, score double")
+    choices = "user_id bigint, position int, movie_id bigint, score double, bias double, length double, to_beat double"
+    return tiles.applyInArrow(_tile_scorer(k), choices)
 
 
 def _tile_scorer(k: int) -> Callable[[pa.Table], pa.Table]:
@@ -180,28 +198,41 @@ def _tile_scorer(k: int) -> Callable[[pa.Table], pa.Table]:
     def tastes(rows: pa.Table) -> np.ndarray:
         return pc.list_flatten(rows["taste"]).to_numpy().reshape(len(rows), -1)
 
+    def rivals(likes: np.ndarray, offers: np.ndarray, near: np.ndarray, to_beat: np.ndarray) -> np.ndarray:
+        """Those of the `near` movies that beat the last choice of any of these users."""
+        parts = np.array_split(near, len(near) // MOVIES_IN_CACHE + 1)
+        return np.concatenate([part[(likes @ offers.take(part, 0).T > to_beat[:, None]).any(0)] for part in parts])
+
     def score_tile(tile: pa.Table) -> pa.Table:
         has_user, has_movie = pc.field("user_id").is_valid(), pc.field("movie_id").is_valid()
-        users, movies = tile.filter(~has_movie).sort_by("user_id"), tile.filter(~has_user).sort_by("movie_id")
+        users, movies = tile.filter(~has_movie).sort_by("length"), tile.filter(~has_user).sort_by("movie_id")
         if not len(users) or not len(movies):
             return pa.table({})
         user_ids, movie_ids = users["user_id"].to_numpy(), movies["movie_id"].to_numpy()
         seen = tile.select(["user_id", "movie_id"]).filter(pc.field("user_id").isin(user_ids) & has_movie)
-        seen = seen.sort_by("user_id")
-        seen_user = np.searchsorted(user_ids, seen["user_id"])
-        seen_movie = np.searchsorted(movie_ids, seen["movie_id"])
-        likes = np.column_stack([tastes(users), users["bias"], np.ones(len(users))])
-        offers = np.vstack([tastes(movies).T, np.ones(len(movies)), movies["bias"]])
-
-        picks, best = np.empty((len(users), k), np.int64), np.empty((len(users), k))
+        seen = seen.append_column("place", pc.index_in(seen["user_id"], users["user_id"])).sort_by("place")
+        seen_user, seen_movie = seen["place"].to_numpy(), np.searchsorted(movie_ids, seen["movie_id"])
+        (leniency, reach), (quality, length) = (np.array([side["bias"], side["length"]]) for side in (users, movies))
+        likes = np.column_stack([tastes(users), leniency, np.ones(len(users))])
+        offers = np.column_stack([tastes(movies), np.ones(len(movies)), quality])
+        to_beat = users["to_beat"].to_numpy() if "to_beat" in tile.column_names else None
+
+        picks, best = np.zeros((len(users), k), np.int64), np.full((len(users), k), -np.inf)
         for start in range(0, len(users), USERS_IN_CACHE):
-            scores = likes[start : start + USERS_IN_CACHE] @ offers
-            theirs = slice(*np.searchsorted(seen_user, [start, start + USERS_IN_CACHE]))
-            scores[seen_user[theirs] - start, seen_movie[theirs]] = -np.inf
+            some, tried = slice(start, start + USERS_IN_CACHE), np.arange(len(movies))
+            if to_beat is not None:
+                near = tried[quality + reach[some].max() * length >= (to_beat[some] - leniency[some]).min()]
+                if not len(tried := rivals(likes[some], offers, near, to_beat[some])):
+                    continue
+            scores = likes[some] @ offers.take(tried, 0).T
+            theirs = slice(*np.searchsorted(seen_user, np.int32([some.start, some.stop])))
+            columns = np.searchsorted(tried, seen_movie[theirs])
+            among = tried.take(columns, mode="clip") == seen_movie[theirs]
+            scores[seen_user[theirs][among] - start, columns[among]] = -np.inf
             rows = np.arange(len(scores))
             for position in range(k):
                 top = scores.argmax(axis=1)
-                picks[start + rows, position], best[start + rows, position] = top, scores[rows, top]
+                picks[some, position], best[some, position] = tried[top], scores[rows, top]
                 scores[rows, top] = -np.inf
 
         choices = pa.table({
@@ -209,9 +240,9 @@ def _tile_scorer(k: int) -> Callable[[pa.Table], pa.Table]:
             "position": np.tile(np.arange(1, k + 1, dtype=np.int32), len(users)),
             "movie_id": pa.array(movie_ids[picks.ravel()], mask=np.isneginf(best.ravel())),
             "score": best.ravel(),
+            **{name: np.repeat(users[name].to_numpy(), k) for name in ("bias", "length")},
+            "to_beat": np.repeat(best[:, -1], k),
         })
-        if "to_beat" in tile.column_names:
-            return choices.filter(best.ravel() > np.repeat(users["to_beat"].to_numpy(), k))
-        return choices
+        return choices if to_beat is None else choices.filter(best.ravel() > np.repeat(to_beat, k))
 
     return score_tile

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.models import blocks, recommendations, tastes
 from filmstrata.queries import audience, audience_sql, movies, movies_sql
+from filmstrata.sources.scratch import materialize
 from filmstrata.streaming.audience_summaries import genre_audience, summarise_new_deliveries
 from tests.odd_rows import odd_tables
 from tests.plan_checks import checking_every_write, counting_rows
@@ -218,6 +219,20 @@ def test_recommendations_follow_the_users_camp(spark):
     assert chosen.where("(user_id + movie_id) % 2 != 0").isEmpty()
 
 
+def test_settled_choices_are_not_shuffled_to_meet_their_titles(spark):
+    users, films = 2000, 20_000
+    ratings = frame(spark, "ml_ratings", [rating(user, user % 20, 1 + user % 5) for user in range(users)])
+    listed = frame(spark, "ml_movies", ({"movie_id": film, "title": f"Film {film}"} for film in range(films)))
+    model, shuffled = tastes.train(ratings, iterations=1), []
+    for k in (1, 21):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+            chosen = recommendations.recommend(model, ratings, listed, k)
+            with counting_rows(spark) as counted:
+                assert materialize(chosen).count() == k * users
+        shuffled.append(counted.shuffled)
+    assert shuffled[1] - shuffled[0] < users
+
+
 def random_side(rng, count, odd_ones):
     """Ids with a bias and a taste. Tastes differ widely in length, and the `odd_ones` follow them."""
     sizes = rng.choices([0.1, 0.5, 2], k=count)

@@ -42,12 +42,13 @@ def unreadable(files: DataFrame) -> DataFrame:
     return with_constants(files, rows_parsed=0, rows_loaded=0, error_count=0, status="FAILED")
 
 
-def accepted_records(records: DataFrame, file_outcomes: DataFrame, table: str) -> DataFrame:
+def accepted_records(records: DataFrame, bad: DataFrame, file_outcomes: DataFrame, table: str) -> DataFrame:
     """A table's good records from the files that load, with their file's path, and its arrival as `loaded_at`."""
     loading = file_outcomes.where("rows_loaded > 0")
-    stamps = loading.selectExpr(f"{_FILE} AS _file", "error_count", "file_path", "arrived_at AS loaded_at")
-    stamped = records.where(F.col("_table") == table).join(F.broadcast(stamps), "_file")
-    return converted(stamped.where("error_count = 0 OR _error IS NULL"), table, "file_path", "loaded_at")
+    stamps = loading.selectExpr(f"{_FILE} AS _file", "file_path", "arrived_at AS loaded_at")
+    stamped = records.drop("_error").where(F.col("_table") == table).join(F.broadcast(stamps), "_file")
+    # The bad records are known by their places, so no record is checked a second time.
+    return converted(stamped.join(bad, ["_file", "_place"], "left_anti"), table, "file_path", "loaded_at")
 
 
 def rejected_records(bad: DataFrame, files: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import suppress
 from datetime import UTC
 from fnmatch import fnmatchcase
+from itertools import count
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -128,21 +129,24 @@ def find_unreadable(spark: SparkSession, locations: Collection[str]) -> set[str]
     return {location for location, error in _for_each_file(spark, locations, fault).items() if error}
 
 
-def land(staged: DataFrame, folder: OwnFolder) -> DataFrame:
+def land(staged: DataFrame, folder: OwnFolder, files_per_batch: int) -> DataFrame:
     """Write each staged text to a file in `folder`, gzipped where its path says so, and return the arrivals.
 
     `staged` has been routed. The executors write the files as the result is computed, each attempt at a task
     into a subfolder of its own, so that one which is lost or repeated spoils nothing. A file is named by the
     hash of its path, so no path can leave the folder or hide from Spark.
+
+    A task starts a new subfolder after `files_per_batch` files. So a batch takes whole folders, which are listed far
+    faster than single files.
     """
     root = folder.uri(folder.path)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         attempt = f"{root}/{uuid.uuid4().hex}"
-        store, base = _locate(attempt)
+        (store, base), numbers = _locate(attempt), count()
         for batch in batches:
-            names = batch["location"].to_pylist()
-            for table in {name.partition("/")[0] for name in names}:
+            names = [f"{next(numbers) // files_per_batch}/{name}" for name in batch["location"].to_pylist()]
+            for table in {name.rpartition("/")[0] for name in names}:
                 store.create_dir(f"{base}/{table}")
             for name, text in zip(names, batch["file_text"]):
                 with store.open_output_stream(f"{base}/{name}", compression=None) as file:

@@ -80,7 +80,9 @@ def records_of(lines: DataFrame) -> DataFrame:
     is null, or names the first field that does not convert to its column's type.
     """
     blocks = list(_blocks(lines))
-    numbered = lines.join(F.broadcast(small_frame(lines.sparkSession, blocks, _LAYOUT)), ["_file", "_block"])
+    # Stored, or each plan over the records would carry a row for every file.
+    layout = materialize(small_frame(lines.sparkSession, blocks, _LAYOUT).coalesce(1))
+    numbered = lines.join(F.broadcast(layout), ["_file", "_block"])
     texts = numbered.withColumn("_place", F.expr("_place + _shift"))
     if any(block["_spanning"] for block in blocks):
         texts = union_all([texts.where("NOT _spanning"), materialize(_rejoined(texts.where("_spanning")))])

@@ -101,7 +101,7 @@ class FileLoader:
         landing = OwnFolder(self.spark, f"{self.warehouse.root}/landing", "files")
         with arrivals.exclusive():
             wanted = route(staged).where("target_table IS NOT NULL").join(arrivals.read(), "file_path", "left_anti")
-            arrivals.append(land(wanted, landing), maxRecordsPerFile=self._files_per_batch)
+            arrivals.append(land(wanted, landing, self._files_per_batch), maxRecordsPerFile=self._files_per_batch)
             stream = arrivals.stream(maxBytesPerTrigger=self._files_per_batch * _BYTES_PER_ARRIVAL)
             start_batches(stream, self.warehouse.checkpoint("staged_files"), self.load_batch).awaitTermination()
         if clear:
@@ -167,7 +167,7 @@ class FileLoader:
         totals = loads.totals_per_table(history).collect()
 
         def append(table: str) -> None:
-            self.warehouse.loaded(table).append(loads.accepted_records(records, outcomes, table), label)
+            self.warehouse.loaded(table).append(loads.accepted_records(records, bad, outcomes, table), label)
 
         writes = []
         if any(total.incomplete_files for total in totals):

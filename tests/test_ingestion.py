@@ -168,6 +168,17 @@ def test_clearing_removes_only_what_the_same_call_landed(spark, warehouse, loade
     assert raters(warehouse) == [1, 2, 3, 4, 7]
 
 
+def test_a_batch_of_staged_files_takes_whole_folders(spark, warehouse):
+    texts = {f"ml_upload/ratings/{number}.csv": GOOD for number in range(200)}
+    with mock.patch.object(ingestion, "store_lines", wraps=ingestion.store_lines) as reads:
+        FileLoader(warehouse, lambda: NOW, files_per_batch=100).load_staged(staged(spark, texts).coalesce(1))
+    assert reads.call_count == 2
+    for call in reads.call_args_list:
+        files = {Path(location.removeprefix("file:")) for location in call.args[1]["ml_ratings"]}
+        assert files == {file for folder in {file.parent for file in files} for file in folder.iterdir()}
+    assert raters(warehouse) == sorted([1, 2, 3] * 200)
+
+
 def test_watching_a_folder_across_restarts_and_in_small_batches(spark, warehouse, tmp_path):
     inbox = tmp_path / "in box"
     paths = ["ml/day=1/ratings.csv", "ml/a b+c%20[é]/ratings.csv", "ml_upload/ratings/{x}.csv.gz"]

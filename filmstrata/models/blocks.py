@@ -1,8 +1,9 @@
 """Ratings in blocks by user and in blocks by movie, for fits that go back and forth between the two.
 
 The ratings are shuffled into their blocks once. After that only vectors move: a step stores an id's vector once for
-each block of its partners, however many of its ratings lie there, and the next step's task reads its own block's
-ratings and vectors. This is the blocking of MLlib's ALS, but for 64-bit ids, and with hot ids spread over all blocks.
+each group of blocks that holds partners of it, marked with the blocks that need it. The next step's task reads its own
+block's ratings, and of its group's vectors keeps those marked for it. This is the blocking of MLlib's ALS, but for
+64-bit ids, and with hot ids spread over all blocks.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise, product
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,14 +30,20 @@ from filmstrata.operators.rows import union_all
 from filmstrata.session import small_frame
 from filmstrata.sources.scratch import LoopState, materialize
 
-# A task holds one block, at up to about 100 bytes a pair. More blocks mean more copies of each vector.
+# A task holds one block, at up to about 100 bytes a pair.
 FEWEST_BLOCKS = 8
 PAIRS_PER_BLOCK = 16_000_000
 PAIRS_PER_BATCH = 65_536
+PAIRS_PACKED_AT_ONCE = 500_000
+
+# Blocks that share one copy of a vector. Larger groups store less, but their tasks read more that they don't need.
+BLOCKS_PER_GROUP = 16
+_MARKS = np.min_scalar_type(2**BLOCKS_PER_GROUP - 1)
 
 # A row holds a batch of ids, since handing rows to Python one id at a time would cost more than the fit itself.
-# `packed` is an Arrow batch of their ratings, or a matrix of their vectors.
-_BATCHES = "part int, block int, ids array<bigint>, packed binary"
+# `packed` is an Arrow batch of their ratings, or a matrix of their vectors. For sent vectors `block` is the number of
+# a group, and `marks` has for each id one bit for each block of that group.
+_BATCHES = "part int, block int, ids array<bigint>, packed binary, marks binary"
 _RATINGS, _KEPT, _SENT, _HOT_SUMS, _HOT_OWN = range(5)
 _SMALL_ROW_GROUPS = {
     "compression": "zstd",
@@ -97,7 +104,12 @@ class Blocks:
         """
         inputs = [self.rows, *partners, *([] if own is None else [own])]
         rows = union_all(one.withColumn("input", F.lit(number)) for number, one in enumerate(inputs))
-        tasks = [rows.where(f"block = {block}").coalesce(1) for block in range(self.count)]
+
+        def read_by(block: int) -> DataFrame:
+            address = f"IF(input BETWEEN 1 AND {len(partners)}, {block // BLOCKS_PER_GROUP}, {block})"
+            return rows.where(f"block = {address}").withColumn("block", F.lit(block))
+
+        tasks = [read_by(block).coalesce(1) for block in range(self.count)]
         # Without this empty branch, Spark's union would zip the single partitions of the others into one.
         tasks.append(rows.where("input = 0 AND block < 0").coalesce(2))
         step = partial(_fit_block, add_up, solve, len(partners), self.hot, keep, send)
@@ -114,7 +126,7 @@ class Blocks:
     def _finished(self, shares: DataFrame, solve: Callable[[np.ndarray], np.ndarray], send: int) -> DataFrame:
         """The hot ids' vectors for every block. It fetches one sum and one vector for each hot id and block."""
         sums, own, rows = defaultdict(float), {}, []
-        for part, _, ids, packed in sorted(shares.collect()):
+        for part, _, ids, packed, _ in sorted(shares.collect()):
             for hot_id, vector in zip(ids, np.frombuffer(packed).reshape(len(ids), -1)):
                 if part == _HOT_SUMS:
                     sums[hot_id] += vector
@@ -122,8 +134,11 @@ class Blocks:
                     own[hot_id] = vector
         solved = solve(np.array([sums[hot_id] for hot_id in self.hot]))
         kept = np.hstack([[own[hot_id] for hot_id in self.hot], solved])
-        for block, (part, vectors) in product(range(self.count), ((_KEPT, kept), (_SENT, solved[:, :send]))):
-            rows.append({"part": part, "block": block, "ids": self.hot, "packed": vectors.tobytes()})
+        sent = {"packed": solved[:, :send].tobytes(), "marks": (~np.zeros(len(self.hot), _MARKS)).tobytes()}
+        for block in range(self.count):
+            rows.append({"part": _KEPT, "block": block, "ids": self.hot, "packed": kept.tobytes(), "marks": b""})
+        for group in range(math.ceil(self.count / BLOCKS_PER_GROUP)):
+            rows.append({"part": _SENT, "block": group, "ids": self.hot, **sent})
         return small_frame(shares.sparkSession, rows, _BATCHES)
 
 
@@ -137,21 +152,23 @@ def in_blocks(pairs: DataFrame, keys: Sequence[str]) -> dict[str, Blocks]:
 
     def store(key: str, partner: str) -> Blocks:
         placed = pairs.select(block(key, partner), block(partner, key), key, partner, "ratings", "actual_rating")
-        dealt = placed.toDF("block", "reader", "id", "partner", "ratings", "value").repartitionById(count, "block")
+        named = placed.toDF("block", "reader", "id", "partner", "ratings", "value")
+        dealt = named.mapInArrow(_pack_by_block, "block int, packed binary").repartitionById(count, "block")
         arranged = dealt.mapInArrow(partial(_arrange_block, count, hot[partner]), _BATCHES)
         return Blocks(materialize(arranged, **_SMALL_ROW_GROUPS), count, hot[key])
 
     return dict(zip(keys, side_by_side(spark, [partial(store, *keys), partial(store, *reversed(keys))])))
 
 
-def with_vectors(sent: DataFrame, vector: str) -> DataFrame:
-    """The same ids for the same blocks, each with the `vector` that this SQL makes of its `id`."""
+def with_vectors(sent: DataFrame, vector: str, state: LoopState) -> DataFrame:
+    """Store in `state` the same ids for the same blocks, each with the `vector` that this SQL makes of its `id`."""
 
     @F.arrow_udf("binary")
     def pack(matrices: pa.Array) -> pa.Array:
         return pa.array([matrix.values.to_numpy().tobytes() for matrix in matrices], pa.binary())
 
-    return sent.withColumn("packed", pack(F.expr(f"flatten(transform(ids, id -> {vector}))")))
+    made = sent.withColumn("packed", pack(F.expr(f"flatten(transform(ids, id -> {vector}))")))
+    return state.store(made, **_SMALL_ROW_GROUPS)
 
 
 def _hot_ids(ids: DataFrame) -> list[int]:
@@ -163,14 +180,36 @@ def _block_of(key: str, count: int) -> Column:
     return F.expr(f"INT(pmod(xxhash64(BIGINT({key})), {count}))")
 
 
+def _pack_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Many pairs of one block in each row. As compressed columns they are far smaller to shuffle than as rows."""
+    for table in _tables(batches, PAIRS_PACKED_AT_ONCE):
+        ordered = table.sort_by("block")
+        for block, start, size in zip(*np.unique(ordered["block"].to_numpy(), return_index=True, return_counts=True)):
+            packed = _packed(ordered.slice(start, size).drop_columns("block"), "zstd")
+            yield pa.record_batch({"block": np.int32([block]), "packed": [packed]})
+
+
+def _tables(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + len(batch)) >= rows:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def _arrange_block(count: int, hot_partners: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs by id. An id's `slots` are its partners' places among the block's, and `readers` their blocks."""
     types = {"reader": np.int32, "id": np.int64, "partner": np.int64, "ratings": np.float64, "value": np.float64}
     held, block = defaultdict(bytearray), None
     for batch in batches:
         block = batch["block"][0].as_py()
-        for name, kind in types.items():
-            held[name] += batch[name].to_numpy().astype(kind).data
+        for packed in batch["packed"]:
+            pairs = pa.ipc.open_stream(packed.as_buffer()).read_all()
+            for name, kind in types.items():
+                held[name] += pairs[name].to_numpy().astype(kind).data
     if block is None:
         return
 
@@ -197,9 +236,7 @@ def _arrange_block(count: int, hot_partners: list[int], batches: Iterator[pa.Rec
             "vector": _lists(offsets, values[theirs]),
             "readers": _lists(of_routes - of_routes[0], np.int32(routes[of_routes[0] : of_routes[-1]] % count)),
         })
-        with pa.ipc.new_stream(packed := pa.BufferOutputStream(), rated.schema) as writer:
-            writer.write(rated)
-        yield _row(_RATINGS, block, ids[start:end], packed.getvalue().to_pybytes())
+        yield _row(_RATINGS, block, ids[start:end], _packed(rated))
 
 
 def _fit_block(
@@ -211,7 +248,7 @@ def _fit_block(
     send: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """`Blocks.fit` for one block. What is sent comes in the order of its readers, so that each can skip the rest."""
+    """`Blocks.fit` for one block. What is sent comes in the order of its groups, so that each can skip the rest."""
     rated, given = _gather(batches)
     fitted = []
     while rated:
@@ -233,21 +270,26 @@ def _fit_block(
             senders = pc.list_parent_indices(rows["readers"]).to_numpy().astype(np.int32)
             readers = rows["readers"].flatten().to_numpy()
             fitted.append((ids, solved[:, :send], senders[~is_hot[senders]], readers[~is_hot[senders]]))
-    for reader in sorted({int(reader) for *_, readers in fitted for reader in np.unique(readers)}):
+    for group in sorted({int(group) for *_, readers in fitted for group in np.unique(readers // BLOCKS_PER_GROUP)}):
         for ids, solved, senders, readers in fitted:
-            if len(chosen := senders[readers == reader]):
-                yield _row(_SENT, reader, ids[chosen], solved[chosen].tobytes())
+            within = readers // BLOCKS_PER_GROUP == group
+            marks = np.bincount(senders[within], 1 << readers[within] % BLOCKS_PER_GROUP).astype(_MARKS)
+            if len(chosen := np.flatnonzero(marks)):
+                yield _row(_SENT, group, ids[chosen], solved[chosen].tobytes(), marks[chosen].tobytes())
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> tuple[list[tuple], list[tuple[np.ndarray, ...]]]:
     """A block's ratings, and for each further input its sorted ids, where each one's vector is, and the vectors."""
     rated, known, vectors, given = [], defaultdict(bytearray), defaultdict(bytearray), []
-    for number, block, ids, packed in _rows(batches, "input", "block"):
-        if number == 0:
+    for number, part, block, marks, ids, packed in _rows(batches, "input", "part", "block", "marks"):
+        if part == _RATINGS:
             rated.append((block, ids.copy(), packed.to_pybytes()))
-        else:
+        elif part == _KEPT:
             known[number] += ids.data
             vectors[number] += packed
+        elif len(needed := np.flatnonzero(np.frombuffer(marks, _MARKS) & (1 << block % BLOCKS_PER_GROUP))):
+            known[number] += ids[needed].data
+            vectors[number] += np.frombuffer(packed).reshape(len(ids), -1).take(needed, axis=0).data
     for number in sorted(known):
         ids = np.frombuffer(known.pop(number), np.int64)
         order = np.argsort(ids).astype(np.int32)
@@ -261,9 +303,16 @@ def _rows(batches: Iterator[pa.RecordBatch], *labels: str) -> Iterator[tuple]:
             yield *(label.as_py() for label in named), ids.values.to_numpy(), packed.as_buffer()
 
 
-def _row(part: int, block: int, ids: np.ndarray, packed: bytes) -> pa.RecordBatch:
-    labels = {"part": np.int32([part]), "block": np.int32([block])}
-    return pa.record_batch({**labels, "ids": _lists(np.array([0, len(ids)]), ids), "packed": [packed]})
+def _row(part: int, block: int, ids: np.ndarray, packed: bytes, marks: bytes = b"") -> pa.RecordBatch:
+    labels = {"part": np.int32([part]), "block": np.int32([block]), "ids": _lists(np.array([0, len(ids)]), ids)}
+    return pa.record_batch({**labels, "packed": [packed], "marks": [marks]})
+
+
+def _packed(rows: pa.RecordBatch | pa.Table, compression: str | None = None) -> bytes:
+    options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
+    with pa.ipc.new_stream(packed := pa.BufferOutputStream(), rows.schema, options=options) as writer:
+        writer.write(rows)
+    return packed.getvalue().to_pybytes()
 
 
 def _row_per_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

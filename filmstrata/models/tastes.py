@@ -79,8 +79,8 @@ def train(ml_ratings: DataFrame, rank: int = 8, iterations: int = 5, regularisat
         biases[key] = _biases(blocks[key], [earlier.sent for earlier in biases.values()], mean, damping)
 
     drawn = ", ".join(f"xxhash64(id, {axis}) / {2**63}D * {(3 / rank) ** 0.5}D" for axis in range(rank))
-    sent = with_vectors(biases["user_id"].sent, f"array({drawn})")
     states, learned = {key: LoopState() for key in PARTNER}, {}
+    sent = with_vectors(biases["user_id"].sent, f"array({drawn})", states["user_id"])
     for steps_left, (key, partner) in zip(reversed(range(2 * iterations)), cycle(PARTNER.items())):
         kept, sent = blocks[key].fit(
             *_least_squares(mean, rank, regularisation),

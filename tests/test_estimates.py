@@ -173,6 +173,34 @@ def test_a_training_step_moves_no_ratings_when_nothing_can_be_broadcast(spark, a
     assert moved[1].bytes - moved[0].bytes < 10 * len(given)
 
 
+def test_more_blocks_do_not_store_more_copies_of_a_taste(spark, monkeypatch):
+    # At this size all copies would share a page, where compression hides them.
+    monkeypatch.setitem(blocks._SMALL_ROW_GROUPS, "compression", "none")
+    ratings = spark.range(400_000).selectExpr(
+        "id DIV 16 AS user_id", "pmod(xxhash64(id), 2000) AS movie_id", "1 + pmod(xxhash64(id, 1), 5) AS rating"
+    )
+    moved = []
+    for count in (2, 12):
+        monkeypatch.setattr(blocks, "FEWEST_BLOCKS", count)
+        with counting_rows(spark) as counted:
+            tastes.train(ratings, iterations=2)
+        moved.append(counted.bytes)
+    assert moved[1] < 1.15 * moved[0]
+
+
+def test_several_groups_of_blocks_give_the_model_of_one_block(spark, as_if_large, monkeypatch):
+    dice, models = random.Random(8), []
+    pairs = [(dice.randrange(300), dice.randrange(40)) for _ in range(600)]
+    pairs += [pair for n in range(200) for pair in ((0, n), (n, 0))]
+    given = frame(spark, "ml_ratings", [rating(*pair, dice.randint(1, 5)) for pair in pairs])
+    for count in (1, blocks.BLOCKS_PER_GROUP + 3):
+        monkeypatch.setattr(blocks, "FEWEST_BLOCKS", count)
+        model = tastes.train(given, iterations=2)
+        learned = [row for side in (model.users, model.movies) for row in sorted(side.collect())]
+        models.append(np.array([[*figures, *taste] for *figures, taste in learned]))
+    assert models[1] == pytest.approx(models[0], abs=1e-12)
+
+
 def test_blocks_with_hot_ids_give_the_model_of_plain_least_squares(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(blocks, "PAIRS_PER_BLOCK", 100)
     monkeypatch.setattr(blocks, "PAIRS_PER_BATCH", 16)

@@ -4,15 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmstrata.operators.joins import find_hot_keys
+from filmstrata.session import shuffle_partitions
+
 
 def totals_with_distinct(
-    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], ids: str, name: str
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], ids: str, name: str, long_tail: bool = False
 ) -> DataFrame:
     """Per group, the `totals` (sums or counts) and as `name` the number of distinct non-null `ids`.
 
+    Groups are reduced before the shuffle and spread over the cluster, which only pays if they are large. Where most
+    rows are in a `long_tail` of small groups, that is done just for hot or null values of the first key, and every
+    other group goes whole to one task. Telling them apart takes further scans, so `rows` should then be stored ones.
+    """
+    if not long_tail:
+        return _spread_totals(rows, keys, totals, ids, name)
+    if (hot := find_hot_keys(rows.select(keys[0]))) is None:
+        groups = _gathered_totals(rows, keys, totals, ids, name)
+    else:
+        # Unlike the join in `HotKeys.split`, a list reaches the scan.
+        listed = [row[0] for row in hot.salts.select("_key.*").dropna().collect()]
+        is_hot = F.col(keys[0]).isin(listed) | F.col(keys[0]).isNull()
+        small = _gathered_totals(rows.where(~is_hot), keys, totals, ids, name)
+        groups = small.unionByName(_spread_totals(rows.where(is_hot), keys, totals, ids, name))
+    # Groups are far fewer than rows, so later joins and writes should not inherit the tasks that sort the rows.
+    return groups.hint("rebalance", *keys)
+
+
+def _spread_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], ids: str, name: str
+) -> DataFrame:
+    """For groups of any size.
+
     The first step groups by runs of 64 consecutive ids too, and marks those that occur as the bits of one
     word. That spreads a hot group over the cluster, and ids that were handed out in sequence share their words.
     """
@@ -23,3 +49,20 @@ def totals_with_distinct(
     return words.groupBy(*keys).agg(
         *(F.sum(column).alias(column) for column in totals), F.expr("coalesce(sum(bit_count(_seen)), 0)").alias(name)
     )
+
+
+def _gathered_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], ids: str, name: str
+) -> DataFrame:
+    """For groups that one task can take whole. Their rows are shuffled once, with no partial totals attached.
+
+    In a group's id order, an id counts where it differs from the one before. Nulls come first, so they never do.
+    """
+    # Rows in key order compress better and are quicker to sort again. Without a stated number of partitions,
+    # the smaller shuffle would be merged into fewer and larger sorts.
+    gathered = rows.sortWithinPartitions(*keys).repartition(shuffle_partitions(rows.sparkSession), *keys)
+    ordered = gathered.withColumn("_before", F.lag(ids).over(Window.partitionBy(*keys).orderBy(ids)))
+    return ordered.groupBy(*keys).agg(
+        *(total.alias(column) for column, total in totals.items()),
+        F.count_if(~F.col(ids).eqNullSafe(F.col("_before"))).alias(name),
+    )

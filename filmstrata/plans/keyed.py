@@ -50,8 +50,9 @@ def movies_metadata(raw: DataFrame) -> DataFrame:
 def rating_totals(ml_ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per movie, and per `by`: rows, non-null ratings, their sum in tenths, and exact distinct users."""
     totals = {"row_count": F.count("*"), "rating_count": F.count("rating"), "rating_tenths": F.sum(tenths("rating"))}
-    of_movies = ml_ratings.where("movie_id IS NOT NULL")
-    return totals_with_distinct(of_movies, ["movie_id", *by], totals, "user_id", "unique_users")
+    given = ml_ratings.select("user_id", "rating", "movie_id", *by)
+    movies = totals_with_distinct(given, ["movie_id", *by], totals, "user_id", "unique_users", long_tail=True)
+    return movies.where("movie_id IS NOT NULL")
 
 
 def rating_stats(ml_ratings: DataFrame, ml_movies: DataFrame) -> DataFrame:

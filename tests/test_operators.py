@@ -101,6 +101,19 @@ def test_distinct_ids_are_exact_over_the_whole_range(spark):
     assert tuples(counted) == tuples(frame.groupBy("g").agg(F.count("*"), F.count_distinct("id")))
 
 
+@pytest.mark.parametrize("keys", [["g"], ["g", "part"]])
+@pytest.mark.parametrize("hot", [[], ["7"], [None], ["7", "8", None]])
+def test_a_long_tail_is_counted_exactly_whichever_groups_are_hot(spark, as_if_large, keys, hot):
+    rng = random.Random(3)
+    ids = [None, -(2**63), 2**63 - 1, *range(-70, 70, 5)]
+    groups = [None, "", *map(str, range(100)), *hot * 60]
+    rows = [(rng.choice(groups), rng.choice([None, 1]), rng.choice(ids), rng.choice([None, 2, 3])) for _ in range(3000)]
+    frame = rows_of(spark, "g string, part int, id bigint, v bigint", rows + [("none", 1, None, None)] * 2)
+    totals = {"n": F.count("*"), "given": F.count("v"), "total": F.sum("v")}
+    counted = totals_with_distinct(frame, keys, totals, "id", "ids", long_tail=True)
+    assert tuples(counted) == tuples(frame.groupBy(*keys).agg(*totals.values(), F.count_distinct("id")))
+
+
 def test_latest_row_wins_whole_and_ties_go_to_the_greatest(spark):
     versions = [
         (1, "old", 9, DECEMBER),

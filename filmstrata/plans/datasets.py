@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -108,10 +109,16 @@ _FROM_BRONZE_TITLES = {
     "dim_genres": _gold(star.dim_genres_from_bronze, "silver_movies_metadata", *_TITLES),
 }
 
+# The same rows by a plan that spends nothing on raters unless they are asked for.
+_RATINGS_VIEW = {
+    "silver_movie_ratings": _silver(partial(silver.movie_ratings, as_view=True), "ml_ratings", "ml_movies"),
+}
+
 
 def recipes(stored: Collection[str]) -> dict[str, Dataset]:
     """How to build each dataset when those named in `stored` are being stored anyway."""
-    return DATASETS if "silver_imdb_movies" in stored else DATASETS | _FROM_BRONZE_TITLES
+    datasets = DATASETS if "silver_imdb_movies" in stored else DATASETS | _FROM_BRONZE_TITLES
+    return datasets if "silver_movie_ratings" in stored else datasets | _RATINGS_VIEW
 
 
 def views(spark: SparkSession, bronze: Mapping[str, DataFrame]) -> Tables:

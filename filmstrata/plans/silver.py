@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from filmstrata.functions.arithmetic import mean_of_tenths, tenths
 from filmstrata.functions.parsing import try_double, try_integer, try_iso_date, try_long_date
 from filmstrata.functions.times import epoch_date
+from filmstrata.operators.distinct import totals_with_distinct
 from filmstrata.operators.joins import SkewedKeys, join_skewed
 from filmstrata.operators.ranking import best_first, top_per_group
 
@@ -101,19 +102,26 @@ def best_scores(title_ratings: DataFrame, measure: str, k: int) -> DataFrame:
     return top_per_group(scores, ["tconst"], best_first(measure, "numvotes", "imdb_rating"), k).drop("position")
 
 
-def movie_ratings(ml_ratings: DataFrame, ml_movies: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
+def movie_ratings(
+    ml_ratings: DataFrame, ml_movies: DataFrame, min_ratings: int = MIN_RATINGS, as_view: bool = False
+) -> DataFrame:
     """Mean rating, ratings and raters for each listing of a movie that has at least `min_ratings` ratings.
 
     A listing that was delivered twice counts its movie's ratings twice. Both sides are aggregated before they
-    meet, so the join is of movies and not of ratings.
+    meet, so the join is of movies and not of ratings. `as_view` is for reports that may not show the raters: counting
+    them then shuffles more, but Spark leaves out all of that work if the column is not read.
     """
     listings = ml_movies.groupBy("movie_id", "title", "genres").agg(F.count("*").alias("copies"))
-    totals = ml_ratings.groupBy("movie_id").agg(
-        mean_of_tenths(F.sum(tenths("rating")), F.count("rating")).alias("avg_rating"),
-        F.count("rating").alias("ratings"),
-        F.count_distinct("user_id").alias("unique_users"),
-    )
-    rated = join_skewed(listings, totals, "movie_id", probe=ml_movies).selectExpr(
+    given = ml_ratings.select("user_id", "rating", "movie_id")
+    sums = {"rating_tenths": F.sum(tenths("rating")), "ratings": F.count("rating")}
+    if as_view:
+        totals = given.groupBy("movie_id").agg(
+            *(total.alias(name) for name, total in sums.items()), F.count_distinct("user_id").alias("unique_users")
+        )
+    else:
+        totals = totals_with_distinct(given, ["movie_id"], sums, "user_id", "unique_users", long_tail=True)
+    means = totals.withColumn("avg_rating", mean_of_tenths(F.col("rating_tenths"), F.col("ratings")))
+    rated = join_skewed(listings, means.drop("rating_tenths"), "movie_id", probe=ml_movies).selectExpr(
         "movie_id", "title", "genres", "avg_rating", "ratings * copies AS rating_count", "unique_users"
     )
     return rated.where(F.col("rating_count") >= min_ratings)

@@ -2,9 +2,11 @@
 
 import pytest
 
+from filmstrata.jobs.publishing import publish
 from filmstrata.jobs.refresh import refresh
 from filmstrata.jobs.targets import TARGETS
-from filmstrata.plans import keyed
+from filmstrata.plans import keyed, silver
+from filmstrata.plans.datasets import views
 from tests.plan_checks import checking_every_write, counting_rows
 from tests.support import NOW, deliver, frame, rating, tuples
 
@@ -53,3 +55,29 @@ def test_statistics_count_every_row_but_only_known_users_and_values(spark, as_if
     stats = keyed.rating_stats(frame(spark, "ml_ratings", ODD_RATINGS), listed)
     assert tuples(stats, *FIGURES) == [(1, 3.0, 5, 2), (2, 9.9, 2, 0), (3, None, 2, 2)]
     assert tuples(keyed.rating_stats(frame(spark, "ml_ratings", []), listed)) == []
+
+
+def test_publishing_shuffles_small_movies_once_and_reduces_a_hot_one_first(spark, long_tail, as_if_large):
+    with checking_every_write(), counting_rows(spark) as counted:
+        stored = publish(long_tail, ["silver_movie_ratings"])
+    assert tuples(stored["silver_movie_ratings"], *FIGURES) == [(HOT_MOVIE, 4.0, 2 * FANS, FANS)]
+    assert counted.shuffled < SMALL_RATINGS + 5 * len(SMALL_MOVIES)
+
+
+def test_a_view_that_is_read_without_its_raters_shuffles_only_movies(spark, long_tail, as_if_large):
+    with counting_rows(spark) as counted:
+        means = views(spark, long_tail.bronze())["silver_movie_ratings"].drop("unique_users")
+        long_tail.table("gold", "means").replace(means)
+    assert counted.shuffled < 5 * len(SMALL_MOVIES)
+
+
+@pytest.mark.parametrize("as_view", [False, True])
+def test_silver_counts_rating_values_for_each_copy_of_a_listing_and_users_once(spark, as_if_large, as_view):
+    ratings, listed = frame(spark, "ml_ratings", ODD_RATINGS), frame(spark, "ml_movies", ODD_MOVIES)
+    assert tuples(silver.movie_ratings(ratings, listed, 0, as_view), *FIGURES, "title") == [
+        (1, 3.0, 4, 2, None),
+        (1, 3.0, 4, 2, "One"),
+        (2, 9.9, 4, 0, None),
+        (3, None, 0, 2, None),
+    ]
+    assert tuples(silver.movie_ratings(frame(spark, "ml_ratings", []), listed, 0, as_view)) == []
